@@ -31,10 +31,13 @@ def move_centres(points: DataFrame, axes: Sequence[str], weight: str, centres: S
 
 
 def spread_centres(points: DataFrame, axes: Sequence[str], weight: str, count: int) -> list[Centre]:
-    """Up to ``count`` different points, drawn as in k-means++ but with hashes in place of random numbers."""
+    """Up to ``count`` different points, drawn as in k-means++ but with hashes in place of random numbers.
+
+    The odds grow with the distance rather than its square, so a few outliers seldom get a centre of their own.
+    """
     centres: list[Centre] = []
     while len(centres) < count:
-        odds = F.col(weight) * (F.array_min(_squared_distances(axes, centres)) if centres else 1)
+        odds = F.col(weight) * (F.sqrt(F.array_min(_squared_distances(axes, centres))) if centres else 1)
         uniform = (F.hash(F.lit(len(centres)), *axes) + (2**31 + 0.5)) / 2**32
         # The smallest of exponential variates falls on each point in proportion to its rate.
         drawn = points.where(odds > 0).orderBy(-F.log(uniform) / odds, *axes).select(*axes).first()
