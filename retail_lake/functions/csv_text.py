@@ -53,9 +53,14 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header_names(content: Column) -> Column:
-    """The column names in the first record of a file's text."""
-    return F.transform(split_fields(F.regexp_extract(content, RECORD, 0)), unquoted)
+def first_record(content: Column) -> Column:
+    """The header of a whole file's text."""
+    return F.regexp_extract(content, RECORD, 0)
+
+
+def column_names(header: Column) -> Column:
+    """The names in a header record."""
+    return F.transform(split_fields(header), unquoted)
 
 
 def is_null_token(text: Column) -> Column:

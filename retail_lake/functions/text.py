@@ -26,7 +26,10 @@ def padded(pattern: str) -> str:
 
 def trimmed(text: Column) -> Column:
     """The text without white space of any kind at its ends; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    # Trimming by a set of characters is slow, and needless for text that begins and ends in visible ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def upper_case(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retail_lake.functions.text import WHITE_SPACE, padded
+from retail_lake.functions.text import padded
 
 # Times outside these years, both included, are taken to be corrupt.
 FIRST_YEAR = 2000
@@ -12,12 +12,15 @@ LAST_YEAR = 2025
 ISO_DAY = r"\d{4}-\d\d-\d\d"
 ISO_CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 UTC_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-LOCAL_TIME = padded(f"{ISO_DAY}(?:{ISO_CLOCK})?")
+
+# Nearly all times look like this, and can be cast as they are.
+USUAL_TIME = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 ZONED_TIME = padded(f"({ISO_DAY}{ISO_CLOCK})({UTC_OFFSET})")
 
-# Other ways to write a day, with their year-month-day reading: yyyy/M/d, M/d/yyyy, d/M/yyyy and yyyyMMdd.
-# The first that fits wins, so an ambiguous day is read month first.
-DAY_FORMS = (
+# The forms without an offset, each with its reading in ISO order: ISO itself, yyyy/M/d, M/d/yyyy, d/M/yyyy and
+# yyyyMMdd. The first that fits wins, so an ambiguous day is read month first.
+LOCAL_FORMS = (
+    (padded(f"({ISO_DAY}(?:{ISO_CLOCK})?)"), "$1"),
     (padded(r"(\d{4})/(\d\d?)/(\d\d?)"), "$1-$2-$3"),
     (padded(r"(0?\d|1[0-2])/(\d\d?)/(\d{4})"), "$3-$1-$2"),
     (padded(r"(\d\d)/(\d\d?)/(\d{4})"), "$3-$2-$1"),
@@ -30,11 +33,12 @@ DAY = 24 * HOUR
 
 def read_time(text: Column) -> Column:
     """A time of any year in one of the accepted forms, converted to UTC if it has an offset; otherwise null."""
-    time = F.when(text.rlike(LOCAL_TIME), _as_time(F.btrim(text, F.lit(WHITE_SPACE))))
-    for form, iso_order in DAY_FORMS:
-        time = time.when(text.rlike(form), _as_time(F.regexp_replace(text, form, iso_order)))
+    iso_text = F.when(text.rlike(USUAL_TIME), text)
+    for form, iso_order in LOCAL_FORMS:
+        iso_text = iso_text.when(text.rlike(form), F.regexp_replace(text, form, iso_order))
     local, offset = (F.regexp_extract(text, ZONED_TIME, group) for group in (1, 2))
-    return time.when(text.rlike(ZONED_TIME), F.convert_timezone(offset, F.lit("UTC"), _as_time(local)))
+    in_utc = F.when(text.rlike(ZONED_TIME), F.convert_timezone(offset, F.lit("UTC"), _as_time(local)))
+    return F.coalesce(_as_time(iso_text), in_utc)
 
 
 def in_years(time: Column, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Column:

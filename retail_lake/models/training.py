@@ -48,8 +48,8 @@ class Learner:
     """The result that a label stands for."""
 
     def fit(self, examples: DataFrame, model_dir: str) -> None:
-        """Fit on the labelled examples that are not held out, and replace the stored model."""
-        Pipeline(stages=self.stages()).fit(_training_rows(examples)).write().overwrite().save(model_dir)
+        """Fit on the labelled examples that are not held out, and store the model in a new folder."""
+        Pipeline(stages=self.stages()).fit(_training_rows(examples)).save(model_dir)
 
     def score(self, examples: DataFrame, model_dir: str, name: str) -> DataFrame:
         """Add the stored model's result as column ``name``. Labels are not needed."""

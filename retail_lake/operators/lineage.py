@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from retail_lake.sources.storage import shared_folder
+from retail_lake.sources.storage import escape_glob, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, checkpoint them in the shared folder and continue from there."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write the rows to a table in the shared checkpoint folder now, and continue from that table.
+
+    Unlike ``checkpoint()``, this tells the optimizer the true size. Small results are then broadcast without first
+    shuffling the other side, and estimates do not multiply without bound from one pass of a loop to the next.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -59,7 +59,7 @@ def update_sales(lake: Lake, files: DataFrame, raw_items: DataFrame | None = Non
     ``raw_items`` is the raw table that the lake was built from, if that is not the lake's own.
     """
     raw_items = lake.raw("order_items") if raw_items is None else raw_items
-    lake.read(MODEL, SALES)
+    lake.require(MODEL, SALES)
 
     def take_in(source: str) -> DataFrame:
         return _keep_items(lake, files) if source == "order_items" else _add_new_keys(lake, files, source)

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.functions.csv_text import header_names
+from retail_lake.functions.csv_text import column_names, first_record
 from retail_lake.operators.ranking import with_position
 from retail_lake.schemas import LOAD_SEQ, RAW, SOURCE_COLUMNS, SOURCES
 from retail_lake.session import run_concurrently
@@ -58,7 +58,7 @@ def ingest_deliveries(
     """Like ``ingest_folder``, for delivered files held in a table. Datasets outside the manifest are ignored."""
     manifest = list(manifest)
     headers = files.where(F.col("dataset").isin(manifest)).select(
-        "dataset", F.posexplode(header_names(F.col("content"))).alias("place", "name")
+        "dataset", F.posexplode(column_names(first_record(F.col("content")))).alias("place", "name")
     )
     datasets = headers.groupBy("dataset").agg(
         F.count_if(F.col("place") == 0).alias("files"), F.sort_array(F.collect_set("name")).alias("names")

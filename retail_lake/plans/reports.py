@@ -7,6 +7,7 @@ broken by the group's own name, so a report never depends on how the data is par
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,14 +74,20 @@ def seller_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+class Grain(Enum):
+    """What a report is computed from: the sales lines with their products, or the sales summed per order."""
+
+    LINE = auto()
+    ORDER = auto()
+
+
 @dataclass(frozen=True)
 class Report:
     """A stored report. Use ``dataclasses.replace`` for a variant, such as a longer list."""
 
     table: str
     totals: Callable[[DataFrame], DataFrame]
-    per_order: bool
-    """Whether ``totals`` takes the sales summed per order, rather than the sales lines."""
+    grain: Grain
     label: str | None
     amount: str
     units: str | None = None
@@ -103,12 +110,17 @@ class Report:
 
 
 SALES_BY_CITY = Report(
-    "ventas_por_ciudad", city_totals, per_order=True, label="ciudad", amount="total_ventas", ranked_by=("total_ventas",)
+    "ventas_por_ciudad",
+    city_totals,
+    Grain.ORDER,
+    label="ciudad",
+    amount="total_ventas",
+    ranked_by=("total_ventas",),
 )
 TOP_PRODUCTS = Report(
     "productos_mas_vendidos",
     product_totals,
-    per_order=False,
+    Grain.LINE,
     label="product_id",
     amount="ingresos",
     units="unidades_vendidas",
@@ -118,29 +130,27 @@ TOP_PRODUCTS = Report(
 TOP_CUSTOMERS = Report(
     "clientes_con_mas_compras",
     buyer_totals,
-    per_order=True,
+    Grain.ORDER,
     label=PERSON,
     amount="total_gastado",
     ranked_by=("num_pedidos", "total_gastado"),
     limit=20,
 )
-SALES_BY_MONTH = Report("ventas_por_mes", month_totals, per_order=True, label="anio_mes", amount="total_ventas")
+SALES_BY_MONTH = Report("ventas_por_mes", month_totals, Grain.ORDER, label="anio_mes", amount="total_ventas")
 SALES_BY_CATEGORY = Report(
     "ventas_por_categoria",
     category_totals,
-    per_order=False,
+    Grain.LINE,
     label="categoria",
     amount="total_ventas",
     units="unidades",
     ranked_by=("total_ventas",),
 )
-AVERAGE_ORDER_VALUE = Report(
-    "promedio_de_compra", mean_order_value, per_order=True, label=None, amount="promedio_compra"
-)
+AVERAGE_ORDER_VALUE = Report("promedio_de_compra", mean_order_value, Grain.ORDER, label=None, amount="promedio_compra")
 TOP_SELLERS = Report(
     "top_vendedores",
     seller_totals,
-    per_order=False,
+    Grain.LINE,
     label="seller_id",
     amount="total_ventas",
     units="unidades",
@@ -150,7 +160,7 @@ TOP_SELLERS = Report(
 REPEAT_CUSTOMERS = Report(
     "top10_clientes_recurrentes",
     repeat_buyer_totals,
-    per_order=True,
+    Grain.ORDER,
     label=PERSON,
     amount="total_gastado",
     ranked_by=("num_pedidos", "total_gastado"),

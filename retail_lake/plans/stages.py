@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans import model
 from retail_lake.plans.ingest import MANIFEST, ingest_folder
-from retail_lake.plans.reports import REPORTS, Report
+from retail_lake.plans.reports import REPORTS, Grain, Report
 from retail_lake.plans.tables import RawTables, Tables, clean_table
 from retail_lake.schemas import (
     CLEAN,
@@ -62,19 +62,15 @@ def transform(lake: Lake, tables: Sequence[str] = MODEL_TABLES) -> dict[str, Dat
 def report(lake: Lake, tables: Sequence[str] = LAYER_TABLES[REPORT]) -> dict[str, DataFrame]:
     """The aggregation stage, from the stored sales table to the report layer."""
     sales = lake.read(MODEL, SALES)
-    orders = model.with_month(model.order_totals(sales)).drop("order_id")
-    if sum(REPORTS[table].per_order for table in tables) > 1:
-        orders = materialize(orders)
-
-    def rows(table: str) -> DataFrame:
-        return REPORTS[table].compute(orders if REPORTS[table].per_order else sales)
-
-    return _store(lake, REPORT, tables, rows)
+    inputs = {Grain.LINE: sales, Grain.ORDER: model.with_month(model.order_totals(sales)).drop("order_id")}
+    if sum(REPORTS[table].grain is Grain.ORDER for table in tables) > 1:
+        inputs[Grain.ORDER] = materialize(inputs[Grain.ORDER])
+    return _store(lake, REPORT, tables, lambda table: REPORTS[table].compute(inputs[REPORTS[table].grain]))
 
 
 def publish(lake: Lake, definition: Report, tables: Tables) -> DataFrame:
     """Compute a single report, standard or not, replace its table, and return the stored rows in its order."""
-    rows = definition.compute(tables.order_sales if definition.per_order else tables.sales)
+    rows = definition.compute(tables.order_sales if definition.grain is Grain.ORDER else tables.order_products)
     return definition.sort(lake.write(REPORT, definition.table, rows))
 
 
@@ -115,17 +111,16 @@ def _stages_after_ingest(lake: Lake, raw: RawTables) -> list[Stage]:
 
 
 def _run_stages(lake: Lake, stages: Sequence[Stage], resume: bool) -> None:
-    """Store every table that is unfinished, or older than the build or than a table of an earlier layer."""
+    """A resumed build keeps a table if it is finished, and older neither than the build nor than an earlier layer."""
     if not resume:
         lake.start_build()
-    oldest_valid = max(lake.last_build(), 1)
-    for stage in stages:
-        runs = {table: lake.written_by(stage.layer, table) or 0 for table in stage.tables}
-        pending = [table for table, run in runs.items() if run < oldest_valid]
-        log.info("%s layer: %d of %d tables to store", stage.layer, len(pending), len(runs))
+    oldest_kept = max(lake.last_build(), 1)
+    for layer, tables, run in stages:
+        pending = [table for table in tables if not resume or lake.written_by(layer, table) < oldest_kept]
+        log.info("%s layer: %d of %d tables to store", layer, len(pending), len(tables))
         if pending:
-            stage.run(pending)
-        oldest_valid = max([oldest_valid, *(lake.written_by(stage.layer, table) or 0 for table in stage.tables)])
+            run(pending)
+        oldest_kept = max([oldest_kept, *(lake.written_by(layer, table) for table in tables)])
 
 
 def _store(

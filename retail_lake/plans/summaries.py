@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import total
-from retail_lake.operators.frames import union_all
+from retail_lake.operators.frames import small_frame, union_all
 from retail_lake.operators.profile import value_counts
 from retail_lake.plans.cleaning import without_repeats
 from retail_lake.plans.reports import REPORTS
 from retail_lake.plans.rules import RULES
 from retail_lake.plans.stages import LAYER_TABLES
 from retail_lake.plans.tables import RawTables
-from retail_lake.schemas import CLEAN, MODEL, ORDER_PRODUCTS, PERSON, RAW, REPORT, SALES, SOURCE_COLUMNS
+from retail_lake.schemas import CLEAN, MODEL, ORDER_PRODUCTS, PERSON, REPORT, SALES, SOURCE_COLUMNS
 from retail_lake.session import run_concurrently
 from retail_lake.sources.lake import Lake
 
@@ -34,7 +34,7 @@ def ingest_summary(lake: Lake, file_counts: Mapping[str, int]) -> DataFrame:
     loaded = {source: lake.raw(source).select(*SOURCE_COLUMNS[source]) for source in SOURCE_COLUMNS.keys() & file_counts}
     if not loaded:
         counts = "file_count long, row_count long, null_count long, distinct_count long, char_count long"
-        return lake.spark.createDataFrame([], f"dataset string, column_name string, {counts}")
+        return small_frame(lake.spark, [], f"dataset string, column_name string, {counts}")
     files = F.create_map(*(F.lit(part) for entry in file_counts.items() for part in entry))
     copies = F.col("copies")
     return value_counts(loaded).groupBy(F.col("table_name").alias("dataset"), "column_name").agg(
@@ -69,8 +69,8 @@ def model_summary(stored: Mapping[str, DataFrame]) -> DataFrame:
     return summaries.select("table_name", "row_count", "order_count", "units", "revenue", "freight", "buyer_count")
 
 
-def inventory(lake: Lake, layers: Iterable[str] = (RAW, CLEAN, MODEL, REPORT)) -> DataFrame:
-    """Each table of the layers: its rows, the sum of its money column if it has one, and the run that stored it."""
+def inventory(lake: Lake, layers: Mapping[str, Iterable[str]] = LAYER_TABLES) -> DataFrame:
+    """Each of the layers' tables: its rows, the sum of its money column if it has one, and the run that stored it."""
 
     def entry(name: tuple[str, str]) -> DataFrame:
         layer, table = name
@@ -83,8 +83,9 @@ def inventory(lake: Lake, layers: Iterable[str] = (RAW, CLEAN, MODEL, REPORT)) -
             F.lit(lake.written_by(layer, table)).alias("written_by"),
         )
 
-    names = [(layer, table) for layer in layers for table in LAYER_TABLES[layer]]
-    return union_all(run_concurrently(lake.spark, entry, names).values())
+    names = [(layer, table) for layer, tables in layers.items() for table in tables]
+    heading = small_frame(lake.spark, [], "layer string, table_name string, row_count long, amount double, written_by int")
+    return union_all([heading, *run_concurrently(lake.spark, entry, names).values()])
 
 
 def _account_for_rows(source: str, raw: DataFrame, clean: DataFrame) -> DataFrame:

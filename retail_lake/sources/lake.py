@@ -1,12 +1,12 @@
-"""The lake: Parquet tables in ``<root>/<layer>/<table>``, with one writer at a time.
+"""The lake: Parquet tables in ``<root>/<layer>/<table>``, each with one writer at a time.
 
 A table is *finished* once an empty file ``_RUN_<n>`` lies beside its data. The file is made after the write has
 committed and is lost when the next write begins, so a half-written table is never read or mistaken for done.
 """
 
 import logging
+import re
 import threading
-from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retail_lake.operators.joins import lookup
-from retail_lake.schemas import RAW
+from retail_lake.schemas import RAW, STATE
 from retail_lake.sources.storage import create_marker, escape_glob, find_paths, scratch_folder
 
 log = logging.getLogger(__name__)
 
 RUN_MARKER = "_RUN_"
 BUILD_MARKER = "_BUILD_"
-KEY_MARKER = "_KEY_"
+UPDATE_MARKER = "_BY_"
 UPDATES = "_updates"
 UPDATE_NO = "lake_update"
 BATCH_NO = "lake_batch"
 
+# How the names of everything in a table's folder begin.
+TABLE_CONTENTS = ("part-", f"{BATCH_NO}=", "_", ".")
+
 
 class MissingTable(LookupError):
     """A job needs a table that the lake does not hold, or holds only in part."""
@@ -39,6 +42,7 @@ class Lake:
         self.root = str(root).rstrip("/")
         self._run: int | None = None
         self._lock = threading.Lock()
+        self._written_schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -50,7 +54,7 @@ class Lake:
         """This run's number: one more than that of any run that has left its mark."""
         with self._lock:
             if self._run is None:
-                self._run = 1 + max([self.last_build(), *self._numbers(self.root, f"*/*/{RUN_MARKER}*")])
+                self._run = 1 + max(self.last_build(), self._highest(self.root, f"*/*/{RUN_MARKER}*"))
             return self._run
 
     def start_build(self) -> None:
@@ -59,26 +63,34 @@ class Lake:
 
     def last_build(self) -> int:
         """The run that began the latest full build, or 0."""
-        return max(self._numbers(self.root, f"{BUILD_MARKER}*"), default=0)
+        return self._highest(self.root, f"{BUILD_MARKER}*")
 
     def path(self, layer: str, table: str) -> str:
         """The folder of a table."""
+        if not re.fullmatch(r"\w+/\w+", f"{layer}/{table}"):
+            raise ValueError(f"'{layer}/{table}' is not the name of a layer and a table.")
         return f"{self.root}/{layer}/{table}"
 
-    def written_by(self, layer: str, table: str) -> int | None:
-        """The run that stored the table, or None if it is missing or unfinished."""
-        return max(self._numbers(self.path(layer, table), f"{RUN_MARKER}*"), default=None)
+    def written_by(self, layer: str, table: str) -> int:
+        """The run that stored the table, or 0 if it is missing or unfinished."""
+        return self._highest(self.path(layer, table), f"{RUN_MARKER}*")
 
     def has(self, layer: str, table: str) -> bool:
         """Whether the table is there and finished."""
-        return self.written_by(layer, table) is not None
+        return self.written_by(layer, table) > 0
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The current rows of a finished table, without any storage columns."""
+    def require(self, layer: str, table: str) -> None:
+        """Raise ``MissingTable`` unless the table is there and finished."""
         if not self.has(layer, table):
             raise MissingTable(f"The {layer} table '{table}' is missing or unfinished in {self.root}.")
-        path = self.path(layer, table)
-        return self._with_updates(self.spark.read.parquet(escape_glob(path)).drop(BATCH_NO), f"{path}/{UPDATES}")
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        """The current rows of a finished table, without any storage columns."""
+        self.require(layer, table)
+        path, reader = self.path(layer, table), self.spark.read
+        if path in self._written_schemas and self.written_by(layer, table) == self.run:
+            reader = reader.schema(self._written_schemas[path])
+        return self._with_updates(reader.parquet(escape_glob(path)).drop(BATCH_NO), f"{path}/{UPDATES}")
 
     def raw(self, source: str) -> DataFrame:
         """The raw table of a source."""
@@ -87,48 +99,73 @@ class Lake:
     def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, rows and column types alike, and return it as stored. No rows leave an empty table."""
         path, run = self.path(layer, table), self.run
-        rows.write.mode("overwrite").parquet(path)
+        stored = self._replace(path, rows)
+        self._written_schemas[path] = stored.schema
         create_marker(self.spark, f"{path}/{RUN_MARKER}{run}")
-        stored = self.spark.read.schema(rows.schema).parquet(escape_glob(path))
         if log.isEnabledFor(logging.INFO):
             log.info("%s/%s: %d rows written", layer, table, stored.count())
         return stored
 
     def append(self, layer: str, table: str, rows: DataFrame, batch: int) -> DataFrame:
-        """Add a numbered batch to a table that only grows, and return it as stored.
+        """Add a numbered batch to a table that only grows, and return the batch as stored.
 
         Writing the same number again replaces that batch, so a retry adds nothing twice.
         """
         path = self.path(layer, table)
-        if find_paths(self.spark, path, "part-00000-*"):
+        if find_paths(self.spark, path, "part-*"):
             raise ValueError(f"The {layer} table '{table}' was written whole, so batches cannot be added to it.")
-        rows.write.mode("overwrite").parquet(f"{path}/{BATCH_NO}={batch}")
+        stored = self._replace(f"{path}/{BATCH_NO}={batch}", rows)
         if not self.has(layer, table):
             create_marker(self.spark, f"{path}/{RUN_MARKER}{self.run}")
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(f"{path}/{BATCH_NO}={batch}"))
+        return stored
 
     def upsert(self, layer: str, table: str, rows: DataFrame, key: str) -> None:
-        """Let ``rows`` take the place of all stored rows with the same values of ``key``, or add them.
+        """Let ``rows`` take the place of all stored rows with the same non-null ``key``, or add them.
 
         Only ``rows`` are written, as a numbered update that ``read`` lays over the table, so the cost does not
         grow with the table. An update counts only once it is whole, and applying it again changes nothing.
         """
-        folder = f"{self.path(layer, table)}/{UPDATES}"
         if not self.has(layer, table):
             self.write(layer, table, rows)
             return
+        folder = f"{self.path(layer, table)}/{UPDATES}"
         known_key, finished = self._updates(folder)
         if known_key not in (None, key):
             raise ValueError(f"The {layer} table '{table}' is updated by {known_key}, not by {key}.")
-        rows.write.mode("overwrite").parquet(f"{folder}/{UPDATE_NO}={finished + 1}")
-        create_marker(self.spark, f"{folder}/{KEY_MARKER}{key}_{finished + 1}")
+        self._replace(f"{folder}/{UPDATE_NO}={finished + 1}", rows)
+        create_marker(self.spark, f"{folder}/{UPDATE_MARKER}{key}_{finished + 1}")
+
+    def compact(self, layer: str, table: str) -> DataFrame:
+        """Fold a table's updates into its files, where any Parquet reader sees them, and return it as stored.
+
+        A full copy is kept until that is done, so a compaction that was stopped is finished by running it again.
+        """
+        copy = f"{layer}_{table}_compacted"
+        if self.has(layer, table):
+            if self._updates(f"{self.path(layer, table)}/{UPDATES}") == (None, 0):
+                return self.read(layer, table)
+            self.write(STATE, copy, self.read(layer, table))
+        elif not self.has(STATE, copy):
+            self.require(layer, table)
+        stored = self.write(layer, table, self.read(STATE, copy))
+        self._replace(self.path(STATE, copy), stored.limit(0))
+        return stored
+
+    def _replace(self, folder: str, rows: DataFrame) -> DataFrame:
+        """Spark's overwrite empties a folder, so it is refused for one that holds more than a table's own files."""
+        for found in find_paths(self.spark, folder, "*"):
+            if not found.rsplit("/", 1)[1].startswith(TABLE_CONTENTS):
+                raise FileExistsError(f"{folder} is not replaced, because {found} is no part of a table.")
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
     def _with_updates(self, base: DataFrame, folder: str) -> DataFrame:
         key, finished = self._updates(folder)
         if not finished:
             return base
-        reader = self.spark.read.schema(StructType(list(base.schema)).add(UPDATE_NO, "integer")).option("basePath", folder)
-        updates = reader.parquet(*(escape_glob(f"{folder}/{UPDATE_NO}={n + 1}") for n in range(finished)))
+        schema = StructType(list(base.schema)).add(UPDATE_NO, "integer")
+        paths = (escape_glob(f"{folder}/{UPDATE_NO}={number}") for number in range(1, finished + 1))
+        updates = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
         newest = updates.groupBy(key).agg(F.max(UPDATE_NO).alias(UPDATE_NO))
         if finished > 1:
             updates = lookup(updates, newest, key, UPDATE_NO, how="left_semi")
@@ -136,8 +173,8 @@ class Lake:
 
     def _updates(self, folder: str) -> tuple[str | None, int]:
         """The key by which a table is updated, and the number of its finished updates."""
-        markers = [path.rsplit(f"/{KEY_MARKER}", 1)[1] for path in find_paths(self.spark, folder, f"{KEY_MARKER}*")]
-        return (markers[0].rsplit("_", 1)[0] if markers else None), len(markers)
+        names = [path.rsplit("/", 1)[1] for path in find_paths(self.spark, folder, f"{UPDATE_MARKER}*")]
+        return (names[0].removeprefix(UPDATE_MARKER).rsplit("_", 1)[0] if names else None), len(names)
 
-    def _numbers(self, folder: str, pattern: str) -> Sequence[int]:
-        return [int(path.rsplit("_", 1)[1]) for path in find_paths(self.spark, folder, pattern)]
+    def _highest(self, folder: str, markers: str) -> int:
+        return max((int(path.rsplit("_", 1)[1]) for path in find_paths(self.spark, folder, markers)), default=0)

@@ -9,7 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.functions.csv_text import header_names, split_fields, split_records, unquoted, without_null_tokens
+from retail_lake.functions.csv_text import (
+    column_names,
+    first_record,
+    split_fields,
+    split_records,
+    unquoted,
+    without_null_tokens,
+)
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS, SOURCES
 
 # Where a record stands: its file, and its number from 1 among the file's records.
@@ -44,14 +51,19 @@ def read_cells(files: DataFrame) -> DataFrame:
 
 def _split(files: DataFrame, columns: Column) -> DataFrame:
     """The records with their ``fields``, and the ``places`` at which their header has the wanted columns."""
-    headed = files.withColumn("header", header_names(F.col("content")))
     places = F.transform(columns, lambda name: (F.array_position("header", name) - 1).cast("int"))
-    records = headed.withColumn("places", places).select(
-        "dataset", "file_id", "places", F.posexplode(split_records(F.col("content"))).alias("record_no", "record")
+    return (
+        files.withColumn("header", _once(column_names(first_record(F.col("content")))))
+        .withColumn("places", _once(places))
+        .select("dataset", "file_id", "places", F.posexplode(split_records(F.col("content"))).alias("no", "record"))
+        .where("no > 0")
+        .withColumns({"record_no": F.col("no").cast("long"), "fields": _once(split_fields(F.col("record")))})
     )
-    # Filters are not pushed through a generator, so later conditions do not split the record again.
-    fields = F.explode(F.array(split_fields(F.col("record"))))
-    return records.where("record_no > 0").withColumns({"record_no": F.col("record_no").cast("long"), "fields": fields})
+
+
+def _once(value: Column) -> Column:
+    """The value as the output of a generator, which keeps the optimizer from computing it anew for each use."""
+    return F.explode(F.array(value))
 
 
 def _field(column_no: Column | int) -> Column:

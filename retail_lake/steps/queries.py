@@ -34,7 +34,7 @@ ENGLISH_NAMES = {
 SALES_BY_STATE = reports.Report(
     "ventas_por_estado",
     lambda orders: reports.revenue_and_orders(orders, "customer_state"),
-    per_order=True,
+    reports.Grain.ORDER,
     label="customer_state",
     amount="total_ventas",
     ranked_by=("total_ventas",),
@@ -200,12 +200,12 @@ def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue of every product, before the report is cut to twenty."""
-    return reports.product_totals(open_tables(spark, data_dir).sales)
+    return reports.product_totals(open_tables(spark, data_dir).order_products)
 
 
 def distinct_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and distinct orders of every seller, before the report is cut to ten."""
-    return reports.seller_totals(open_tables(spark, data_dir).sales)
+    return reports.seller_totals(open_tables(spark, data_dir).order_lines)
 
 
 def average_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:

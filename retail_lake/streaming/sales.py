@@ -15,15 +15,15 @@ from retail_lake.functions.numbers import or_zero
 from retail_lake.operators.joins import having_key
 from retail_lake.plans import cleaning, model
 from retail_lake.plans.reports import SALES_BY_MONTH, TOP_SELLERS
-from retail_lake.schemas import LINE_KEY, REPORT, STATE
+from retail_lake.schemas import CLEAN, LINE_KEY, REPORT, STATE
 from retail_lake.sources.lake import Lake
 from retail_lake.streaming.runner import add_to_totals, batch_time, start
 
 
-def track_monthly_sales(raw_items: DataFrame, orders: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Replace the monthly sales report after every batch. ``orders`` is the stored table of clean orders."""
+def track_monthly_sales(raw_items: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Replace the monthly sales report after every batch. The lake's clean orders must be complete beforehand."""
     name = "monthly_sales"
-    months = model.with_month(orders).select("order_id", "anio_mes")
+    months = model.with_month(lake.read(CLEAN, "orders")).select("order_id", "anio_mes")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         deltas = lake.write(STATE, f"{name}_batch", _deltas(batch, ["order_id"]))

@@ -30,6 +30,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(map(tuple, frame.collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text. Once the frame has been collected, it is the plan that adaptive execution chose."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], ordered=False) -> None:
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))
     if not ordered:
