@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from retail_lake.functions.csv_text import NULL_TOKENS
+from retail_lake.schemas import SOURCES
 from retail_lake.session import build_session
 from retail_lake.sources.lake import Lake
 from tests.made_up import odd_rows, write_snapshot
@@ -47,6 +49,15 @@ def odd_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("odd"), odd_rows())
 
 
+@pytest.fixture(scope="session")
+def loaded_dir(tmp_path_factory) -> str:
+    """The odd rows as a load from CSV leaves them: empty text and placeholders have become null."""
+    rows = odd_rows()
+    for source in SOURCES:
+        rows[source] = [[None if value in ("", *NULL_TOKENS) else value for value in row] for row in rows[source]]
+    return write_snapshot(tmp_path_factory.mktemp("loaded"), rows)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
