@@ -76,7 +76,9 @@ def seller_ratings(sellers: DataFrame, items: DataFrame, orders: DataFrame, revi
         .groupBy("order_id", "seller_id")
         .agg(F.sum("total_precio").alias("revenue"), F.min("deadline").alias("deadline"))
     )
-    scores = reviews.groupBy("order_id").agg(F.count("review_score").alias("reviews"), F.sum("review_score").alias("stars"))
+    scores = reviews.groupBy("order_id").agg(
+        F.count("review_score").alias("reviews"), F.sum("review_score").alias("stars")
+    )
     outcomes = orders.select("order_id", SHIPPED, is_late().alias("is_late")).join(scores, "order_id", "full")
     totals = (
         lookup(shipments, outcomes, "order_id")

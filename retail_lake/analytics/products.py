@@ -22,9 +22,9 @@ def best_sellers(order_products: DataFrame, count: int = BEST_SELLERS) -> DataFr
     products = materialize(product_totals(order_products).toDF("product_id", "category", "units", "revenue"))
     categories = products.groupBy(F.col("category").alias("of")).agg(F.sum("units").alias("category_units"))
     best = top_per_group(products, ["category"], [F.desc("units"), "product_id"], count)
-    return best.join(categories, F.col("category").eqNullSafe(F.col("of"))).select(
-        "category", "position", "product_id", "units", "revenue", F.try_divide("units", "category_units").alias("unit_share")
-    )
+    share = F.try_divide("units", "category_units").alias("unit_share")
+    with_totals = best.join(categories, F.col("category").eqNullSafe(F.col("of")))
+    return with_totals.select("category", "position", "product_id", "units", "revenue", share)
 
 
 def abc_classes(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,16 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_trend(open_tables(spark, data_dir).order_sales)
 
 
+def net_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue without the canceled and returned orders that the standard reports include."""
+    return sales.net_revenue(open_tables(spark, data_dir).order_sales)
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue changed from month to month: more units, other prices, or products coming and going."""
+    return sales.revenue_changes(open_tables(spark, data_dir).sales)
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of order values in each customer state."""
     return sales.order_value_quantiles(open_tables(spark, data_dir).order_sales)
@@ -122,8 +132,8 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade, freight and distance between each seller state and customer state."""
     tables = open_tables(spark, data_dir)
-    routes = geography.with_routes(tables.order_lines, tables.order_customers, tables.clean("sellers"), tables.zip_points)
-    return geography.lanes(routes)
+    parties = tables.order_customers, tables.clean("sellers")
+    return geography.lanes(geography.with_routes(tables.order_lines, *parties, tables.zip_points))
 
 
 def sellers_nearby(spark: SparkSession, data_dir: str) -> DataFrame:

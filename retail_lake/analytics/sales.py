@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import or_zero
-from retail_lake.functions.times import day_of, elapsed
+from retail_lake.functions.numbers import or_zero, total
+from retail_lake.functions.times import day_of, elapsed, month_key
 from retail_lake.operators.joins import lookup
 from retail_lake.plans.model import is_late, with_month
 from retail_lake.schemas import CATEGORY, DELIVERED, PERSON, PURCHASED
 
 WEEK = 7
+UNDONE_STATUSES = ("canceled", "returned")
 PERCENTS = (25, 50, 75, 90, 99)
 # The quantile sketch is off by at most one place in this many.
 QUANTILE_ACCURACY = 2000
@@ -59,6 +60,52 @@ def daily_trend(order_sales: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(order_sales: DataFrame) -> DataFrame:
+    """Each month's revenue as the reports count it, the parts that were canceled or returned, and what remains."""
+    status, value = F.col("order_status"), F.col("total_precio")
+    stands = status.isNull() | ~status.isin(*UNDONE_STATUSES)
+    return order_sales.groupBy("anio_mes").agg(
+        total(value).alias("gross_revenue"),
+        *(total(F.when(status == undone, value)).alias(f"{undone}_revenue") for undone in UNDONE_STATUSES),
+        total(F.when(stands, value)).alias("net_revenue"),
+        F.count_if(stands).alias("net_orders"),
+    )
+
+
+def revenue_changes(sales: DataFrame) -> DataFrame:
+    """Each month's change in revenue from the calendar month before, split into four effects that add up to it.
+
+    Products sold in both months change it through their units, at the earlier price, and through their mean price.
+    The others bring or take away their whole revenue.
+    """
+    month = F.trunc(day_of(PURCHASED), "month").alias("month")
+    sold = sales.groupBy("product_id", month).agg(
+        F.sum("total_precio").alias("revenue"), F.sum("cantidad").alias("units")
+    )
+    # Every product and month counts once for itself and once as the month before the next.
+    paired = (
+        sold.withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy("product_id", F.add_months("month", "lag").alias("month"))
+        .agg(
+            *(
+                total(F.when(F.col("lag") == lag, F.col(name))).alias(prefix + name)
+                for lag, prefix in enumerate(("", "previous_"))
+                for name in ("revenue", "units")
+            )
+        )
+    )
+    units, previous_units = F.col("units"), F.col("previous_units")
+    at_old_price = F.when(units > 0, F.try_divide("previous_revenue", previous_units) * units)
+    months = paired.groupBy(month_key("month").alias("anio_mes")).agg(
+        *(total(name).alias(name) for name in ("units", "revenue", "previous_revenue")),
+        total(at_old_price - F.col("previous_revenue")).alias("volume_effect"),
+        total(F.col("revenue") - at_old_price).alias("price_effect"),
+        total(F.when(previous_units == 0, F.col("revenue"))).alias("entry_effect"),
+        total(F.when(units == 0, -F.col("previous_revenue"))).alias("exit_effect"),
+    )
+    return months.where(F.isnotnull("anio_mes") & (units > 0))
+
+
 def order_value_quantiles(order_sales: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimated percentiles of the order value per customer state, from a sketch that tasks build and merge."""
     quantiles = F.percentile_approx("total_precio", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
@@ -99,9 +146,16 @@ def order_summaries(order_customers: DataFrame, lines: DataFrame, payments: Data
         F.min_by("review_score", F.when(F.isnotnull("review_score"), latest_first)).alias("last_score"),
     )
 
-    orders = order_customers.select(
-        "order_id", "order_status", PERSON, elapsed(PURCHASED, DELIVERED).alias("delivery_days"), is_late().alias("is_late")
+    wide = order_customers
+    for summary in (goods, paid, opinions):
+        wide = wide.join(summary, "order_id", "left")
+    counts = ("units", "revenue", "freight", "seller_count", "payment_count", "paid", "review_count")
+    return wide.select(
+        "order_id",
+        "order_status",
+        PERSON,
+        *(or_zero(name).alias(name) for name in counts),
+        "last_score",
+        elapsed(PURCHASED, DELIVERED).alias("delivery_days"),
+        is_late().alias("is_late"),
     )
-    wide = orders.join(goods, "order_id", "left").join(paid, "order_id", "left").join(opinions, "order_id", "left")
-    figures = (or_zero(name).alias(name) for name in (*goods.columns[1:], *paid.columns[1:], "review_count"))
-    return wide.select("order_id", "order_status", PERSON, *figures, "last_score", "delivery_days", "is_late")

@@ -47,6 +47,30 @@ DAILY_SALES_TREND = using(
         FROM ({SALES_FACT}) WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL""",
 )
 
+NET_SALES_BY_MONTH = f"""
+    SELECT anio_mes, sum(total_precio) AS gross_revenue,
+           sum(if(order_status = 'canceled', total_precio, 0)) AS canceled_revenue,
+           sum(if(order_status = 'returned', total_precio, 0)) AS returned_revenue,
+           gross_revenue - canceled_revenue - returned_revenue AS net_revenue,
+           count(DISTINCT if(order_status IN ('canceled', 'returned'), NULL, order_id)) AS net_orders
+    FROM ({SALES_FACT}) GROUP BY anio_mes"""
+
+REVENUE_BRIDGE = using(
+    """
+    SELECT strftime(month, '%Y-%m') AS anio_mes, sum(a.n)::BIGINT AS units, sum(a.n * a.price) AS revenue,
+           coalesce(sum(b.n * b.price), 0) AS previous_revenue,
+           coalesce(sum((a.n - b.n) * b.price), 0) AS volume_effect,
+           coalesce(sum((a.price - b.price) * a.n), 0) AS price_effect,
+           sum(if(b.n IS NULL, a.n * a.price, 0)) AS entry_effect,
+           sum(if(a.n IS NULL, -b.n * b.price, 0)) AS exit_effect
+    FROM sold a FULL JOIN (SELECT * REPLACE (month + INTERVAL 1 MONTH AS month) FROM sold) b USING (product_id, month)
+    GROUP BY month HAVING units > 0""",
+    sold=f"""
+        SELECT product_id, date_trunc('month', order_purchase_timestamp) AS month, sum(cantidad) AS n,
+               sum(total_precio) / n AS price
+        FROM ({SALES_FACT}) WHERE month IS NOT NULL GROUP BY 1, 2 HAVING n > 0""",
+)
+
 PAYMENT_MIX = f"""
     SELECT strftime(order_purchase_timestamp, '%Y-%m') AS anio_mes, payment_type, count(*) AS payment_count,
            count(DISTINCT order_id) AS order_count, sum(payment_value) AS amount,
@@ -56,7 +80,8 @@ PAYMENT_MIX = f"""
 
 ORDER_OVERVIEW = f"""
     SELECT order_id, order_status, customer_unique_id,
-           coalesce(COLUMNS(['units', 'revenue', 'freight', 'seller_count', 'payment_count', 'paid', 'review_count']), 0),
+           coalesce(COLUMNS(['units', 'revenue', 'freight', 'seller_count']), 0),
+           coalesce(COLUMNS(['payment_count', 'paid', 'review_count']), 0),
            last_score, {DELIVERY_DAYS} AS delivery_days, {IS_LATE} AS is_late
     FROM ({ORDER_CUSTOMERS})
     LEFT JOIN (SELECT order_id, sum(cantidad)::BIGINT AS units, sum(total_precio) AS revenue,
@@ -99,7 +124,8 @@ PRICE_HISTORY = using(
 
 PRODUCT_PAIRS = using(
     """
-    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders, a.n AS orders_a, b.n AS orders_b,
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
+           a.n AS orders_a, b.n AS orders_b,
            count(*) * (SELECT count(DISTINCT order_id) FROM baskets) / (a.n * b.n) AS lift
     FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
     GROUP BY a.product_id, b.product_id, a.n, b.n HAVING count(*) >= 2""",
@@ -124,14 +150,15 @@ CUSTOMER_COHORTS = using(
     GROUP BY cohort, months_since, cohort_size""",
     purchases=f"""
         SELECT *, min(anio_mes) OVER person AS cohort,
-               datediff('month', min(order_purchase_timestamp) OVER person, order_purchase_timestamp)::INT AS months_since
+               datediff('month', min(order_purchase_timestamp) OVER person, order_purchase_timestamp)::INT
+               AS months_since
         FROM ({DATED_SALES}) WINDOW person AS (PARTITION BY customer_unique_id)""",
 )
 
 CUSTOMER_HABITS = f"""
     SELECT customer_unique_id,
-           (max(max(order_purchase_timestamp::DATE)) OVER () - max(order_purchase_timestamp::DATE))::INT AS recency_days,
-           count(DISTINCT order_id) AS order_count, sum(total_precio) AS spend
+           (max(max(order_purchase_timestamp::DATE)) OVER () - max(order_purchase_timestamp::DATE))::INT
+           AS recency_days, count(DISTINCT order_id) AS order_count, sum(total_precio) AS spend
     FROM ({DATED_SALES}) GROUP BY customer_unique_id"""
 
 RFM_SCORES = f"""
@@ -159,7 +186,8 @@ ORDER_BACKLOG = f"""
 SELLER_SCORECARD = using(
     f"""
     SELECT seller_id, seller_state,
-           coalesce(COLUMNS(['order_count', 'revenue', 'missed_deadlines', 'late_orders', 'review_count']), 0), mean_score
+           coalesce(COLUMNS(['order_count', 'revenue', 'missed_deadlines', 'late_orders', 'review_count']), 0),
+           mean_score
     FROM ({CLEAN_SELLERS})
     LEFT JOIN (SELECT seller_id, count(*) AS order_count FROM shipments GROUP BY ALL) USING (seller_id)
     LEFT JOIN (SELECT seller_id, sum(total_precio) AS revenue FROM ({ORDER_LINES}) GROUP BY ALL) USING (seller_id)
@@ -168,7 +196,8 @@ SELLER_SCORECARD = using(
                FROM shipments JOIN ({CLEAN_ORDERS}) USING (order_id) GROUP BY ALL) USING (seller_id)
     LEFT JOIN (SELECT seller_id, count(review_score) AS review_count, avg(review_score) AS mean_score
                FROM shipments JOIN ({CLEAN_REVIEWS}) USING (order_id) GROUP BY ALL) USING (seller_id)""",
-    shipments=f"SELECT seller_id, order_id, min(shipping_limit_date) AS deadline FROM ({CLEAN_ORDER_ITEMS}) GROUP BY ALL",
+    shipments=f"""
+        SELECT seller_id, order_id, min(shipping_limit_date) AS deadline FROM ({CLEAN_ORDER_ITEMS}) GROUP BY ALL""",
 )
 
 SHIPPING_LANES = using(

@@ -104,10 +104,8 @@ def run_sample(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep tables current from the Parquet files that appear in an inbox."""
     job, folders = STREAMS[args.job]
-    streams = (
-        read_stream(spark, f"{args.inbox}/{name}", raw_schema(name) if name in SOURCES else LANDING_SCHEMA, args.max_files)
-        for name in folders
-    )
+    schemas = {name: raw_schema(name) if name in SOURCES else LANDING_SCHEMA for name in folders}
+    streams = (read_stream(spark, f"{args.inbox}/{name}", schema, args.max_files) for name, schema in schemas.items())
     query = job(*streams, Lake(spark, args.lake), args.interval)
     query.awaitTermination()
     batches = [(batch["batchId"], batch["batchDuration"] / 1000) for batch in query.recentProgress]

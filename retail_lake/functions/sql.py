@@ -4,6 +4,8 @@ Each package has a module ``sql`` that states its queries' results in plain SQL
 can compare the Spark jobs with an independent computation. No job uses these modules.
 """
 
+from collections.abc import Iterable
+
 SPACE = r"[\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
@@ -12,7 +14,13 @@ def using(query: str, **tables: str) -> str:
     return "WITH " + ",\n".join(f"{name} AS MATERIALIZED ({sql})" for name, sql in tables.items()) + f"\nFROM ({query})"
 
 
-def union(queries) -> str:
+def replacing(query: str, **tables: str) -> str:
+    """The query with some of the tables that it reads replaced by queries over the originals."""
+    renamed = using(query, **{name: f"FROM new_{name}" for name in tables})
+    return using(renamed, **{f"new_{name}": sql for name, sql in tables.items()})
+
+
+def union(queries: Iterable[str]) -> str:
     """All rows of the queries."""
     return "\nUNION ALL ".join(f"({query})" for query in queries)
 
@@ -24,7 +32,8 @@ def trimmed(text: str) -> str:
 
 def city_form(text: str) -> str:
     """Single-spaced, capitalized words."""
-    return f"array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_split_to_array({trimmed(text)}, '{SPACE}+')], ' ')"
+    words = f"regexp_split_to_array({trimmed(text)}, '{SPACE}+')"
+    return f"array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN {words}], ' ')"
 
 
 def number(text: str) -> str:
@@ -86,9 +95,9 @@ def days_between(start: str, end: str) -> str:
 
 def distance_km(a: str, b: str) -> str:
     """The great-circle distance between two rows that have ``lat`` and ``lng``."""
-    return f"""(2 * 6371 * asin(least(sqrt(pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lng - {a}.lng) / 2), 2)),
-        1 + 0 * {a}.lat * {b}.lat)))"""
+    haversine = f"""pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
+        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lng - {a}.lng) / 2), 2)"""
+    return f"(2 * 6371 * asin(sqrt(if({haversine} > 1, 1, {haversine}))))"
 
 
 def _with_value(value: str, expression: str) -> str:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import or_zero
+from retail_lake.functions.numbers import or_zero, total
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans.rules import NO_CATEGORY
 from retail_lake.schemas import MODEL, PRODUCT_MEASURES
@@ -35,46 +35,47 @@ def suggest_categories(products: DataFrame, lake: Lake) -> DataFrame:
     known = F.nullif("product_category_name", F.lit(NO_CATEGORY))
     is_test = known.isNotNull() & F.right("product_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     logs = (F.log1p(name).alias(name) for name in PRODUCT_MEASURES)
-    examples = materialize(products.select("product_id", known.alias("known_category"), is_test.alias("is_test"), *logs))
+    labels = known.alias("known_category"), is_test.alias("is_test")
+    examples = materialize(products.select("product_id", *labels, *logs))
     profiles = fit_profiles(examples.where("known_category IS NOT NULL AND NOT is_test"))
     return classify(examples, lake.write(MODEL, CATEGORY_PROFILES, profiles)).drop(*PRODUCT_MEASURES)
 
 
 def fit_profiles(training: DataFrame) -> DataFrame:
     """Per category: its number of products, and the ``centres`` and ``variances`` of their measures."""
-    moments = training.groupBy(F.col("known_category").alias("category")).agg(
-        F.count("*").alias("products"),
-        *(
-            F.struct(F.count(name).alias("n"), F.avg(name).alias("mean"), F.var_pop(name).alias("var")).alias(name)
-            for name in PRODUCT_MEASURES
-        ),
+    values = training.select("known_category", F.posexplode(F.array(*PRODUCT_MEASURES)).alias("measure", "value"))
+    moments = materialize(
+        values.groupBy(F.col("known_category").alias("category"), "measure").agg(
+            F.count("*").alias("products"),
+            F.count("value").alias("known"),
+            total("value").alias("sum"),
+            or_zero(F.var_pop("value") * F.count("value")).alias("squares"),
+        )
+    )
+    overall = moments.groupBy("measure").agg(
+        *(or_zero(F.try_divide(F.sum(name), F.sum("known"))).alias(f"usual_{name}") for name in ("sum", "squares"))
     )
 
-    def weighted(name: str, moment: str) -> Column:
-        return or_zero(F.col(name)["n"] * F.col(name)[moment])
-
-    overall = moments.agg(
-        *(
-            or_zero(F.try_divide(F.sum(weighted(name, moment)), F.sum(F.col(name)["n"]))).alias(name + moment)
-            for name in PRODUCT_MEASURES
-            for moment in ("mean", "var")
-        )
-    ).first()
+    def shrunk_means(name: str, prior: float) -> Column:
+        mean = (F.col(name) + prior * F.col(f"usual_{name}")) / (F.col("known") + prior)
+        return F.sort_array(F.collect_list(F.struct("measure", mean.alias("mean"))))["mean"]
 
-    def shrunk(moment: str, prior: float) -> Column:
-        return F.array(
-            *((weighted(name, moment) + prior * overall[name + moment]) / (F.col(name)["n"] + prior) for name in PRODUCT_MEASURES)
+    return (
+        moments.join(F.broadcast(overall), "measure")
+        .groupBy("category", "products")
+        .agg(
+            shrunk_means("sum", CENTRE_PRIOR).alias("centres"),
+            shrunk_means("squares", SPREAD_PRIOR).alias("variances"),
         )
-
-    centres, variances = shrunk("mean", CENTRE_PRIOR), shrunk("var", SPREAD_PRIOR)
-    return moments.select("category", "products", centres.alias("centres"), variances.alias("variances"))
+    )
 
 
 def classify(examples: DataFrame, profiles: DataFrame, per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
     """Add ``predicted_category``. Profiles go to the tasks a bounded number at a time, and the best so far is kept."""
     scored = examples.withColumn("best", F.lit(None).cast("struct<fit: double, category: string>"))
     for number, candidates in enumerate(batched(profiles.toLocalIterator(), per_pass)):
-        scored = (materialize(scored) if number else scored).withColumn("best", F.greatest("best", _best_fit(candidates)))
+        so_far = materialize(scored) if number else scored
+        scored = so_far.withColumn("best", F.greatest("best", _best_fit(candidates)))
     return scored.select(*examples.columns, F.col("best.category").alias("predicted_category"))
 
 

@@ -9,7 +9,7 @@ from itertools import combinations
 from statistics import median
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import or_zero, total
@@ -28,43 +28,52 @@ PATTERN_PRIOR = 500
 
 def forecast_orders(order_customers: DataFrame, first_day: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the days from ``first_day`` from earlier orders, beside what happened and last week's same weekday."""
-    day = F.col("day")
-    daily = materialize(
-        order_customers.groupBy("customer_state", F.datediff(day_of(PURCHASED), F.lit(first_day)).alias("day"))
-        .agg(F.count("*").alias("orders"))
-    ).dropna()
-    is_recent = day.between(-WEEK * HISTORY_WEEKS, -1)
+    # Days are numbered from the first one to forecast, so the history is the negative ones.
+    day_no = F.datediff(day_of(PURCHASED), F.lit(first_day)).alias("day")
+    daily = materialize(order_customers.groupBy("customer_state", day_no).agg(F.count("*").alias("orders"))).dropna()
+    weeks = _market_weeks(daily)
+    market_by_weekday = WEEKLY_DECAY ** np.arange(HISTORY_WEEKS, 0, -1) @ weeks
+
+    day, weekday = F.col("day"), F.col("day") % WEEK
+    share = F.col("recent") / (market_by_weekday.sum() or 1.0)
+    expected = share * F.lit(market_by_weekday.tolist())[weekday]
+    own_pattern = (F.col("by_weekday")[weekday] + PATTERN_PRIOR) / (expected + PATTERN_PRIOR)
+    market_days = F.posexplode(F.lit(_project(weeks, horizon))).alias("day", "market")
+    state_days = _state_histories(daily, horizon).select("*", market_days)
+    return state_days.select(
+        "customer_state",
+        F.date_add(F.lit(first_day), day).alias("forecast_day"),
+        or_zero(F.try_element_at("orders_by_day", day)).alias("actual_orders"),
+        or_zero(F.try_element_at("orders_by_day", weekday - WEEK)).alias("naive_orders"),
+        (F.col("market") * share * own_pattern).alias("predicted_orders"),
+    )
+
+
+def _is_recent() -> Column:
+    return F.col("day").between(-WEEK * HISTORY_WEEKS, -1)
 
+
+def _market_weeks(daily: DataFrame) -> np.ndarray:
+    """The recent orders of all states together, with a row per week and a column per weekday."""
     market = np.zeros(WEEK * HISTORY_WEEKS)
-    for days_ahead, orders in daily.where(is_recent).groupBy(day).sum("orders").collect():
-        market[days_ahead] = orders
-    weeks = market.reshape(HISTORY_WEEKS, WEEK)
-    market_by_weekday = WEEKLY_DECAY ** np.arange(HISTORY_WEEKS, 0, -1) @ weeks
+    for day, orders in daily.where(_is_recent()).groupBy("day").sum("orders").collect():
+        market[day] = orders
+    return market.reshape(HISTORY_WEEKS, WEEK)
 
-    decayed = F.col("orders") * F.pow(WEEKLY_DECAY, -F.floor(day / WEEK))
+
+def _state_histories(daily: DataFrame, horizon: int) -> DataFrame:
+    """Per state with a history: its decayed recent orders, in all and by weekday, and its orders near the forecast."""
+    day = F.col("day")
+    decayed = F.when(_is_recent(), F.col("orders") * F.pow(WEEKLY_DECAY, -F.floor(day / WEEK)))
+    by_weekday = (total(F.when(F.pmod(day, WEEK) == weekday, decayed)) for weekday in range(WEEK))
+    near_forecast = F.when(day.between(-WEEK, horizon), F.struct(day, "orders"))
     states = daily.groupBy("customer_state").agg(
         F.min(day).alias("first_order"),
-        F.array(*(total(F.when(is_recent & (F.pmod(day, WEEK) == n), decayed)) for n in range(WEEK))).alias("by_weekday"),
-        total(F.when(is_recent, decayed)).alias("recent"),
-        F.map_from_entries(F.collect_list(F.when(day.between(-WEEK, horizon), F.struct(day, "orders")))).alias("seen"),
-    )
-
-    weekday = day % WEEK
-    share = F.col("recent") / max(market_by_weekday.sum(), 1e-9)
-    expected = share * F.lit(market_by_weekday.tolist())[weekday]
-    own_pattern = (F.col("by_weekday")[weekday] + PATTERN_PRIOR) / (expected + PATTERN_PRIOR)
-    days = F.posexplode(F.lit(_project(weeks, horizon))).alias("day", "market")
-    return (
-        states.where("first_order < 0")
-        .select("*", days)
-        .select(
-            "customer_state",
-            F.date_add(F.lit(first_day), day).alias("forecast_day"),
-            or_zero(F.try_element_at("seen", day)).alias("actual_orders"),
-            or_zero(F.try_element_at("seen", weekday - WEEK)).alias("naive_orders"),
-            (F.col("market") * share * own_pattern).alias("predicted_orders"),
-        )
+        total(decayed).alias("recent"),
+        F.array(*by_weekday).alias("by_weekday"),
+        F.map_from_entries(F.collect_list(near_forecast)).alias("orders_by_day"),
     )
+    return states.where("first_order < 0")
 
 
 def _project(weeks: np.ndarray, horizon: int) -> list[float]:

@@ -19,8 +19,14 @@ from retail_lake.operators.lineage import materialize
 from retail_lake.plans.model import is_late
 from retail_lake.schemas import DELIVERED, ESTIMATED, PURCHASED
 
-RISK = Learner(lambda: [LogisticRegression(regParam=1e-2, maxIter=20, tol=1e-4)], positive_probability)
-SENTIMENT = Learner(lambda: [CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes()], positive_probability)
+RISK = Learner(
+    stages=lambda: [LogisticRegression(regParam=1e-2, maxIter=20, tol=1e-4)],
+    prediction=positive_probability,
+)
+SENTIMENT = Learner(
+    stages=lambda: [CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes()],
+    prediction=positive_probability,
+)
 
 TOPICS = 6
 TOPIC_TERMS = 8

@@ -27,7 +27,9 @@ LOG_LINEAR = Learner(
 )
 
 
-def predict_delivery_days(orders: DataFrame, routes: DataFrame, model_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def predict_delivery_days(
+    orders: DataFrame, routes: DataFrame, model_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
     """Actual and predicted days to delivery of each delivered order. ``routes`` are its lines with their products."""
     shipments = routes.groupBy("order_id").agg(
         F.max("km").alias("farthest_km"),
@@ -45,11 +47,8 @@ def predict_delivery_days(orders: DataFrame, routes: DataFrame, model_dir: str,
         F.log("lines"),
     )
     days = elapsed(PURCHASED, DELIVERED)
-    examples = (
-        orders.where(days.between(0, MAX_DAYS))
-        .join(shipments, "order_id", "left")
-        .select("order_id", held_out(PURCHASED, test_from), days.alias("actual_days"), F.log1p(days).alias("label"), features)
-    )
+    delivered = orders.where(days.between(0, MAX_DAYS)).join(shipments, "order_id", "left")
+    examples = delivered.select("order_id", *_outcome(days, "actual_days", test_from), features)
     return LOG_LINEAR.fit_and_score(examples, model_dir, "predicted_days").drop("label", "features")
 
 
@@ -68,11 +67,14 @@ def predict_freight(routes: DataFrame, model_dir: str, test_from: date = TEST_FR
         F.when(F.isnull("km"), _crosses_states()),
     )
     freight = F.try_divide("freight_total", "cantidad")
-    examples = routes.where(F.isnotnull(PURCHASED) & (freight > 0)).select(
-        *LINE_KEY, held_out(PURCHASED, test_from), freight.alias("actual_freight"), F.log1p(freight).alias("label"), features
-    )
+    charged = routes.where(F.isnotnull(PURCHASED) & (freight > 0))
+    examples = charged.select(*LINE_KEY, *_outcome(freight, "actual_freight", test_from), features)
     return LOG_LINEAR.fit_and_score(examples, model_dir, "predicted_freight").drop("label", "features")
 
 
+def _outcome(actual: Column, name: str, test_from: date) -> tuple[Column, Column, Column]:
+    return held_out(PURCHASED, test_from), actual.alias(name), F.log1p(actual).alias("label")
+
+
 def _crosses_states() -> Column:
     return F.col("seller_state") != F.col("customer_state")

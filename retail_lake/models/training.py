@@ -53,7 +53,8 @@ class Learner:
 
     def score(self, examples: DataFrame, model_dir: str, name: str) -> DataFrame:
         """Add the stored model's result as column ``name``. Labels are not needed."""
-        return PipelineModel.load(model_dir).transform(examples).select(*examples.columns, self.prediction().alias(name))
+        scored = PipelineModel.load(model_dir).transform(examples)
+        return scored.select(*examples.columns, self.prediction().alias(name))
 
     def fit_and_score(self, examples: DataFrame, model_dir: str, name: str) -> DataFrame:
         """Both steps. If the training rows show no two different labels, every row gets that label, or else 0."""

@@ -31,8 +31,9 @@ def repeated_pairs(members: DataFrame, block: int = ITEMS_PER_BLOCK) -> DataFram
 
     # What is left of a large basket is cut into blocks, so that its candidates come from many tasks.
     blocks = ceil_fraction(F.col("size"), 1, block)
-    left = prefix.select("basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("entry").alias("a"))
-    right = prefix.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("entry").alias("b"))
+    own_block, every_block = F.pmod(F.xxhash64("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = prefix.select("basket", own_block.alias("block"), F.col("entry").alias("a"))
+    right = prefix.select("basket", every_block.alias("block"), F.col("entry").alias("b"))
 
     # Of the two items' largest baskets, only the smaller can hold both.
     hidden = F.least(F.struct("a.largest", "b.item"), F.struct("b.largest", "a.item"))

@@ -17,6 +17,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def once(value: Column) -> Column:
+    """The value as the output of a generator, which keeps the optimizer from computing it anew for each use."""
+    return F.explode(F.array(value))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a data frame. Going through Arrow tells the optimizer its size and starts no workers."""
     struct = StructType.fromDDL(schema)

@@ -1,6 +1,7 @@
 """Algorithms on undirected graphs, given as ``(node, neighbour, weight)`` rows with each link in both directions."""
 
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ STEPS_PER_CHECKPOINT = 4
 
 def both_directions(pairs: DataFrame, first: str, second: str, weight: str) -> DataFrame:
     """A graph from rows that name each link once."""
-    ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ((first, second), (second, first)))
+    ends = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in permutations([first, second]))
     return pairs.select(F.inline(F.array(*ends)), F.col(weight).alias("weight"))
 
 
@@ -29,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not merges or not links.isEmpty():
         lowest = F.least(_shuffled("node", len(merges)), F.min(_shuffled("neighbour", len(merges))))
         leaders = materialize(links.groupBy("node").agg(lowest["id"].alias("leader")))
-        links = materialize(_follow(_follow(links, "node", leaders), "neighbour", leaders).where("node != neighbour").distinct())
+        contracted = _follow(_follow(links, "node", leaders), "neighbour", leaders)
+        links = materialize(contracted.where("node != neighbour").distinct())
         merges.append(leaders)
 
     final = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))

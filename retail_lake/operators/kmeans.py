@@ -4,6 +4,7 @@ MLlib's version cannot start from given centres, and its random start changes wi
 here is one aggregation that returns k rows. Pass materialized points, since every step scans them.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
 def cluster_means(points: DataFrame, axes: Sequence[str], weight: str, centres: Sequence[Centre]) -> dict[int, Centre]:
     """The weighted mean of the points closest to each centre, by its number. Centres without points are absent."""
     means = (F.sum(F.col(axis) * F.col(weight)) / F.sum(weight) for axis in axes)
-    return {number: tuple(mean) for number, *mean in points.groupBy(nearest_centre(axes, centres)).agg(*means).collect()}
+    clusters = points.groupBy(nearest_centre(axes, centres)).agg(*means)
+    return {number: tuple(mean) for number, *mean in clusters.collect()}
 
 
 def move_centres(points: DataFrame, axes: Sequence[str], weight: str, centres: Sequence[Centre]) -> list[Centre]:
@@ -51,16 +53,17 @@ def fit_centres(
     points: DataFrame, axes: Sequence[str], weight: str, count: int, max_steps: int = 20, tolerance: float = 0.02
 ) -> list[Centre]:
     """``count`` centres that each have points, or one for every point if there are fewer."""
-    centres = proposed = spread_centres(points, axes, weight, count)
-    for step in range(max_steps):
-        means = cluster_means(points, axes, weight, proposed)
-        if len(means) < len(proposed):
-            break
-        shift = max((abs(a - b) for old, new in zip(centres, proposed) for a, b in zip(old, new)), default=0)
+    centres = spread_centres(points, axes, weight, count)
+    means = cluster_means(points, axes, weight, centres)
+    for _ in range(max_steps):
         # Cutting off the last digits keeps the order of addition from reaching the result.
-        centres, proposed = proposed, [tuple(round(value, 9) for value in means[number]) for number in sorted(means)]
-        if step and shift < tolerance:
+        moved = [tuple(round(value, 9) for value in means[number]) for number in sorted(means)]
+        if all(math.dist(old, new) < tolerance for old, new in zip(centres, moved)):
+            break
+        means = cluster_means(points, axes, weight, moved)
+        if len(means) < len(moved):
             break
+        centres = moved
     return centres
 
 

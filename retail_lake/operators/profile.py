@@ -2,29 +2,28 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.operators.frames import column, small_frame, union_all
 
 
-def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def value_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, column_name, value, copies)`` for every value of every column, from one scan per table.
 
     Each column has a row for null even if it has no copies, so that empty tables stay in view.
     """
-    spark = next(iter(tables.values())).sparkSession
+    # Columns travel through the shuffle as numbers, which are much shorter than their names.
     names = [(table, name) for table, rows in tables.items() for name in rows.columns]
-    legend = small_frame(
-        spark, [(no, *name) for no, name in enumerate(names)], "column_no int, table_name string, column_name string"
-    )
+    numbered = [(number, *name) for number, name in enumerate(names)]
+    legend = small_frame(spark, numbered, "column_no int, table_name string, column_name string")
 
-    # Columns travel through the shuffle as numbers, which are much shorter than their names.
-    def numbered_cells(table: str, rows: DataFrame) -> DataFrame:
-        cells = rows.select(F.posexplode(F.array(*map(column, rows.columns))).alias("place", "value"))
-        first = names.index((table, rows.columns[0]))
-        return cells.select((F.col("place") + first).alias("column_no"), "value", F.lit(1).alias("copies"))
+    def cells(table: str, rows: DataFrame) -> DataFrame:
+        values = rows.select(F.posexplode(F.array(*map(column, rows.columns))).alias("place", "value"))
+        number = F.col("place") + names.index((table, rows.columns[0]))
+        return values.select(number.alias("column_no"), "value", F.lit(1).alias("copies"))
 
-    cells = [legend.select("column_no", F.lit(0).alias("copies")), *(numbered_cells(*entry) for entry in tables.items())]
-    counts = union_all(cells).groupBy("column_no", "value").agg(F.sum("copies").alias("copies"))
+    placeholders = legend.select("column_no", F.lit(None).cast("string").alias("value"), F.lit(0).alias("copies"))
+    all_cells = union_all([placeholders, *(cells(table, rows) for table, rows in tables.items())])
+    counts = all_cells.groupBy("column_no", "value").agg(F.sum("copies").alias("copies"))
     return counts.join(F.broadcast(legend), "column_no").select("table_name", "column_name", "value", "copies")

@@ -5,7 +5,6 @@ origin meets only the bounded number of large cells around it. A cell that lies
 as one; it is opened only if it straddles the edge or may hold the nearest target.
 """
 
-import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +15,7 @@ from retail_lake.functions.numbers import comparable
 from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
 
-# Cell edges as fractions of the radius, largest first. Each must be a whole multiple of the next.
+# Cell edges as fractions of the radius, largest first. Each must be the next times a power of two.
 CELL_SIZES = (1 / 4, 1 / 32)
 # Covers floating-point error, and distances that tie at six decimals.
 MARGIN_KM = 1e-5
@@ -31,27 +30,13 @@ def search_radius(origins: DataFrame, targets: DataFrame, radius_km: float) -> D
     the smallest label on a tie.
     """
     places = targets.groupBy("lat", "lng").agg(F.min("label").alias("label"), F.sum("weight").alias("weight"))
-    points = materialize(_in_space(places))
-    top, *lower = _cell_levels(points, [radius_km * size for size in CELL_SIZES])
+    tree = materialize(_cell_tree(_in_space(places), [radius_km * size for size in CELL_SIZES]))
 
-    # An anchor of a cell that reaches into the radius is at most one region away from the origin on each axis.
-    region_km = radius_km * (1 + math.sqrt(3) * CELL_SIZES[0]) + MARGIN_KM
-    region = _cell(region_km)
-    steps = F.explode(F.lit(list(map(list, product((-1, 0, 1), repeat=len(AXES))))))
-    anchors = _in_space(top.select("node", "node.lat", "node.lng")).withColumn("step", steps)
-    around = anchors.select(F.zip_with(region, "step", lambda a, b: a + b).alias("region"), "node")
-    met = lookup(_in_space(origins).select("origin", "lat", "lng", region.alias("region")), around, "region", how="inner")
+    frontier = _within_reach(_meet_neighbours(origins, tree.where("depth = 0"), radius_km), radius_km)
+    for depth in range(1, len(CELL_SIZES) + 1):
+        frontier = _within_reach(_open_undecided(frontier, tree.where(F.col("depth") == depth), radius_km), radius_km)
 
-    distance, reach = F.col("distance"), F.col("node.reach")
-    frontier = _near(met.drop("region"), radius_km)
-    for children in lower:
-        closest_anchor = F.min(distance).over(Window.partitionBy("origin"))
-        undecided = (reach > 0) & ((distance + reach > radius_km) | (distance - reach <= closest_anchor))
-        marked = frontier.withColumn("parent", F.when(undecided, F.col("node.cell")))
-        opened = lookup(marked, children.withColumnRenamed("node", "child"), "parent")
-        frontier = _near(opened.select("origin", "lat", "lng", F.coalesce("child", "node").alias("node")), radius_km)
-
-    nearest = F.min(F.struct(comparable(distance), "node.label", distance))
+    nearest = F.min(F.struct(comparable("distance"), "node.label", "distance"))
     return frontier.groupBy("origin").agg(
         F.sum("node.weight").alias("weight"), nearest["label"].alias("label"), nearest["distance"].alias("distance")
     )
@@ -68,30 +53,51 @@ def _cell(edge_km: float) -> Column:
     return F.array(*(F.floor(F.col(axis) / edge_km) for axis in AXES))
 
 
-def _cell_levels(points: DataFrame, edges_km: list[float]) -> list[DataFrame]:
-    """``(parent, node)`` rows for the cells of each size, and last for the points themselves.
+def _cell_tree(points: DataFrame, edges_km: list[float]) -> DataFrame:
+    """``(depth, parent, node)`` for the cells of each size and, at the greatest depth, for the points themselves.
 
     A node has its cell, one of its points as an anchor, its weight, and how far its points reach from the anchor.
     """
-    cells = [*map(_cell, edges_km), F.lit(None).cast("array<long>")]
+    path = F.array(*(cell.cast("array<double>") for cell in (*map(_cell, edges_km), F.array("lat", "lng"))))
+    memberships = points.withColumn("path", path).select("*", F.posexplode("path").alias("depth", "cell"))
+
+    anchor = F.min(F.struct("lat", "lng", "label"))
     diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
     arc = 2 * EARTH_RADIUS_KM * F.asin(F.least(diagonal / (2 * EARTH_RADIUS_KM), F.lit(1)))
-    levels = [
-        points.groupBy(cells[depth - 1].alias("parent"), cells[depth].alias("cell"))
-        .agg(
-            F.min(F.struct("lat", "lng", "label")).alias("anchor"),
-            F.sum("weight").alias("weight"),
-            F.when(F.count("*") > 1, arc + MARGIN_KM).otherwise(0).alias("reach"),
-        )
-        .select("*", "anchor.*")
-        for depth in range(len(edges_km))
-    ]
-    levels.append(points.withColumns({"parent": cells[-2], "cell": cells[-1], "reach": F.lit(0.0)}))
-    node = F.struct("cell", "lat", "lng", "label", "weight", "reach").alias("node")
-    return [level.select("parent", node) for level in levels]
-
-
-def _near(pairs: DataFrame, radius_km: float) -> DataFrame:
+    node = F.struct(
+        "cell",
+        *(anchor[name].alias(name) for name in ("lat", "lng", "label")),
+        F.sum("weight").alias("weight"),
+        F.when(F.count("*") > 1, arc + MARGIN_KM).otherwise(0).alias("reach"),
+    )
+    parent = F.get("path", F.col("depth") - 1).alias("parent")
+    return memberships.groupBy("depth", parent, "cell").agg(node.alias("node")).drop("cell")
+
+
+def _meet_neighbours(origins: DataFrame, largest_cells: DataFrame, radius_km: float) -> DataFrame:
+    """Pair each origin with the cells anchored in its own region of space or in one of the 26 next to it.
+
+    A region is as wide as the radius plus a cell's diagonal, so no cell that reaches into the radius is missed.
+    """
+    region = _cell(radius_km * (1 + 2 * CELL_SIZES[0]))
+    steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=len(AXES))])
+    anchors = _in_space(largest_cells.select("node", "node.lat", "node.lng")).withColumn("step", F.explode(steps))
+    nodes = anchors.select(F.zip_with(region, "step", lambda at, step: at + step).alias("region"), "node")
+    placed = _in_space(origins).select("origin", "lat", "lng", region.alias("region"))
+    return lookup(placed, nodes, "region", how="inner").drop("region")
+
+
+def _open_undecided(frontier: DataFrame, children: DataFrame, radius_km: float) -> DataFrame:
+    """Replace a cell by its children if it straddles the radius, or may hold a point nearer than all anchors."""
+    distance, reach = F.col("distance"), F.col("node.reach")
+    nearest_anchor = F.min(distance).over(Window.partitionBy("origin"))
+    is_undecided = (reach > 0) & ((distance + reach > radius_km) | (distance - reach <= nearest_anchor))
+    marked = frontier.withColumn("parent", F.when(is_undecided, F.col("node.cell")))
+    opened = lookup(marked, children.select("parent", F.col("node").alias("child")), "parent")
+    return opened.select("origin", "lat", "lng", F.coalesce("child", "node").alias("node"))
+
+
+def _within_reach(pairs: DataFrame, radius_km: float) -> DataFrame:
     """The pairs of an origin and a node that can reach into its radius, with the ``distance`` to the anchor."""
     measured = pairs.withColumn("distance", distance_km("lat", "lng", "node.lat", "node.lng"))
     return measured.where(F.col("distance") - F.col("node.reach") <= radius_km)

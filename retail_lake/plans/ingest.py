@@ -17,7 +17,10 @@ from retail_lake.sources.storage import find_paths
 log = logging.getLogger(__name__)
 
 # Where each source lies within the source folder. A pattern may match files or folders of files.
-MANIFEST = {source: f"*{source}*.csv*" for source in SOURCES} | {"category_translation": "*translation*.csv*"}
+MANIFEST = {source: f"*{source.removeprefix('category_')}*.{{csv,csv.gz}}" for source in SOURCES}
+
+# More names than this in all headers together means that files begin with data instead of a header.
+MAX_HEADER_NAMES = 2000
 
 # Up to this many first rows are picked by a top-k, which ends in a single task.
 TOP_K_ROWS = 100_000
@@ -57,20 +60,19 @@ def ingest_deliveries(
 ) -> dict[str, int]:
     """Like ``ingest_folder``, for delivered files held in a table. Datasets outside the manifest are ignored."""
     manifest = list(manifest)
-    headers = files.where(F.col("dataset").isin(manifest)).select(
-        "dataset", F.posexplode(column_names(first_record(F.col("content")))).alias("place", "name")
-    )
-    datasets = headers.groupBy("dataset").agg(
-        F.count_if(F.col("place") == 0).alias("files"), F.sort_array(F.collect_set("name")).alias("names")
-    )
-    found = {row.dataset: row for row in datasets.collect()}
+    listed = files.where(F.col("dataset").isin(manifest))
+    file_counts = dict(listed.groupBy("dataset").count().collect())
+    headers = listed.select("dataset", F.explode(column_names(first_record(F.col("content"))))).distinct()
+    names = sorted(headers.take(MAX_HEADER_NAMES + 1))
+    if len(names) > MAX_HEADER_NAMES:
+        raise ValueError(f"The delivered files name over {MAX_HEADER_NAMES} columns; some must lack a header.")
 
     def load(source: str) -> int:
-        raw = landing.read_raw(files, source, _table_columns(source, found[source].names))
-        lake.write(RAW, source, capped(raw, (caps or {}).get(source)))
-        return found[source].files
+        columns = _table_columns(source, (name for dataset, name in names if dataset == source))
+        lake.write(RAW, source, capped(landing.read_raw(files, source, columns), (caps or {}).get(source)))
+        return file_counts[source]
 
-    return run_concurrently(lake.spark, load, _sources_with_files(manifest, found))
+    return run_concurrently(lake.spark, load, _sources_with_files(manifest, file_counts))
 
 
 def _sources_with_files(manifest: Iterable[str], found: Mapping[str, object]) -> list[str]:

@@ -23,6 +23,8 @@ ORDER_DETAILS = (
 )
 SELLER_DETAILS = ("seller_city", "seller_state", "seller_location_code")
 
+LINE_FIGURES = ("cantidad", "precio_unitario", "freight_total", "total_precio")
+
 
 def order_lines(items: DataFrame, *extra: Column) -> DataFrame:
     """Roll the units sold up into one line per order, product and seller, with any ``extra`` aggregates.
@@ -70,12 +72,16 @@ def sales(order_products: DataFrame, order_customers: DataFrame, sellers: DataFr
     return with_month(with_sellers(with_orders(order_products, order_customers), sellers))
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """One row per order with its ``total_precio``, and with whichever details of the order the lines carry."""
-    details = [name for name in (PERSON, "customer_city", "customer_state", PURCHASED) if name in lines.columns]
+def order_totals(lines: DataFrame, *details: str) -> DataFrame:
+    """One row per order with its ``total_precio``, keeping any ``details`` that all lines of an order share."""
     return lines.groupBy("order_id", *details).agg(F.sum("total_precio").alias("total_precio"))
 
 
+def order_sales(sales: DataFrame) -> DataFrame:
+    """The sales table summed per order, with the buyer, status, purchase time and month."""
+    return with_month(order_totals(sales, PERSON, "customer_city", "customer_state", "order_status", PURCHASED))
+
+
 def is_late() -> Column:
     """Whether an order was delivered after the day of its estimate; null without either time."""
     return day_of(DELIVERED) > day_of(ESTIMATED)

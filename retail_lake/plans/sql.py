@@ -1,6 +1,17 @@
 """The tables of the lake and the summaries of its stages, restated in DuckDB SQL over the raw tables."""
 
-from retail_lake.functions.sql import city_form, integer, non_negative, number, score, time, trimmed, union, using
+from retail_lake.functions.sql import (
+    city_form,
+    integer,
+    non_negative,
+    number,
+    replacing,
+    score,
+    time,
+    trimmed,
+    union,
+    using,
+)
 from retail_lake.schemas import ORDER_TIMES, PRODUCT_MEASURES, SOURCE_COLUMNS, SOURCES
 from retail_lake.sources.sql import DELIVERED_FIELDS, DELIVERED_RECORDS, SOURCE_COLUMN_NAMES
 
@@ -31,8 +42,8 @@ def _first_versions(source: str) -> str:
 
 def _address(role: str) -> str:
     state = f"upper({trimmed(f'r.{role}_state')})"
-    return f"""{trimmed(f"{role}_zip_code_prefix")} AS {role}_zip_code_prefix, {city_form(f"{role}_city")} AS {role}_city,
-        {state} AS {role}_state, 'BR-' || {state} AS {role}_location_code"""
+    return f"""{trimmed(f"{role}_zip_code_prefix")} AS {role}_zip_code_prefix,
+        {city_form(f"{role}_city")} AS {role}_city, {state} AS {role}_state, 'BR-' || {state} AS {role}_location_code"""
 
 
 FIRST_ORDER_VERSIONS = _first_versions("orders")
@@ -71,7 +82,8 @@ CLEAN_REVIEWS = f"""
 CLEAN_TRANSLATION = f"""
     SELECT load_seq, {trimmed("product_category_name")} AS product_category_name,
            {trimmed("product_category_name_english")} AS product_category_name_english
-    FROM (SELECT min(load_seq) AS load_seq, {COLUMNS["category_translation"]} FROM raw_category_translation GROUP BY ALL)"""
+    FROM (SELECT min(load_seq) AS load_seq, {COLUMNS["category_translation"]}
+          FROM raw_category_translation GROUP BY ALL)"""
 
 CLEAN_PRODUCTS = using(
     """
@@ -233,7 +245,8 @@ CLEANING_SUMMARY = union(
 )
 
 INGEST_SUMMARY = f"""
-    SELECT dataset, column_name, file_count, count(record_no) AS row_count, count(record_no) - count(value) AS null_count,
+    SELECT dataset, column_name, file_count, count(record_no) AS row_count,
+           count(record_no) - count(value) AS null_count,
            count(DISTINCT value) AS distinct_count, coalesce(sum(length(value)), 0)::BIGINT AS char_count
     FROM (SELECT dataset, count(*) AS file_count FROM landing_files GROUP BY ALL)
     JOIN ({SOURCE_COLUMN_NAMES}) USING (dataset)
@@ -276,7 +289,8 @@ RAW_OVERVIEW = f"""
 MERGED_ORDERS = using(
     f"""
     SELECT *, CASE WHEN order_id NOT IN (SELECT order_id FROM stored) THEN 'inserted'
-                   WHEN order_id IN (SELECT order_id FROM (SELECT {COLUMNS["orders"]} FROM delivered EXCEPT FROM stored))
+                   WHEN order_id IN (SELECT order_id
+                                     FROM (SELECT {COLUMNS["orders"]} FROM delivered EXCEPT FROM stored))
                    THEN 'updated' ELSE 'unchanged' END AS change_type
     FROM (FROM delivered UNION ALL SELECT *, NULL FROM stored ANTI JOIN delivered USING (order_id))""",
     stored=CLEAN_ORDERS,
@@ -292,9 +306,10 @@ def _followed_by_deliveries(source: str) -> str:
         UNION ALL SELECT [1, file_id, record_no], {COLUMNS[source]} FROM ({DELIVERED_RECORDS[source]})"""
 
 
-UPDATED_SALES_FACT = using(
-    using(SALES_FACT, raw_customers="FROM all_customers", raw_orders="FROM all_orders", raw_order_items="FROM all_items"),
-    all_customers=_followed_by_deliveries("customers"),
-    all_orders=_followed_by_deliveries("orders"),
-    all_items=f"FROM raw_order_items UNION ALL SELECT {COLUMNS['order_items']} FROM ({DELIVERED_RECORDS['order_items']})",
+UPDATED_SALES_FACT = replacing(
+    SALES_FACT,
+    raw_customers=_followed_by_deliveries("customers"),
+    raw_orders=_followed_by_deliveries("orders"),
+    raw_order_items=f"""
+        FROM raw_order_items UNION ALL SELECT {COLUMNS["order_items"]} FROM ({DELIVERED_RECORDS["order_items"]})""",
 )

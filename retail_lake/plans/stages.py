@@ -62,7 +62,7 @@ def transform(lake: Lake, tables: Sequence[str] = MODEL_TABLES) -> dict[str, Dat
 def report(lake: Lake, tables: Sequence[str] = LAYER_TABLES[REPORT]) -> dict[str, DataFrame]:
     """The aggregation stage, from the stored sales table to the report layer."""
     sales = lake.read(MODEL, SALES)
-    inputs = {Grain.LINE: sales, Grain.ORDER: model.with_month(model.order_totals(sales)).drop("order_id")}
+    inputs = {Grain.LINE: sales, Grain.ORDER: model.order_sales(sales).drop("order_id")}
     if sum(REPORTS[table].grain is Grain.ORDER for table in tables) > 1:
         inputs[Grain.ORDER] = materialize(inputs[Grain.ORDER])
     return _store(lake, REPORT, tables, lambda table: REPORTS[table].compute(inputs[REPORTS[table].grain]))

@@ -16,7 +16,7 @@ from retail_lake.plans.reports import REPORTS
 from retail_lake.plans.rules import RULES
 from retail_lake.plans.stages import LAYER_TABLES
 from retail_lake.plans.tables import RawTables
-from retail_lake.schemas import CLEAN, MODEL, ORDER_PRODUCTS, PERSON, REPORT, SALES, SOURCE_COLUMNS
+from retail_lake.schemas import CLEAN, MODEL, ORDER_PRODUCTS, PERSON, REPORT, SALES, SOURCE_COLUMNS, SOURCES
 from retail_lake.session import run_concurrently
 from retail_lake.sources.lake import Lake
 
@@ -31,24 +31,39 @@ MONEY_COLUMNS = {
 
 def ingest_summary(lake: Lake, file_counts: Mapping[str, int]) -> DataFrame:
     """For each column of each loaded source: its files, rows, nulls, distinct values and characters."""
-    loaded = {source: lake.raw(source).select(*SOURCE_COLUMNS[source]) for source in SOURCE_COLUMNS.keys() & file_counts}
-    if not loaded:
-        counts = "file_count long, row_count long, null_count long, distinct_count long, char_count long"
-        return small_frame(lake.spark, [], f"dataset string, column_name string, {counts}")
-    files = F.create_map(*(F.lit(part) for entry in file_counts.items() for part in entry))
+    loaded = {source: lake.raw(source).select(*SOURCE_COLUMNS[source]) for source in SOURCES if source in file_counts}
     copies = F.col("copies")
-    return value_counts(loaded).groupBy(F.col("table_name").alias("dataset"), "column_name").agg(
-        F.max(files[F.col("table_name")]).cast("long").alias("file_count"),
-        total(copies).alias("row_count"),
-        total(F.when(F.isnull("value"), copies)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        total(F.length("value") * copies).alias("char_count"),
+    columns = (
+        value_counts(lake.spark, loaded)
+        .groupBy(F.col("table_name").alias("dataset"), "column_name")
+        .agg(
+            total(copies).alias("row_count"),
+            total(F.when(F.isnull("value"), copies)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            total(F.length("value") * copies).alias("char_count"),
+        )
     )
+    files = F.broadcast(small_frame(lake.spark, file_counts.items(), "dataset string, file_count long"))
+    return columns.join(files, "dataset").select("dataset", "column_name", "file_count", *columns.columns[2:])
 
 
 def cleaning_summary(raw: RawTables, stored: Mapping[str, DataFrame]) -> DataFrame:
     """For each cleaned source: the rows read, the rows stored, and the dropped rows by their first reason."""
-    return union_all(_account_for_rows(source, raw(source), clean) for source, clean in stored.items())
+    spark = next(iter(stored.values())).sparkSession
+    names = small_frame(spark, zip(stored), "table_name string")
+    steps = union_all([names, *(_rows_by_step(source, raw(source), clean) for source, clean in stored.items())])
+
+    def rows_at(*step_names: str) -> Column:
+        return F.count_if(F.col("step").isin(*step_names))
+
+    return steps.groupBy("table_name").agg(
+        rows_at("raw").alias("raw_rows"),
+        (rows_at("raw") - rows_at("missing_id", "invalid_amount", "accepted")).alias("repeated_rows"),
+        rows_at("missing_id").alias("missing_id_rows"),
+        (rows_at("accepted") - rows_at("clean")).alias("repeated_key_rows"),
+        rows_at("invalid_amount").alias("invalid_rows"),
+        rows_at("clean").alias("clean_rows"),
+    )
 
 
 def model_summary(stored: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,29 +99,20 @@ def inventory(lake: Lake, layers: Mapping[str, Iterable[str]] = LAYER_TABLES) ->
         )
 
     names = [(layer, table) for layer, tables in layers.items() for table in tables]
-    heading = small_frame(lake.spark, [], "layer string, table_name string, row_count long, amount double, written_by int")
-    return union_all([heading, *run_concurrently(lake.spark, entry, names).values()])
-
-
-def _account_for_rows(source: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Count the rows at each step of cleaning; the rows dropped by a step are the difference to the one before."""
-    distinct = raw if source == "geolocation" else without_repeats(raw)
-    verdict = F.coalesce(RULES[source].defect(), F.lit("accepted"))
-    steps = union_all(
-        rows.select(step.alias("step"))
-        for rows, step in ((raw, F.lit("raw")), (distinct, verdict), (clean, F.lit("clean")))
-    )
-    tally = steps.groupBy("step").count()
-
-    def rows_at(*names: str) -> Column:
-        return total(F.when(F.col("step").isin(*names), F.col("count")))
-
-    return tally.agg(
-        F.lit(source).alias("table_name"),
-        rows_at("raw").alias("raw_rows"),
-        (rows_at("raw") - rows_at("missing_id", "invalid_amount", "accepted")).alias("repeated_rows"),
-        rows_at("missing_id").alias("missing_id_rows"),
-        (rows_at("accepted") - rows_at("clean")).alias("repeated_key_rows"),
-        rows_at("invalid_amount").alias("invalid_rows"),
-        rows_at("clean").alias("clean_rows"),
-    )
+    schema = "layer string, table_name string, row_count long, amount double, written_by int"
+    return union_all([small_frame(lake.spark, [], schema), *run_concurrently(lake.spark, entry, names).values()])
+
+
+def _rows_by_step(source: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """A ``step`` for each raw row, each clean row, and each distinct raw row by the verdict on it."""
+    rules = RULES[source]
+    verdict = F.coalesce(rules.defect(), F.lit("accepted"))
+    steps = [(raw, F.lit("raw")), (clean, F.lit("clean"))]
+    if source == "geolocation":
+        steps.append((raw, verdict))
+    elif rules.key:
+        steps.append((without_repeats(raw), verdict))
+    else:
+        # Every accepted distinct row is a clean row, so only the few others have to be deduplicated again.
+        steps += [(without_repeats(raw.where(rules.defect().isNotNull())), verdict), (clean, F.lit("accepted"))]
+    return union_all(rows.select(F.lit(source).alias("table_name"), step.alias("step")) for rows, step in steps)

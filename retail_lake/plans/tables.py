@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.geo import in_range
 from retail_lake.plans import cleaning, model
-from retail_lake.schemas import CLEAN, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, RAW, SALES
+from retail_lake.schemas import CLEAN, LINE_KEY, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, PURCHASED, RAW, SALES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
 from retail_lake.sources.storage import find_paths
@@ -48,7 +48,7 @@ class Tables:
     def order_lines(self) -> DataFrame:
         """One row per order, product and seller, with quantity and amounts only."""
         if self._is_stored(MODEL, ORDER_PRODUCTS):
-            return self.order_products.select(self.order_products.columns[:7])
+            return self.order_products.select(*LINE_KEY, *model.LINE_FIGURES)
         return model.order_lines(self.clean("order_items"))
 
     @property
@@ -72,11 +72,11 @@ class Tables:
 
     @cached_property
     def order_sales(self) -> DataFrame:
-        """The sales table summed per order: ``total_precio`` with the buyer, the purchase time and the month."""
+        """The sales table summed per order: ``total_precio`` with the buyer, status, purchase time and month."""
         if self._is_stored(MODEL, SALES):
-            return model.with_month(model.order_totals(self.sales))
+            return model.order_sales(self.sales)
         # Summing first leaves one row per order on both sides, so this join can be neither skewed nor reshuffled.
-        orders = self.clean("orders").select("order_id", "customer_id", model.PURCHASED)
+        orders = self.clean("orders").select("order_id", "customer_id", "order_status", PURCHASED)
         totals = model.order_totals(self.order_lines).join(orders, "order_id", "left")
         return model.with_month(model.with_customers(totals, self.clean("customers")))
 

@@ -8,16 +8,19 @@ from retail_lake.functions.text import without_accents
 from retail_lake.operators.joins import lookup
 from retail_lake.plans.cleaning import CITY, LAT, LNG, STATE, ZIP
 
+# A name is taken for a misspelling only if the full name is at least this many times as common.
+TYPO_RARITY = 3
 
-def spelling_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Each city of each state, with the most used of the spellings that differ from it only in accents."""
+
+def city_counts(customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each city of each state, with the number of customers and sellers there. Null is a state of its own."""
     addresses = customers.select("customer_state", "customer_city").union(sellers.select("seller_state", "seller_city"))
-    spellings = (
-        addresses.toDF("state", "city")
-        .dropna(subset="city")
-        .groupBy("state", "city")
-        .agg(F.count("*").alias("address_count"))
-    )
+    named = addresses.toDF("state", "city").dropna(subset="city")
+    return named.groupBy("state", "city").agg(F.count("*").alias("address_count"))
+
+
+def spelling_variants(spellings: DataFrame) -> DataFrame:
+    """The ``city_counts``, each with the most used of the spellings that differ from it only in accents."""
     variants = Window.partitionBy("state", "plain_city")
     preferred = F.min(F.struct(-F.col("address_count"), "city")).over(variants)["city"]
     return spellings.withColumn("plain_city", without_accents(F.col("city"))).select(
@@ -25,6 +28,22 @@ def spelling_variants(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def dropped_letters(spellings: DataFrame, rarity: float = TYPO_RARITY) -> DataFrame:
+    """The ``city_counts`` that are a much more common name of the same state with one character missing.
+
+    Names are not compared in pairs. Each is shortened in every possible place, and those forms are looked up.
+    """
+    city, place = F.col("city"), F.col("place")
+    shortened = spellings.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(city))))
+    most_common = F.min(F.struct((-F.col("address_count")).alias("rank"), city))
+    short_name = F.overlay(city, F.lit(""), place, 1)
+    originals = shortened.groupBy(F.col("state").alias("its_state"), short_name.alias("short_name")).agg(
+        most_common["city"].alias("suggested_city"), (-most_common["rank"]).alias("suggested_count")
+    )
+    matches = spellings.join(originals, F.col("state").eqNullSafe(F.col("its_state")) & (city == F.col("short_name")))
+    return matches.where(F.col("suggested_count") >= rarity * F.col("address_count")).drop("its_state", "short_name")
+
+
 def geocode(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Each customer with the point, city and state of their zip, and whether their own city and state agree."""
     on_globe = in_range(LAT, LNG)

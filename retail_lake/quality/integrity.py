@@ -1,26 +1,11 @@
 """Whether the clean tables agree with each other and with themselves."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import or_zero
 from retail_lake.functions.times import HOUR, elapsed
-from retail_lake.operators.frames import union_all
-from retail_lake.schemas import APPROVED, DELIVERED, LOAD_SEQ, PURCHASED, SHIPPED, SOURCE_COLUMNS
-
-# The referring table, its column, and the table whose first column it refers to.
-FOREIGN_KEYS = (
-    ("orders", "customer_id", "customers"),
-    ("order_items", "order_id", "orders"),
-    ("payments", "order_id", "orders"),
-    ("reviews", "order_id", "orders"),
-    ("order_items", "product_id", "products"),
-    ("order_items", "seller_id", "sellers"),
-    ("customers", "customer_zip_code_prefix", "geolocation"),
-    ("sellers", "seller_zip_code_prefix", "geolocation"),
-)
+from retail_lake.schemas import APPROVED, DELIVERED, LOAD_SEQ, PURCHASED, SHIPPED
 
 # Each rule is broken when its second time comes before its first.
 TIMELINE_RULES = {
@@ -31,18 +16,6 @@ TIMELINE_RULES = {
 }
 
 
-def orphans(clean: Callable[[str], DataFrame]) -> DataFrame:
-    """Every value of a foreign key that points to nothing, with the number of rows that hold it."""
-
-    def unmatched(table: str, name: str, parent: str) -> DataFrame:
-        values = clean(table).groupBy(F.col(name).alias("missing_value")).agg(F.count("*").alias("row_count"))
-        known = clean(parent).select(F.col(SOURCE_COLUMNS[parent][0]).alias("missing_value"))
-        missing = values.dropna().join(known, "missing_value", "left_anti")
-        return missing.select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "*")
-
-    return union_all(unmatched(*foreign_key) for foreign_key in FOREIGN_KEYS)
-
-
 def translation_coverage(products: DataFrame, translation: DataFrame, lines: DataFrame) -> DataFrame:
     """Every category of the products or the dictionary, with its translation status and the revenue at stake."""
     category = F.col("product_category_name").alias("category")

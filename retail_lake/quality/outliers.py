@@ -44,5 +44,5 @@ def odd_points(raw_geolocation: DataFrame, far_km: float = FAR_KM) -> DataFrame:
 
     distance = F.when(on_globe, distance_km("lat", "lng", "centre_lat", "centre_lng"))
     reason = F.when(on_globe, "far").otherwise("out_of_range")
-    measured = lookup(points, centres, "zip").select(*points.columns, reason.alias("reason"), distance.alias("distance_km"))
-    return measured.where(F.coalesce(F.col("distance_km") > far_km, F.lit(True)))
+    measured = lookup(points, centres, "zip").withColumns({"reason": reason, "distance_km": distance})
+    return measured.where(F.coalesce(F.col("distance_km") > far_km, F.lit(True))).drop("centre_lat", "centre_lng")

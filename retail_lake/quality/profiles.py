@@ -2,10 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.functions.csv_text import is_null_token
 from retail_lake.functions.numbers import or_zero, total, within
 from retail_lake.functions.text import trimmed
 from retail_lake.functions.times import in_years, parse_timestamp, read_time
@@ -14,21 +13,19 @@ from retail_lake.operators.profile import value_counts
 from retail_lake.plans.rules import RULES, Number, Rule
 from retail_lake.plans.tables import RawTables
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS
-from retail_lake.sources import landing
 
 COLUMN = ("table_name", "column_name")
 
-# A value is reported from this share of its column. The search keeps a counter per 1 / SKETCH_SHARE values.
+# A value dominates its column from this share on.
 HEAVY_SHARE = 0.005
-SKETCH_SHARE = 0.004
 
 
-def profile_columns(raw: Mapping[str, DataFrame]) -> DataFrame:
+def profile_columns(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per source column: rows, nulls, blanks, exact distinct values, the greatest length and the most common value."""
     value, copies = F.col("value"), F.col("copies")
     top = F.min(F.when(value.isNotNull(), F.struct((-copies).alias("rarity"), value)))
     return (
-        value_counts({source: rows.drop(LOAD_SEQ) for source, rows in raw.items()})
+        value_counts(spark, {source: rows.drop(LOAD_SEQ) for source, rows in raw.items()})
         .groupBy(*COLUMN)
         .agg(
             total(copies).alias("row_count"),
@@ -78,21 +75,13 @@ def rule_effects(raw: RawTables, choose: Callable[[Rule], Rule | None]) -> DataF
     return union_all(effects)
 
 
-def nulled_fields(files: DataFrame) -> DataFrame:
-    """Every delivered field that loads as null, by file, record and column, with the ``token`` that stood there."""
-    value = F.coalesce("value", F.lit(""))
-    token = F.when(value == "", "(empty)").otherwise(value).alias("token")
-    fields = landing.read_cells(files).where(is_null_token(value))
-    return fields.select("dataset", *landing.PLACE, "column_name", token)
-
-
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_SHARE) -> DataFrame:
     """The values that hold at least ``share`` of a column's non-null values, found in bounded memory.
 
     A frequent-items sketch (Karp, Shenker and Papadimitriou, 2003) names a few hundred candidates that are sure to
     include them all. A second scan counts just those, so the counts are exact and no other value is shuffled.
     """
-    sketch = rows.stat.freqItems(list(columns), share * SKETCH_SHARE / HEAVY_SHARE).first()
+    sketch = rows.stat.freqItems(list(columns), support=share / 2).first()
     found = [(name, value, value) for name, values in zip(columns, sketch) for value in values]
     candidates = small_frame(rows.sparkSession, found, "column_name string, value string, item_value string")
     values = cells(rows, columns).dropna().join(F.broadcast(candidates), ["column_name", "value"], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from retail_lake.operators.frames import union_all
 from retail_lake.plans.rules import KEYED_SOURCES
 from retail_lake.plans.tables import open_tables
-from retail_lake.quality import addresses, integrity, outliers, profiles, quarantine, reconciliation
+from retail_lake.quality import addresses, deliveries, integrity, keys, outliers, profiles, quarantine, reconciliation
 from retail_lake.schemas import SOURCES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
@@ -18,7 +18,7 @@ SKEW_PRONE_COLUMNS = {"order_items": ("product_id", "seller_id"), "geolocation":
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, the longest and the most common value of every raw column."""
     tables = open_tables(spark, data_dir)
-    return profiles.profile_columns({source: tables.raw(source) for source in SOURCES})
+    return profiles.profile_columns(spark, {source: tables.raw(source) for source in SOURCES})
 
 
 def number_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,20 @@ def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which placeholders for missing values each delivered column uses, and how often."""
-    fields = profiles.nulled_fields(Snapshot(spark, data_dir).landing_files())
+    fields = deliveries.nulled_fields(Snapshot(spark, data_dir).landing_files())
     return fields.groupBy("dataset", "column_name", "token").agg(F.count("*").alias("field_count"))
 
 
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered files are unknown, empty, sent twice, short of columns or ragged."""
+    return deliveries.audit_files(Snapshot(spark, data_dir).landing_files())
+
+
+def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered column loses more or fewer values in cleaning than the rows loaded so far."""
+    return deliveries.drift(Snapshot(spark, data_dir).landing_files(), open_tables(spark, data_dir).raw)
+
+
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, sellers and zips that hold half a percent or more of their raw table: best sellers and skew."""
     raw = open_tables(spark, data_dir).raw
@@ -45,7 +55,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw row that cleaning drops, and list them with their reasons."""
-    return quarantine.rejection_listing(quarantine.store_rejected(Lake.scratch(spark), open_tables(spark, data_dir).raw))
+    stored = quarantine.store_rejected(Lake.scratch(spark), open_tables(spark, data_dir).raw)
+    return quarantine.rejection_listing(stored)
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +67,12 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and zips in the clean tables that point to nothing."""
-    return integrity.orphans(open_tables(spark, data_dir).clean)
+    return keys.orphans(open_tables(spark, data_dir).clean)
+
+
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphaned ids and zips that are only miswritten, each with the key that it stands for."""
+    return keys.repairs(open_tables(spark, data_dir).clean)
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +112,13 @@ def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names that differ only in accents, with one spelling proposed for each."""
     tables = open_tables(spark, data_dir)
-    return addresses.spelling_variants(tables.clean("customers"), tables.clean("sellers"))
+    return addresses.spelling_variants(addresses.city_counts(tables.clean("customers"), tables.clean("sellers")))
+
+
+def city_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare city names that are a common one with a letter missing, and so split its sales."""
+    tables = open_tables(spark, data_dir)
+    return addresses.dropped_letters(addresses.city_counts(tables.clean("customers"), tables.clean("sellers")))
 
 
 def geocode_customers(spark: SparkSession, data_dir: str) -> DataFrame:

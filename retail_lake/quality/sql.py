@@ -1,6 +1,6 @@
 """The audits, restated in DuckDB SQL over the raw tables."""
 
-from retail_lake.functions.sql import any_time, days_between, distance_km, integer, number, trimmed, union, using
+from retail_lake.functions.sql import any_time, days_between, distance_km, integer, number, time, trimmed, union, using
 from retail_lake.plans.sql import (
     CLEAN_CUSTOMERS,
     CLEAN_GEOLOCATION,
@@ -19,7 +19,7 @@ from retail_lake.plans.sql import (
     VALID_POINTS,
 )
 from retail_lake.schemas import ORDER_TIMES, PRODUCT_MEASURES, SOURCE_COLUMNS
-from retail_lake.sources.sql import DELIVERED_FIELDS
+from retail_lake.sources.sql import DELIVERED_FIELDS, SOURCE_COLUMN_NAMES, SPLIT_RECORDS
 
 KEYED = ("customers", "sellers", "orders", "reviews", "products")
 
@@ -81,6 +81,60 @@ NULLED_FIELDS = f"""
 
 NULL_TOKEN_COUNTS = f"SELECT dataset, column_name, token, count(*) AS field_count FROM ({NULLED_FIELDS}) GROUP BY ALL"
 
+FILE_AUDIT = using(
+    """
+    SELECT *, CASE WHEN missing_columns IS NULL THEN 'unknown_dataset' WHEN record_count = 0 THEN 'empty'
+                   WHEN duplicate_of IS NOT NULL THEN 'duplicate' WHEN missing_columns <> '' THEN 'missing_columns'
+                   WHEN ragged_count > 0 THEN 'ragged' ELSE 'ok' END AS status
+    FROM measured""",
+    records=SPLIT_RECORDS,
+    measured=f"""
+        SELECT file_id, dataset, file_name, len(coalesce(widths, []))::INT AS record_count,
+               len([n FOR n IN coalesce(widths, []) IF n <> len(header)])::INT AS ragged_count,
+               array_to_string(list_sort([c FOR c IN names IF c NOT IN coalesce(header, [])]), ',') AS missing_columns,
+               CASE WHEN names IS NOT NULL
+                    THEN array_to_string(list_sort([c FOR c IN coalesce(header, []) IF c NOT IN names]), ',')
+               END AS extra_columns,
+               nullif(min(file_id) OVER (PARTITION BY dataset, content), file_id) AS duplicate_of
+        FROM landing_files
+        LEFT JOIN (SELECT dataset, list(column_name) AS names FROM ({SOURCE_COLUMN_NAMES}) GROUP BY 1) USING (dataset)
+        LEFT JOIN (SELECT file_id, first(fields) FILTER (record_no = 0) AS header,
+                          list(len(fields)) FILTER (record_no > 0) AS widths
+                   FROM records GROUP BY 1) USING (file_id)""",
+)
+
+
+def _is_null_once_clean(source: str, name: str) -> str:
+    """A condition on the raw text in the column ``value``."""
+    for *column, read, valid in NUMBER_COLUMNS:
+        if column == [source, name]:
+            return f"len([v FOR v IN [{read('value')}] IF v IS NOT NULL AND {valid}]) = 0"
+    if (source, name) in TIME_COLUMNS:
+        return f"{time('value')} IS NULL"
+    if (source, name) == ("products", "product_category_name"):
+        return "false"
+    return "value IS NULL" if name.endswith("_id") else f"{trimmed('value')} IS NULL"
+
+
+DELIVERY_DRIFT = using(
+    """
+    SELECT dataset, column_name, n AS delivered_rows, p AS delivered_null_share, q AS loaded_null_share,
+           (p - q) / nullif(sqrt((n * p + m * q) * (1 - (n * p + m * q) / (n + m)) / n / m), 0) AS z_score,
+           coalesce(abs(z_score) >= 4, false) AS has_drifted
+    FROM shares WHERE n > 0""",
+    fields=DELIVERED_FIELDS,
+    shares=union(
+        f"""
+        SELECT '{source}' AS dataset, '{name}' AS column_name, count(*) FILTER (new) AS n, avg(lost) FILTER (new) AS p,
+               count(*) FILTER (NOT new) AS m, avg(lost) FILTER (NOT new) AS q
+        FROM (SELECT new, ({_is_null_once_clean(source, name)})::INT AS lost
+              FROM (SELECT true AS new, value FROM fields WHERE dataset = '{source}' AND column_name = '{name}'
+                    UNION ALL SELECT false, {name} FROM raw_{source}))"""
+        for source, names in SOURCE_COLUMNS.items()
+        for name in names
+    ),
+)
+
 HEAVY_HITTERS = union(
     f"""
     SELECT '{name}' AS column_name, {name} AS item_value, count(*) AS approx_count,
@@ -126,23 +180,43 @@ def _conflicts(source: str) -> str:
 
 KEY_CONFLICTS = union(map(_conflicts, KEYED))
 
-ORPHAN_KEYS = union(
-    f"""
-    SELECT '{table}' AS table_name, '{name}' AS column_name, c.{name} AS missing_value, count(*) AS row_count
-    FROM ({CLEAN_TABLES[table]}) c ANTI JOIN ({CLEAN_TABLES[parent]}) p ON c.{name} = p.{SOURCE_COLUMNS[parent][0]}
-    WHERE c.{name} IS NOT NULL GROUP BY ALL"""
-    for table, name, parent in (
-        ("orders", "customer_id", "customers"),
-        ("order_items", "order_id", "orders"),
-        ("payments", "order_id", "orders"),
-        ("reviews", "order_id", "orders"),
-        ("order_items", "product_id", "products"),
-        ("order_items", "seller_id", "sellers"),
-        ("customers", "customer_zip_code_prefix", "geolocation"),
-        ("sellers", "seller_zip_code_prefix", "geolocation"),
-    )
+FOREIGN_KEYS = (
+    ("orders", "customer_id", "customers"),
+    ("order_items", "order_id", "orders"),
+    ("payments", "order_id", "orders"),
+    ("reviews", "order_id", "orders"),
+    ("order_items", "product_id", "products"),
+    ("order_items", "seller_id", "sellers"),
+    ("customers", "customer_zip_code_prefix", "geolocation"),
+    ("sellers", "seller_zip_code_prefix", "geolocation"),
 )
 
+
+def _orphans(table: str, name: str, parent: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, '{name}' AS column_name, c.{name} AS missing_value, count(*) AS row_count
+        FROM ({CLEAN_TABLES[table]}) c ANTI JOIN ({CLEAN_TABLES[parent]}) p ON c.{name} = p.{SOURCE_COLUMNS[parent][0]}
+        WHERE c.{name} IS NOT NULL GROUP BY ALL"""
+
+
+def _repairs(table: str, name: str, parent: str) -> str:
+    def plain(value: str) -> str:
+        if parent == "geolocation":
+            return f"lpad(nullif(regexp_extract({value}, '^([0-9]{{1,5}})(-[0-9]+)?$', 1), ''), 5, '0')"
+        return f"lower({trimmed(value)})"
+
+    return f"""
+        SELECT o.*, suggested_value
+        FROM ({_orphans(table, name, parent)}) o
+        JOIN (SELECT {SOURCE_COLUMNS[parent][0]} AS suggested_value FROM ({CLEAN_TABLES[parent]}))
+        ON {plain("missing_value")} = {plain("suggested_value")}
+        QUALIFY suggested_value = {plain("suggested_value")} OR count(*) OVER (PARTITION BY missing_value) = 1"""
+
+
+ORPHAN_KEYS = union(_orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)
+
+KEY_REPAIRS = union(_repairs(*foreign_key) for foreign_key in FOREIGN_KEYS)
+
 CATEGORY_COVERAGE = f"""
     SELECT category, english_name, coalesce(entries, 0) AS entry_count, coalesce(products, 0) AS product_count,
            coalesce(sales, 0) AS revenue,
@@ -151,7 +225,8 @@ CATEGORY_COVERAGE = f"""
     FROM (SELECT product_category_name AS category, count(*) AS entries,
                  last(product_category_name_english ORDER BY load_seq) AS english_name
           FROM ({CLEAN_TRANSLATION}) WHERE product_category_name IS NOT NULL GROUP BY ALL)
-    FULL JOIN (SELECT product_category_name AS category, count(DISTINCT product_id) AS products, sum(total_precio) AS sales
+    FULL JOIN (SELECT product_category_name AS category, count(DISTINCT product_id) AS products,
+                      sum(total_precio) AS sales
                FROM ({CLEAN_PRODUCTS}) LEFT JOIN ({ORDER_LINES}) USING (product_id) GROUP BY ALL) USING (category)"""
 
 TIMELINE_VIOLATIONS = using(
@@ -216,21 +291,35 @@ POINT_OUTLIERS = using(
         FROM points WHERE on_globe GROUP BY zip""",
 )
 
+CITY_COUNTS = f"""
+    SELECT state, city, count(*) AS address_count
+    FROM (SELECT customer_state, customer_city FROM ({CLEAN_CUSTOMERS})
+          UNION ALL SELECT seller_state, seller_city FROM ({CLEAN_SELLERS})) t(state, city)
+    WHERE city IS NOT NULL GROUP BY ALL"""
+
 CITY_SPELLINGS = f"""
     SELECT *, count(*) OVER variants AS variant_count,
            first_value(city) OVER (variants ORDER BY address_count DESC, city) AS preferred_city
-    FROM (SELECT state, city, count(*) AS address_count
-          FROM (SELECT customer_state, customer_city FROM ({CLEAN_CUSTOMERS})
-                UNION ALL SELECT seller_state, seller_city FROM ({CLEAN_SELLERS})) t(state, city)
-          WHERE city IS NOT NULL GROUP BY ALL)
-    WINDOW variants AS (PARTITION BY state, strip_accents(city))"""
+    FROM ({CITY_COUNTS}) WINDOW variants AS (PARTITION BY state, strip_accents(city))"""
+
+CITY_TYPOS = using(
+    """
+    SELECT a.*, b.city AS suggested_city, b.address_count AS suggested_count
+    FROM cities a JOIN cities b ON a.state IS NOT DISTINCT FROM b.state AND length(a.city) + 1 = length(b.city)
+    WHERE b.address_count >= 3 * a.address_count
+      AND a.city IN [b.city[:n] || b.city[n + 2:] FOR n IN range(length(b.city))]
+    QUALIFY row_number() OVER (PARTITION BY a.state, a.city ORDER BY b.address_count DESC, b.city) = 1""",
+    cities=CITY_COUNTS,
+)
 
 GEOCODED_CUSTOMERS = f"""
     SELECT customer_id, customer_zip_code_prefix AS zip, CASE WHEN on_globe THEN geolocation_lat END AS lat,
-           CASE WHEN on_globe THEN geolocation_lng END AS lng, geolocation_city AS zip_city, geolocation_state AS zip_state,
+           CASE WHEN on_globe THEN geolocation_lng END AS lng,
+           geolocation_city AS zip_city, geolocation_state AS zip_state,
            CASE WHEN zip IS NULL THEN 'no_zip' WHEN geolocation_zip_code_prefix IS NULL THEN 'unknown_zip'
                 WHEN customer_state <> zip_state THEN 'state_differs' WHEN customer_city <> zip_city THEN 'city_differs'
                 ELSE 'ok' END AS status
     FROM ({CLEAN_CUSTOMERS})
-    LEFT JOIN (SELECT *, abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180 AS on_globe FROM ({CLEAN_GEOLOCATION}))
+    LEFT JOIN (SELECT *, abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180 AS on_globe
+               FROM ({CLEAN_GEOLOCATION}))
     ON customer_zip_code_prefix = geolocation_zip_code_prefix"""

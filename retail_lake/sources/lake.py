@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from retail_lake.operators.joins import lookup
 from retail_lake.schemas import RAW, STATE
-from retail_lake.sources.storage import create_marker, escape_glob, find_paths, scratch_folder
+from retail_lake.sources.storage import count_paths, create_marker, escape_glob, find_paths, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,8 @@ UPDATES = "_updates"
 UPDATE_NO = "lake_update"
 BATCH_NO = "lake_batch"
 
-# How the names of everything in a table's folder begin.
-TABLE_CONTENTS = ("part-", f"{BATCH_NO}=", "_", ".")
+# Everything that a table's folder can hold.
+TABLE_CONTENTS = f"{{part-,{BATCH_NO}=,_,.}}*"
 
 
 class MissingTable(LookupError):
@@ -112,7 +112,7 @@ class Lake:
         Writing the same number again replaces that batch, so a retry adds nothing twice.
         """
         path = self.path(layer, table)
-        if find_paths(self.spark, path, "part-*"):
+        if count_paths(self.spark, path, "part-*"):
             raise ValueError(f"The {layer} table '{table}' was written whole, so batches cannot be added to it.")
         stored = self._replace(f"{path}/{BATCH_NO}={batch}", rows)
         if not self.has(layer, table):
@@ -153,9 +153,8 @@ class Lake:
 
     def _replace(self, folder: str, rows: DataFrame) -> DataFrame:
         """Spark's overwrite empties a folder, so it is refused for one that holds more than a table's own files."""
-        for found in find_paths(self.spark, folder, "*"):
-            if not found.rsplit("/", 1)[1].startswith(TABLE_CONTENTS):
-                raise FileExistsError(f"{folder} is not replaced, because {found} is no part of a table.")
+        if count_paths(self.spark, folder, "*") > count_paths(self.spark, folder, TABLE_CONTENTS):
+            raise FileExistsError(f"{folder} is not replaced, because it holds files that are no part of a table.")
         rows.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 

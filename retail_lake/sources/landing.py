@@ -17,6 +17,7 @@ from retail_lake.functions.csv_text import (
     unquoted,
     without_null_tokens,
 )
+from retail_lake.operators.frames import once
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS, SOURCES
 
 # Where a record stands: its file, and its number from 1 among the file's records.
@@ -42,29 +43,28 @@ def read_raw(files: DataFrame, source: str, columns: Sequence[str] | None = None
 
 def read_cells(files: DataFrame) -> DataFrame:
     """One row per record and source column of all known sources, whose ``value`` is the field as written."""
-    columns = F.create_map(*(F.lit(part) for source in SOURCES for part in (source, list(SOURCE_COLUMNS[source]))))
-    names = columns[F.col("dataset")]
+    names = source_columns(F.col("dataset"))
     records = _split(files.where(F.col("dataset").isin(*SOURCES)), names)
     fields = records.select("*", F.posexplode(names).alias("column_no", "column_name"))
     return fields.select("dataset", *PLACE, "column_name", _field(F.col("column_no")).alias("value"))
 
 
+def source_columns(dataset: Column) -> Column:
+    """The names of the columns that a dataset's files should have; null if it is not a known source."""
+    return F.coalesce(*(F.when(dataset == source, F.lit(list(names))) for source, names in SOURCE_COLUMNS.items()))
+
+
 def _split(files: DataFrame, columns: Column) -> DataFrame:
     """The records with their ``fields``, and the ``places`` at which their header has the wanted columns."""
     places = F.transform(columns, lambda name: (F.array_position("header", name) - 1).cast("int"))
     return (
-        files.withColumn("header", _once(column_names(first_record(F.col("content")))))
-        .withColumn("places", _once(places))
+        files.withColumn("header", once(column_names(first_record(F.col("content")))))
+        .withColumn("places", once(places))
         .select("dataset", "file_id", "places", F.posexplode(split_records(F.col("content"))).alias("no", "record"))
         .where("no > 0")
-        .withColumns({"record_no": F.col("no").cast("long"), "fields": _once(split_fields(F.col("record")))})
+        .withColumns({"record_no": F.col("no").cast("long"), "fields": once(split_fields(F.col("record")))})
     )
 
 
-def _once(value: Column) -> Column:
-    """The value as the output of a generator, which keeps the optimizer from computing it anew for each use."""
-    return F.explode(F.array(value))
-
-
 def _field(column_no: Column | int) -> Column:
     return unquoted(F.get("fields", F.get("places", column_no)))

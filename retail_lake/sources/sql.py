@@ -1,40 +1,46 @@
 """Reading delivered CSV files, restated in DuckDB SQL."""
 
 from retail_lake.functions.csv_text import NULL_TOKENS
-from retail_lake.functions.sql import using
+from retail_lake.functions.sql import union, using
 from retail_lake.schemas import SOURCE_COLUMNS
 
 NULL_TEXTS = repr(("", *NULL_TOKENS))
 
-SOURCE_COLUMN_NAMES = f"""
-    FROM (VALUES {", ".join(repr((source, name)) for source, names in SOURCE_COLUMNS.items() for name in names)})
-    AS t(dataset, column_name)"""
+SOURCE_COLUMN_NAMES = union(
+    f"SELECT '{source}' AS dataset, unnest({list(names)}) AS column_name" for source, names in SOURCE_COLUMNS.items()
+)
 
-DELIVERED_FIELDS = using(
-    f"""
-    SELECT dataset, file_id, record_no, column_name, coalesce(r.fields[list_position(h.fields, column_name)], '') AS text,
-           CASE WHEN text NOT IN {NULL_TEXTS} THEN text END AS value
-    FROM (FROM records WHERE record_no > 0) r
-    JOIN (SELECT file_id, fields FROM records WHERE record_no = 0) h USING (file_id)
-    JOIN source_columns USING (dataset)""",
-    source_columns=SOURCE_COLUMN_NAMES,
+# Every record as a list of fields. The header is record 0.
+SPLIT_RECORDS = using(
+    """
+    SELECT dataset, file_id, record_no,
+           [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
+            FOR f IN regexp_extract_all(text || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
+    FROM (SELECT dataset, file_id, generate_subscripts(texts, 1) - 1 AS record_no, unnest(texts) AS text FROM lines)""",
     lines=r"""
         SELECT dataset, file_id,
                [regexp_replace(l, '\r$', '')
                 FOR l IN regexp_extract_all(regexp_replace(content, '^\x{feff}', ''), '(?:"[^"]*"|[^"\n])+')
                 IF l <> chr(13)] AS texts
         FROM landing_files""",
-    records="""
-        SELECT dataset, file_id, record_no,
-               [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
-                FOR f IN regexp_extract_all(text || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
-        FROM (SELECT dataset, file_id, generate_subscripts(texts, 1) - 1 AS record_no, unnest(texts) AS text FROM lines)""",
+)
+
+DELIVERED_FIELDS = using(
+    f"""
+    SELECT dataset, file_id, record_no, column_name,
+           coalesce(r.fields[list_position(h.fields, column_name)], '') AS text,
+           CASE WHEN text NOT IN {NULL_TEXTS} THEN text END AS value
+    FROM (FROM records WHERE record_no > 0) r
+    JOIN (SELECT file_id, fields FROM records WHERE record_no = 0) h USING (file_id)
+    JOIN ({SOURCE_COLUMN_NAMES}) USING (dataset)""",
+    records=SPLIT_RECORDS,
 )
 
 # The delivered records of each source.
 DELIVERED_RECORDS = {
     source: f"""
-        SELECT file_id, record_no, {", ".join(f"max(value) FILTER (column_name = '{name}') AS {name}" for name in names)}
+        SELECT file_id, record_no,
+               {", ".join(f"max(value) FILTER (column_name = '{name}') AS {name}" for name in names)}
         FROM ({DELIVERED_FIELDS}) WHERE dataset = '{source}' GROUP BY ALL"""
     for source, names in SOURCE_COLUMNS.items()
 }

@@ -16,8 +16,12 @@ def escape_glob(path: str) -> str:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files and folders below ``folder`` that match a glob pattern."""
-    file_system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def count_paths(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths ``find_paths`` would give, without fetching them one by one."""
+    return len(_matches(spark, folder, pattern))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -51,6 +55,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

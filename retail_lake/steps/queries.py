@@ -11,7 +11,8 @@ from retail_lake.functions import numbers, text, times
 from retail_lake.operators.dedup import distinct_rows
 from retail_lake.plans import cleaning, explore, model, reports, rules, stages, summaries
 from retail_lake.plans.tables import open_tables
-from retail_lake.quality.profiles import nulled_fields, rule_effects
+from retail_lake.quality.deliveries import nulled_fields
+from retail_lake.quality.profiles import rule_effects
 from retail_lake.schemas import CATEGORY, LINE_KEY, LOAD_SEQ, PERSON, PURCHASED, RAW, SOURCES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot

@@ -36,7 +36,7 @@ def _place_columns(suffix: str) -> list[tuple[str, str]]:
 
 
 def _number_columns(kind: Callable[[str], str], condition: str | None = None) -> list[tuple[str, str]]:
-    return [(source, name) for source, name, read, valid in NUMBER_COLUMNS if read is kind and condition in (None, valid)]
+    return [tuple(column) for *column, read, valid in NUMBER_COLUMNS if read is kind and condition in (None, valid)]
 
 
 TRIMMED_VALUES = _effects(

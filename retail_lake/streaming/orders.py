@@ -31,8 +31,8 @@ def count_hourly_orders(raw_orders: DataFrame, lake: Lake, interval: str | None
     is_canceled = F.col("order_status").eqNullSafe("canceled").cast("int")
 
     def counts(orders: DataFrame, sign: int) -> DataFrame:
-        hour = hour_start(PURCHASED).alias("hour_start")
-        return orders.select(hour, F.lit(sign).alias("order_count"), (sign * is_canceled).alias("canceled_count")).dropna()
+        signed = orders.select(hour_start(PURCHASED), F.lit(sign), sign * is_canceled)
+        return signed.toDF("hour_start", "order_count", "canceled_count").dropna()
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         arrived = lake.append(STATE, f"{HOURLY_ORDERS}_log", batch, batch_no)

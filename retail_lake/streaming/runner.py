@@ -1,6 +1,6 @@
 """What all streaming jobs share: their sources, their start, and totals that survive a repeated batch."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from retail_lake.schemas import STATE
+from retail_lake.session import default_settings
 from retail_lake.sources.lake import Lake
 
 CHECKPOINTS = "checkpoints"
@@ -38,7 +39,7 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _defaults(lake.spark, STATE_STORE_SETTINGS):
+    with default_settings(lake.spark, STATE_STORE_SETTINGS):
         return writer.start(checkpointLocation=lake.path(CHECKPOINTS, name))
 
 
@@ -54,7 +55,7 @@ def add_to_totals(lake: Lake, name: str, deltas: DataFrame, key: str, batch: int
     """
     if batch > 0:
         deltas = deltas.unionByName(lake.read(STATE, f"{name}_totals_{(batch - 1) % 2}"))
-    totals = deltas.groupBy(key).agg(*(F.sum(name).alias(name) for name in deltas.columns if name != key))
+    totals = deltas.groupBy(key).agg(*(F.sum(figure).alias(figure) for figure in deltas.columns if figure != key))
     return lake.write(STATE, f"{name}_totals_{batch % 2}", totals)
 
 
@@ -65,16 +66,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies its settings when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -5,7 +5,7 @@ reported. The state store therefore keeps each line's sums, and a batch passes o
 Earlier units are never read again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,14 @@ from retail_lake.streaming.runner import add_to_totals, batch_time, start
 
 def track_monthly_sales(raw_items: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Replace the monthly sales report after every batch. The lake's clean orders must be complete beforehand."""
-    name = "monthly_sales"
+    name, figures = "monthly_sales", ("total_ventas", "num_pedidos")
     months = model.with_month(lake.read(CLEAN, "orders")).select("order_id", "anio_mes")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        deltas = lake.write(STATE, f"{name}_batch", _deltas(batch, ["order_id"]))
+        by_order = _deltas(batch).groupBy("order_id").agg(*(F.sum(figure).alias(figure) for figure in figures))
+        deltas = lake.write(STATE, f"{name}_batch", by_order)
         dated = deltas.join(having_key(months, deltas, "order_id"), "order_id", "left")
-        totals = add_to_totals(lake, name, dated.select("anio_mes", "total_ventas", "num_pedidos"), "anio_mes", batch_no)
+        totals = add_to_totals(lake, name, dated.select("anio_mes", *figures), "anio_mes", batch_no)
         lake.write(REPORT, SALES_BY_MONTH.table, totals)
 
     return start(_running_sums(raw_items, ["order_id"]), lake, name, apply, interval)
@@ -36,13 +37,13 @@ def track_monthly_sales(raw_items: DataFrame, lake: Lake, interval: str | None =
 
 def track_top_sellers(raw_items: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Replace the list of leading sellers after every batch. Totals are kept for all sellers, listed or not."""
-    name, order_key = "top_sellers", ["order_id", "seller_id"]
+    name = "top_sellers"
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        totals = add_to_totals(lake, name, _deltas(batch, order_key).drop("order_id"), "seller_id", batch_no)
+        totals = add_to_totals(lake, name, _deltas(batch).drop("order_id", "product_id"), "seller_id", batch_no)
         lake.write(REPORT, TOP_SELLERS.table, TOP_SELLERS.sort(totals).limit(TOP_SELLERS.limit))
 
-    return start(_running_sums(raw_items, order_key), lake, name, apply, interval)
+    return start(_running_sums(raw_items, ["order_id", "seller_id"]), lake, name, apply, interval)
 
 
 def _running_sums(raw_items: DataFrame, order_key: Sequence[str]) -> DataFrame:
@@ -60,8 +61,8 @@ def _running_sums(raw_items: DataFrame, order_key: Sequence[str]) -> DataFrame:
     )
 
 
-def _deltas(sums: DataFrame, order_key: Sequence[str]) -> DataFrame:
-    """By how much a batch changes the revenue, units and count of each order."""
+def _deltas(sums: DataFrame) -> DataFrame:
+    """By how much a batch changes revenue and units, for each line, and the number of orders, for each order."""
     is_line, so_far = F.isnotnull("product_id"), F.isnull("batch")
 
     def after(name: str) -> Column:
@@ -70,12 +71,11 @@ def _deltas(sums: DataFrame, order_key: Sequence[str]) -> DataFrame:
     def before(name: str) -> Column:
         return F.sum(F.when(so_far, F.col(name)).otherwise(-F.col(name)))
 
-    def line_total(figure) -> Column:
+    def line_total(figure: Callable[[str], Column]) -> Column:
         return or_zero(F.try_divide(figure("prices"), figure("units")) * figure("numbered"))
 
-    changes = sums.groupBy(*LINE_KEY).agg(
+    return sums.groupBy(*LINE_KEY).agg(
         F.when(is_line, line_total(after) - line_total(before)).alias("total_ventas"),
         F.when(is_line, after("numbered") - before("numbered")).alias("unidades"),
         F.count_if(~is_line & F.col("is_new")).alias("num_pedidos"),
     )
-    return changes.groupBy(*order_key).agg(*(F.sum(name).alias(name) for name in changes.columns[len(LINE_KEY) :]))

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+type Rows = DataFrame | Iterable[Sequence]
+
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",
@@ -35,7 +37,7 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], ordered=False) -> None:
+def assert_rows(actual: Rows, expected: Rows, ordered=False) -> None:
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -16,11 +16,17 @@ from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS, SOURCES, UNORDERED_SOU
 
 LANDING = pa.schema([("file_id", pa.int64()), *((name, pa.string()) for name in ("dataset", "file_name", "content"))])
 
-CITIES = ["são paulo", "sao paulo", "SÃO  PAULO\t", "sa\u0303o paulo", "d'oeste", "mogi-guacu", "\u2003rio\xa0novo", " ", None]
+CITIES = [
+    *("são paulo", "São Paulo", "SÃO  PAULO\t", " são paulo", "sao paulo", "sa\u0303o paulo", "são palo"),
+    *("d'oeste", "mogi-guacu", "\u2003rio\xa0novo", " ", None),
+]
 STATES = ["sp", " SP ", "RJ", "rj\r\n", "MG", "zz", "", None]
 ZIPS = ["01037", " 01037", "1037", "20000", "30000", "40000", "50000", "60000", "99999", "\t", None]
 CATEGORIES = ["casa", " casa ", "Casa", "livros", "jogos", "flores", "vazio", "sem_categoria", " ", None]
-ODD_NUMBERS = ["0", "-0.5", "-3", "58.9", "58.90", " +7. ", ".5e1", "1e999", "1,5", "1d", "0x1p3", "nan", "inf", "", None]
+ODD_NUMBERS = [
+    *("0", "-0.5", "-3", "58.9", "58.90", " +7. ", ".5e1"),
+    *("1e999", "1,5", "1d", "0x1p3", "nan", "inf", "", None),
+]
 ODD_TIMES = [
     *("2022-09-11 00:30:00", "2022-09-11", "2023-04-01T23:30:00.5-03:00", "2023-12-31T23:59Z", " 2023/2/3\n"),
     *("02/10/2023", "13/10/2023", "20240229", "20230229", "1999-12-31", "2026-01-01", "2025-12-31 23:59:59"),
@@ -108,6 +114,13 @@ def odd_rows(seed: int = 1) -> dict[str, list]:
         amounts = number("10", "10.00", "20", "50", "2", "500.005"), number("1", "2.5")
         return some_id("o", 170), number("1", "2"), some_id("p", 50), some_id("s", 16), time(), *amounts
 
+    def payment() -> tuple:
+        kind = rng.choice(["card", " CARD", "voucher", "", None])
+        return some_id("o", 190), number("1"), kind, number("3"), number("11", "21")
+
+    def review() -> tuple:
+        return some_id("r", 200), some_id("o", 160), number(*"123456"), comment(), comment(), time(), time(days=1)
+
     def point() -> tuple:
         zip_code, city, state = address()
         lat, lng = number("-20.1", "-20.2", "-20.4", "-21"), number("-45", "-45.25")
@@ -118,11 +131,8 @@ def odd_rows(seed: int = 1) -> dict[str, list]:
         "sellers": (lambda: (some_id("s", 14), *address()), 50),
         "orders": (order, 500),
         "order_items": (item, 900),
-        "payments": (lambda: (some_id("o", 190), number("1"), rng.choice(STATES), number("3"), number("11", "21")), 250),
-        "reviews": (
-            lambda: (some_id("r", 200), some_id("o", 160), number(*"123456"), comment(), comment(), time(), time(days=1)),
-            400,
-        ),
+        "payments": (payment, 250),
+        "reviews": (review, 400),
         "products": (lambda: (some_id("p", 45), rng.choice(CATEGORIES), *(number("5", "40") for _ in range(7))), 150),
         "geolocation": (point, 120),
     }
@@ -135,6 +145,9 @@ def odd_rows(seed: int = 1) -> dict[str, list]:
     ]
 
     rows["landing_files"] = [(5, "coupons", "code\nX\n"), (6, "Orders", "order_id\no1"), (7, "sellers", "seller_id")]
+    short_file = "order_id,customer_id,note\no900,c1,first\no901\n"
+    rows["landing_files"] += [(8, "orders", short_file), (9, "orders", short_file), (10, "payments", "")]
+    rows["landing_files"].append(delivery(11, "payments", ("o1", "1", "card")))
     for file_id in range(-20, 0):
         source = ("customers", "orders", "order_items", "payments", "reviews")[file_id % 5]
         records = [makers[source][0]() for _ in range(30)] + rows[source][:3]

@@ -25,7 +25,8 @@ def select(folder: str, columns: str, table: str, rest: str = "") -> list[tuple]
 
 
 def product_links(folder: str) -> dict[tuple, int]:
-    return brute_force.repeated_pairs(brute_force.group(select(folder, "order_id, product_id", plans_sql.ORDER_LINES)).values())
+    baskets = brute_force.group(select(folder, "order_id, product_id", plans_sql.ORDER_LINES))
+    return brute_force.repeated_pairs(baskets.values())
 
 
 def test_copurchase_groups(spark, folder):
@@ -48,10 +49,12 @@ def test_product_centrality(spark, folder):
 
 
 def test_frequent_category_sets(spark, folder):
-    lines = select(folder, "order_id, product_category_name_en AS name", plans_sql.ORDER_PRODUCTS, "WHERE name <> 'unknown'")
+    columns = "order_id, product_category_name_en AS name"
+    lines = select(folder, columns, plans_sql.ORDER_PRODUCTS, "WHERE name <> 'unknown'")
     baskets = [sorted(basket) for basket in brute_force.group(lines).values()]
-    counts = Counter(names for basket in baskets for size in range(len(basket)) for names in combinations(basket, size + 1))
-    expected = [("|".join(names), len(names), n, n / len(baskets)) for names, n in counts.items() if n >= max(5, len(baskets) / 500)]
+    counts = Counter(names for basket in baskets for n in range(len(basket)) for names in combinations(basket, n + 1))
+    frequent = {names: count for names, count in counts.items() if count >= max(5, len(baskets) / 500)}
+    expected = [("|".join(names), len(names), count, count / len(baskets)) for names, count in frequent.items()]
     assert_rows(queries.frequent_category_sets(spark, folder), expected)
 
 
@@ -100,9 +103,11 @@ def test_order_value_quantiles_are_within_their_rank_error(spark, folder):
 
 def test_the_sample_has_a_tenth_of_each_month_with_all_related_rows(spark, spread, folder):
     drawn = rows_of(queries.joinable_order_sample(spark, folder))
-    months = select(folder, "strftime(order_purchase_timestamp, '%Y-%m'), (count(*) + 9) // 10", plans_sql.CLEAN_ORDERS, "GROUP BY 1")
+    tenths = "strftime(order_purchase_timestamp, '%Y-%m'), (count(*) + 9) // 10"
+    months = select(folder, tenths, plans_sql.CLEAN_ORDERS, "GROUP BY 1")
     assert Counter(row[1] for row in drawn) == dict(months)
-    related = [Counter(select(folder, "order_id", plans_sql.CLEAN_TABLES[name])) for name in ("order_items", "payments", "reviews")]
+    tables = plans_sql.CLEAN_ORDER_ITEMS, plans_sql.CLEAN_PAYMENTS, plans_sql.CLEAN_REVIEWS
+    related = [Counter(select(folder, "order_id", table)) for table in tables]
     assert [row[2:] for row in drawn] == [tuple(counts[row[:1]] for counts in related) for row in drawn]
     assert_rows(queries.joinable_order_sample(spread, folder), drawn)
 

@@ -11,12 +11,13 @@ from tests.comparison import assert_rows
 from tests.made_up import tables_of
 
 
-def unit(order: str, price: str, product: str = "p", seller: str = "s", number: str | None = "1", freight=None) -> tuple:
+def unit(order: str, price: str, product="p", seller="s", number="1", freight=None) -> tuple:
     return order, number, product, seller, None, price, freight
 
 
 def test_the_first_row_of_a_customer_wins_whole(spark):
-    tables = tables_of(spark, customers=[("c", None, " 01037", "rio", None), ("c", "u", "2", "x", "sp"), (" c",), (None,)])
+    customers = [("c", None, " 01037", "rio", None), ("c", "u", "2", "x", "sp"), (" c",), (None,)]
+    tables = tables_of(spark, customers=customers)
     assert_rows(tables.clean("customers"), [("c", None, "01037", "Rio", None, None), (" c", *[None] * 5)])
 
 
@@ -81,7 +82,11 @@ def test_people_are_ranked_over_all_their_accounts(spark):
         spark,
         customers=[("c1", "ana"), ("c2", "ana"), ("c3", "bo")],
         orders=[("o1", "c1"), ("o2", "c2"), ("o3", "c3")],
-        order_items=[unit("o1", "1"), unit("o2", "2"), unit("o3", "9"), unit("o3", "9", "q"), unit("x", "1"), unit("y", "2")],
+        order_items=[
+            *(unit("o1", "1"), unit("o2", "2")),
+            *(unit("o3", "9"), unit("o3", "9", "q")),
+            *(unit("unknown", "1"), unit("also unknown", "2")),
+        ],
     )
     ranking = [(None, 2, 3.0), ("ana", 2, 3.0), ("bo", 1, 18.0)]
     assert_rows(reports.TOP_CUSTOMERS.compute(tables.order_sales), ranking, ordered=True)

@@ -21,7 +21,8 @@ def run(spark, capsys):
 def test_stages_updates_and_queries_in_turn(spark, run, loaded_dir, tmp_path):
     lake, deliveries = tmp_path / "lake", f"{loaded_dir}/landing_files.parquet"
     sources = write_csv_sources(tmp_path / "sources", odd_rows())
-    assert "|geolocation|7|" in run("ingest", "--lake", lake, "--source", sources, "--cap", "geolocation=7").replace(" ", "")
+    loaded = run("ingest", "--lake", lake, "--source", sources, "--cap", "geolocation=7")
+    assert "|geolocation|7|" in loaded.replace(" ", "")
     assert "first_orders" in run("explore", "--lake", lake)
     assert "repeated_rows" in run("clean", "--lake", lake)
     assert "pedidos_clientes" in run("transform", "--lake", lake)

@@ -39,7 +39,11 @@ def read(request, spark, tmp_path):
 @pytest.mark.parametrize("pieces", [PLAIN_PIECES, PLAIN_PIECES + LINE_BREAKS], ids=["one line", "several lines"])
 def test_written_records_come_back_in_order(read, pieces):
     rng = random.Random(3)
-    files = [[tuple("".join(rng.choices(pieces, k=rng.randrange(5))) or None for _ in COLUMNS) for _ in range(300)] for _ in range(3)]
+
+    def record() -> tuple:
+        return tuple("".join(rng.choices(pieces, k=rng.randrange(5))) or None for _ in COLUMNS)
+
+    files = [[record() for _ in range(300)] for _ in range(3)]
     texts = [
         csv_text(COLUMNS, files[0]),
         "\ufeff" + csv_text(COLUMNS, files[1], lineterminator="\n", quoting=csv.QUOTE_ALL)[:-1],
@@ -61,7 +65,8 @@ def test_only_exact_placeholders_become_null(read):
 
 def test_empty_lines_mixed_endings_and_short_records(read):
     texts = '\ufeff\r\n\nc,a,other\r\n1,2,3\n\r\n\n4\r\n"x\r\ny",5\n \n', "a,b,c", "", "a,b\n\n6\r\n7,8"
-    expected = [("2", None, "1"), (None, None, "4"), ("5", None, "x\r\ny"), (None, None, " "), ("6", None, None), ("7", "8", None)]
+    expected = [("2", None, "1"), (None, None, "4"), ("5", None, "x\r\ny"), (None, None, " ")]
+    expected += [("6", None, None), ("7", "8", None)]
     assert read(*texts) == expected
 
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime, timedelta, timezone
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,8 @@ from retail_lake.plans import rules
 from tests.conftest import session_with
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+ACCEPTED_TIMES = st.datetimes(datetime(2000, 1, 1), datetime(2025, 12, 31))
+UNUSUAL_SESSION = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Santiago"}
 
 CASES = {
     text.trimmed: {
@@ -81,7 +84,7 @@ def apply(spark, rule, values: list) -> list:
 
 
 @pytest.mark.parametrize("rule", CASES)
-@pytest.mark.parametrize("setting", [{}, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Santiago"}])
+@pytest.mark.parametrize("setting", [{}, UNUSUAL_SESSION])
 def test_rule(spark, rule, setting):
     expected = {None: None} | CASES[rule]
     # The shuffle keeps the optimizer from folding the values, so that generated code is what runs.
@@ -90,7 +93,8 @@ def test_rule(spark, rule, setting):
 
 
 def test_accepted_years_and_country_can_be_changed(spark):
-    assert apply(spark, lambda value: times.parse_timestamp(value, last_year=2030), ["2028-01-01"]) == [datetime(2028, 1, 1)]
+    until_2030 = partial(times.parse_timestamp, last_year=2030)
+    assert apply(spark, until_2030, ["2028-01-01"]) == [datetime(2028, 1, 1)]
     assert apply(spark, lambda value: text.location_code(value, "MX"), ["jal"]) == ["MX-JAL"]
 
 
@@ -104,18 +108,21 @@ def test_text_forms_agree_with_python(spark, values):
 @FEW_EXAMPLES
 @given(st.lists(st.floats(), min_size=40))
 def test_finite_numbers_survive_being_written(spark, values):
-    assert apply(spark, numbers.parse_double, list(map(repr, values))) == [v if math.isfinite(v) else None for v in values]
+    expected = [value if math.isfinite(value) else None for value in values]
+    assert apply(spark, numbers.parse_double, list(map(repr, values))) == expected
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(st.datetimes(datetime(2000, 1, 1), datetime(2025, 12, 31)), st.integers(-1080, 1080)), min_size=20))
+@given(st.lists(st.tuples(ACCEPTED_TIMES, st.integers(-18 * 60, 18 * 60)), min_size=20))
 def test_times_survive_being_written_in_any_offset(spark, cases):
-    written = [time.replace(tzinfo=UTC).astimezone(timezone(timedelta(minutes=east))).isoformat() for time, east in cases]
+    zoned = (time.replace(tzinfo=UTC).astimezone(timezone(timedelta(minutes=east))) for time, east in cases)
+    written = [time.isoformat() for time in zoned]
     assert apply(spark, times.parse_timestamp, written) == [time for time, _ in cases]
 
 
 def test_calendar_arithmetic_ignores_a_jump_of_the_local_clock(spread):
-    frame = small_frame(spread, [(datetime(2022, 9, 11, 0, 30), datetime(2022, 9, 12, 12, 30))], "a timestamp_ntz, b timestamp_ntz")
+    span = datetime(2022, 9, 11, 0, 30), datetime(2022, 9, 12, 12, 30)
+    frame = small_frame(spread, [span], "a timestamp_ntz, b timestamp_ntz")
     row = frame.select(times.hour_start("a"), times.month_key("a"), times.elapsed("a", "b")).first()
     assert tuple(row) == (datetime(2022, 9, 11), "2022-09", 1.5)
 

@@ -88,17 +88,20 @@ def test_most_held_out_products_get_their_category(spark, sample_dir):
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     rows = queries.daily_orders_forecast(spark, sample_dir).toPandas()
-    assert np.square(rows.predicted_orders - rows.actual_orders).sum() < np.square(rows.naive_orders - rows.actual_orders).sum()
+    errors = np.square(rows[["predicted_orders", "naive_orders"]].sub(rows.actual_orders, axis=0)).sum()
+    assert errors.predicted_orders < errors.naive_orders
 
 
 def test_held_out_labels_change_no_prediction_and_the_stored_model_needs_none(spark, tmp_path):
     def examples(held_out_label: int):
-        rows = spark.range(0, 40, 1, 1).selectExpr("id", "id >= 30 AS is_test", f"if(id < 30, id / 20, {held_out_label}) AS label")
+        label = f"if(id < 30, id / 20, {held_out_label}) AS label"
+        rows = spark.range(0, 40, 1, 1).selectExpr("id", "id >= 30 AS is_test", label)
         return rows.select("*", numeric_features(F.col("id"), F.lit(None)))
 
-    first, second = (shipping.LOG_LINEAR.fit_and_score(examples(n), str(tmp_path / str(n)), "p").select("id", "p") for n in (0, 9))
+    learner = shipping.LOG_LINEAR
+    first, second = (learner.fit_and_score(examples(n), f"{tmp_path}/{n}", "p").select("id", "p") for n in (0, 9))
     assert_rows(first, second)
-    assert_rows(shipping.LOG_LINEAR.score(examples(0).select("id", "features"), str(tmp_path / "0"), "p").drop("features"), first)
+    assert_rows(learner.score(examples(0).select("id", "features"), f"{tmp_path}/0", "p").drop("features"), first)
 
 
 def test_held_out_words_and_case_do_not_change_negativity(spark, tmp_path):
@@ -131,17 +134,20 @@ def test_categories_can_be_tried_a_few_at_a_time(spark, odd_dir):
 
 def test_the_forecast_follows_trend_and_weekday_and_ignores_a_peak_and_the_future(spark):
     monday = date(2024, 6, 3)
-    counts = {monday - timedelta(weeks=ago): 30 - ago for ago in range(1, 11)} | {monday - timedelta(weeks=4): 200, monday: 999}
-    orders = [("SP", day) for day, count in counts.items() for _ in range(count)] + [("NEW", monday), ("OLD", date(2001, 1, 1))]
-    result = forecast.forecast_orders(small_frame(spark, orders, "customer_state string, order_purchase_timestamp date"), monday, 8)
+    counts = {monday - timedelta(weeks=ago): 30 - ago for ago in range(1, 11)}
+    counts |= {monday - timedelta(weeks=4): 200, monday: 999}
+    orders = [("SP", day) for day, count in counts.items() for _ in range(count)]
+    orders += [("NEW", monday), ("OLD", date(2001, 1, 1))]
+    frame = small_frame(spark, orders, "customer_state string, order_purchase_timestamp date")
+    result = forecast.forecast_orders(frame, monday, 8).orderBy("customer_state", "forecast_day")
     expected = [30.0, *[0.0] * 6, 31.0]
-    assert_rows(result.orderBy("customer_state", "forecast_day").select("predicted_orders"), zip([0.0] * 8 + expected), ordered=True)
+    assert_rows(result.select("predicted_orders"), zip([0.0] * 8 + expected), ordered=True)
 
 
 def test_recommendations_are_the_best_by_all_rules(spark, odd_dir):
-    history = f"SELECT customer_unique_id, order_id, product_id FROM ({analytics_sql.DATED_SALES}) WHERE anio_mes < '2024-03'"
+    history = f"SELECT customer_unique_id, order_id, product_id {analytics_sql.DATED_SALES} AND anio_mes < '2024-03'"
     purchases = run_sql(odd_dir, history).fetchall()
-    purchases += [("collector", f"big{n % 2}", product) for n, (_, _, product) in enumerate(purchases) if product > "p15"]
+    purchases += [("collector", f"big{no % 2}", row[2]) for no, row in enumerate(sorted(purchases)) if row[2] > "p15"]
     owned = brute_force.group((person, product) for person, _, product in purchases)
     baskets = brute_force.group(row[1:] for row in purchases).values()
     buyers, orders = (Counter(product for group in groups for product in group) for groups in (owned.values(), baskets))
@@ -170,16 +176,22 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     lists = brute_force.group((row[0], row[2]) for row in rows_of(queries.product_recommendations(spark, sample_dir)))
     assert all(len(lists[person] - own) == 10 for person, own in before.items())
-    baseline = sum(not after[person].isdisjoint([p for p in popular if p not in own][:10]) for person, own in before.items())
+    best_sellers = {person: [p for p in popular if p not in own][:10] for person, own in before.items()}
+    baseline = sum(not after[person].isdisjoint(best_sellers[person]) for person in before)
     assert sum(not after[person].isdisjoint(lists[person]) for person in before) >= 1.2 * baseline
 
 
 def test_topics_recover_planted_subjects(spark):
     # Made-up comments: each draws on the words of one subject and on words that all subjects share.
-    subjects = {"late": "atraso prazo demora correio", "broken": "quebrado defeito riscado trinca", "cheap": "preço barato oferta valor"}
+    subjects = {
+        "late": "atraso prazo demora correio",
+        "broken": "quebrado defeito riscado trinca",
+        "cheap": "preço barato oferta valor",
+    }
+    shared = ["muito", "produto"]
     rng = np.random.default_rng(0)
     rows = [
-        (f"{subject} {no}", "o", None, None, " ".join([*rng.choice(terms.split(), 4), rng.choice(["muito", "produto"])]))
+        (f"{subject} {no}", "o", None, None, " ".join([*rng.choice(terms.split(), 4), rng.choice(shared)]))
         for subject, terms in subjects.items()
         for no in range(60)
     ]

@@ -31,7 +31,7 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
     session = session_with(spark, SPREAD_OUT | tiny_limits)
     facts = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload")
     dimension = keep_first(session.range(1000).selectExpr("id % 500 AS key", "id AS seq"), ["key"], "seq")
-    counts = lookup(facts, dimension, "key").groupBy("key").agg(F.count("seq"), F.max("payload")).where("hash(key, 1) != 0")
+    counts = lookup(facts, dimension, "key").groupBy("key").agg(F.count("seq"), F.max("payload"))
     assert {key: count for key, count, _ in counts.collect()}[0] == 20_000
     assert "skew=true" in plan_of(counts)
 
@@ -50,9 +50,13 @@ def test_running_totals_carry_across_slices(spread, rng):
 
 def test_quantiles_are_exact(spread, rng):
     groups = {"hot": 700, None: 10, "one": 1, "two": 2, "thirty": 30, "level": 250}
-    values = {name: sorted(0.5 if name == "level" else rng.randrange(300) / 7 for _ in range(n)) for name, n in groups.items()}
-    frame = small_frame(spread, [(name, value) for name in values for value in values[name]], "name string, value double")
-    expected = [(name, n, values[name][(n + 1) // 2 - 1], values[name][(9 * n + 9) // 10 - 1]) for name, n in groups.items()]
+    values = {name: sorted(rng.randrange(300) / 7 for _ in range(n)) for name, n in groups.items()}
+    values["level"] = [0.5] * groups["level"]
+    rows = [(name, value) for name in values for value in values[name]]
+    frame = small_frame(spread, rows, "name string, value double")
+    expected = [
+        (name, n, values[name][(n + 1) // 2 - 1], values[name][(9 * n + 9) // 10 - 1]) for name, n in groups.items()
+    ]
     assert_rows(ranking.exact_quantiles(frame, ["name"], "value", {"median": (1, 2), "p90": (9, 10)}), expected)
 
 
@@ -72,7 +76,8 @@ def test_many_copies_of_a_row_are_made_by_several_tasks(spread):
 @pytest.mark.parametrize("large_baskets", [[range(150)], [range(80), range(50, 150), range(0, 150, 3)]])
 def test_pairs_are_exact_with_large_baskets(spread, rng, large_baskets):
     baskets = [*map(set, large_baskets), *({rng.choice([0, rng.randrange(60)]) for _ in range(5)} for _ in range(200))]
-    frame = small_frame(spread, [(no, item) for no, basket in enumerate(baskets) for item in basket] * 2, "b int, i int")
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    frame = small_frame(spread, rows * 2, "b int, i int")
     sizes = Counter(item for basket in baskets for item in basket)
     expected = [(a, b, count, sizes[a], sizes[b]) for (a, b), count in brute_force.repeated_pairs(baskets).items()]
     assert_rows(cooccurrence.repeated_pairs(cooccurrence.basket_members(frame, "b", "i"), block=16), expected)
@@ -86,7 +91,7 @@ def test_a_basket_of_everything_is_not_paired_up(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, rng):
     links = [*pairwise(rng.sample(range(200), 200)), *((1000, leaf) for leaf in range(900, 1000)), (5000, 5001)]
-    frame = graph.both_directions(small_frame(spark, [(*link, 1) for link in links], "a int, b int, w int"), "a", "b", "w")
+    frame = graph.both_directions(small_frame(spark, links, "a int, b int").withColumn("w", F.lit(1)), "a", "b", "w")
     expected = [(node, min(reach), len(reach)) for node, reach in brute_force.components(links).items()]
     assert_rows(graph.connected_components(frame), expected)
 
@@ -104,7 +109,8 @@ def test_radius_search_in_a_dense_town_at_a_pole_and_across_the_date_line(spread
     targets = [(-no, rng.randint(1, 3), *place) for no, place in enumerate(places(200) + tied)]
     expected = []
     for origin, *place in origins:
-        near = [(round(km, 6), label, km, n) for label, n, *other in targets if (km := brute_force.distance_km(place, other)) <= 50]
+        measured = ((label, weight, brute_force.distance_km(place, other)) for label, weight, *other in targets)
+        near = [(round(km, 6), label, km, weight) for label, weight, km in measured if km <= 50]
         if near:
             expected.append((origin, sum(entry[3] for entry in near), *min(near)[1:3]))
     found = proximity.search_radius(
@@ -125,6 +131,7 @@ def test_every_centre_has_points_and_partitioning_does_not_matter(spark, rng, di
 
 
 def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id < 100 THEN 'edge' WHEN id < 179 THEN 'light' WHEN id >= 20000 THEN NULL WHEN id >= 14000 THEN 'hot'"
-    rows = spark.range(0, 30_000, 1, 7).selectExpr(f"{value} ELSE string(id) END AS v")
+    value = """CASE WHEN id < 100 THEN 'edge' WHEN id < 179 THEN 'light' WHEN id < 14000 THEN string(id)
+                    WHEN id < 20000 THEN 'hot' END"""
+    rows = spark.range(0, 30_000, 1, 7).selectExpr(f"{value} AS v")
     assert_rows(heavy_hitters(rows, ["v"]), [("v", "hot", 6000, 20_000), ("v", "edge", 100, 20_000)])

@@ -48,12 +48,15 @@ SQL = {
     plans.sales_fact_incremental: plans_sql.UPDATED_SALES_FACT,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.null_token_counts: quality_sql.NULL_TOKEN_COUNTS,
+    quality.landing_file_audit: quality_sql.FILE_AUDIT,
+    quality.landing_drift: quality_sql.DELIVERY_DRIFT,
     quality.number_parse_audit: quality_sql.NUMBER_AUDIT,
     quality.timestamp_parse_audit: quality_sql.TIME_AUDIT,
     quality.approx_heavy_hitters: quality_sql.HEAVY_HITTERS,
     quality.rejected_rows: quality_sql.REJECTED_ROWS,
     quality.duplicate_key_conflicts: quality_sql.KEY_CONFLICTS,
     quality.orphan_keys: quality_sql.ORPHAN_KEYS,
+    quality.orphan_key_repairs: quality_sql.KEY_REPAIRS,
     quality.category_coverage: quality_sql.CATEGORY_COVERAGE,
     quality.order_timeline_violations: quality_sql.TIMELINE_VIOLATIONS,
     quality.revenue_reconciliation: quality_sql.REVENUE_STAGES,
@@ -61,9 +64,12 @@ SQL = {
     quality.price_outliers: quality_sql.PRICE_OUTLIERS,
     quality.geolocation_outliers: quality_sql.POINT_OUTLIERS,
     quality.city_spellings: quality_sql.CITY_SPELLINGS,
+    quality.city_typos: quality_sql.CITY_TYPOS,
     quality.geocode_customers: quality_sql.GEOCODED_CUSTOMERS,
     analytics.sales_cube: analytics_sql.SALES_CUBE,
     analytics.daily_sales_trend: analytics_sql.DAILY_SALES_TREND,
+    analytics.net_sales_by_month: analytics_sql.NET_SALES_BY_MONTH,
+    analytics.monthly_revenue_bridge: analytics_sql.REVENUE_BRIDGE,
     analytics.payment_mix: analytics_sql.PAYMENT_MIX,
     analytics.order_overview: analytics_sql.ORDER_OVERVIEW,
     analytics.top_products_per_category: analytics_sql.TOP_PRODUCTS_PER_CATEGORY,

@@ -105,7 +105,8 @@ def test_a_cap_keeps_the_first_records_of_its_source_only(spread, tmp_path, sour
 
 
 def test_deliveries_load_in_file_order_with_their_extra_columns(spark, lake):
-    files = landing_files(spark, (9, "sellers", "note,seller_id\nnew,b\nold,a"), (2, "sellers", "seller_id\nc"), (3, "x", "y"))
+    later, earlier = (9, "sellers", "note,seller_id\nnew,b\nold,a"), (2, "sellers", "seller_id\nc")
+    files = landing_files(spark, later, earlier, (3, "coupons", "code"))
     assert ingest.ingest_deliveries(lake, files) == {"sellers": 2}
     loaded = lake.raw("sellers").orderBy(LOAD_SEQ).select("seller_id", "seller_city", "note")
     assert_rows(loaded, [("c", None, None), ("b", None, "new"), ("a", None, "old")], ordered=True)

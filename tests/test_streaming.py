@@ -52,7 +52,8 @@ def test_files_are_loaded_once_and_can_then_be_cleaned(lake, feed):
     log = [(8, "sellers", "loaded", 1, 1), (3, "coupons", "ignored", 0, 0), (2, "orders", "loaded", 0, 0)]
     assert_rows(lake.read(STATE, loading.LOAD_LOG), log + [(file_id, "sellers", "loaded", 2, 5) for file_id in (1, 4)])
     assert_rows(lake.raw("sellers").select("load_seq.*"), [(1, 1), (1, 2), (4, 1), (4, 2), (8, 1)])
-    assert_rows(stages.clean(lake, ["sellers"])["sellers"].select("seller_id", "seller_city"), [("s1", "Rio"), ("s2", None)])
+    clean = stages.clean(lake, ["sellers"])["sellers"]
+    assert_rows(clean.select("seller_id", "seller_city"), [("s1", "Rio"), ("s2", None)])
 
 
 def test_repeats_are_removed_across_batches(spark, lake, feed):
@@ -60,7 +61,8 @@ def test_repeats_are_removed_across_batches(spark, lake, feed):
     feed(loading.clean_items, units(("o", "1", "s", "58.90"), ("o", "2", "s", "-1")), lose_commit=True)
     feed(loading.clean_items, units(("o", "1", "s", "58.9")))
     assert_rows(lake.read(CLEAN, "order_items"), [("o", 1, "p", "s", None, 58.9, None)] * 2)
-    assert_rows(lake.read(QUARANTINE, "order_items").select("price", "reason"), [("1", "missing_id"), ("-1", "invalid_amount")])
+    set_aside = lake.read(QUARANTINE, "order_items")
+    assert_rows(set_aside.select("price", "reason"), [("1", "missing_id"), ("-1", "invalid_amount")])
     assert list(Path(lake.root, CHECKPOINTS).rglob("*.changelog"))
     assert all(spark.conf.get(name, None) is None for name in STATE_STORE_SETTINGS)
 
@@ -85,11 +87,13 @@ def test_a_seller_returns_to_the_list_with_the_sales_made_outside_it(lake, feed)
 
 def test_an_earlier_version_of_an_order_takes_back_what_a_later_one_counted(lake, feed):
     def versions(**rows: tuple) -> pa.Table:
-        return as_arrow("orders", [(order, "c", *row[1:]) for order, row in rows.items()], [row[0] for row in rows.values()])
+        load_order = [row[0] for row in rows.values()]
+        return as_arrow("orders", [(order, "c", *row[1:]) for order, row in rows.items()], load_order)
 
     feed(orders.count_hourly_orders, versions(a=(30, "canceled", "2024-01-01 10:59"), far=(31, None, "2025-12-31")))
     feed(orders.count_hourly_orders, versions(a=(20, "created", "2024-01-01 11:00"), b=(21, None, "2024-01-01 11:30")))
-    feed(orders.count_hourly_orders, versions(a=(10, "Canceled", "2024-01-01 12:00"), far=(11, None, "?")), lose_commit=True)
+    earliest = versions(a=(10, "Canceled", "2024-01-01 12:00"), far=(11, None, "?"))
+    feed(orders.count_hourly_orders, earliest, lose_commit=True)
     feed(orders.count_hourly_orders, versions(a=(10, "Canceled", "2024-01-01 12:00"), b=(40, "canceled", "2024-02-02")))
     expected = [(datetime(2024, 1, 1, 11), 1, 0), (datetime(2024, 1, 1, 12), 1, 1)]
     assert_rows(lake.read(REPORT, orders.HOURLY_ORDERS), expected)
