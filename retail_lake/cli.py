@@ -22,6 +22,8 @@ from retail_lake.streaming.runner import read_stream
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 10
+
 # Each streaming job with the folders, within the inbox, that it reads.
 STREAMS = {
     "load-files": (loading.load_files, ["landing_files"]),
@@ -62,7 +64,8 @@ def run_transform(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute the eight reports from the sales table."""
-    return reports.listing(stages.report(Lake(spark, args.lake))).orderBy("position", "report")
+    rows = reports.listing(stages.report(Lake(spark, args.lake)))
+    return rows.where(rows.position <= PREVIEW_ROWS).orderBy("report", "position")
 
 
 def run_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_lake.analytics.customers import dated
 from retail_lake.analytics.geography import with_routes
-from retail_lake.models import categories, forecast, recommendations, reviews, shipping
+from retail_lake.models import categories, forecast, recommendations, reviews, shipping, topics
 from retail_lake.models.training import TEST_FROM, held_out
 from retail_lake.plans.tables import Tables, open_tables
 from retail_lake.schemas import PURCHASED, REPORT
@@ -44,7 +44,7 @@ def review_sentiment(spark: SparkSession, data_dir: str, test_from: date = TEST_
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring subjects of review comments, and the main one of each comment."""
-    return reviews.tag_topics(open_tables(spark, data_dir).clean("reviews"))
+    return topics.tag_topics(open_tables(spark, data_dir).clean("reviews"))
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
-"""Which orders will be reviewed poorly, which comments are negative, and what comments are about."""
+"""Which orders will be reviewed poorly, and which comments are negative."""
 
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from retail_lake.functions.text import words
 from retail_lake.functions.times import elapsed
 from retail_lake.models.training import TEST_FROM, Learner, held_out, numeric_features, positive_probability
 from retail_lake.operators.joins import lookup
-from retail_lake.operators.lineage import materialize
 from retail_lake.plans.model import is_late
 from retail_lake.schemas import DELIVERED, ESTIMATED, PURCHASED
 
@@ -28,12 +25,6 @@ SENTIMENT = Learner(
     prediction=positive_probability,
 )
 
-TOPICS = 6
-TOPIC_TERMS = 8
-TOPIC_VOCABULARY = 20_000
-TOPIC_STEPS = 30
-COMMENTS_PER_STEP = 4000
-
 
 def predict_low_scores(
     reviews: DataFrame, orders: DataFrame, items: DataFrame, model_dir: str, test_from: date = TEST_FROM
@@ -65,42 +56,13 @@ def rate_comments(reviews: DataFrame, model_dir: str, test_from: date = TEST_FRO
         "review_id",
         held_out("review_creation_date", test_from),
         F.when(is_low(), True).when(is_high(), False).alias("is_negative"),
-        _terms(),
+        comment_terms(),
     )
     examples = comments.withColumn("label", F.when(F.size("terms") > 0, _label("is_negative")))
     return SENTIMENT.fit_and_score(examples, model_dir, "negativity").drop("label", "terms")
 
 
-def tag_topics(reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Each comment's main ``topic`` by latent Dirichlet allocation, with its share and the topic's telling words.
-
-    A comment that shares no word with another has no topic.
-    """
-    comments = materialize(reviews.where(F.isnotnull("review_comment_message")).select("review_id", _terms()))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TOPIC_VOCABULARY, minDF=2).fit(comments)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        blanks = {"topic": "int", "topic_share": "double", "topic_terms": "string"}
-        return comments.select("review_id", *(F.lit(None).cast(kind).alias(name) for name, kind in blanks.items()))
-
-    # The steps together draw at least as many comments as there are.
-    rate = min(1.0, max(1 / TOPIC_STEPS, COMMENTS_PER_STEP / comments.count()))
-    counts = counter.transform(comments)
-    lda = LDA(k=topics, maxIter=TOPIC_STEPS, subsamplingRate=rate, learningOffset=1, seed=seed).fit(counts)
-
-    # A word tells of a topic if it is both common in it and rare in the others.
-    weights = lda.topicsMatrix().toArray()
-    relevance = weights * (weights / weights.sum(axis=1, keepdims=True)) ** 2
-    names = [" ".join(vocabulary[term] for term in (-topic).argsort()[:TOPIC_TERMS]) for topic in relevance.T]
-
-    shares = lda.transform(counts).select("review_id", vector_to_array("topicDistribution").alias("shares"))
-    share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = F.array_position("shares", share).cast("int")
-    terms = F.get(F.lit(names), topic - 1)
-    return shares.select("review_id", topic.alias("topic"), share.alias("topic_share"), terms.alias("topic_terms"))
-
-
-def _terms() -> Column:
+def comment_terms() -> Column:
     """The different words of a comment's title and message."""
     return F.array_distinct(words(F.concat_ws(" ", "review_comment_title", "review_comment_message"))).alias("terms")
 

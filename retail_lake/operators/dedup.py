@@ -4,8 +4,9 @@ These are aggregations, not windows: every task reduces its own copies of a key
 optimizer learns that the key is unique, so it can drop a left join whose columns nobody reads.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,20 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _keep_one(rows, key, order, F.max_by)
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each row of a stream only the first time that it is seen.
+
+    On a stream, Spark sends all copies of a row to one task without reducing them first. So each task first drops
+    the copies within each of its Arrow batches.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def _keep_one(rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[Column, str], Column]) -> DataFrame:
     picked = (pick(column(name), order).alias(name) for name in rows.columns if name not in key)
     return rows.groupBy(*key).agg(*picked).select(*map(column, rows.columns))

@@ -39,6 +39,11 @@ def cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "column_name", "value")
 
 
+def spread_out(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Deal rows over all shuffle partitions. Spark would merge small ones, however much work each row brings."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def replicate(rows: DataFrame, copies: str, block: int = COPIES_PER_BLOCK) -> DataFrame:
     """Each row as many times as its ``copies`` column says.
 
@@ -46,6 +51,6 @@ def replicate(rows: DataFrame, copies: str, block: int = COPIES_PER_BLOCK) -> Da
     """
     starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(block))
     blocks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(starts))
-    spread = blocks.repartition(*map(column, blocks.columns))
+    spread = spread_out(blocks, *map(column, blocks.columns))
     size = F.least(F.col(copies) - F.col("_start"), F.lit(block)).cast("int")
     return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).drop(copies, "_start", "_copy")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.geo import EARTH_RADIUS_KM, distance_km
 from retail_lake.functions.numbers import comparable
+from retail_lake.operators.frames import spread_out
 from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
 
@@ -83,7 +84,7 @@ def _meet_neighbours(origins: DataFrame, largest_cells: DataFrame, radius_km: fl
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=len(AXES))])
     anchors = _in_space(largest_cells.select("node", "node.lat", "node.lng")).withColumn("step", F.explode(steps))
     nodes = anchors.select(F.zip_with(region, "step", lambda at, step: at + step).alias("region"), "node")
-    placed = _in_space(origins).select("origin", "lat", "lng", region.alias("region"))
+    placed = _in_space(spread_out(origins, "origin")).select("origin", "lat", "lng", region.alias("region"))
     return lookup(placed, nodes, "region", how="inner").drop("region")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.text import location_code
-from retail_lake.operators.dedup import distinct_rows, keep_first, keep_last
+from retail_lake.operators.dedup import distinct_rows, distinct_stream, keep_first, keep_last
 from retail_lake.operators.joins import lookup
 from retail_lake.plans.rules import RULES, UNTRANSLATED
 from retail_lake.schemas import CATEGORY, LOAD_SEQ, SOURCE_COLUMNS
@@ -38,7 +38,8 @@ def first_versions(raw: DataFrame, source: str) -> DataFrame:
 
 def without_repeats(raw: DataFrame) -> DataFrame:
     """Raw rows that are equal in all source columns, once each. This also works on a stream."""
-    return raw.drop(LOAD_SEQ).dropDuplicates()
+    values = raw.drop(LOAD_SEQ)
+    return distinct_stream(values) if values.isStreaming else values.dropDuplicates()
 
 
 def clean_rows(raw: DataFrame, source: str) -> DataFrame:

@@ -53,7 +53,7 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
         .agg(
             F.min_by(line, "place").alias("header"),
             # A set, unlike bool_and, lets Spark aggregate by hashing here instead of sorting all lines.
-            F.collect_set(line.rlike(PLAIN_LINE)).alias("plain"),
+            F.collect_set(_is_plain(line)).alias("plain"),
             F.sum(_quote_parity(line)).alias("odd_lines"),
         )
     )
@@ -94,6 +94,10 @@ def _is_empty(line: Column) -> Column:
     return line.isin("", "\r")
 
 
+def _is_plain(line: Column) -> Column:
+    return F.when(line.contains('"') | line.contains("\r") | (line < "!"), line.rlike(PLAIN_LINE)).otherwise(True)
+
+
 def _quote_parity(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
 

@@ -125,6 +125,7 @@ class Lake:
         Only ``rows`` are written, as a numbered update that ``read`` lays over the table, so the cost does not
         grow with the table. An update counts only once it is whole, and applying it again changes nothing.
         """
+        self._finish_compaction(layer, table)
         if not self.has(layer, table):
             self.write(layer, table, rows)
             return
@@ -138,18 +139,22 @@ class Lake:
     def compact(self, layer: str, table: str) -> DataFrame:
         """Fold a table's updates into its files, where any Parquet reader sees them, and return it as stored.
 
-        A full copy is kept until that is done, so a compaction that was stopped is finished by running it again.
+        A full copy is kept until that is done, so the next compaction or update finishes one that was stopped.
         """
+        self._finish_compaction(layer, table)
+        current = self.read(layer, table)
+        if self._updates(f"{self.path(layer, table)}/{UPDATES}") != (None, 0):
+            self.write(layer, table, self.write(STATE, f"{layer}_{table}_compacted", current))
+            self._finish_compaction(layer, table)
+        return self.read(layer, table)
+
+    def _finish_compaction(self, layer: str, table: str) -> None:
+        """If a compaction has left its copy: restore the table from it where needed, then empty the copy."""
         copy = f"{layer}_{table}_compacted"
-        if self.has(layer, table):
-            if self._updates(f"{self.path(layer, table)}/{UPDATES}") == (None, 0):
-                return self.read(layer, table)
-            self.write(STATE, copy, self.read(layer, table))
-        elif not self.has(STATE, copy):
-            self.require(layer, table)
-        stored = self.write(layer, table, self.read(STATE, copy))
-        self._replace(self.path(STATE, copy), stored.limit(0))
-        return stored
+        if self.has(STATE, copy):
+            if not self.has(layer, table):
+                self.write(layer, table, self.read(STATE, copy))
+            self._replace(self.path(STATE, copy), self.spark.range(0))
 
     def _replace(self, folder: str, rows: DataFrame) -> DataFrame:
         """Spark's overwrite empties a folder, so it is refused for one that holds more than a table's own files."""

@@ -41,7 +41,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="retail-lake-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 

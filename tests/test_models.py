@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.analytics import sql as analytics_sql
 from retail_lake.models import categories, forecast, queries, recommendations, reviews, shipping
+from retail_lake.models.topics import tag_topics
 from retail_lake.models.training import numeric_features
 from retail_lake.operators.frames import small_frame
 from retail_lake.plans import sql as plans_sql
@@ -196,7 +197,7 @@ def test_topics_recover_planted_subjects(spark):
         for no in range(60)
     ]
     rows += [("none 0", "o", None, None, "📦 12 inédito"), ("absent 0", "o")]
-    tagged = reviews.tag_topics(tables_of(spark, reviews=rows).clean("reviews"), topics=3).collect()
+    tagged = tag_topics(tables_of(spark, reviews=rows).clean("reviews"), topics=3).collect()
     topics = brute_force.group((row.review_id.split()[0], (row.topic, row.topic_terms)) for row in tagged)
     assert topics.pop("none") == {(None, None)} and topics.keys() == subjects.keys()
     for subject, ((_, terms),) in topics.items():

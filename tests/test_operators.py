@@ -66,8 +66,8 @@ def test_the_best_of_a_group_are_cut_before_the_shuffle(spread):
     assert "row_number(), 2, Partial" in plan_of(best)
 
 
-def test_many_copies_of_a_row_are_made_by_several_tasks(spread):
-    frame = small_frame(spread, [("hot", 1003), (None, 1), ("none", 0)], "name string, copies long")
+def test_many_copies_of_a_row_are_made_by_several_tasks(spark):
+    frame = small_frame(spark, [("hot", 1003), (None, 1), ("none", 0)], "name string, copies long")
     copies = rows_of(replicate(frame, "copies", block=50).withColumn("task", F.spark_partition_id()))
     assert Counter(name for name, _ in copies) == {"hot": 1003, None: 1}
     assert len({task for name, task in copies if name == "hot"}) > 1
