@@ -11,7 +11,7 @@ from retail_lake.plans import queries as plans
 from retail_lake.quality import queries as quality
 from retail_lake.steps import queries as steps
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

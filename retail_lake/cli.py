@@ -190,8 +190,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _per_source[T](read: Callable[[str], T]) -> Callable[[str], tuple[str, T]]:
-    def setting(text: str) -> tuple[str, T]:
+def _per_source(read: Callable[[str], object]) -> Callable[[str], tuple]:
+    """The type of an option that is written as ``SOURCE=VALUE``."""
+
+    def setting(text: str) -> tuple:
         source, value = text.split("=", 1)
         if source not in SOURCES:
             raise argparse.ArgumentTypeError(f"'{source}' is not one of {', '.join(SOURCES)}")

@@ -4,7 +4,7 @@ This is naive Bayes over the logarithms of the measures. Unlike MLlib's, it skip
 categories the spread of the others, and uses heavy tails so that one wrong measure does not decide.
 """
 
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -73,9 +73,11 @@ def fit_profiles(training: DataFrame) -> DataFrame:
 def classify(examples: DataFrame, profiles: DataFrame, per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
     """Add ``predicted_category``. Profiles go to the tasks a bounded number at a time, and the best so far is kept."""
     scored = examples.withColumn("best", F.lit(None).cast("struct<fit: double, category: string>"))
-    for number, candidates in enumerate(batched(profiles.toLocalIterator(), per_pass)):
-        so_far = materialize(scored) if number else scored
-        scored = so_far.withColumn("best", F.greatest("best", _best_fit(candidates)))
+    remaining = profiles.toLocalIterator()
+    while candidates := tuple(islice(remaining, per_pass)):
+        scored = scored.withColumn("best", F.greatest("best", _best_fit(candidates)))
+        if len(candidates) == per_pass:
+            scored = materialize(scored)
     return scored.select(*examples.columns, F.col("best.category").alias("predicted_category"))
 
 

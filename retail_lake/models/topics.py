@@ -1,18 +1,23 @@
 """What review comments are about, by latent Dirichlet allocation over their words."""
 
+from operator import itemgetter
+
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.models.reviews import comment_terms
 from retail_lake.operators.frames import spread_out
 from retail_lake.operators.lineage import materialize
+from retail_lake.operators.ranking import top_per_group
+from retail_lake.session import run_concurrently
 
 TOPICS = 5
 TERMS_PER_TOPIC = 8
 VOCABULARY = 20_000
+STARTS = 3
 STEPS = 20
 COMMENTS_PER_STEP = 1500
 
@@ -28,37 +33,53 @@ def tag_topics(reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataF
     """
     comments = materialize(reviews.where(F.isnotnull("review_comment_message")).select("review_id", comment_terms()))
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, minDF=2).fit(comments)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        blanks = {"topic": "int", "topic_share": "double", "topic_terms": "string"}
-        return comments.select("review_id", *(F.lit(None).cast(kind).alias(name) for name, kind in blanks.items()))
-
-    counts = materialize(spread_out(counter.transform(comments).drop("terms"), "review_id"))
-    lda = _fit(counts, topics, seed)
+    if counter.vocabulary:
+        counts = materialize(spread_out(counter.transform(comments), "review_id"))
+        mixtures = _fit(counts, topics, seed).transform(counts).withColumn("shares", vector_to_array("mixture"))
+    else:
+        mixtures = comments.withColumn("shares", F.lit([0.0]))
 
-    shares = lda.transform(counts).select("review_id", vector_to_array("topicDistribution").alias("shares"))
     share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic = F.array_position("shares", share).cast("int")
-    terms = F.get(F.lit(_telling_words(lda, vocabulary)), topic - 1)
-    return shares.select("review_id", topic.alias("topic"), share.alias("topic_share"), terms.alias("topic_terms"))
+    tagged = materialize(mixtures.select("review_id", topic.alias("topic"), share.alias("topic_share"), "terms"))
+    telling_words = F.get(F.lit(_telling_words(tagged, topics)), F.col("topic") - 1)
+    return tagged.drop("terms").withColumn("topic_terms", telling_words)
 
 
 def _fit(counts: DataFrame, topics: int, seed: int) -> LDAModel:
-    """Online variational Bayes, whose steps together draw at least as many comments as there are."""
-    return LDA(
-        k=topics,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, max(1 / STEPS, COMMENTS_PER_STEP / counts.count())),
-        learningOffset=1,
-        docConcentration=[COMMENT_PRIOR],
-        optimizeDocConcentration=False,
-        topicConcentration=TERM_PRIOR,
-        seed=seed,
-    ).fit(counts)
-
-
-def _telling_words(lda: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each topic, the words that are both common in it and rare in the others."""
-    weights = lda.topicsMatrix().toArray()
-    relevance = weights * (weights / weights.sum(axis=1, keepdims=True)) ** 2
-    return [" ".join(vocabulary[term] for term in (-topic).argsort()[:TERMS_PER_TOPIC]) for topic in relevance.T]
+    """Online variational Bayes, whose steps together draw at least as many comments as there are.
+
+    One start can end with two subjects in one topic, so the most likely of several is kept.
+    """
+    share_per_step = min(1.0, max(1 / STEPS, COMMENTS_PER_STEP / counts.count()))
+    trial = counts.sample(share_per_step, seed=seed)
+
+    def start(number: int) -> tuple[float, LDAModel]:
+        model = LDA(
+            k=topics,
+            maxIter=STEPS,
+            subsamplingRate=share_per_step,
+            learningOffset=1,
+            docConcentration=[COMMENT_PRIOR],
+            optimizeDocConcentration=False,
+            topicConcentration=TERM_PRIOR,
+            topicDistributionCol="mixture",
+            seed=seed * STARTS + number,
+        ).fit(counts)
+        return model.logLikelihood(trial), model
+
+    return max(run_concurrently(counts.sparkSession, start, range(STARTS)).values(), key=itemgetter(0))[1]
+
+
+def _telling_words(tagged: DataFrame, topics: int) -> list[str]:
+    """For each topic, the words that are common in its comments and rare in the others.
+
+    The model's own word lists would not do, since it has to put the words that all comments use into some topic.
+    """
+    uses = tagged.dropna(subset="topic").select("topic", F.explode("terms").alias("term")).groupBy("topic", "term")
+    count = F.col("count")
+    relevance = count * (count / F.sum(count).over(Window.partitionBy("term"))) ** 2
+    rated = uses.count().withColumn("relevance", relevance)
+    best = top_per_group(rated, ["topic"], [F.desc("relevance"), "term"], TERMS_PER_TOPIC)
+    words = sorted(best.select("position", "topic", "term").collect())
+    return [" ".join(word.term for word in words if word.topic == number) for number in range(1, topics + 1)]

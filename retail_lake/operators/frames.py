@@ -34,11 +34,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``(column_name, value)`` row for each row and column, so that one scan serves all the columns."""
-    return rows.unpivot([], list(columns), "column_name", "value")
-
-
 def spread_out(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Deal rows over all shuffle partitions. Spark would merge small ones, however much work each row brings."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-type Centre = tuple[float, ...]
+Centre = tuple[float, ...]
 
 
 def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:

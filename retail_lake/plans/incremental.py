@@ -13,7 +13,7 @@ from retail_lake.operators.frames import column, union_all
 from retail_lake.operators.joins import having_key, lookup
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans import cleaning, model
-from retail_lake.schemas import CLEAN, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, SALES, SOURCE_COLUMNS, STATE
+from retail_lake.schemas import CLEAN, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, RAW, SALES, SOURCE_COLUMNS, STATE
 from retail_lake.session import run_concurrently
 from retail_lake.sources import landing
 from retail_lake.sources.lake import Lake
@@ -78,8 +78,10 @@ def update_sales(lake: Lake, files: DataFrame, raw_items: DataFrame | None = Non
 
 
 def _keep_items(lake: Lake, files: DataFrame) -> DataFrame:
-    """Remember the valid delivered items by file, and return them."""
+    """Remember the valid delivered items by file, forgetting those from before the last build, and return them."""
     items = materialize(cleaning.accepted(landing.read_records(files, "order_items"), "order_items").drop("record_no"))
+    if lake.written_by(STATE, DELIVERED_ITEMS) < max(lake.last_build(), lake.written_by(RAW, "order_items")):
+        return lake.write(STATE, DELIVERED_ITEMS, items)
     lake.upsert(STATE, DELIVERED_ITEMS, items, "file_id")
     return items
 
@@ -96,16 +98,16 @@ def _add_new_keys(lake: Lake, files: DataFrame, source: str) -> DataFrame:
 def _replace_orders(lake: Lake, items: DataFrame, orders: DataFrame) -> None:
     """Given all clean rows of some orders, replace what the lake derives from them."""
 
-    def referenced(source: str, rows: DataFrame) -> DataFrame:
+    def needed(source: str, rows: DataFrame) -> DataFrame:
         return having_key(lake.read(CLEAN, source), rows, SOURCE_COLUMNS[source][0])
 
-    order_customers = model.with_customers(orders, referenced("customers", orders))
-    order_products = model.with_products(model.order_lines(items), referenced("products", items))
+    order_customers = model.with_customers(orders, needed("customers", orders))
+    order_products = model.with_products(model.order_lines(items), needed("products", items))
     changes = {
         (CLEAN, "order_items"): items,
         (MODEL, ORDER_CUSTOMERS): order_customers,
         (MODEL, ORDER_PRODUCTS): order_products,
-        (MODEL, SALES): model.sales(order_products, order_customers, referenced("sellers", items)),
+        (MODEL, SALES): model.sales(order_products, order_customers, needed("sellers", items)),
     }
     held = [name for name in changes if lake.has(*name)]
     run_concurrently(lake.spark, lambda name: lake.upsert(*name, changes[name], "order_id"), held)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import total
 from retail_lake.functions.times import day_of, month_key
+from retail_lake.operators.frames import column
 from retail_lake.operators.joins import lookup
 from retail_lake.schemas import DELIVERED, ESTIMATED, LINE_KEY, PERSON, PURCHASED
 
@@ -69,7 +70,9 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 def sales(order_products: DataFrame, order_customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """The table behind all reports: every order line with its product, order, customer, seller and month."""
-    return with_month(with_sellers(with_orders(order_products, order_customers), sellers))
+    # Sellers add fewer bytes than orders, so joining them first makes the second shuffle smaller.
+    joined = with_orders(with_sellers(order_products, sellers), order_customers)
+    return with_month(joined.select(*map(column, order_products.columns), *ORDER_DETAILS, *SELLER_DETAILS))
 
 
 def order_totals(lines: DataFrame, *details: str) -> DataFrame:

@@ -16,7 +16,7 @@ from retail_lake.functions.text import city_form, location_code, lower_case, tri
 from retail_lake.functions.times import parse_timestamp
 from retail_lake.schemas import ORDER_TIMES, PRODUCT_MEASURES
 
-type Rule = Callable[[Column], Column]
+Rule = Callable[[Column], Column]
 
 # The category of a product that has none, and the English name of a category that has no translation.
 NO_CATEGORY = "sem_categoria"
@@ -32,7 +32,11 @@ class Number:
     high: int | None = None
 
     def __call__(self, text: Column) -> Column:
-        return within(self.read(text), self.low, self.high)
+        return self.in_range(self.read(text))
+
+    def in_range(self, value: Column) -> Column:
+        """The value if it is in the rule's range; otherwise null."""
+        return within(value, self.low, self.high)
 
 
 AMOUNT = Number(parse_double, low=0)

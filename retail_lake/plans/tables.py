@@ -13,7 +13,7 @@ from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
 from retail_lake.sources.storage import find_paths
 
-type RawTables = Callable[[str], DataFrame]
+RawTables = Callable[[str], DataFrame]
 
 
 def clean_table(source: str, raw: DataFrame, clean: Callable[[str], DataFrame]) -> DataFrame:

@@ -1,20 +1,15 @@
-"""What the raw columns hold, and how they fare under the cleaning rules. Every raw row counts, repeats included."""
+"""What the raw columns hold. Every raw row counts, repeats included."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import or_zero, total, within
+from retail_lake.functions.numbers import or_zero, total
 from retail_lake.functions.text import trimmed
-from retail_lake.functions.times import in_years, parse_timestamp, read_time
-from retail_lake.operators.frames import cells, small_frame, union_all
+from retail_lake.operators.frames import small_frame
 from retail_lake.operators.profile import value_counts
-from retail_lake.plans.rules import RULES, Number, Rule
-from retail_lake.plans.tables import RawTables
-from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS
-
-COLUMN = ("table_name", "column_name")
+from retail_lake.schemas import LOAD_SEQ
 
 # A value dominates its column from this share on.
 HEAVY_SHARE = 0.005
@@ -26,7 +21,7 @@ def profile_columns(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFr
     top = F.min(F.when(value.isNotNull(), F.struct((-copies).alias("rarity"), value)))
     return (
         value_counts(spark, {source: rows.drop(LOAD_SEQ) for source, rows in raw.items()})
-        .groupBy(*COLUMN)
+        .groupBy("table_name", "column_name")
         .agg(
             total(copies).alias("row_count"),
             total(F.when(value.isNull(), copies)).alias("null_count"),
@@ -39,42 +34,6 @@ def profile_columns(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFr
     )
 
 
-def audit_numbers(raw: RawTables) -> DataFrame:
-    """Per numeric column: how many values are missing, unreadable, out of range or valid, and the valid extremes."""
-
-    def figures(rule: Number, value: Column) -> tuple[Column, list[Column]]:
-        valid = within(value, rule.low, rule.high).cast("double")
-        return valid, [F.min(valid).alias("min_value"), F.max(valid).alias("max_value")]
-
-    return _audit(raw, lambda rule: rule.read if isinstance(rule, Number) else None, figures)
-
-
-def audit_times(raw: RawTables) -> DataFrame:
-    """Per time column: how many values are missing, unreadable, out of range or valid, and the valid span."""
-
-    def figures(_: Rule, value: Column) -> tuple[Column, list[Column]]:
-        valid = in_years(value)
-        # The accepted years bound the set of months.
-        months = F.size(F.collect_set(F.year(valid) * 12 + F.month(valid))).cast("long")
-        return valid, [F.min(valid).alias("earliest"), F.max(valid).alias("latest"), months.alias("month_count")]
-
-    return _audit(raw, lambda rule: read_time if rule is parse_timestamp else None, figures)
-
-
-def rule_effects(raw: RawTables, choose: Callable[[Rule], Rule | None]) -> DataFrame:
-    """What a rule makes of each distinct raw value, with the number of rows that hold it.
-
-    ``choose`` is given every column's cleaning rule, and returns the rule to show for it or None to leave it out.
-    """
-    effects = []
-    for source, rules in RULES.items():
-        for name, shown in _chosen(rules.columns, choose).items():
-            counts = raw(source).groupBy(F.col(name).alias("raw_value")).agg(F.count("*").alias("row_count"))
-            clean_value = shown(F.col("raw_value")).alias("clean_value")
-            effects.append(counts.select(*_names(source, name), "raw_value", clean_value, "row_count"))
-    return union_all(effects)
-
-
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_SHARE) -> DataFrame:
     """The values that hold at least ``share`` of a column's non-null values, found in bounded memory.
 
@@ -84,49 +43,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_
     sketch = rows.stat.freqItems(list(columns), support=share / 2).first()
     found = [(name, value, value) for name, values in zip(columns, sketch) for value in values]
     candidates = small_frame(rows.sparkSession, found, "column_name string, value string, item_value string")
-    values = cells(rows, columns).dropna().join(F.broadcast(candidates), ["column_name", "value"], "left")
+    cells = rows.unpivot([], list(columns), "column_name", "value").dropna()
+    values = cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
     counts = values.groupBy("column_name", "item_value").agg(F.count("*").alias("approx_count"))
-    shares = counts.withColumn("total_count", F.expr("sum(approx_count) over (partition by column_name)"))
+    shares = counts.withColumn("total_count", F.sum("approx_count").over(Window.partitionBy("column_name")))
     return shares.where(F.isnotnull("item_value") & (F.col("approx_count") / F.col("total_count") >= share))
-
-
-def _chosen(rules: Mapping[str, Rule], choose: Callable[[Rule], Rule | None]) -> dict[str, Rule]:
-    return {name: chosen for name, rule in rules.items() if (chosen := choose(rule))}
-
-
-def _names(source: str, name: str) -> tuple[Column, Column]:
-    return F.lit(source).alias("table_name"), F.lit(name).alias("column_name")
-
-
-def _audit(
-    raw: RawTables,
-    reader: Callable[[Rule], Rule | None],
-    figures: Callable[[Rule, Column], tuple[Column, list[Column]]],
-) -> DataFrame:
-    """Audit all columns for whose rule there is a ``reader``, in one scan per table and without a shuffle of rows.
-
-    ``figures`` turns a rule and the value as read into the valid value and any further aggregates.
-    """
-
-    def column_audit(source: str, name: str) -> Column:
-        present, value = F.count_if(f"{name}_present"), F.col(name)
-        valid, further = figures(RULES[source].columns[name], value)
-        return F.struct(
-            *_names(source, name),
-            (F.count("*") - present).alias("missing_count"),
-            (present - F.count(value)).alias("unreadable_count"),
-            (F.count(value) - F.count(valid)).alias("out_of_range_count"),
-            F.count(valid).alias("valid_count"),
-            *further,
-        )
-
-    def table_audit(source: str, readers: Mapping[str, Rule]) -> DataFrame:
-        values = raw(source).select(
-            *(read(F.col(name)).alias(name) for name, read in readers.items()),
-            *(trimmed(F.col(name)).isNotNull().alias(f"{name}_present") for name in readers),
-        )
-        audits = F.array(*(column_audit(source, name) for name in readers))
-        return values.agg(audits.alias("audits")).select(F.inline("audits"))
-
-    readers = {source: _chosen(RULES[source].columns, reader) for source in SOURCE_COLUMNS}
-    return union_all(table_audit(source, chosen) for source, chosen in readers.items() if chosen)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,9 @@ SETTINGS = {
 
 CONCURRENT_JOBS = 9
 
+K = TypeVar("K")
+V = TypeVar("V")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to spark-submit is used."""
@@ -43,7 +47,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def run_concurrently[K, V](spark: SparkSession, job: Callable[[K], V], names: Iterable[K]) -> dict[K, V]:
+def run_concurrently(spark: SparkSession, job: Callable[[K], V], names: Iterable[K]) -> dict[K, V]:
     """Call ``job`` once per name, side by side, so that small tables do not leave the cluster idle.
 
     All calls end before the first error, if any, is raised.

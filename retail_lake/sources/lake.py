@@ -7,7 +7,6 @@ committed and is lost when the next write begins, so a half-written table is nev
 import logging
 import re
 import threading
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,7 @@ class Lake:
         self._written_schemas: dict[str, StructType] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
+    def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared folder, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 

@@ -12,7 +12,7 @@ from retail_lake.operators.dedup import distinct_rows
 from retail_lake.plans import cleaning, explore, model, reports, rules, stages, summaries
 from retail_lake.plans.tables import open_tables
 from retail_lake.quality.deliveries import nulled_fields
-from retail_lake.quality.profiles import rule_effects
+from retail_lake.quality.parsing import rule_effects
 from retail_lake.schemas import CATEGORY, LINE_KEY, LOAD_SEQ, PERSON, PURCHASED, RAW, SOURCES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
@@ -260,4 +260,4 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _effects(spark: SparkSession, data_dir: str, shown: dict[rules.Rule, rules.Rule]) -> DataFrame:
-    return rule_effects(open_tables(spark, data_dir).raw, shown.get)
+    return rule_effects(open_tables(spark, data_dir).raw, shown)

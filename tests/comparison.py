@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-type Rows = DataFrame | Iterable[Sequence]
+Rows = DataFrame | Iterable[Sequence]
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",

@@ -1,7 +1,7 @@
 """The column rules, value by value. The malformed text here is made up for the tests."""
 
 import math
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 import pytest
@@ -115,7 +115,7 @@ def test_finite_numbers_survive_being_written(spark, values):
 @FEW_EXAMPLES
 @given(st.lists(st.tuples(ACCEPTED_TIMES, st.integers(-18 * 60, 18 * 60)), min_size=20))
 def test_times_survive_being_written_in_any_offset(spark, cases):
-    zoned = (time.replace(tzinfo=UTC).astimezone(timezone(timedelta(minutes=east))) for time, east in cases)
+    zoned = (time.replace(tzinfo=timezone.utc).astimezone(timezone(timedelta(minutes=east))) for time, east in cases)
     written = [time.isoformat() for time in zoned]
     assert apply(spark, times.parse_timestamp, written) == [time for time, _ in cases]
 

@@ -67,3 +67,16 @@ def test_a_stopped_update_is_completed_by_running_it_again(spark, built, odd_dir
         incremental.update_sales(StoppingLake(spark, built.root), files)
     incremental.update_sales(built, files)
     assert_matches_sql(built.read(MODEL, SALES), odd_dir, plans_sql.UPDATED_SALES_FACT)
+
+
+def test_a_full_build_forgets_earlier_deliveries(spark, lake):
+    def item(number: str) -> tuple:
+        return "o", number, "p", "s", None, "10"
+
+    raw = tables_of(spark, order_items=[item("1")]).raw
+    for file_id in (2, 3):
+        run = Lake(spark, lake.root)
+        stages.build(run, raw)
+        files = landing_files(spark, delivery(file_id, "order_items", item("1"), item(str(file_id))))
+        incremental.update_sales(run, files, raw("order_items"))
+        assert_rows(run.read(MODEL, SALES).select("cantidad", "total_precio"), [(2, 20.0)])

@@ -54,6 +54,17 @@ def test_revenue_is_the_same_in_every_table_that_covers_all_sales(built):
         assert amounts[table] == pytest.approx(amounts[SALES])
 
 
+def test_orders_and_units_add_up_across_the_reports(built):
+    def column(table: str, name: str) -> list:
+        return [row[name] for row in built.read(REPORT, table).collect()]
+
+    (mean,), (orders,) = column("promedio_de_compra", "promedio_compra"), column("promedio_de_compra", "num_pedidos")
+    assert sum(column("ventas_por_mes", "num_pedidos")) == sum(column("ventas_por_ciudad", "num_pedidos")) == orders
+    assert sum(column("ventas_por_mes", "total_ventas")) == pytest.approx(mean * orders)
+    numbered_units = built.read(CLEAN, "order_items").dropna(subset="order_item_id").count()
+    assert sum(column("ventas_por_categoria", "unidades")) == numbered_units
+
+
 @pytest.mark.parametrize("query", [analytics.daily_sales_trend, analytics.order_overview, analytics.shipping_lanes])
 def test_queries_give_the_same_on_a_lake_as_on_its_raw_tables(spark, built, loaded_dir, query):
     assert_rows(query(spark, built.root), query(spark, loaded_dir))
