@@ -161,4 +161,4 @@ def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joinable_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a repeatable tenth of each month's orders with all related rows, and list what each order brought."""
-    return sampling.sample_contents(sampling.export_sample(Lake.scratch(spark), open_tables(spark, data_dir).clean))
+    return sampling.sample_contents(sampling.export_sample(Lake.scratch(spark), open_tables(spark, data_dir)))

@@ -1,56 +1,46 @@
 """A small copy of the clean layer whose tables still join, for development and for sharing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import ceil_fraction, total
 from retail_lake.operators.frames import union_all
-from retail_lake.operators.joins import having_key
+from retail_lake.operators.lineage import materialize
 from retail_lake.operators.ranking import with_position
 from retail_lake.plans.model import with_month
+from retail_lake.plans.tables import Tables
 from retail_lake.schemas import CLEAN
 from retail_lake.session import run_concurrently
 from retail_lake.sources.lake import Lake
 
 ONE_ORDER_IN = 10
-
-# Tables of the sample in the order they can be drawn, each with the sampled table and the column that lead to it.
-RELATED_TABLES = (
-    {
-        "order_items": ("orders", "order_id"),
-        "payments": ("orders", "order_id"),
-        "reviews": ("orders", "order_id"),
-        "customers": ("orders", "customer_id"),
-    },
-    {"products": ("order_items", "product_id"), "sellers": ("order_items", "seller_id")},
-)
 COUNTED_TABLES = {"item_count": "order_items", "payment_count": "payments", "review_count": "reviews"}
 
 
 def draw_orders(orders: DataFrame, one_in: int = ONE_ORDER_IN, seed: int = 0) -> DataFrame:
-    """One in ``one_in`` of each purchase month's orders, and at least one. The draw depends only on ids and seed."""
+    """The ids of one in ``one_in`` of each month's orders, and at least one. Only ids and seed decide the draw."""
     lots = with_month(orders).select("order_id", "anio_mes", F.xxhash64(F.lit(seed), "order_id").alias("lot"))
     placed = with_position(lots, ["lot", "order_id"], ["anio_mes"])
-    drawn = placed.where(F.col("position") <= ceil_fraction(F.col("position_total"), 1, one_in))
-    return orders.join(drawn, "order_id", "left_semi")
+    return placed.where(F.col("position") <= ceil_fraction(F.col("position_total"), 1, one_in)).select("order_id")
 
 
-def export_sample(
-    lake: Lake, clean: Callable[[str], DataFrame], one_in: int = ONE_ORDER_IN, seed: int = 0
-) -> dict[str, DataFrame]:
+def export_sample(lake: Lake, tables: Tables, one_in: int = ONE_ORDER_IN, seed: int = 0) -> dict[str, DataFrame]:
     """Store drawn orders and every row related to them as the clean layer of ``lake``; return the stored tables."""
-    sample = {"orders": lake.write(CLEAN, "orders", draw_orders(clean("orders"), one_in, seed))}
-    paths = {table: path for tables in RELATED_TABLES for table, path in tables.items()}
-
-    def export(table: str) -> DataFrame:
-        sampled, key = paths[table]
-        return lake.write(CLEAN, table, having_key(clean(table), sample[sampled], key))
 
-    for tables in RELATED_TABLES:
-        sample |= run_concurrently(lake.spark, export, tables)
-    return sample
+    def export(**links: tuple[DataFrame, str]) -> dict[str, DataFrame]:
+        return run_concurrently(
+            lake.spark, lambda source: lake.write(CLEAN, source, tables.clean_for(source, *links[source])), links
+        )
+
+    drawn = materialize(draw_orders(tables.clean("orders"), one_in, seed)), "order_id"
+    trade = export(orders=drawn, order_items=drawn, payments=drawn, reviews=drawn)
+    return trade | export(
+        customers=(trade["orders"], "customer_id"),
+        products=(trade["order_items"], "product_id"),
+        sellers=(trade["order_items"], "seller_id"),
+    )
 
 
 def sample_contents(sample: Mapping[str, DataFrame]) -> DataFrame:

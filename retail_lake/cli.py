@@ -100,7 +100,7 @@ def run_sample(spark: SparkSession, args: Namespace) -> DataFrame:
     lake, target = Lake(spark, args.lake), Lake(spark, args.output)
     if target.has(CLEAN, "orders"):
         raise FileExistsError(f"{args.output} already holds a clean layer.")
-    sample = sampling.export_sample(target, Tables(lake.raw, lake).clean, args.one_in, args.seed)
+    sample = sampling.export_sample(target, Tables(lake.raw, lake), args.one_in, args.seed)
     return summaries.inventory(target, {CLEAN: sample})
 
 

@@ -25,16 +25,7 @@ def recommend(history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     owned = basket_members(purchases, PERSON, "product_id").toDF(PERSON, "product_id", "owned")
     people = owned.select(PERSON, "owned").distinct()
     rules = union_all([_product_rules(purchases), _popularity_rules(owned, people.count())])
-
-    # For a person who owns n products, nothing beyond the first n + length rules of a premise can make the list.
-    # Joining on tiers of that depth keeps the result exact, and spares a best seller's owners all its other rules.
-    premise = ("for_everyone", "premise")
-    ranked = with_position(rules, [F.desc("score"), "product_id"], premise).withColumn("tier", _tier(F.col("position")))
-    premises = union_all(
-        [owned.select(PERSON, "owned", *_premise(F.col("product_id"))), people.select("*", *_premise(None))]
-    ).withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("owned") + length))))
-    fired = lookup(premises, ranked, *premise, "tier", how="inner").where(F.col("position") <= F.col("owned") + length)
-
+    fired = _apply_rules(rules, owned, people, length)
     candidates = (
         union_all([fired.select(PERSON, "product_id", "score"), owned])
         .groupBy(PERSON, "product_id")
@@ -45,11 +36,29 @@ def recommend(history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     return lists.select(PERSON, "position", "product_id", "score")
 
 
+def _apply_rules(rules: DataFrame, owned: DataFrame, people: DataFrame, length: int) -> DataFrame:
+    """Each person with those of the rules that hold for them which can still make their list.
+
+    For a person who owns n products, those are the first n + length rules of each premise. Joining on tiers of that
+    depth keeps the result exact, and spares the owners of a best seller all of its other rules.
+    """
+    premise, depth = ["for_everyone", "premise"], F.col("owned") + length
+    ranked = with_position(rules, [F.desc("score"), "product_id"], premise).withColumn("tier", _tier(F.col("position")))
+    held = union_all([owned.select(PERSON, "owned", *_premise("product_id")), people.select("*", *_premise(None))])
+    wanted = held.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth))))
+
+    # Everyone needs the first tier of the popular products, which has 15 rows.
+    is_common = F.col("for_everyone") & (F.col("tier") == 0)
+    common = wanted.where(is_common).join(F.broadcast(ranked.where(is_common)), [*premise, "tier"])
+    personal = lookup(wanted.where(~is_common), ranked, *premise, "tier", how="inner")
+    return common.unionByName(personal).where(F.col("position") <= depth)
+
+
 def _product_rules(purchases: DataFrame) -> DataFrame:
     """A rule in each direction for the products that share two or more orders."""
     rules = (
         F.struct(
-            *_premise(F.col(f"item_{given}")),
+            *_premise(f"item_{given}"),
             F.col(f"item_{then}").alias("product_id"),
             (F.col("together") / (F.col(f"baskets_{given}") + DOUBT)).alias("score"),
         )
@@ -62,8 +71,9 @@ def _popularity_rules(owned: DataFrame, people: int) -> DataFrame:
     return owned.groupBy("product_id").agg(*_premise(None), (F.count("*") / people).alias("score"))
 
 
-def _premise(product: Column | None) -> tuple[Column, Column]:
-    return F.lit(product is None).alias("for_everyone"), (F.lit("") if product is None else product).alias("premise")
+def _premise(product: str | None) -> tuple[Column, Column]:
+    """What a rule requires: owning the product in the given column, or nothing."""
+    return F.lit(product is None).alias("for_everyone"), (F.col(product) if product else F.lit("")).alias("premise")
 
 
 def _tier(depth: Column) -> Column:

@@ -31,9 +31,9 @@ def converted(raw: DataFrame, source: str) -> DataFrame:
     return raw.withColumns(RULES[source].conversions())
 
 
-def first_versions(raw: DataFrame, source: str) -> DataFrame:
-    """For each key of a source, the accepted raw row that was loaded first."""
-    return keep_first(accepted(raw, source), [RULES[source].key], LOAD_SEQ)
+def first_versions(rows: DataFrame, source: str) -> DataFrame:
+    """For each key of a source, the row that was loaded first."""
+    return keep_first(rows, [RULES[source].key], LOAD_SEQ)
 
 
 def without_repeats(raw: DataFrame) -> DataFrame:
@@ -47,8 +47,11 @@ def clean_rows(raw: DataFrame, source: str) -> DataFrame:
 
     A source with a key gets one row per key. The others get one row per distinct raw row.
     """
-    kept = first_versions(raw, source) if RULES[source].key else without_repeats(accepted(raw, source))
-    return converted(kept, source).drop(LOAD_SEQ)
+    rows = accepted(raw, source)
+    if RULES[source].key is None:
+        return converted(without_repeats(rows), source)
+    # Converting before the shuffle makes it smaller, and keeps later filters from parsing the text again.
+    return first_versions(converted(rows, source), source).drop(LOAD_SEQ)
 
 
 def clean_translation(raw: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def latest_orders(files: DataFrame) -> DataFrame:
 
     The last file that has a valid record of the order wins, and within that file the first such record.
     """
-    records = cleaning.accepted(landing.read_records(files, "orders"), "orders")
+    records = cleaning.converted(cleaning.accepted(landing.read_records(files, "orders"), "orders"), "orders")
     ranked = records.withColumn("precedence", F.struct("file_id", -F.col("record_no")))
-    latest = cleaning.converted(keep_last(ranked, ["order_id"], "precedence"), "orders")
+    latest = keep_last(ranked, ["order_id"], "precedence")
     return latest.select(*SOURCE_COLUMNS["orders"], F.col("file_id").alias("source_file_id"))
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.functions.geo import in_range
+from retail_lake.operators.joins import having_key
 from retail_lake.plans import cleaning, model
+from retail_lake.plans.rules import RULES
 from retail_lake.schemas import CLEAN, LINE_KEY, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, PURCHASED, RAW, SALES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
@@ -44,6 +46,12 @@ class Tables:
         """The clean table of a source."""
         return self._table(CLEAN, source, lambda: clean_table(source, self.raw(source), self.clean))
 
+    def clean_for(self, source: str, keys: DataFrame, key: str) -> DataFrame:
+        """The clean rows whose id column ``key`` occurs in ``keys``. Where it can, this cleans only those rows."""
+        if self._is_stored(CLEAN, source) or RULES[source].key not in (None, key):
+            return having_key(self.clean(source), keys, key)
+        return clean_table(source, having_key(self.raw(source), keys, key), self.clean)
+
     @cached_property
     def order_lines(self) -> DataFrame:
         """One row per order, product and seller, with quantity and amounts only."""

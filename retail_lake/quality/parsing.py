@@ -1,7 +1,6 @@
 """How the raw columns fare under their cleaning rules. Every raw row counts, repeats included."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple, TypeVar
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,35 +11,31 @@ from retail_lake.operators.frames import union_all
 from retail_lake.plans.rules import RULES, Number, Rule
 from retail_lake.plans.tables import RawTables
 
-T = TypeVar("T")
-
-
-class Steps(NamedTuple):
-    """The two halves of a rule: reading the text, and keeping only the values in range."""
-
-    read: Rule
-    in_range: Rule
+# The source, name and rule of every column that has a rule.
+RULED_COLUMNS = [(source, name, rule) for source, rules in RULES.items() for name, rule in rules.columns.items()]
 
 
 def audit_numbers(raw: RawTables) -> DataFrame:
     """Per numeric column: how many values are missing, unreadable, out of range or valid, and the valid extremes."""
-
-    def extremes(valid: Column) -> list[Column]:
-        return [F.min(valid).cast("double").alias("min_value"), F.max(valid).cast("double").alias("max_value")]
-
-    in_use = {rule for rules in RULES.values() for rule in rules.columns.values() if isinstance(rule, Number)}
-    return _audit(raw, {rule: Steps(rule.read, rule.in_range) for rule in in_use}, extremes)
+    valid = F.col("valid").cast("double")
+    extremes = F.min(valid).alias("min_value"), F.max(valid).alias("max_value")
+    return union_all(
+        _outcomes(raw, source, name, rule.read, rule.in_range, *extremes)
+        for source, name, rule in RULED_COLUMNS
+        if isinstance(rule, Number)
+    )
 
 
 def audit_times(raw: RawTables) -> DataFrame:
     """Per time column: how many values are missing, unreadable, out of range or valid, and the valid span."""
-
-    def span(valid: Column) -> list[Column]:
-        # The accepted years bound the set of months.
-        months = F.size(F.collect_set(F.year(valid) * 12 + F.month(valid))).cast("long")
-        return [F.min(valid).alias("earliest"), F.max(valid).alias("latest"), months.alias("month_count")]
-
-    return _audit(raw, {parse_timestamp: Steps(read_time, in_years)}, span)
+    # The accepted years bound the set of months.
+    months = F.size(F.collect_set(F.trunc("valid", "month"))).cast("long")
+    span = F.min("valid").alias("earliest"), F.max("valid").alias("latest"), months.alias("month_count")
+    return union_all(
+        _outcomes(raw, source, name, read_time, in_years, *span)
+        for source, name, rule in RULED_COLUMNS
+        if rule is parse_timestamp
+    )
 
 
 def rule_effects(raw: RawTables, shown: Mapping[Rule, Rule]) -> DataFrame:
@@ -48,50 +43,28 @@ def rule_effects(raw: RawTables, shown: Mapping[Rule, Rule]) -> DataFrame:
 
     ``shown`` picks the columns by their cleaning rule, and names the rule to show for them: the same or another.
     """
-    effects = []
-    for source, columns in _columns_with(shown).items():
-        for name, rule in columns.items():
-            counts = raw(source).groupBy(F.col(name).alias("raw_value")).agg(F.count("*").alias("row_count"))
-            clean_value = rule(F.col("raw_value")).alias("clean_value")
-            effects.append(counts.select(*_names(source, name), "raw_value", clean_value, "row_count"))
-    return union_all(effects)
 
+    def effect(source: str, name: str, rule: Rule) -> DataFrame:
+        counts = raw(source).groupBy(F.col(name).alias("raw_value")).agg(F.count("*").alias("row_count"))
+        clean_value = rule(F.col("raw_value")).alias("clean_value")
+        return counts.select(*_names(source, name), "raw_value", clean_value, "row_count")
 
-def _columns_with(by_rule: Mapping[Rule, T]) -> dict[str, dict[str, T]]:
-    """By source and name, the columns whose rule is one of the keys, each with that key's value."""
-    found: dict[str, dict[str, T]] = {}
-    for source, rules in RULES.items():
-        for name, rule in rules.columns.items():
-            if rule in by_rule:
-                found.setdefault(source, {})[name] = by_rule[rule]
-    return found
+    return union_all(effect(source, name, shown[rule]) for source, name, rule in RULED_COLUMNS if rule in shown)
 
 
-def _names(source: str, name: str) -> tuple[Column, Column]:
-    return F.lit(source).alias("table_name"), F.lit(name).alias("column_name")
+def _outcomes(raw: RawTables, source: str, name: str, read: Rule, in_range: Rule, *figures: Column) -> DataFrame:
+    """One row that counts a column's values by outcome, with further ``figures`` over those that are ``valid``."""
+    text = F.col(name)
+    values = raw(source).select(trimmed(text).alias("text"), read(text).alias("value"))
+    return values.withColumn("valid", in_range(F.col("value"))).agg(
+        *_names(source, name),
+        (F.count("*") - F.count("text")).alias("missing_count"),
+        (F.count("text") - F.count("value")).alias("unreadable_count"),
+        (F.count("value") - F.count("valid")).alias("out_of_range_count"),
+        F.count("valid").alias("valid_count"),
+        *figures,
+    )
 
 
-def _audit(raw: RawTables, audited: Mapping[Rule, Steps], describe: Callable[[Column], list[Column]]) -> DataFrame:
-    """Count the outcomes of all columns with one of the rules and ``describe`` the valid values, in one scan each."""
-
-    def outcomes(source: str, name: str, steps: Steps) -> Column:
-        present, value = F.count_if(f"{name}_present"), F.col(name)
-        valid = steps.in_range(value)
-        return F.struct(
-            *_names(source, name),
-            (F.count("*") - present).alias("missing_count"),
-            (present - F.count(value)).alias("unreadable_count"),
-            (F.count(value) - F.count(valid)).alias("out_of_range_count"),
-            F.count(valid).alias("valid_count"),
-            *describe(valid),
-        )
-
-    audits = []
-    for source, columns in _columns_with(audited).items():
-        values = raw(source).select(
-            *(steps.read(F.col(name)).alias(name) for name, steps in columns.items()),
-            *(trimmed(F.col(name)).isNotNull().alias(f"{name}_present") for name in columns),
-        )
-        per_column = F.array(*(outcomes(source, name, steps) for name, steps in columns.items()))
-        audits.append(values.agg(per_column.alias("columns")).select(F.inline("columns")))
-    return union_all(audits)
+def _names(source: str, name: str) -> tuple[Column, Column]:
+    return F.lit(source).alias("table_name"), F.lit(name).alias("column_name")

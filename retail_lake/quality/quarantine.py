@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.operators.dedup import distinct_rows
 from retail_lake.operators.frames import column, replicate, union_all
+from retail_lake.operators.joins import having_key
 from retail_lake.plans.cleaning import with_ids
 from retail_lake.plans.rules import RULES
 from retail_lake.plans.tables import RawTables
@@ -51,8 +52,9 @@ def rejection_listing(stored: Mapping[str, DataFrame]) -> DataFrame:
 def key_conflicts(raw: DataFrame, source: str) -> DataFrame:
     """The ids of a source that come in more than one version, with the columns in which the versions differ."""
     key, *others = SOURCE_COLUMNS[source]
+    repeated_ids = raw.groupBy(key).count().where("count > 1")
     versions = (
-        raw.dropna(subset=key)
+        having_key(raw, repeated_ids, key)
         .groupBy(key, *others)
         .agg(F.count("*").alias("copies"), F.min(LOAD_SEQ).alias("first"), F.max(LOAD_SEQ).alias("last"))
     )

@@ -17,7 +17,7 @@ from retail_lake.functions.csv_text import (
     unquoted,
     without_null_tokens,
 )
-from retail_lake.operators.frames import once
+from retail_lake.operators.frames import column, once
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS, SOURCES
 
 # Where a record stands: its file, and its number from 1 among the file's records.
@@ -32,7 +32,9 @@ def read_records(files: DataFrame, source: str, columns: Sequence[str] | None =
     """
     columns = list(columns or SOURCE_COLUMNS[source])
     records = _split(files.where(F.col("dataset") == source), F.lit(columns))
-    return records.select(*PLACE, *(without_null_tokens(_field(no)).alias(name) for no, name in enumerate(columns)))
+    fields = (_field(number).alias(name) for number, name in enumerate(columns))
+    texts = records.select(*PLACE, F.inline(F.array(F.struct(*fields))))
+    return texts.withColumns({name: without_null_tokens(column(name)) for name in columns})
 
 
 def read_raw(files: DataFrame, source: str, columns: Sequence[str] | None = None) -> DataFrame:

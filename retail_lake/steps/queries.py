@@ -181,7 +181,7 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row that each clean order is made from."""
-    return cleaning.first_versions(open_tables(spark, data_dir).raw("orders"), "orders")
+    return cleaning.first_versions(cleaning.accepted(open_tables(spark, data_dir).raw("orders"), "orders"), "orders")
 
 
 def order_line_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

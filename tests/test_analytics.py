@@ -113,8 +113,8 @@ def test_the_sample_has_a_tenth_of_each_month_with_all_related_rows(spark, sprea
 
 
 def test_the_sample_holds_exactly_what_its_rows_refer_to(spark, lake, odd_dir):
-    clean = open_tables(spark, odd_dir).clean
-    sample = sampling.export_sample(lake, clean)
+    tables = open_tables(spark, odd_dir)
+    sample = sampling.export_sample(lake, tables)
     for referring, table in (("orders", "customers"), ("order_items", "products"), ("order_items", "sellers")):
         referred = {row[0] for row in rows_of(sample[referring].select(sample[table].columns[0]))}
-        assert_rows(sample[table], [row for row in rows_of(clean(table)) if row[0] in referred])
+        assert_rows(sample[table], [row for row in rows_of(tables.clean(table)) if row[0] in referred])
