@@ -5,6 +5,8 @@ by key, and the keys come from the delivery rather than from what looks new. So
 simply be run again with the same files.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,35 @@ from retail_lake.operators.frames import column, union_all
 from retail_lake.operators.joins import having_key, lookup
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans import cleaning, model
-from retail_lake.schemas import CLEAN, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, RAW, SALES, SOURCE_COLUMNS, STATE
+from retail_lake.schemas import CLEAN, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, SALES, SOURCE_COLUMNS, STATE
 from retail_lake.session import run_concurrently
 from retail_lake.sources import landing
 from retail_lake.sources.lake import Lake
 
-# Raw text of the items delivered since the last full build; later repeats can only be recognized by that text.
-DELIVERED_ITEMS = "delivered_order_items"
+
+@dataclass(frozen=True)
+class Notes:
+    """What earlier updates of a table have to pass on to later ones. Rebuilding that table makes the notes void."""
+
+    lake: Lake
+    name: str
+    key: str
+    table_run: int
+
+    def are_valid(self) -> bool:
+        """Whether there are notes, and they are about the table as it is now."""
+        return self.lake.written_by(STATE, self.name) >= self.table_run
+
+    def read(self) -> DataFrame:
+        """The notes as stored."""
+        return self.lake.read(STATE, self.name)
+
+    def add(self, rows: DataFrame) -> None:
+        """Store rows in place of those with the same key."""
+        if self.are_valid():
+            self.lake.upsert(STATE, self.name, rows, self.key)
+        else:
+            self.lake.write(STATE, self.name, rows)
 
 
 def latest_orders(files: DataFrame) -> DataFrame:
@@ -36,11 +60,17 @@ def latest_orders(files: DataFrame) -> DataFrame:
 def merge_orders(lake: Lake, files: DataFrame) -> DataFrame:
     """Add delivered orders to the stored clean orders, replacing the stored row of an order whole.
 
-    Returns ``order_id``, ``source_file_id`` and ``change_type`` (inserted, updated or unchanged) for each
-    delivered order.
+    An order is left alone if an earlier merge took it from a later file. Returns ``order_id``, ``source_file_id``
+    and ``change_type`` (inserted, updated or unchanged) for each order that was merged.
     """
     stored = lake.read(CLEAN, "orders")
-    delivered = materialize(latest_orders(files))
+    merged_files = Notes(lake, "merged_order_files", "order_id", lake.written_by(CLEAN, "orders"))
+    latest = latest_orders(files)
+    if merged_files.are_valid():
+        latest = latest.join(merged_files.read().toDF("order_id", "merged_file_id"), "order_id", "left")
+        latest = latest.where(F.coalesce(F.col("source_file_id") >= F.col("merged_file_id"), F.lit(True)))
+    delivered = materialize(latest)
+    merged_files.add(delivered.select("order_id", "source_file_id"))
     lake.upsert(CLEAN, "orders", _shaped_like(stored, delivered), "order_id")
 
     version = F.struct(*SOURCE_COLUMNS["orders"])
@@ -60,16 +90,23 @@ def update_sales(lake: Lake, files: DataFrame, raw_items: DataFrame | None = Non
     """
     raw_items = lake.raw("order_items") if raw_items is None else raw_items
     lake.require(MODEL, SALES)
+    # A later repeat of a delivered item can only be recognized by its raw text.
+    items_run = lake.written_by(CLEAN, "order_items") or lake.written_by(MODEL, SALES)
+    delivered_items = Notes(lake, "delivered_order_items", "file_id", items_run)
 
     def take_in(source: str) -> DataFrame:
-        return _keep_items(lake, files) if source == "order_items" else _add_new_keys(lake, files, source)
+        if source != "order_items":
+            return _add_new_keys(lake, files, source)
+        items = materialize(cleaning.accepted(landing.read_records(files, source), source).drop("record_no"))
+        delivered_items.add(items)
+        return items
 
     delivered = run_concurrently(lake.spark, take_in, ["customers", "orders", "order_items"])
     orders = lake.read(CLEAN, "orders")
     causes = (delivered["orders"], delivered["order_items"], having_key(orders, delivered["customers"], "customer_id"))
     touched = materialize(union_all(rows.select("order_id") for rows in causes).distinct())
 
-    all_items = union_all([raw_items, lake.read(STATE, DELIVERED_ITEMS).drop("file_id")])
+    all_items = union_all([raw_items, delivered_items.read().drop("file_id")])
     inputs = {
         "items": cleaning.clean_rows(having_key(all_items, touched, "order_id"), "order_items"),
         "orders": having_key(orders, touched, "order_id"),
@@ -77,15 +114,6 @@ def update_sales(lake: Lake, files: DataFrame, raw_items: DataFrame | None = Non
     _replace_orders(lake, **run_concurrently(lake.spark, lambda name: materialize(inputs[name]), inputs))
 
 
-def _keep_items(lake: Lake, files: DataFrame) -> DataFrame:
-    """Remember the valid delivered items by file, forgetting those from before the last build, and return them."""
-    items = materialize(cleaning.accepted(landing.read_records(files, "order_items"), "order_items").drop("record_no"))
-    if lake.written_by(STATE, DELIVERED_ITEMS) < max(lake.last_build(), lake.written_by(RAW, "order_items")):
-        return lake.write(STATE, DELIVERED_ITEMS, items)
-    lake.upsert(STATE, DELIVERED_ITEMS, items, "file_id")
-    return items
-
-
 def _add_new_keys(lake: Lake, files: DataFrame, source: str) -> DataFrame:
     """Add the delivered rows whose key the clean table lacks, and return all delivered rows."""
     key, stored = SOURCE_COLUMNS[source][0], lake.read(CLEAN, source)

@@ -17,7 +17,8 @@ from retail_lake.sources.storage import find_paths
 log = logging.getLogger(__name__)
 
 # Where each source lies within the source folder. A pattern may match files or folders of files.
-MANIFEST = {source: f"*{source.removeprefix('category_')}*.{{csv,csv.gz}}" for source in SOURCES}
+MANIFEST = {source: f"*{source}*.{{csv,csv.gz}}" for source in SOURCES}
+MANIFEST["category_translation"] = "*translation*.{csv,csv.gz}"
 
 # More names than this in all headers together means that files begin with data instead of a header.
 MAX_HEADER_NAMES = 2000

@@ -50,6 +50,7 @@ def ingest_summary(lake: Lake, file_counts: Mapping[str, int]) -> DataFrame:
 def cleaning_summary(raw: RawTables, stored: Mapping[str, DataFrame]) -> DataFrame:
     """For each cleaned source: the rows read, the rows stored, and the dropped rows by their first reason."""
     spark = next(iter(stored.values())).sparkSession
+    # A row without a step keeps an empty source in the result.
     names = small_frame(spark, zip(stored), "table_name string")
     steps = union_all([names, *(_rows_by_step(source, raw(source), clean) for source, clean in stored.items())])
 

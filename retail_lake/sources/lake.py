@@ -41,7 +41,8 @@ class Lake:
         self.root = str(root).rstrip("/")
         self._run: int | None = None
         self._lock = threading.Lock()
-        self._written_schemas: dict[str, StructType] = {}
+        # By folder and run. Knowing a table's schema saves a job each time that it is read.
+        self._written_schemas: dict[tuple[str, int], StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -87,8 +88,8 @@ class Lake:
         """The current rows of a finished table, without any storage columns."""
         self.require(layer, table)
         path, reader = self.path(layer, table), self.spark.read
-        if path in self._written_schemas and self.written_by(layer, table) == self.run:
-            reader = reader.schema(self._written_schemas[path])
+        if schema := self._written_schemas.get((path, self.written_by(layer, table))):
+            reader = reader.schema(schema)
         return self._with_updates(reader.parquet(escape_glob(path)).drop(BATCH_NO), f"{path}/{UPDATES}")
 
     def raw(self, source: str) -> DataFrame:
@@ -97,10 +98,7 @@ class Lake:
 
     def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, rows and column types alike, and return it as stored. No rows leave an empty table."""
-        path, run = self.path(layer, table), self.run
-        stored = self._replace(path, rows)
-        self._written_schemas[path] = stored.schema
-        create_marker(self.spark, f"{path}/{RUN_MARKER}{run}")
+        stored = self._write(layer, table, rows, self.run)
         if log.isEnabledFor(logging.INFO):
             log.info("%s/%s: %d rows written", layer, table, stored.count())
         return stored
@@ -141,9 +139,10 @@ class Lake:
         A full copy is kept until that is done, so the next compaction or update finishes one that was stopped.
         """
         self._finish_compaction(layer, table)
-        current = self.read(layer, table)
         if self._updates(f"{self.path(layer, table)}/{UPDATES}") != (None, 0):
-            self.write(layer, table, self.write(STATE, f"{layer}_{table}_compacted", current))
+            run = self.written_by(layer, table)
+            copy = self._write(STATE, f"{layer}_{table}_compacted", self.read(layer, table), run)
+            self._write(layer, table, copy, run)
             self._finish_compaction(layer, table)
         return self.read(layer, table)
 
@@ -152,9 +151,16 @@ class Lake:
         copy = f"{layer}_{table}_compacted"
         if self.has(STATE, copy):
             if not self.has(layer, table):
-                self.write(layer, table, self.read(STATE, copy))
+                self._write(layer, table, self.read(STATE, copy), self.written_by(STATE, copy))
             self._replace(self.path(STATE, copy), self.spark.range(0))
 
+    def _write(self, layer: str, table: str, rows: DataFrame, run: int) -> DataFrame:
+        path = self.path(layer, table)
+        stored = self._replace(path, rows)
+        self._written_schemas[path, run] = stored.schema
+        create_marker(self.spark, f"{path}/{RUN_MARKER}{run}")
+        return stored
+
     def _replace(self, folder: str, rows: DataFrame) -> DataFrame:
         """Spark's overwrite empties a folder, so it is refused for one that holds more than a table's own files."""
         if count_paths(self.spark, folder, "*") > count_paths(self.spark, folder, TABLE_CONTENTS):

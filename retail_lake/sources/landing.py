@@ -33,6 +33,7 @@ def read_records(files: DataFrame, source: str, columns: Sequence[str] | None =
     columns = list(columns or SOURCE_COLUMNS[source])
     records = _split(files.where(F.col("dataset") == source), F.lit(columns))
     fields = (_field(number).alias(name) for number, name in enumerate(columns))
+    # A generator again, as in ``once``: the cleaning rules refer to each text many times.
     texts = records.select(*PLACE, F.inline(F.array(F.struct(*fields))))
     return texts.withColumns({name: without_null_tokens(column(name)) for name in columns})
 

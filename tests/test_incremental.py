@@ -43,6 +43,20 @@ def test_delivered_orders_replace_whole_rows_and_merge_only_once(spark, lake):
     assert_rows(lake.read(CLEAN, "orders"), [(order, "c", status, *[None] * 5) for order, status in expected])
 
 
+def test_an_older_file_does_not_undo_a_newer_one_until_the_table_is_rebuilt(spark, lake):
+    raw = tables_of(spark, orders=[("o", "c", "created")]).raw
+
+    def merge(file_id: int, status: str) -> str:
+        run = Lake(spark, lake.root)
+        incremental.merge_orders(run, landing_files(spark, delivery(file_id, "orders", ("o", "c", status))))
+        return Lake(spark, lake.root).compact(CLEAN, "orders").first().order_status
+
+    stages.clean(lake, ["orders"], raw)
+    assert [merge(5, "delivered"), merge(4, "shipped"), merge(6, "returned")] == ["delivered", "delivered", "returned"]
+    stages.clean(Lake(spark, lake.root), ["orders"], raw)
+    assert merge(4, "shipped") == "shipped"
+
+
 def test_overlapping_updates_keep_all_model_tables_as_a_rebuild_leaves_them(spark, built, odd_dir):
     files = Snapshot(spark, odd_dir).landing_files()
     for group in (F.col("dataset") == "order_items", F.col("dataset") != "customers", F.col("dataset") == "customers"):

@@ -85,20 +85,26 @@ def test_an_update_that_was_stopped_does_not_count(lake, things):
     assert_rows(lake.read(*TABLE), [("a", 1), ("b", 2)])
 
 
-def test_a_stopped_compaction_is_finished_by_the_next(spark, lake, things):
+@pytest.mark.parametrize("update_between", [[], [("c", 4)]])
+def test_a_stopped_compaction_loses_nothing(spark, lake, things, update_between):
     class StoppingLake(Lake):
-        def write(self, layer, table, rows):
-            if (layer, table) == TABLE:
-                rows.limit(0).write.mode("overwrite").parquet(self.path(*TABLE))
+        def _replace(self, folder, rows):
+            if folder == self.path(*TABLE):
+                super()._replace(folder, rows.limit(0))
                 raise InterruptedError
-            return super().write(layer, table, rows)
+            return super()._replace(folder, rows)
 
     lake.write(*TABLE, things(("a", 1), ("b", 2)))
     lake.upsert(*TABLE, things(("a", 3)), "key")
     with pytest.raises(InterruptedError):
         StoppingLake(spark, lake.root).compact(*TABLE)
-    lake.compact(*TABLE)
-    assert_rows(spark.read.parquet(lake.path(*TABLE)), [("a", 3), ("b", 2)])
+
+    later = Lake(spark, lake.root)
+    if update_between:
+        later.upsert(*TABLE, things(*update_between), "key")
+    later.compact(*TABLE)
+    assert_rows(spark.read.parquet(lake.path(*TABLE)), [("a", 3), ("b", 2), *update_between])
+    assert later.written_by(*TABLE) == 1
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark, things):
