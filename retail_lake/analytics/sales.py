@@ -125,6 +125,7 @@ def payment_types(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("payment_value").alias("amount"),
         F.avg("payment_installments").alias("mean_installments"),
     )
+    # The window sees one row per payment type.
     share = F.try_divide("amount", F.sum("amount").over(Window.partitionBy("anio_mes")))
     return mix.select(*mix.columns[:-1], share.alias("month_share"), "mean_installments")
 

@@ -91,6 +91,7 @@ def _meet_neighbours(origins: DataFrame, largest_cells: DataFrame, radius_km: fl
 def _open_undecided(frontier: DataFrame, children: DataFrame, radius_km: float) -> DataFrame:
     """Replace a cell by its children if it straddles the radius, or may hold a point nearer than all anchors."""
     distance, reach = F.col("distance"), F.col("node.reach")
+    # The window sees only cells, of which a bounded number fit into the radius.
     nearest_anchor = F.min(distance).over(Window.partitionBy("origin"))
     is_undecided = (reach > 0) & ((distance + reach > radius_km) | (distance - reach <= nearest_anchor))
     marked = frontier.withColumn("parent", F.when(is_undecided, F.col("node.cell")))

@@ -13,7 +13,10 @@ from retail_lake.functions.numbers import ceil_fraction, or_zero
 from retail_lake.operators.lineage import materialize
 
 SLICE = "_slice"
+EVERYTHING = "_everything"
+# The group as one struct, in which null fields compare as equal.
 GROUP = "_group"
+
 MEDIAN = (1, 2)
 
 
@@ -37,12 +40,13 @@ def running_totals_by_slice(
 ) -> DataFrame:
     """``running_totals`` for rows already cut into slices, whose numbers rise with the group and the order."""
     # Slice borders may differ from one computation to the next, so they are fixed for both of the passes below.
-    sliced = materialize(rows.withColumn(SLICE, slice_no))
+    sliced = materialize(rows.withColumns({SLICE: slice_no, EVERYTHING: F.lit(0)}))
+    group = group or [EVERYTHING]
 
     piece = Window.partitionBy(SLICE, *group).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local, final = {GROUP: _group_key(group)}, {}
+    local, final = {GROUP: F.struct(*group)}, {}
     for name, weight in weights.items():
         local |= {name: F.sum(weight).over(so_far), f"{name}_total": F.sum(weight).over(whole)}
         final[name] = F.col(name) + or_zero(f"_{name}_carried")
@@ -88,18 +92,16 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def _group_key(group: Sequence[str]) -> Column:
-    # Structs compare null fields as equal, and the constant keeps the struct from being empty.
-    return F.struct(F.lit(0).alias("_"), *group)
-
-
 def _carries(sliced: DataFrame, weights: Mapping[str, Column], group: Sequence[str]) -> DataFrame:
-    """For each piece of a group that spans slices: the sums of its earlier pieces and of all its pieces."""
+    """For each piece of a group that spans slices: the sums of its earlier pieces and of all its pieces.
+
+    The windows here see one row per slice.
+    """
     pieces = sliced.groupBy(SLICE, *group).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
     in_order = Window.partitionBy(GROUP).orderBy(SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = pieces.withColumn(GROUP, _group_key(group)).select(
+    carries = pieces.withColumn(GROUP, F.struct(*group)).select(
         SLICE,
         GROUP,
         F.count("*").over(whole).alias("_pieces"),

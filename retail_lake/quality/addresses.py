@@ -21,6 +21,7 @@ def city_counts(customers: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def spelling_variants(spellings: DataFrame) -> DataFrame:
     """The ``city_counts``, each with the most used of the spellings that differ from it only in accents."""
+    # The window sees one row per spelling of a single name.
     variants = Window.partitionBy("state", "plain_city")
     preferred = F.min(F.struct(-F.col("address_count"), "city")).over(variants)["city"]
     return spellings.withColumn("plain_city", without_accents(F.col("city"))).select(

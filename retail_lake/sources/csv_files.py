@@ -15,6 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from retail_lake.functions.csv_text import split_fields, unquoted, without_null_tokens
 from retail_lake.functions.numbers import ceil_fraction
@@ -75,8 +76,7 @@ def read_files(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[
     parts = [spark.range(0).select(F.col("id").alias(LOAD_SEQ), *(absent.alias(name) for name in columns)).limit(0)]
     for (header, is_plain), paths in layouts.items():
         if is_plain:
-            schema = ", ".join(f"_c{index} string" for index in range(len(header)))
-            scan = spark.read.csv(list(map(escape_glob, paths)), schema, header=True, escape='"')
+            scan = _read_plain(spark, paths, header)
             records, fields = _in_load_order(scan, files), list(map(F.col, scan.columns))
         else:
             records = _join_broken_records(_in_load_order(_read_lines(spark, paths), files))
@@ -86,6 +86,15 @@ def read_files(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[
     return union_all(parts)
 
 
+def _read_plain(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Read with Spark's own reader, naming the columns by their place."""
+    places = [f"_c{place}" for place in range(len(header))]
+    # Spark warns about each file whose header is not the schema, but refuses a schema with repeated names.
+    names = header if len({name.lower() for name in header if name}) == len(header) else places
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.csv(list(map(escape_glob, paths)), schema, header=True, escape='"').toDF(*places)
+
+
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(map(escape_glob, paths)), lineSep="\n")
 

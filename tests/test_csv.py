@@ -70,6 +70,10 @@ def test_empty_lines_mixed_endings_and_short_records(read):
     assert read(*texts) == expected
 
 
+def test_repeated_empty_and_dotted_names_in_a_header(read):
+    assert read("a,,A,a,c\n1,2,3,4,5\n", "x.y,b,`\n6,7,8\n") == [("1", None, "5"), (None, "7", None)]
+
+
 def test_a_quote_inside_an_unquoted_field_is_ordinary(read):
     assert read('a,b,c\n5" pipe,1,2\n3,4,5\n') == [('5" pipe', "1", "2"), ("3", "4", "5")]
 
