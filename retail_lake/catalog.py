@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,3 +23,8 @@ def all_queries() -> dict[str, Query]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def takes_day(query: Query) -> bool:
+    """Whether a query accepts a day as its third argument, such as the first day to forecast."""
+    return any(parameter.annotation is date for parameter in inspect.signature(query).parameters.values())

@@ -5,18 +5,22 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_lake.analytics import sampling
-from retail_lake.catalog import all_queries
+from retail_lake.catalog import all_queries, takes_day
 from retail_lake.operators.frames import small_frame
 from retail_lake.plans import explore, incremental, ingest, reports, stages, summaries
 from retail_lake.plans.tables import Tables
 from retail_lake.quality import quarantine
-from retail_lake.schemas import CLEAN, LANDING_SCHEMA, MODEL, RAW, SALES, SOURCES, raw_schema
-from retail_lake.session import build_session
+from retail_lake.schemas import CLEAN, LANDING_SCHEMA, MODEL, RAW, REPORT, SALES, SOURCES, raw_schema
+from retail_lake.session import build_session, default_settings
+from retail_lake.settings import InvalidSetting, Settings
+from retail_lake.sources.csv_files import TIME_FORMAT, write_files
 from retail_lake.sources.lake import Lake, MissingTable
+from retail_lake.sources.storage import exists
 from retail_lake.streaming import loading, orders, sales
 from retail_lake.streaming.runner import read_stream
 
@@ -48,7 +52,11 @@ def run_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take a first look at the raw layer."""
-    return explore.overview({source: Lake(spark, args.lake).raw(source) for source in SOURCES})
+    lake = Lake(spark, args.lake)
+    loaded = {source: lake.raw(source) for source in SOURCES if lake.has(RAW, source)}
+    if not loaded:
+        raise MissingTable(f"There is no finished raw table in {lake.root}.")
+    return explore.overview(spark, loaded)
 
 
 def run_clean(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,11 +103,22 @@ def run_compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return summaries.inventory(lake, {args.layer: [args.table]})
 
 
+def run_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a table's current rows to a new folder, as CSV or JSON Lines."""
+    lake = Lake(spark, args.lake)
+    rows = lake.read(args.layer, args.table)
+    if args.layer == REPORT and args.table in reports.REPORTS:
+        rows = reports.REPORTS[args.table].sort(rows)
+    if args.format == "csv":
+        write_files(rows, args.output)
+    else:
+        rows.write.option("timestampNTZFormat", TIME_FORMAT).json(args.output, ignoreNullFields=False)
+    return summaries.inventory(lake, {args.layer: [args.table]})
+
+
 def run_sample(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export a share of the orders, with all their related rows, as a lake of its own."""
     lake, target = Lake(spark, args.lake), Lake(spark, args.output)
-    if target.has(CLEAN, "orders"):
-        raise FileExistsError(f"{args.output} already holds a clean layer.")
     sample = sampling.export_sample(target, Tables(lake.raw, lake), args.one_in, args.seed)
     return summaries.inventory(target, {CLEAN: sample})
 
@@ -117,7 +136,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a lake or a snapshot of raw tables."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    result = query(spark, args.data, args.day) if args.day else query(spark, args.data)
     if args.output is None:
         return result
     result.write.parquet(args.output)
@@ -128,21 +148,22 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="retail_lake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    repeated = {"action": "append", "default": []}
 
     def command(run: Callable, needs_lake: bool = True, **details) -> argparse.ArgumentParser:
         name = run.__name__.removeprefix("run_").replace("_", "-")
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **details)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, output=None)
         if needs_lake:
             options.add_argument("--lake", required=True, help="the lake's folder")
         options.add_argument("--rows", type=int, default=80, help="how many rows to print (default: %(default)s)")
+        options.add_argument("--conf", type=assignment, metavar="KEY=VALUE", help="a Spark setting", **repeated)
         return options
 
     refresh = command(run_refresh)
     refresh.add_argument("--resume", action="store_true", help="finish a stopped build, keeping its finished tables")
     for options in (refresh, command(run_ingest)):
         options.add_argument("--source", required=True, help="the folder with the CSV files")
-        repeated = {"action": "append", "default": []}
         options.add_argument("--files", type=_per_source(str), metavar="SOURCE=GLOB", help="where it lies", **repeated)
         options.add_argument("--cap", type=_per_source(int), metavar="SOURCE=ROWS", help="load no more", **repeated)
 
@@ -151,12 +172,15 @@ def build_parser() -> argparse.ArgumentParser:
     for run in (run_merge_orders, run_update_sales):
         command(run).add_argument("--deliveries", required=True, help="a Parquet table of delivered CSV files")
 
-    compact = command(run_compact)
-    compact.add_argument("layer")
-    compact.add_argument("table")
+    compact, export = command(run_compact), command(run_export)
+    for options in (compact, export):
+        options.add_argument("layer")
+        options.add_argument("table")
+    export.add_argument("--output", required=True, help="a new folder for the files")
+    export.add_argument("--format", choices=("csv", "json"), default="csv")
 
     sample = command(run_sample)
-    sample.add_argument("--output", required=True, help="the folder of the new lake")
+    sample.add_argument("--output", required=True, help="a new folder for the sampled lake")
     sample.add_argument("--one-in", type=int, default=sampling.ONE_ORDER_IN, help="draw one order in so many")
     sample.add_argument("--seed", type=int, default=0)
 
@@ -172,29 +196,48 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of a lake or a snapshot")
     query.add_argument("--output", help="a new folder to store the whole result in, as Parquet")
+    query.add_argument("--day", type=date.fromisoformat, help="the backlog's last day, or the first held-out day")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.run is run_query and args.day and not takes_day(all_queries()[args.name]):
+        parser.error(f"{args.name} takes no --day")
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("retail_lake").setLevel(logging.INFO)
-        spark = build_session()
+        spark = build_session(settings=dict(args.conf))
     try:
-        args.run(spark, args).show(args.rows, truncate=60)
-    except (MissingTable, FileExistsError) as error:
+        with default_settings(spark, dict(args.conf)):
+            _check_before_work(spark, args)
+            args.run(spark, args).show(args.rows, truncate=60)
+    except (MissingTable, FileExistsError, InvalidSetting) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """The type of an option that is written as ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _check_before_work(spark: SparkSession, args: Namespace) -> None:
+    """Refuse bad settings and an output that is already there now, and not hours into the job."""
+    log.info("Running with %s", Settings.of(spark))
+    if args.output and exists(spark, args.output):
+        raise FileExistsError(f"{args.output} already exists; name a new folder.")
+
+
 def _per_source(read: Callable[[str], object]) -> Callable[[str], tuple]:
     """The type of an option that is written as ``SOURCE=VALUE``."""
 
     def setting(text: str) -> tuple:
-        source, value = text.split("=", 1)
+        source, value = assignment(text)
         if source not in SOURCES:
             raise argparse.ArgumentTypeError(f"'{source}' is not one of {', '.join(SOURCES)}")
         return source, read(value)

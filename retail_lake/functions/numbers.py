@@ -11,9 +11,12 @@ from retail_lake.functions.text import WHITE_SPACE, padded
 PLAIN_NUMBER = r"\A-?\d{1,18}+\.?+\d{0,18}+\z"
 ANY_NUMBER = padded(r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 
-INTEGER_LIMIT = float(2**63)
+LARGEST_LONG = 2**63 - 1
 COMPARED_DECIMALS = 6
 
+# One end of a range: a number, a time as text, or None where the range is open.
+Bound = float | str | None
+
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number with an optional exponent; null for anything else.
@@ -28,15 +31,20 @@ def parse_double(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """A number cut toward zero, so ``3.9`` is 3 and ``-0.5`` is 0; null beyond 64 bits."""
-    value = parse_double(text)
-    return F.when((value >= -INTEGER_LIMIT) & (value < INTEGER_LIMIT), value.cast("long"))
+    # The cast lets 2 ** 63 through as the largest long, which no double stands for.
+    return F.nullif(parse_double(text).try_cast("long"), F.lit(LARGEST_LONG))
+
+
+def is_within(value: Column, low: Bound = None, high: Bound = None) -> Column:
+    """Whether the value lies between the given bounds, both included. This is never true of null."""
+    if low is None:
+        return value.isNotNull() if high is None else value <= high
+    return value >= low if high is None else value.between(low, high)
 
 
-def within(value: Column, low: float | None = None, high: float | None = None) -> Column:
+def within(value: Column, low: Bound = None, high: Bound = None) -> Column:
     """The value if it lies between the given bounds, both included; otherwise null."""
-    if low is None and high is None:
-        return value
-    return F.when(value.between(-math.inf if low is None else low, math.inf if high is None else high), value)
+    return value if low is None and high is None else F.when(is_within(value, low, high), value)
 
 
 def comparable(amount: Column | str) -> Column:

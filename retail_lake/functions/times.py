@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from retail_lake.functions.numbers import within
 from retail_lake.functions.text import padded
 
 # Times outside these years, both included, are taken to be corrupt.
@@ -41,15 +42,14 @@ def read_time(text: Column) -> Column:
     return F.coalesce(_as_time(iso_text), in_utc)
 
 
-def in_years(time: Column, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Column:
-    """The time if it falls in the accepted years; otherwise null."""
-    start, end = (_as_time(F.lit(f"{year:04d}-01-01")) for year in (first_year, last_year + 1))
-    return F.when((time >= start) & (time < end), time)
+def year_bounds(first_year: int, last_year: int) -> tuple[str, str]:
+    """The first and last moment of a span of years, as text that a time can be compared with."""
+    return f"{first_year:04d}-01-01 00:00:00", f"{last_year:04d}-12-31 23:59:59.999999"
 
 
 def parse_timestamp(text: Column, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> Column:
     """A readable time within the accepted years; otherwise null."""
-    return in_years(read_time(text), first_year, last_year)
+    return within(read_time(text), *year_bounds(first_year, last_year))
 
 
 def day_of(time: Column | str) -> Column:

@@ -34,9 +34,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_out(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Deal rows over all shuffle partitions. Spark would merge small ones, however much work each row brings."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def replicate(rows: DataFrame, copies: str, block: int = COPIES_PER_BLOCK) -> DataFrame:

@@ -28,19 +28,8 @@ def running_totals(
     ``order`` must tell apart the rows of a group. Null is a group like any other.
     """
     ranges = rows.repartitionByRange(*group, *order)
-    return running_totals_by_slice(ranges, F.spark_partition_id(), order, weights, group)
-
-
-def running_totals_by_slice(
-    rows: DataFrame,
-    slice_no: Column,
-    order: Sequence[Column | str],
-    weights: Mapping[str, Column],
-    group: Sequence[str] = (),
-) -> DataFrame:
-    """``running_totals`` for rows already cut into slices, whose numbers rise with the group and the order."""
     # Slice borders may differ from one computation to the next, so they are fixed for both of the passes below.
-    sliced = materialize(rows.withColumns({SLICE: slice_no, EVERYTHING: F.lit(0)}))
+    sliced = materialize(ranges.withColumns({SLICE: F.spark_partition_id(), EVERYTHING: F.lit(0)}))
     group = group or [EVERYTHING]
 
     piece = Window.partitionBy(SLICE, *group).orderBy(*order)

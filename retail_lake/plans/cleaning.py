@@ -10,30 +10,31 @@ from pyspark.sql import functions as F
 from retail_lake.functions.text import location_code
 from retail_lake.operators.dedup import distinct_rows, distinct_stream, keep_first, keep_last
 from retail_lake.operators.joins import lookup
-from retail_lake.plans.rules import RULES, UNTRANSLATED
+from retail_lake.plans.rules import UNTRANSLATED, rules_for
 from retail_lake.schemas import CATEGORY, LOAD_SEQ, SOURCE_COLUMNS
+from retail_lake.settings import Settings
 
 ZIP, LAT, LNG, CITY, STATE = SOURCE_COLUMNS["geolocation"]
 
 
 def with_ids(raw: DataFrame, source: str) -> DataFrame:
     """The raw rows that have all the ids that their source requires."""
-    return raw.where(RULES[source].has_ids())
+    return raw.where(rules_for(raw, source).has_ids())
 
 
 def accepted(raw: DataFrame, source: str) -> DataFrame:
     """The raw rows that have all required ids and whose required values are valid."""
-    return with_ids(raw, source).where(RULES[source].has_values())
+    return with_ids(raw, source).where(rules_for(raw, source).has_values())
 
 
 def converted(raw: DataFrame, source: str) -> DataFrame:
     """Raw rows with every column read by its rule. No row is dropped."""
-    return raw.withColumns(RULES[source].conversions())
+    return rules_for(raw, source).convert(raw)
 
 
 def first_versions(rows: DataFrame, source: str) -> DataFrame:
     """For each key of a source, the row that was loaded first."""
-    return keep_first(rows, [RULES[source].key], LOAD_SEQ)
+    return keep_first(rows, [rules_for(rows, source).key], LOAD_SEQ)
 
 
 def without_repeats(raw: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def clean_rows(raw: DataFrame, source: str) -> DataFrame:
     A source with a key gets one row per key. The others get one row per distinct raw row.
     """
     rows = accepted(raw, source)
-    if RULES[source].key is None:
+    if rules_for(raw, source).key is None:
         return converted(without_repeats(rows), source)
     # Converting before the shuffle makes it smaller, and keeps later filters from parsing the text again.
     return first_versions(converted(rows, source), source).drop(LOAD_SEQ)
@@ -77,7 +78,7 @@ def clean_geolocation(raw: DataFrame) -> DataFrame:
     Points are summed per raw spelling first, so text is standardized once per spelling and not once per point,
     and only those sums are shuffled.
     """
-    rules = RULES["geolocation"]
+    rules = rules_for(raw, "geolocation")
     points = raw.select(ZIP, CITY, STATE, rules.read(LAT).alias(LAT), rules.read(LNG).alias(LNG))
     spellings = points.groupBy(ZIP, CITY, STATE).agg(
         F.count(F.col(LAT) + F.col(LNG)).alias("points"),
@@ -103,4 +104,5 @@ def clean_geolocation(raw: DataFrame) -> DataFrame:
         *((F.sum(of(CITY, axis)) / F.sum(of(CITY, "points"))).alias(axis) for axis in (LAT, LNG)),
         *(most_frequent(field).alias(field) for field in (CITY, STATE)),
     )
-    return zips.withColumn("geolocation_location_code", location_code(F.col(STATE)))
+    country = Settings.of(raw.sparkSession).country
+    return zips.withColumn("geolocation_location_code", location_code(F.col(STATE), country))

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.operators.frames import union_all
+from retail_lake.operators.frames import small_frame, union_all
 from retail_lake.operators.ranking import with_position
-from retail_lake.schemas import APPROVED, DELIVERED, LOAD_SEQ, PURCHASED
+from retail_lake.schemas import APPROVED, DELIVERED, LOAD_SEQ, PURCHASED, SOURCES, raw_schema
 
 FIRST_ORDERS = 10
 FIRST_PRODUCTS = 5
@@ -45,16 +45,18 @@ def null_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[
     )
 
 
-def overview(raw: Mapping[str, DataFrame]) -> DataFrame:
+def overview(spark: SparkSession, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """The standard findings about the raw tables, numbered within their sections.
 
     The sections are the table sizes, the first orders and products, all order statuses, the first customer cities
-    in alphabetical order, and the nulls of a few columns.
+    in alphabetical order, and the nulls of a few columns. A source that is not loaded has no size and no rows.
     """
+    absent = {source: small_frame(spark, [], raw_schema(source).toDDL()) for source in SOURCES if source not in loaded}
+    raw = {**loaded, **absent}
     orders = first_rows(raw["orders"], FIRST_ORDERS, ["order_id", "order_status", PURCHASED])
     products = first_rows(raw["products"], FIRST_PRODUCTS, ["product_id", "product_category_name"])
     sections = {
-        "table_rows": table_counts(raw).toDF("label", "row_count"),
+        "table_rows": table_counts(loaded).toDF("label", "row_count"),
         "first_orders": orders.toDF("order_seq", "label", "detail", "purchased"),
         "first_products": products.toDF("product_seq", "label", "detail"),
         "statuses": distinct_values(raw["orders"], "order_status").toDF("label"),

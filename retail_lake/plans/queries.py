@@ -44,7 +44,7 @@ def capped_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes, first rows, distinct values and null counts of the raw layer."""
     tables = open_tables(spark, data_dir)
-    return explore.overview({source: tables.raw(source) for source in SOURCES})
+    return explore.overview(spark, {source: tables.raw(source) for source in SOURCES})
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """What makes a row of each source valid, and how each of its columns is read.
 
-This is the only place that says so: cleaning, the quarantine, the audits and the streams all work from ``RULES``.
+This is the only place that says so: cleaning, the quarantine, the audits and the streams all work from it.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, lru_cache, partial, reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import parse_double, parse_integer, within
+from retail_lake.functions.numbers import Bound, is_within, parse_double, parse_integer, within
 from retail_lake.functions.text import city_form, location_code, lower_case, trimmed, upper_case
-from retail_lake.functions.times import parse_timestamp
+from retail_lake.functions.times import read_time, year_bounds
 from retail_lake.schemas import ORDER_TIMES, PRODUCT_MEASURES
+from retail_lake.settings import Settings
 
-Rule = Callable[[Column], Column]
+Reader = Callable[[Column], Column]
 
 # The category of a product that has none, and the English name of a category that has no translation.
 NO_CATEGORY = "sem_categoria"
@@ -24,12 +26,12 @@ UNTRANSLATED = "unknown"
 
 
 @dataclass(frozen=True)
-class Number:
-    """A numeric rule: how the text is read, and the range outside which the value becomes null."""
+class Rule:
+    """How a column's text is read, and the bounds, both included, outside which the value becomes null."""
 
-    read: Rule
-    low: int | None = None
-    high: int | None = None
+    read: Reader
+    low: Bound = None
+    high: Bound = None
 
     def __call__(self, text: Column) -> Column:
         return self.in_range(self.read(text))
@@ -38,12 +40,9 @@ class Number:
         """The value if it is in the rule's range; otherwise null."""
         return within(value, self.low, self.high)
 
-
-AMOUNT = Number(parse_double, low=0)
-COORDINATE = Number(parse_double)
-SERIAL = Number(parse_integer)
-QUANTITY = Number(parse_integer, low=0)
-SCORE = Number(parse_integer, low=1, high=5)
+    def accepts(self, text: Column) -> Column:
+        """Whether the text reads as a value in the rule's range. This is never null."""
+        return F.coalesce(is_within(self.read(text), self.low, self.high), F.lit(False))
 
 
 def category_name(text: Column) -> Column:
@@ -51,6 +50,18 @@ def category_name(text: Column) -> Column:
     return F.coalesce(trimmed(text), F.lit(NO_CATEGORY))
 
 
+TEXT = Rule(trimmed)
+CITY_NAME = Rule(city_form)
+STATE_CODE = Rule(upper_case)
+KEYWORD = Rule(lower_case)
+CATEGORY_NAME = Rule(category_name)
+AMOUNT = Rule(parse_double, low=0)
+COORDINATE = Rule(parse_double)
+SERIAL = Rule(parse_integer)
+QUANTITY = Rule(parse_integer, low=0)
+SCORE = Rule(parse_integer, low=1, high=5)
+
+
 @dataclass(frozen=True)
 class TableRules:
     """The rules of one source. Ids are never trimmed or recased, and columns without a rule stay as they are."""
@@ -63,8 +74,8 @@ class TableRules:
     """A row is dropped if one of these is null after reading."""
     key: str | None = None
     """Of the remaining rows with the same value here, only the first loaded is kept."""
-    added: Mapping[str, tuple[Rule, str]] = field(default_factory=dict)
-    """New columns, each with its rule and the raw column that it is made from."""
+    added: Mapping[str, tuple[Reader, str]] = field(default_factory=dict)
+    """New columns, each with how it is read and the raw column that it is made from."""
 
     def has_ids(self) -> Column:
         """Whether a raw row has all required ids."""
@@ -72,7 +83,7 @@ class TableRules:
 
     def has_values(self) -> Column:
         """Whether all required values of a raw row can be read and are in range."""
-        return reduce(and_, (self.read(name).isNotNull() for name in self.required_values), F.lit(True))
+        return reduce(and_, (self.columns[name].accepts(F.col(name)) for name in self.required_values), F.lit(True))
 
     def defect(self) -> Column:
         """Why a raw row is unusable by itself, ``missing_id`` or ``invalid_amount``; null for a sound row."""
@@ -82,77 +93,94 @@ class TableRules:
         """The clean value of one raw column."""
         return self.columns[name](F.col(name))
 
-    def conversions(self) -> dict[str, Column]:
-        """All changed and added columns, as expressions over a raw row."""
-        added = {name: rule(F.col(origin)) for name, (rule, origin) in self.added.items()}
-        return {name: self.read(name) for name in self.columns} | added
-
-
-def _address_rules(role: str) -> TableRules:
+    def convert(self, raw: DataFrame) -> DataFrame:
+        """Raw rows with every column read by its rule, and with the added columns."""
+        # Ranges are checked in a step of their own, or Spark would parse the text anew for each comparison.
+        return raw.withColumns(self._readings).withColumns(self._range_checks)
+
+    @cached_property
+    def _readings(self) -> dict[str, Column]:
+        added = {name: read(F.col(origin)) for name, (read, origin) in self.added.items()}
+        return {name: rule.read(F.col(name)) for name, rule in self.columns.items()} | added
+
+    @cached_property
+    def _range_checks(self) -> dict[str, Column]:
+        return {name: rule.in_range(F.col(name)) for name, rule in self.columns.items()}
+
+
+def session_rules(spark: SparkSession) -> Mapping[str, TableRules]:
+    """The rules of every source, under the session's settings."""
+    return _all_rules(spark.sparkContext, Settings.of(spark))
+
+
+def rules_for(rows: DataFrame, source: str) -> TableRules:
+    """The rules of a source in the session that the rows belong to."""
+    return session_rules(rows.sparkSession)[source]
+
+
+@lru_cache(maxsize=8)
+def _all_rules(application: SparkContext, settings: Settings) -> dict[str, TableRules]:
+    """Rules are kept per ``application``, as their expressions live in its JVM and take thousands of calls to build."""
+    time = Rule(read_time, *year_bounds(settings.first_year, settings.last_year))
+    return {
+        "customers": _address_rules("customer", settings.country),
+        "sellers": _address_rules("seller", settings.country),
+        "orders": TableRules(
+            required_ids=("order_id", "customer_id"),
+            key="order_id",
+            columns={"order_status": KEYWORD} | dict.fromkeys(ORDER_TIMES, time),
+        ),
+        "order_items": TableRules(
+            required_ids=("order_id", "product_id", "seller_id"),
+            required_values=("price",),
+            columns={"order_item_id": SERIAL, "shipping_limit_date": time, "price": AMOUNT, "freight_value": AMOUNT},
+        ),
+        "payments": TableRules(
+            required_ids=("order_id",),
+            required_values=("payment_value",),
+            columns={
+                "payment_sequential": SERIAL,
+                "payment_type": KEYWORD,
+                "payment_installments": QUANTITY,
+                "payment_value": AMOUNT,
+            },
+        ),
+        "reviews": TableRules(
+            required_ids=("review_id", "order_id"),
+            key="review_id",
+            columns={
+                "review_score": SCORE,
+                "review_comment_title": TEXT,
+                "review_comment_message": TEXT,
+                "review_creation_date": time,
+                "review_answer_timestamp": time,
+            },
+        ),
+        "products": TableRules(
+            required_ids=("product_id",),
+            key="product_id",
+            columns={"product_category_name": CATEGORY_NAME} | dict.fromkeys(PRODUCT_MEASURES, QUANTITY),
+        ),
+        "category_translation": TableRules(
+            columns={"product_category_name": TEXT, "product_category_name_english": TEXT},
+        ),
+        "geolocation": TableRules(
+            required_values=("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"),
+            columns={
+                "geolocation_zip_code_prefix": TEXT,
+                "geolocation_lat": COORDINATE,
+                "geolocation_lng": COORDINATE,
+                "geolocation_city": CITY_NAME,
+                "geolocation_state": STATE_CODE,
+            },
+        ),
+    }
+
+
+def _address_rules(role: str, country: str) -> TableRules:
     return TableRules(
         required_ids=(f"{role}_id",),
         key=f"{role}_id",
-        columns={f"{role}_zip_code_prefix": trimmed, f"{role}_city": city_form, f"{role}_state": upper_case},
-        added={f"{role}_location_code": (location_code, f"{role}_state")},
+        columns={f"{role}_zip_code_prefix": TEXT, f"{role}_city": CITY_NAME, f"{role}_state": STATE_CODE},
+        added={f"{role}_location_code": (partial(location_code, country=country), f"{role}_state")},
     )
-
-
-RULES = {
-    "customers": _address_rules("customer"),
-    "sellers": _address_rules("seller"),
-    "orders": TableRules(
-        required_ids=("order_id", "customer_id"),
-        key="order_id",
-        columns={"order_status": lower_case} | dict.fromkeys(ORDER_TIMES, parse_timestamp),
-    ),
-    "order_items": TableRules(
-        required_ids=("order_id", "product_id", "seller_id"),
-        required_values=("price",),
-        columns={
-            "order_item_id": SERIAL,
-            "shipping_limit_date": parse_timestamp,
-            "price": AMOUNT,
-            "freight_value": AMOUNT,
-        },
-    ),
-    "payments": TableRules(
-        required_ids=("order_id",),
-        required_values=("payment_value",),
-        columns={
-            "payment_sequential": SERIAL,
-            "payment_type": lower_case,
-            "payment_installments": QUANTITY,
-            "payment_value": AMOUNT,
-        },
-    ),
-    "reviews": TableRules(
-        required_ids=("review_id", "order_id"),
-        key="review_id",
-        columns={
-            "review_score": SCORE,
-            "review_comment_title": trimmed,
-            "review_comment_message": trimmed,
-            "review_creation_date": parse_timestamp,
-            "review_answer_timestamp": parse_timestamp,
-        },
-    ),
-    "products": TableRules(
-        required_ids=("product_id",),
-        key="product_id",
-        columns={"product_category_name": category_name} | dict.fromkeys(PRODUCT_MEASURES, QUANTITY),
-    ),
-    "category_translation": TableRules(
-        columns={"product_category_name": trimmed, "product_category_name_english": trimmed},
-    ),
-    "geolocation": TableRules(
-        required_values=("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"),
-        columns={
-            "geolocation_zip_code_prefix": trimmed,
-            "geolocation_lat": COORDINATE,
-            "geolocation_lng": COORDINATE,
-            "geolocation_city": city_form,
-            "geolocation_state": upper_case,
-        },
-    ),
-}
-KEYED_SOURCES = tuple(source for source, rules in RULES.items() if rules.key)

@@ -13,7 +13,7 @@ from retail_lake.operators.frames import small_frame, union_all
 from retail_lake.operators.profile import value_counts
 from retail_lake.plans.cleaning import without_repeats
 from retail_lake.plans.reports import REPORTS
-from retail_lake.plans.rules import RULES
+from retail_lake.plans.rules import rules_for
 from retail_lake.plans.stages import LAYER_TABLES
 from retail_lake.plans.tables import RawTables
 from retail_lake.schemas import CLEAN, MODEL, ORDER_PRODUCTS, PERSON, REPORT, SALES, SOURCE_COLUMNS, SOURCES
@@ -55,9 +55,10 @@ def cleaning_summary(raw: RawTables, stored: Mapping[str, DataFrame]) -> DataFra
     steps = union_all([names, *(_rows_by_step(source, raw(source), clean) for source, clean in stored.items())])
 
     def rows_at(*step_names: str) -> Column:
-        return F.count_if(F.col("step").isin(*step_names))
+        return total(F.when(F.col("step").isin(*step_names), F.col("count")))
 
-    return steps.groupBy("table_name").agg(
+    counts = steps.groupBy("table_name", "step").count()
+    return counts.groupBy("table_name").agg(
         rows_at("raw").alias("raw_rows"),
         (rows_at("raw") - rows_at("missing_id", "invalid_amount", "accepted")).alias("repeated_rows"),
         rows_at("missing_id").alias("missing_id_rows"),
@@ -106,7 +107,7 @@ def inventory(lake: Lake, layers: Mapping[str, Iterable[str]] = LAYER_TABLES) ->
 
 def _rows_by_step(source: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
     """A ``step`` for each raw row, each clean row, and each distinct raw row by the verdict on it."""
-    rules = RULES[source]
+    rules = rules_for(raw, source)
     verdict = F.coalesce(rules.defect(), F.lit("accepted"))
     steps = [(raw, F.lit("raw")), (clean, F.lit("clean"))]
     if source == "geolocation":

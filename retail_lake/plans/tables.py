@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.geo import in_range
 from retail_lake.operators.joins import having_key
+from retail_lake.operators.skew import clustered
 from retail_lake.plans import cleaning, model
-from retail_lake.plans.rules import RULES
+from retail_lake.plans.rules import rules_for
 from retail_lake.schemas import CLEAN, LINE_KEY, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, PURCHASED, RAW, SALES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
@@ -44,11 +45,11 @@ class Tables:
 
     def clean(self, source: str) -> DataFrame:
         """The clean table of a source."""
-        return self._table(CLEAN, source, lambda: clean_table(source, self.raw(source), self.clean))
+        return self._table(CLEAN, source, lambda: self._derive_clean(source))
 
     def clean_for(self, source: str, keys: DataFrame, key: str) -> DataFrame:
         """The clean rows whose id column ``key`` occurs in ``keys``. Where it can, this cleans only those rows."""
-        if self._is_stored(CLEAN, source) or RULES[source].key not in (None, key):
+        if self._is_stored(CLEAN, source) or rules_for(keys, source).key not in (None, key):
             return having_key(self.clean(source), keys, key)
         return clean_table(source, having_key(self.raw(source), keys, key), self.clean)
 
@@ -95,6 +96,13 @@ class Tables:
         points = self.clean("geolocation").select(*(F.col(name).alias(short) for name, short in names.items()))
         return points.where(in_range("lat", "lng"))
 
+    def _derive_clean(self, source: str) -> DataFrame:
+        raw = self.raw(source)
+        if source == "order_items":
+            # Repeats, lines and order totals all lie within an order, so one shuffle can serve all three.
+            raw = clustered(raw.where(F.isnotnull("order_id")), "order_id")
+        return clean_table(source, raw, self.clean)
+
     def _is_stored(self, layer: str, table: str) -> bool:
         return self._lake is not None and self._lake.has(layer, table)
 

@@ -1,62 +1,71 @@
 """How the raw columns fare under their cleaning rules. Every raw row counts, repeats included."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_lake.functions.numbers import parse_double, parse_integer
 from retail_lake.functions.text import trimmed
-from retail_lake.functions.times import in_years, parse_timestamp, read_time
+from retail_lake.functions.times import read_time
 from retail_lake.operators.frames import union_all
-from retail_lake.plans.rules import RULES, Number, Rule
+from retail_lake.plans.rules import Reader, Rule, session_rules
 from retail_lake.plans.tables import RawTables
 
-# The source, name and rule of every column that has a rule.
-RULED_COLUMNS = [(source, name, rule) for source, rules in RULES.items() for name, rule in rules.columns.items()]
+# Chooses columns by their rule.
+Choice = Callable[[Rule], bool]
 
 
-def audit_numbers(raw: RawTables) -> DataFrame:
+def read_by(*readers: Reader) -> Choice:
+    """The columns whose text is read by one of these functions, whatever their range."""
+    return lambda rule: rule.read in readers
+
+
+def audit_numbers(spark: SparkSession, raw: RawTables) -> DataFrame:
     """Per numeric column: how many values are missing, unreadable, out of range or valid, and the valid extremes."""
     valid = F.col("valid").cast("double")
     extremes = F.min(valid).alias("min_value"), F.max(valid).alias("max_value")
-    return union_all(
-        _outcomes(raw, source, name, rule.read, rule.in_range, *extremes)
-        for source, name, rule in RULED_COLUMNS
-        if isinstance(rule, Number)
-    )
+    columns = _columns(spark, raw, read_by(parse_double, parse_integer))
+    return union_all(_outcomes(*column, *extremes) for column in columns)
 
 
-def audit_times(raw: RawTables) -> DataFrame:
+def audit_times(spark: SparkSession, raw: RawTables) -> DataFrame:
     """Per time column: how many values are missing, unreadable, out of range or valid, and the valid span."""
     # The accepted years bound the set of months.
     months = F.size(F.collect_set(F.trunc("valid", "month"))).cast("long")
     span = F.min("valid").alias("earliest"), F.max("valid").alias("latest"), months.alias("month_count")
-    return union_all(
-        _outcomes(raw, source, name, read_time, in_years, *span)
-        for source, name, rule in RULED_COLUMNS
-        if rule is parse_timestamp
-    )
+    return union_all(_outcomes(*column, *span) for column in _columns(spark, raw, read_by(read_time)))
 
 
-def rule_effects(raw: RawTables, shown: Mapping[Rule, Rule]) -> DataFrame:
-    """What rules make of each distinct raw value, with the number of rows that hold it.
+def rule_effects(spark: SparkSession, raw: RawTables, choice: Choice, instead: Reader | None = None) -> DataFrame:
+    """What cleaning makes of each distinct raw value of the chosen columns, with the number of rows that hold it.
 
-    ``shown`` picks the columns by their cleaning rule, and names the rule to show for them: the same or another.
+    With ``instead``, that reading is tried out in place of the columns' own rules.
     """
 
-    def effect(source: str, name: str, rule: Rule) -> DataFrame:
-        counts = raw(source).groupBy(F.col(name).alias("raw_value")).agg(F.count("*").alias("row_count"))
-        clean_value = rule(F.col("raw_value")).alias("clean_value")
-        return counts.select(*_names(source, name), "raw_value", clean_value, "row_count")
+    def effect(rows: DataFrame, source: str, name: str, rule: Rule) -> DataFrame:
+        shown = Rule(instead) if instead else rule
+        counts = rows.groupBy(F.col(name).alias("raw_value")).agg(F.count("*").alias("row_count"))
+        values = counts.withColumn("value", shown.read(F.col("raw_value")))
+        clean_value = shown.in_range(F.col("value")).alias("clean_value")
+        return values.select(*_names(source, name), "raw_value", clean_value, "row_count")
+
+    return union_all(effect(*column) for column in _columns(spark, raw, choice))
+
 
-    return union_all(effect(source, name, shown[rule]) for source, name, rule in RULED_COLUMNS if rule in shown)
+def _columns(spark: SparkSession, raw: RawTables, choice: Choice) -> Iterator[tuple[DataFrame, str, str, Rule]]:
+    """The raw table, source, name and rule of each chosen column."""
+    for source, rules in session_rules(spark).items():
+        for name, rule in rules.columns.items():
+            if choice(rule):
+                yield raw(source), source, name, rule
 
 
-def _outcomes(raw: RawTables, source: str, name: str, read: Rule, in_range: Rule, *figures: Column) -> DataFrame:
+def _outcomes(rows: DataFrame, source: str, name: str, rule: Rule, *figures: Column) -> DataFrame:
     """One row that counts a column's values by outcome, with further ``figures`` over those that are ``valid``."""
     text = F.col(name)
-    values = raw(source).select(trimmed(text).alias("text"), read(text).alias("value"))
-    return values.withColumn("valid", in_range(F.col("value"))).agg(
+    values = rows.select(trimmed(text).alias("text"), rule.read(text).alias("value"))
+    return values.withColumn("valid", rule.in_range(F.col("value"))).agg(
         *_names(source, name),
         (F.count("*") - F.count("text")).alias("missing_count"),
         (F.count("text") - F.count("value")).alias("unreadable_count"),

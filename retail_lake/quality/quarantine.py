@@ -9,7 +9,7 @@ from retail_lake.operators.dedup import distinct_rows
 from retail_lake.operators.frames import column, replicate, union_all
 from retail_lake.operators.joins import having_key
 from retail_lake.plans.cleaning import with_ids
-from retail_lake.plans.rules import RULES
+from retail_lake.plans.rules import rules_for
 from retail_lake.plans.tables import RawTables
 from retail_lake.schemas import LOAD_SEQ, QUARANTINE, SOURCE_COLUMNS, SOURCES, UNORDERED_SOURCES
 from retail_lake.session import run_concurrently
@@ -23,7 +23,7 @@ def rejected(raw: DataFrame, source: str) -> DataFrame:
     repeats, and has only ``invalid_point``.
     """
     if source == "geolocation":
-        return raw.where(~RULES[source].has_values()).withColumn("reason", F.lit("invalid_point"))
+        return raw.where(~rules_for(raw, source).has_values()).withColumn("reason", F.lit("invalid_point"))
     if source in UNORDERED_SOURCES:
         return _rejected_by_count(raw.drop(LOAD_SEQ), source)
     return _rejected_by_order(raw, source)
@@ -72,7 +72,7 @@ def key_conflicts(raw: DataFrame, source: str) -> DataFrame:
 
 def _rejected_by_order(raw: DataFrame, source: str) -> DataFrame:
     """Verdicts are matched to rows by load order, which is unique, so no key is ever gathered in one task."""
-    rules = RULES[source]
+    rules = rules_for(raw, source)
     originals = distinct_rows(raw, LOAD_SEQ).select(LOAD_SEQ)
     kept = with_ids(raw, source).groupBy(rules.key).agg(F.min(LOAD_SEQ).alias(LOAD_SEQ)) if rules.key else originals
     dropped = raw.join(kept, LOAD_SEQ, "left_anti").join(originals.withColumn("_original", F.lit(1)), LOAD_SEQ, "left")
@@ -83,6 +83,7 @@ def _rejected_by_order(raw: DataFrame, source: str) -> DataFrame:
 def _rejected_by_count(raw: DataFrame, source: str) -> DataFrame:
     """Copies of a row cannot be told apart, so one of them is judged and the rest are repeats."""
     counted = raw.groupBy(*map(column, raw.columns)).agg(F.count("*").alias("_copies"))
-    verdicts = F.stack(F.lit(2), F.lit("repeat"), F.col("_copies") - 1, RULES[source].defect(), F.lit(1).cast("long"))
+    defect = rules_for(raw, source).defect()
+    verdicts = F.stack(F.lit(2), F.lit("repeat"), F.col("_copies") - 1, defect, F.lit(1).cast("long"))
     judged = counted.select(*map(column, raw.columns), verdicts.alias("reason", "_rows"))
     return replicate(judged.where(F.isnotnull("reason")), "_rows")

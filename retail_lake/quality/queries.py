@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.operators.frames import union_all
-from retail_lake.plans.rules import KEYED_SOURCES
 from retail_lake.plans.tables import open_tables
 from retail_lake.quality import (
     addresses,
@@ -17,7 +16,7 @@ from retail_lake.quality import (
     quarantine,
     reconciliation,
 )
-from retail_lake.schemas import SOURCES
+from retail_lake.schemas import KEYED_SOURCES, SOURCES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
 
@@ -33,12 +32,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each numeric raw column are missing, unreadable, out of range or valid."""
-    return parsing.audit_numbers(open_tables(spark, data_dir).raw)
+    return parsing.audit_numbers(spark, open_tables(spark, data_dir).raw)
 
 
 def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw time column are missing, unreadable, outside the accepted years or valid."""
-    return parsing.audit_times(open_tables(spark, data_dir).raw)
+    return parsing.audit_times(spark, open_tables(spark, data_dir).raw)
 
 
 def null_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

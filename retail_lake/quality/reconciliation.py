@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import comparable, or_zero, parse_double, total
 from retail_lake.operators.frames import column, union_all
-from retail_lake.plans.rules import RULES
+from retail_lake.plans.rules import rules_for
 from retail_lake.schemas import LOAD_SEQ, PURCHASED
 
 # Billed and paid amounts match if they differ by less than half a cent.
@@ -16,7 +16,7 @@ TOLERANCE = 0.005
 
 def revenue_stages(raw_items: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Rows, orders and amount after each step that lies between the raw items and the dated sales."""
-    rules, one = RULES["order_items"], F.lit(1)
+    rules, one = rules_for(raw_items, "order_items"), F.lit(1)
     versions = raw_items.groupBy(*map(column, raw_items.drop(LOAD_SEQ).columns)).agg(F.count("*").alias("copies"))
     units = versions.select(
         "order_id",

@@ -66,6 +66,9 @@ SOURCE_COLUMNS = {
 }
 SOURCES = tuple(SOURCE_COLUMNS)
 
+# Cleaning keeps one row of these sources for each value of their first column.
+KEYED_SOURCES = ("customers", "sellers", "orders", "reviews", "products")
+
 # No rule for these sources depends on load order, so their raw tables need not record it.
 UNORDERED_SOURCES = ("order_items", "payments")
 

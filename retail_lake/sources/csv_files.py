@@ -1,4 +1,4 @@
-"""Headed CSV files of any size, read as text and in file order.
+"""Headed CSV files of any size, read as text and in file order, and written in the same dialect.
 
 Spark's reader matches columns by position, and gives a whole file to one task if quoted fields may hold line
 breaks. So a first pass notes each file's header and whether each of its lines is one record. Files are then read
@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retail_lake.functions.csv_text import split_fields, unquoted, without_null_tokens
+from retail_lake.functions.csv_text import FIELD, first_record, split_fields, unquoted, without_null_tokens
 from retail_lake.functions.numbers import ceil_fraction
 from retail_lake.operators.frames import small_frame, union_all
-from retail_lake.operators.ranking import running_totals_by_slice
+from retail_lake.operators.lineage import materialize
 from retail_lake.schemas import LOAD_SEQ
 from retail_lake.sources.storage import escape_glob
 
@@ -32,6 +32,9 @@ PLAIN_LINE = rf"\A(?![\x00- ]*+\z){CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\r?\z"
 ROW_BITS = 33
 SPLIT_PLACES = 2**29
 
+# How times are written. Spark's own format would cut them to milliseconds.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -77,15 +80,23 @@ def read_files(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[
     for (header, is_plain), paths in layouts.items():
         if is_plain:
             scan = _read_plain(spark, paths, header)
-            records, fields = _in_load_order(scan, files), list(map(F.col, scan.columns))
+            records, fields = _in_load_order(_with_origin(scan), files), list(map(F.col, scan.columns))
         else:
-            records = _join_broken_records(_in_load_order(_read_lines(spark, paths), files))
+            lines = _count_odd_lines(_with_origin(_read_lines(spark, paths)))
+            records = _join_broken_records(_in_load_order(lines, files))
             fields = [unquoted(F.get("fields", index)) for index in range(len(header))]
         values = (without_null_tokens(fields[header.index(name)]).alias(name) for name in columns if name in header)
         parts.append(records.select(LOAD_SEQ, *values))
     return union_all(parts)
 
 
+def write_files(rows: DataFrame, folder: str) -> None:
+    """Write a table to a new folder as headed files. Its load order, if any, becomes the order of the records."""
+    ordered = rows.orderBy(LOAD_SEQ).drop(LOAD_SEQ) if LOAD_SEQ in rows.columns else rows
+    untrimmed = ordered.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed.option("timestampNTZFormat", TIME_FORMAT).csv(folder, header=True, escape='"')
+
+
 def _read_plain(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
     """Read with Spark's own reader, naming the columns by their place."""
     places = [f"_c{place}" for place in range(len(header))]
@@ -111,37 +122,75 @@ def _quote_parity(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
 
 
-def _in_load_order(scan: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
-    """Add ``file``, ``split`` and the load order to a file scan, as numbers that rise through the files."""
+def _with_origin(scan: DataFrame) -> DataFrame:
+    """Add to a file scan each row's ``uri``, the ``offset`` of its input split, and its ``row`` number in its task."""
+    uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return scan.select("*", uri.alias("uri"), offset.alias("offset"), _row_in_task().alias("row"))
+
+
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id() % 2**ROW_BITS
+
+
+def _in_load_order(rows: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
+    """Turn the rows' origin into ``file``, ``split`` and the load order, as numbers that rise through the files."""
     bytes_per_place = 1 + sum(file.size for file in files) // SPLIT_PLACES
     first_places = accumulate((1 + file.size // bytes_per_place for file in files), initial=0)
-    listing = small_frame(scan.sparkSession, zip((file.uri for file in files), first_places), "uri string, file long")
-    rows = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("uri"),
-        F.floor(F.col("_metadata.file_block_start") / bytes_per_place).alias("split"),
-        (F.monotonically_increasing_id() % 2**ROW_BITS).alias("row"),
+    listing = small_frame(rows.sparkSession, zip((file.uri for file in files), first_places), "uri string, file long")
+    placed = rows.join(listing, "uri").withColumn("split", F.col("file") + F.floor(F.col("offset") / bytes_per_place))
+    return placed.withColumn(LOAD_SEQ, F.shiftleft("split", ROW_BITS) + F.col("row")).drop("uri", "offset", "row")
+
+
+def _count_odd_lines(lines: DataFrame) -> DataFrame:
+    """Add ``odd``, which is 1 for a line with an odd number of quotes, and its running sum ``odd_in_task``.
+
+    A window would shuffle and sort all lines. Instead they are numbered a second time while each odd line is there
+    twice, so that the two numbers drift apart by one at every odd line.
+    """
+    marked = lines.withColumn("odd", _quote_parity(F.col("value")))
+    doubled = marked.withColumn("copy", F.explode(F.sequence(F.lit(0), "odd")))
+    return doubled.withColumn("odd_in_task", _row_in_task() - F.col("row")).where("copy = odd").drop("copy")
+
+
+def _after_headers(lines: DataFrame) -> DataFrame:
+    """The lines that follow their file's header, with ``odd_lines``, the number of odd ones so far in the file."""
+    # Splits may differ from one scan to the next, so they are fixed for all later passes.
+    stored = materialize(lines.withColumn("has_text", ~_is_empty(F.col("value"))))
+    splits = stored.groupBy("file", "split").agg(
+        F.sum("odd").alias("odd"),
+        F.max("odd_in_task").alias("odd_in_task"),
+        F.min(F.when(F.col("has_text"), F.col(LOAD_SEQ))).alias("first_text"),
     )
-    placed = rows.join(listing, "uri").withColumn("split", F.col("file") + F.col("split"))
-    return placed.withColumn(LOAD_SEQ, F.shiftleft("split", ROW_BITS) + F.col("row")).drop("uri", "row")
+    # The window sees one row per split, and no key of the join holds more than one split's lines.
+    so_far = Window.partitionBy("file").orderBy("split")
+    carried = F.sum("odd").over(so_far) - F.col("odd_in_task")
+    carries = splits.select("split", carried.alias("carried"), F.min("first_text").over(so_far).alias("header"))
+    body = stored.join(materialize(carries), "split").where(F.col(LOAD_SEQ) > F.col("header"))
+    return body.withColumn("odd_lines", F.col("odd_in_task") + F.col("carried"))
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
     """Turn lines into records with their ``fields``, without the headers.
 
     A line with an odd number of quotes opens or closes a record of several lines, so the number of such lines so
-    far tells whether a line is part of one, and of which.
+    far tells whether a line is part of one, and of which. Only those parts are shuffled.
     """
+    body = _after_headers(lines)
     line, odd_lines = F.col("value"), F.col("odd_lines")
-    weights = {"odd_lines": _quote_parity(line), "line_no": (~_is_empty(line)).cast("int")}
-    counted = running_totals_by_slice(lines, F.col("split"), [LOAD_SEQ], weights, ["file"]).where("line_no > 1")
-
-    is_part = (odd_lines % 2 == 1) | (_quote_parity(line) == 1)
+    is_part = (odd_lines % 2 == 1) | (F.col("odd") == 1)
     parts = F.sort_array(F.collect_list(F.struct(LOAD_SEQ, line)))
     joined = (
-        counted.where(is_part)
+        body.where(is_part)
         .groupBy("file", ceil_fraction(odd_lines, 1, 2))
         .agg(F.min(LOAD_SEQ).alias(LOAD_SEQ), F.array_join(parts["value"], "\n").alias("value"))
     )
-    records = counted.where(~is_part & ~_is_empty(line)).select(LOAD_SEQ, line).union(joined.select(LOAD_SEQ, line))
-    return records.select(LOAD_SEQ, split_fields(F.regexp_replace(line, r"\r\z", "")).alias("fields"))
+    unbroken = body.where(~is_part & F.col("has_text")).select(LOAD_SEQ, line)
+    records = unbroken.union(joined.select(LOAD_SEQ, _one_record(line)))
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.withColumn("value", record).select(LOAD_SEQ, split_fields(line).alias("fields"))
+
+
+def _one_record(text: Column) -> Column:
+    """Rejoined lines, or an error if stray quotes have tied several records together."""
+    message = F.concat(F.lit("A quote within an unquoted field hides where this record ends: "), first_record(text))
+    return F.when(text.rlike(rf"\A{FIELD}(?:,{FIELD})*+\r?\z"), text).otherwise(F.raise_error(message))

@@ -14,6 +14,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files and folders below ``folder`` that match a glob pattern."""
     return [status.getPath().toString() for status in _matches(spark, folder, pattern)]

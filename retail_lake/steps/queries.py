@@ -4,6 +4,8 @@ Each takes a session and a folder that holds a lake or a snapshot of raw tables.
 the stages are made of. Those for a column rule list what it makes of every distinct raw value that it applies to.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from retail_lake.operators.dedup import distinct_rows
 from retail_lake.plans import cleaning, explore, model, reports, rules, stages, summaries
 from retail_lake.plans.tables import open_tables
 from retail_lake.quality.deliveries import nulled_fields
-from retail_lake.quality.parsing import rule_effects
+from retail_lake.quality.parsing import Choice, read_by, rule_effects
 from retail_lake.schemas import CATEGORY, LINE_KEY, LOAD_SEQ, PERSON, PURCHASED, RAW, SOURCES
+from retail_lake.settings import Settings
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
 
@@ -81,57 +84,58 @@ def having_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trimming makes of zips, comments and dictionary entries."""
-    return _effects(spark, data_dir, {text.trimmed: text.trimmed})
+    return _effects(spark, data_dir, read_by(text.trimmed))
 
 
 def normalize_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard form of every city name."""
-    return _effects(spark, data_dir, {text.city_form: text.city_form})
+    return _effects(spark, data_dir, read_by(text.city_form))
 
 
 def normalize_upper(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard form of every state."""
-    return _effects(spark, data_dir, {text.upper_case: text.upper_case})
+    return _effects(spark, data_dir, read_by(text.upper_case))
 
 
 def normalize_lower(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard form of every order status and payment type."""
-    return _effects(spark, data_dir, {text.lower_case: text.lower_case})
+    return _effects(spark, data_dir, read_by(text.lower_case))
 
 
 def location_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location code of every state."""
-    return _effects(spark, data_dir, {text.upper_case: text.location_code})
+    code = partial(text.location_code, country=Settings.of(spark).country)
+    return _effects(spark, data_dir, read_by(text.upper_case), instead=code)
 
 
 def parse_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every amount and coordinate is read, before any range check."""
-    return _effects(spark, data_dir, dict.fromkeys([rules.AMOUNT, rules.COORDINATE], numbers.parse_double))
+    return _effects(spark, data_dir, read_by(numbers.parse_double), instead=numbers.parse_double)
 
 
 def parse_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every serial number, quantity and score is read, before any range check."""
-    return _effects(spark, data_dir, dict.fromkeys([rules.SERIAL, rules.QUANTITY, rules.SCORE], numbers.parse_integer))
+    return _effects(spark, data_dir, read_by(numbers.parse_integer), instead=numbers.parse_integer)
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every time is read."""
-    return _effects(spark, data_dir, {times.parse_timestamp: times.parse_timestamp})
+    return _effects(spark, data_dir, read_by(times.read_time))
 
 
 def null_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every amount and quantity once negative ones become null."""
-    return _effects(spark, data_dir, {rules.AMOUNT: rules.AMOUNT, rules.QUANTITY: rules.QUANTITY})
+    return _effects(spark, data_dir, lambda rule: rule in (rules.AMOUNT, rules.QUANTITY))
 
 
 def null_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every review score once those outside 1 to 5 become null."""
-    return _effects(spark, data_dir, {rules.SCORE: rules.SCORE})
+    return _effects(spark, data_dir, lambda rule: rule == rules.SCORE)
 
 
 def fill_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each raw category becomes, which is the default one where it is blank."""
-    return _effects(spark, data_dir, {rules.category_name: rules.category_name})
+    return _effects(spark, data_dir, read_by(rules.category_name))
 
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,5 +263,5 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.cleaning_summary(tables.raw, {source: tables.clean(source) for source in SOURCES})
 
 
-def _effects(spark: SparkSession, data_dir: str, shown: dict[rules.Rule, rules.Rule]) -> DataFrame:
-    return rule_effects(open_tables(spark, data_dir).raw, shown)
+def _effects(spark: SparkSession, data_dir: str, choice: Choice, instead: rules.Reader | None = None) -> DataFrame:
+    return rule_effects(spark, open_tables(spark, data_dir).raw, choice, instead)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from retail_lake.functions.numbers import total
 from retail_lake.operators.frames import union_all
 from retail_lake.plans import cleaning
-from retail_lake.plans.rules import RULES
+from retail_lake.plans.rules import rules_for
 from retail_lake.schemas import CLEAN, LOAD_SEQ, QUARANTINE, RAW, SOURCE_COLUMNS, SOURCES, STATE
 from retail_lake.session import run_concurrently
 from retail_lake.sources import landing
@@ -54,5 +54,5 @@ def clean_items(raw_items: DataFrame, lake: Lake, interval: str | None = None) -
             lake.append(CLEAN, source, cleaning.converted(sound, source), batch_no)
             lake.append(QUARANTINE, source, batch.where(F.isnotnull("reason")), batch_no)
 
-    judged = cleaning.without_repeats(raw_items).withColumn("reason", RULES[source].defect())
+    judged = cleaning.without_repeats(raw_items).withColumn("reason", rules_for(raw_items, source).defect())
     return start(judged, lake, "clean_items", apply, interval)

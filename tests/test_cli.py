@@ -1,11 +1,15 @@
 """The command line, from CSV files to reports."""
 
+import csv
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from retail_lake.cli import main
 from retail_lake.plans import sql as plans_sql
-from tests.comparison import assert_matches_sql
+from retail_lake.settings import COUNTRY_SETTING, LAST_YEAR_SETTING
+from tests.comparison import assert_matches_sql, run_sql
 from tests.made_up import as_arrow, odd_rows, write_csv_sources
 
 
@@ -18,6 +22,10 @@ def run(spark, capsys):
     return command
 
 
+def exported(folder) -> list[list[str]]:
+    return [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))]
+
+
 def test_stages_updates_and_queries_in_turn(spark, run, loaded_dir, tmp_path):
     lake, deliveries = tmp_path / "lake", f"{loaded_dir}/landing_files.parquet"
     sources = write_csv_sources(tmp_path / "sources", odd_rows())
@@ -33,6 +41,12 @@ def test_stages_updates_and_queries_in_turn(spark, run, loaded_dir, tmp_path):
     run("query", "top_sellers", "--data", lake, "--output", tmp_path / "result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), loaded_dir, plans_sql.TOP_SELLERS)
 
+    run("export", "--lake", lake, "report", "top_vendedores", "--output", tmp_path / "csv")
+    run("export", "--lake", lake, "report", "top_vendedores", "--output", tmp_path / "json", "--format", "json")
+    sellers = [row[0] for row in run_sql(loaded_dir, plans_sql.TOP_SELLERS).fetchall()]
+    assert [row["seller_id"] for lines in exported(tmp_path / "csv") for row in csv.DictReader(lines)] == sellers
+    assert [json.loads(line)["seller_id"] for lines in exported(tmp_path / "json") for line in lines] == sellers
+
     run("update-sales", "--lake", lake, "--deliveries", deliveries)
     run("compact", "--lake", lake, "model", "ventas")
     assert_matches_sql(spark.read.parquet(f"{lake}/model/ventas"), loaded_dir, plans_sql.UPDATED_SALES_FACT)
@@ -46,6 +60,34 @@ def test_a_stream_ends_when_it_has_caught_up(spark, run, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/lake/report/top_vendedores"), odd_dir, plans_sql.TOP_SELLERS)
 
 
+def test_exploring_leaves_out_the_sources_that_were_skipped(spark, run, tmp_path):
+    assert main(["explore", "--lake", str(tmp_path / "lake")], spark) == 1
+    sources = write_csv_sources(tmp_path / "sources", {"orders": [("o1", "c1", "shipped")]})
+    run("ingest", "--lake", tmp_path / "lake", "--source", sources)
+    findings = run("explore", "--lake", tmp_path / "lake").replace(" ", "")
+    assert findings.count("|table_rows|") == 1 and "|first_orders|1|o1|shipped|" in findings
+
+
+def test_a_setting_holds_for_its_command_only(run, odd_dir):
+    assert "PT-SP" in run("query", "clean_sellers", "--data", odd_dir, "--conf", f"{COUNTRY_SETTING}=PT")
+    assert "BR-SP" in run("query", "clean_sellers", "--data", odd_dir)
+
+
+def test_a_day_is_passed_only_to_queries_that_take_one(run, odd_dir, capsys):
+    backlog = run("query", "open_order_backlog", "--data", odd_dir, "--day", "2024-01-31", "--rows", 10_000)
+    assert "2024-01-31" in backlog and "2024-02" not in backlog
+    with pytest.raises(SystemExit):
+        main(["query", "top_sellers", "--data", odd_dir, "--day", "2024-01-31"])
+    assert "top_sellers takes no --day" in capsys.readouterr().err
+
+
+def test_a_bad_setting_or_a_used_output_is_refused_before_any_work(spark, odd_dir, tmp_path, caplog):
+    query = ["query", "table_counts", "--data", odd_dir]
+    assert main([*query, "--conf", f"{LAST_YEAR_SETTING}=soon"], spark) == 1
+    assert main([*query, "--output", str(tmp_path)], spark) == 1
+    assert "must be a year of four digits, not 'soon'" in caplog.text and "already exists" in caplog.text
+
+
 def test_a_missing_table_is_named(spark, tmp_path, caplog):
     assert main(["report", "--lake", str(tmp_path)], spark) == 1
     assert "model table 'ventas'" in caplog.text

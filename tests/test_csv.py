@@ -7,9 +7,10 @@ import random
 import pytest
 
 from retail_lake.functions.csv_text import NULL_TOKENS
+from retail_lake.operators.frames import small_frame
 from retail_lake.schemas import LOAD_SEQ
 from retail_lake.sources import csv_files, landing
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.conftest import session_with
 from tests.made_up import csv_text, landing_files
 
@@ -83,6 +84,36 @@ def test_a_quote_that_is_never_closed_names_its_file(spark, tmp_path):
         read_files(spark, tmp_path, ['a,b,c\n1,"open,2\n3,4,5\n'])
 
 
+def test_stray_quotes_never_swallow_records_silently(spark, tmp_path):
+    with pytest.raises(Exception, match='where this record ends: 5" pipe,1,2'):
+        read_files(spark, tmp_path, ['a,b,c\n5" pipe,1,2\n3,4,5\n6" pipe,7,8\n"x\ny",9,0\n'])
+
+
+def test_a_header_may_follow_whole_splits_of_empty_lines(read):
+    assert read("\n" * 4000 + 'a,b\n"x\ny",1\n') == [("x\ny", "1", None)]
+
+
+def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
+    (tmp_path / "things.csv").write_text('a,b,c\n1,"x\ny",3\n4,5,6\n')
+    plan = plan_of(csv_files.read_files(spark, csv_files.inspect_files(spark, [str(tmp_path)]), COLUMNS))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
+def test_files_that_share_a_task_keep_their_own_records(spark, tmp_path):
+    one_task = session_with(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"})
+    files = [[(str(no), "x\n" * row or None, '"') for row in range(no + 2)] for no in range(6)]
+    texts = [csv_text(COLUMNS, rows) for rows in files]
+    assert read_files(one_task, tmp_path, texts) == [row for rows in files for row in rows]
+
+
+def test_a_written_table_is_read_back_in_its_load_order(spread, tmp_path):
+    rows = [(piece, f" {piece}x{piece}", None) for piece in PLAIN_PIECES + LINE_BREAKS] * 5
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table = small_frame(spread, numbered[::-1], f"{LOAD_SEQ} long, a string, b string, c string")
+    csv_files.write_files(table, str(tmp_path / "table"))
+    assert read_files(spread, tmp_path / "table", []) == rows
+
+
 def test_compressed_files(spark, tmp_path):
     (tmp_path / "things.csv.gz").write_bytes(gzip.compress(b'a,b,c\n1,"x\ny",3\n4,5,6\n'))
     assert read_files(spark, tmp_path, []) == [("1", "x\ny", "3"), ("4", "5", "6")]

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from retail_lake.operators import cooccurrence, graph, kmeans, proximity, ranking
+from retail_lake.operators import cooccurrence, graph, kmeans, proximity, ranking, skew
 from retail_lake.operators.dedup import keep_first
 from retail_lake.operators.frames import replicate, small_frame
 from retail_lake.operators.joins import lookup
@@ -36,6 +36,14 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
     assert "skew=true" in plan_of(counts)
 
 
+@pytest.mark.parametrize(("third", "is_hot"), [("id", False), ("7", True), ("NULL", True)])
+def test_rows_are_clustered_by_a_key_only_if_it_is_not_hot(spread, third, is_hot):
+    rows = spread.range(0, 30_000, 1, 5).selectExpr("id", f"if(id % 3 = 0, {third}, id DIV 2) AS key")
+    assert skew.has_hot_key(rows, "key") is is_hot
+    sizes = [count for _, count in skew.clustered(rows, "key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 7000
+
+
 def test_running_totals_carry_across_slices(spread, rng):
     rows = [(rng.choice(["hot", "hot", None, f"g{number % 40}"]), number, rng.randrange(9)) for number in range(600)]
     frame = small_frame(spread, rows, "name string, number int, weight int")

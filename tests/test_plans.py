@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from retail_lake.plans import reports
+from retail_lake.functions.times import USUAL_TIME
+from retail_lake.plans import model, reports
 from retail_lake.plans.tables import Tables, open_tables
-from retail_lake.schemas import SOURCES
+from retail_lake.schemas import SOURCE_COLUMNS, SOURCES
 from retail_lake.sources import landing
 from retail_lake.sources.snapshot import Snapshot
 from tests.comparison import plan_of
@@ -41,6 +42,22 @@ def test_missing_ids_are_filtered_in_the_scan_and_keys_reduced_before_the_only_s
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_min_by")
 
 
+def test_repeats_lines_and_order_totals_share_one_shuffle_unless_an_order_is_hot(spread):
+    def order_totals(order: str):
+        others = (f"string(id) AS {name}" for name in SOURCE_COLUMNS["order_items"][1:])
+        items = spread.range(9000).selectExpr(f"string({order}) AS order_id", *others)
+        return model.order_totals(Tables(lambda source: items).order_lines)
+
+    even, skewed = order_totals("id DIV 3"), order_totals("if(id % 3 = 0, 0, id)")
+    assert [plan_of(totals).count("Exchange") for totals in (even, skewed)] == [1, 3]
+    assert dict(even.collect())["1"] == 3 + 4 + 5 and dict(skewed.collect())["0"] == sum(range(0, 9000, 3))
+
+
+def test_a_range_check_does_not_parse_the_text_again(tables):
+    plan = tables.clean("order_items")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(USUAL_TIME) == 1
+
+
 def test_top_lists_do_not_sort_everything(tables):
     assert "TakeOrderedAndProject" in plan_of(reports.TOP_PRODUCTS.compute(tables.order_products))
 
