@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.csv_text import column_names, first_record, is_null_token, split_fields, split_records
 from retail_lake.functions.numbers import total
-from retail_lake.operators.frames import once, union_all
+from retail_lake.operators.frames import once, small_frame, union_all
 from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans.cleaning import converted
@@ -74,10 +74,12 @@ def drift(files: DataFrame, raw: RawTables, sources: Sequence[str] = SOURCES) ->
         )
         return counts.unpivot(["dataset", f"{side}_rows"], names, "column_name", f"{side}_nulls")
 
-    delivered = (nulls(landing.read_records(files, source), source, "delivered") for source in sources)
-    sides = union_all([*(nulls(raw(source), source, "loaded") for source in sources), *delivered])
     figures = ("loaded_rows", "loaded_nulls", "delivered_rows", "delivered_nulls")
-    columns = sides.groupBy("dataset", "column_name").agg(*(total(name).alias(name) for name in figures))
+    schema = "dataset string, column_name string, " + ", ".join(f"{name} long" for name in figures)
+    sides = [small_frame(files.sparkSession, [], schema)]
+    for source in landing.delivered_sources(files, sources):
+        sides += [nulls(raw(source), source, "loaded"), nulls(landing.read_records(files, source), source, "delivered")]
+    columns = union_all(sides).groupBy("dataset", "column_name").agg(*(total(name).alias(name) for name in figures))
 
     old_rows, old_nulls, new_rows, new_nulls = map(F.col, figures)
     old_share, new_share = F.try_divide(old_nulls, old_rows), F.try_divide(new_nulls, new_rows)

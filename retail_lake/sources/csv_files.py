@@ -1,36 +1,35 @@
 """Headed CSV files of any size, read as text and in file order, and written in the same dialect.
 
 Spark's reader matches columns by position, and gives a whole file to one task if quoted fields may hold line
-breaks. So a first pass notes each file's header and whether each of its lines is one record. Files are then read
-in groups of equal layout, and every uncompressed file can be split over many tasks.
+breaks. So a first pass notes each file's header and whether it is *plain*, with one record on each line. Plain files
+with a common header go to Spark's reader, and all others together to ``csv_lines``. Either way, every uncompressed
+file can be split over many tasks.
 """
 
 import csv
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retail_lake.functions.csv_text import FIELD, first_record, split_fields, unquoted, without_null_tokens
-from retail_lake.functions.numbers import ceil_fraction
+from retail_lake.functions.csv_text import split_fields, unquoted, without_null_tokens
 from retail_lake.operators.frames import small_frame, union_all
-from retail_lake.operators.lineage import materialize
 from retail_lake.schemas import LOAD_SEQ
+from retail_lake.sources import csv_lines
+from retail_lake.sources.file_order import FileOrder, with_origin
 from retail_lake.sources.storage import escape_glob
 
 # A line that Spark's line-based reader takes as it is: not all blank, no CR inside, every quoted field closed.
 CLOSED_FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
 PLAIN_LINE = rf"\A(?![\x00- ]*+\z){CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\r?\z"
 
-# Load order is the place of a row's input split (high bits) and its place among the rows of its task (low bits).
-ROW_BITS = 33
-SPLIT_PLACES = 2**29
+# Spark's reader takes one scan per header, so it gets only this many of them: those with the most bytes.
+COMMON_HEADERS = 3
 
 # How times are written. Spark's own format would cut them to milliseconds.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -44,13 +43,23 @@ class CsvFile:
     size: int
     header: tuple[str, ...]
     is_plain: bool
+    odd_lines: int
+
+    @property
+    def path(self) -> str:
+        """The URI without its escapes, as readers take it."""
+        return unquote(self.uri)
+
+    def places_of(self, columns: Iterable[str]) -> list[int | None]:
+        """Where, from 0, each column first stands in the header."""
+        return [self.header.index(name) if name in self.header else None for name in columns]
 
 
 def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     """Describe the files at or in ``paths``, in the natural order of their names. Empty files are left out."""
     line = F.col("value")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = _read_lines(spark, paths).where(~_is_empty(line))
+    lines = csv_lines.read_lines(spark, paths).where(~csv_lines.is_empty(line))
     found = (
         lines.select("_metadata.file_path", "_metadata.file_size", line, place.alias("place"))
         .groupBy("file_path", "file_size")
@@ -58,35 +67,29 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
             F.min_by(line, "place").alias("header"),
             # A set, unlike bool_and, lets Spark aggregate by hashing here instead of sorting all lines.
             F.collect_set(_is_plain(line)).alias("plain"),
-            F.sum(_quote_parity(line)).alias("odd_lines"),
+            F.sum(csv_lines.quote_parity(line)).alias("odd_lines"),
         )
     )
     files = []
     for uri, size, header, plain, odd_lines in found.collect():
         if not all(plain) and (odd_lines % 2 or header.count('"') % 2):
             raise ValueError(f"{unquote(uri)} has a quote that is not closed, or a line break in its header.")
-        files.append(CsvFile(uri, size, tuple(next(csv.reader([header]))), all(plain)))
-    return sorted(files, key=lambda file: re.sub(r"\d+", lambda digits: digits[0].zfill(20), unquote(file.uri)))
+        files.append(CsvFile(uri, size, tuple(next(csv.reader([header]))), all(plain), odd_lines))
+    return sorted(files, key=lambda file: re.sub(r"\d+", lambda digits: digits[0].zfill(20), file.path))
 
 
 def read_files(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
     """The records of ``files`` as a raw table of ``columns``; empty, absent and placeholder fields are null."""
-    layouts = defaultdict(list)
-    for file in files:
-        layouts[file.header, file.is_plain].append(unquote(file.uri))
-
+    order = FileOrder({file.uri: file.size for file in files})
     absent = F.lit(None).cast("string")
     parts = [spark.range(0).select(F.col("id").alias(LOAD_SEQ), *(absent.alias(name) for name in columns)).limit(0)]
-    for (header, is_plain), paths in layouts.items():
-        if is_plain:
-            scan = _read_plain(spark, paths, header)
-            records, fields = _in_load_order(_with_origin(scan), files), list(map(F.col, scan.columns))
-        else:
-            lines = _count_odd_lines(_with_origin(_read_lines(spark, paths)))
-            records = _join_broken_records(_in_load_order(lines, files))
-            fields = [unquoted(F.get("fields", index)) for index in range(len(header))]
-        values = (without_null_tokens(fields[header.index(name)]).alias(name) for name in columns if name in header)
-        parts.append(records.select(LOAD_SEQ, *values))
+
+    common = _common_headers(files)
+    for header in sorted(common):
+        alike = [file for file in files if file.is_plain and file.header == header]
+        parts.append(_read_plain(spark, alike, columns, order))
+    if others := [file for file in files if not (file.is_plain and file.header in common)]:
+        parts.append(_read_by_lines(spark, others, columns, order))
     return union_all(parts)
 
 
@@ -97,100 +100,45 @@ def write_files(rows: DataFrame, folder: str) -> None:
     untrimmed.option("timestampNTZFormat", TIME_FORMAT).csv(folder, header=True, escape='"')
 
 
-def _read_plain(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Read with Spark's own reader, naming the columns by their place."""
-    places = [f"_c{place}" for place in range(len(header))]
-    # Spark warns about each file whose header is not the schema, but refuses a schema with repeated names.
-    names = header if len({name.lower() for name in header if name}) == len(header) else places
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.csv(list(map(escape_glob, paths)), schema, header=True, escape='"').toDF(*places)
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(map(escape_glob, paths)), lineSep="\n")
-
-
-def _is_empty(line: Column) -> Column:
-    return line.isin("", "\r")
-
-
 def _is_plain(line: Column) -> Column:
     return F.when(line.contains('"') | line.contains("\r") | (line < "!"), line.rlike(PLAIN_LINE)).otherwise(True)
 
 
-def _quote_parity(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+def _common_headers(files: Iterable[CsvFile]) -> set[tuple[str, ...]]:
+    """The headers for Spark's reader. It also gets plain files with stray quotes, which ``csv_lines`` cannot read."""
+    plain = [file for file in files if file.is_plain]
+    sizes = Counter()
+    for file in plain:
+        sizes[file.header] += file.size
+    largest = {header for header, _ in sizes.most_common(COMMON_HEADERS)}
+    return largest | {file.header for file in plain if file.odd_lines}
 
 
-def _with_origin(scan: DataFrame) -> DataFrame:
-    """Add to a file scan each row's ``uri``, the ``offset`` of its input split, and its ``row`` number in its task."""
-    uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return scan.select("*", uri.alias("uri"), offset.alias("offset"), _row_in_task().alias("row"))
-
-
-def _row_in_task() -> Column:
-    return F.monotonically_increasing_id() % 2**ROW_BITS
-
-
-def _in_load_order(rows: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
-    """Turn the rows' origin into ``file``, ``split`` and the load order, as numbers that rise through the files."""
-    bytes_per_place = 1 + sum(file.size for file in files) // SPLIT_PLACES
-    first_places = accumulate((1 + file.size // bytes_per_place for file in files), initial=0)
-    listing = small_frame(rows.sparkSession, zip((file.uri for file in files), first_places), "uri string, file long")
-    placed = rows.join(listing, "uri").withColumn("split", F.col("file") + F.floor(F.col("offset") / bytes_per_place))
-    return placed.withColumn(LOAD_SEQ, F.shiftleft("split", ROW_BITS) + F.col("row")).drop("uri", "offset", "row")
-
-
-def _count_odd_lines(lines: DataFrame) -> DataFrame:
-    """Add ``odd``, which is 1 for a line with an odd number of quotes, and its running sum ``odd_in_task``.
-
-    A window would shuffle and sort all lines. Instead they are numbered a second time while each odd line is there
-    twice, so that the two numbers drift apart by one at every odd line.
-    """
-    marked = lines.withColumn("odd", _quote_parity(F.col("value")))
-    doubled = marked.withColumn("copy", F.explode(F.sequence(F.lit(0), "odd")))
-    return doubled.withColumn("odd_in_task", _row_in_task() - F.col("row")).where("copy = odd").drop("copy")
-
-
-def _after_headers(lines: DataFrame) -> DataFrame:
-    """The lines that follow their file's header, with ``odd_lines``, the number of odd ones so far in the file."""
-    # Splits may differ from one scan to the next, so they are fixed for all later passes.
-    stored = materialize(lines.withColumn("has_text", ~_is_empty(F.col("value"))))
-    splits = stored.groupBy("file", "split").agg(
-        F.sum("odd").alias("odd"),
-        F.max("odd_in_task").alias("odd_in_task"),
-        F.min(F.when(F.col("has_text"), F.col(LOAD_SEQ))).alias("first_text"),
-    )
-    # The window sees one row per split, and no key of the join holds more than one split's lines.
-    so_far = Window.partitionBy("file").orderBy("split")
-    carried = F.sum("odd").over(so_far) - F.col("odd_in_task")
-    carries = splits.select("split", carried.alias("carried"), F.min("first_text").over(so_far).alias("header"))
-    body = stored.join(materialize(carries), "split").where(F.col(LOAD_SEQ) > F.col("header"))
-    return body.withColumn("odd_lines", F.col("odd_in_task") + F.col("carried"))
-
-
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Turn lines into records with their ``fields``, without the headers.
-
-    A line with an odd number of quotes opens or closes a record of several lines, so the number of such lines so
-    far tells whether a line is part of one, and of which. Only those parts are shuffled.
-    """
-    body = _after_headers(lines)
-    line, odd_lines = F.col("value"), F.col("odd_lines")
-    is_part = (odd_lines % 2 == 1) | (F.col("odd") == 1)
-    parts = F.sort_array(F.collect_list(F.struct(LOAD_SEQ, line)))
-    joined = (
-        body.where(is_part)
-        .groupBy("file", ceil_fraction(odd_lines, 1, 2))
-        .agg(F.min(LOAD_SEQ).alias(LOAD_SEQ), F.array_join(parts["value"], "\n").alias("value"))
+def _read_plain(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], order: FileOrder) -> DataFrame:
+    """Read plain files that share a header with Spark's own reader."""
+    header = files[0].header
+    by_place = [f"_c{place}" for place in range(len(header))]
+    # Spark warns about each file whose header is not the schema, but refuses a schema with repeated names.
+    names = header if len({name.lower() for name in header if name}) == len(header) else by_place
+    schema = StructType([StructField(name, StringType()) for name in names])
+    scan = spark.read.csv([escape_glob(file.path) for file in files], schema, header=True, escape='"').toDF(*by_place)
+    fields = {name: F.col(by_place[header.index(name)]) for name in columns if name in header}
+    return _raw_rows(order.place(with_origin(scan)), fields)
+
+
+def _read_by_lines(
+    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], order: FileOrder
+) -> DataFrame:
+    """Read files of any layout in one scan, looking up where each file's header has the columns."""
+    layouts = ((order.first_places[file.uri], file.places_of(columns)) for file in files)
+    records = (
+        csv_lines.read_records(spark, [file.path for file in files], order)
+        .join(small_frame(spark, layouts, "file long, places array<int>"), "file")
+        .withColumn("fields", split_fields(F.col("record")))
     )
-    unbroken = body.where(~is_part & F.col("has_text")).select(LOAD_SEQ, line)
-    records = unbroken.union(joined.select(LOAD_SEQ, _one_record(line)))
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.withColumn("value", record).select(LOAD_SEQ, split_fields(line).alias("fields"))
+    fields = {name: unquoted(F.get("fields", F.get("places", number))) for number, name in enumerate(columns)}
+    return _raw_rows(records, fields)
 
 
-def _one_record(text: Column) -> Column:
-    """Rejoined lines, or an error if stray quotes have tied several records together."""
-    message = F.concat(F.lit("A quote within an unquoted field hides where this record ends: "), first_record(text))
-    return F.when(text.rlike(rf"\A{FIELD}(?:,{FIELD})*+\r?\z"), text).otherwise(F.raise_error(message))
+def _raw_rows(records: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    return records.select(LOAD_SEQ, *(without_null_tokens(field).alias(name) for name, field in fields.items()))

@@ -182,8 +182,11 @@ class Lake:
 
     def _updates(self, folder: str) -> tuple[str | None, int]:
         """The key by which a table is updated, and the number of its finished updates."""
-        names = [path.rsplit("/", 1)[1] for path in find_paths(self.spark, folder, f"{UPDATE_MARKER}*")]
-        return (names[0].removeprefix(UPDATE_MARKER).rsplit("_", 1)[0] if names else None), len(names)
+        first = find_paths(self.spark, folder, f"{UPDATE_MARKER}*_1")
+        if not first:
+            return None, 0
+        key = first[0].rsplit("/", 1)[1].removeprefix(UPDATE_MARKER).removesuffix("_1")
+        return key, count_paths(self.spark, folder, f"{UPDATE_MARKER}*")
 
     def _highest(self, folder: str, markers: str) -> int:
         return max((int(path.rsplit("_", 1)[1]) for path in find_paths(self.spark, folder, markers)), default=0)

@@ -24,6 +24,12 @@ from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS, SOURCES
 PLACE = ("file_id", "record_no")
 
 
+def delivered_sources(files: DataFrame, sources: Sequence[str] = SOURCES) -> list[str]:
+    """Those of the sources that have at least one file."""
+    datasets = files.where(F.col("dataset").isin(*sources)).select("dataset").distinct()
+    return sorted(row.dataset for row in datasets.collect())
+
+
 def read_records(files: DataFrame, source: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record of a source's files, with its place and its fields as untrimmed text.
 

@@ -31,7 +31,7 @@ def load_files(files: DataFrame, lake: Lake, interval: str | None = None) -> Str
             return stored.select(f"{LOAD_SEQ}.file_id", F.lit(source).alias("dataset"), nulls.alias("nulls"))
 
         with cached(batch):
-            sources = [row.dataset for row in batch.where(is_listed).select("dataset").distinct().collect()]
+            sources = landing.delivered_sources(batch)
             arrivals = batch.select("file_id", "dataset", F.lit(None).cast("int").alias("nulls"))
             entries = union_all([arrivals, *run_concurrently(lake.spark, load, sources).values()])
             outcomes = entries.groupBy("file_id", "dataset").agg(

@@ -35,7 +35,8 @@ def start(
     """Pass each batch of new or changed rows to ``apply``, resuming where the job of this name last stopped.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without, it ends when it has caught up.
-    ``apply`` is called again with the same batch after a failure, and must then leave the same tables.
+    ``apply`` is called again with the same batch after a failure, and must then leave the same tables. It should
+    join a batch only as read back from the lake, since Spark splits no hot keys in the stream's own session.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)

@@ -19,6 +19,13 @@ SPREAD_OUT = {
     "spark.sql.session.timeZone": "America/Santiago",
 }
 
+# Lets Spark take a few kilobytes for a hot key.
+SPLIT_EAGERLY = SPREAD_OUT | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     session = spark.newSession()

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+from itertools import permutations
 
 import pytest
 
@@ -106,6 +107,16 @@ def test_files_that_share_a_task_keep_their_own_records(spark, tmp_path):
     assert read_files(one_task, tmp_path, texts) == [row for rows in files for row in rows]
 
 
+def test_many_headers_take_few_scans(spark, tmp_path):
+    headers = list(permutations("abcd"))
+    rows = [{"a": str(no), "b": "x\ny" if no % 2 else "x,y", "c": None, "d": "other"} for no in range(len(headers))]
+    texts = [csv_text(header, [[row[name] for name in header]]) for header, row in zip(headers, rows)]
+    expected = [(row["a"], row["b"], None) for row in rows]
+    assert read_files(spark, tmp_path, [*texts, 'b\n5"\n']) == [*expected, (None, '5"', None)]
+    plan = plan_of(csv_files.read_files(spark, csv_files.inspect_files(spark, [str(tmp_path)]), COLUMNS))
+    assert plan.count("FileScan csv") == csv_files.COMMON_HEADERS + 1
+
+
 def test_a_written_table_is_read_back_in_its_load_order(spread, tmp_path):
     rows = [(piece, f" {piece}x{piece}", None) for piece in PLAIN_PIECES + LINE_BREAKS] * 5
     numbered = [(number, *row) for number, row in enumerate(rows)]

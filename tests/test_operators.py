@@ -12,9 +12,11 @@ from retail_lake.operators.dedup import keep_first
 from retail_lake.operators.frames import replicate, small_frame
 from retail_lake.operators.joins import lookup
 from retail_lake.quality.profiles import heavy_hitters
+from retail_lake.sources.lake import Lake
+from retail_lake.streaming.runner import read_stream, start
 from tests import brute_force
 from tests.comparison import assert_rows, plan_of, rows_of
-from tests.conftest import SPREAD_OUT, session_with
+from tests.conftest import SPLIT_EAGERLY, session_with
 
 
 @pytest.fixture
@@ -23,12 +25,7 @@ def rng() -> random.Random:
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
-    tiny_limits = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    session = session_with(spark, SPREAD_OUT | tiny_limits)
+    session = session_with(spark, SPLIT_EAGERLY)
     facts = session.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload")
     dimension = keep_first(session.range(1000).selectExpr("id % 500 AS key", "id AS seq"), ["key"], "seq")
     counts = lookup(facts, dimension, "key").groupBy("key").agg(F.count("seq"), F.max("payload"))
@@ -36,6 +33,22 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
     assert "skew=true" in plan_of(counts)
 
 
+def test_a_hot_key_is_split_in_a_stored_batch_of_a_stream(spark, tmp_path):
+    lake, plans = Lake(session_with(spark, SPLIT_EAGERLY), f"{tmp_path}/lake"), []
+    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS payload")
+    facts.write.parquet(f"{tmp_path}/inbox")
+
+    def apply(batch, batch_no):
+        stored = lake.append("state", "log", batch, batch_no)
+        joined = lookup(stored, stored.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 60_000
+        plans.append(plan_of(joined))
+
+    stream = read_stream(lake.spark, f"{tmp_path}/inbox", facts.schema).dropDuplicates()
+    start(stream, lake, "join", apply, None).awaitTermination()
+    assert "skew=true" in plans[0]
+
+
 @pytest.mark.parametrize(("third", "is_hot"), [("id", False), ("7", True), ("NULL", True)])
 def test_rows_are_clustered_by_a_key_only_if_it_is_not_hot(spread, third, is_hot):
     rows = spread.range(0, 30_000, 1, 5).selectExpr("id", f"if(id % 3 = 0, {third}, id DIV 2) AS key")
