@@ -36,6 +36,7 @@ class Tables:
     """Lazy access to all layers. A table is read from ``lake`` if it is finished there, and derived otherwise.
 
     Deriving costs only what is used: the optimizer drops the joins and conversions whose columns nobody reads.
+    It runs one small job at once, to see whether any order among the raw items is hot.
     """
 
     def __init__(self, raw: RawTables, lake: Lake | None = None):

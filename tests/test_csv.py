@@ -12,7 +12,7 @@ from retail_lake.operators.frames import small_frame
 from retail_lake.schemas import LOAD_SEQ
 from retail_lake.sources import csv_files, landing
 from tests.comparison import plan_of, rows_of
-from tests.conftest import session_with
+from tests.conftest import SPREAD_OUT, session_with
 from tests.made_up import csv_text, landing_files
 
 COLUMNS = ["a", "b", "c"]
@@ -107,6 +107,19 @@ def test_files_that_share_a_task_keep_their_own_records(spark, tmp_path):
     assert read_files(one_task, tmp_path, texts) == [row for rows in files for row in rows]
 
 
+@pytest.mark.parametrize("split_bytes", [37, 400])
+def test_splits_may_end_anywhere_and_nothing_need_be_broadcast(spark, tmp_path, split_bytes):
+    rng, texts, expected = random.Random(split_bytes), [], []
+    for _ in range(12):
+        header, pieces = rng.sample(COLUMNS, 3), rng.choice([PLAIN_PIECES, PLAIN_PIECES + LINE_BREAKS])
+        rows = [{name: "".join(rng.choices(pieces, k=rng.randrange(6))) or None for name in header} for _ in range(40)]
+        quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        texts.append(rng.choice(["", "\ufeff"]) + csv_text(header, (row.values() for row in rows), quoting=quoting))
+        expected += [tuple(row[name] for name in COLUMNS) for row in rows]
+    splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"}
+    assert read_files(session_with(spark, SPREAD_OUT | splits), tmp_path, texts) == expected
+
+
 def test_many_headers_take_few_scans(spark, tmp_path):
     headers = list(permutations("abcd"))
     rows = [{"a": str(no), "b": "x\ny" if no % 2 else "x,y", "c": None, "d": "other"} for no in range(len(headers))]
