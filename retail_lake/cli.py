@@ -18,7 +18,7 @@ from retail_lake.quality import quarantine
 from retail_lake.schemas import CLEAN, LANDING_SCHEMA, MODEL, RAW, REPORT, SALES, SOURCES, raw_schema
 from retail_lake.session import build_session, default_settings
 from retail_lake.settings import InvalidSetting, Settings
-from retail_lake.sources.csv_files import TIME_FORMAT, write_files
+from retail_lake.sources.csv_files import TIME_FORMAT, MalformedCsv, write_files
 from retail_lake.sources.lake import Lake, MissingTable
 from retail_lake.sources.storage import exists
 from retail_lake.streaming import loading, orders, sales
@@ -214,7 +214,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         with default_settings(spark, dict(args.conf)):
             _check_before_work(spark, args)
             args.run(spark, args).show(args.rows, truncate=60)
-    except (MissingTable, FileExistsError, InvalidSetting) as error:
+    except (MissingTable, FileExistsError, InvalidSetting, MalformedCsv) as error:
         log.error("%s", error)
         return 1
     return 0

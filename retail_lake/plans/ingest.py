@@ -1,7 +1,7 @@
 """The ingest stage: CSV files become raw tables, as untrimmed text and in load order."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from retail_lake.operators.ranking import with_position
 from retail_lake.schemas import LOAD_SEQ, RAW, SOURCE_COLUMNS, SOURCES
 from retail_lake.session import run_concurrently
 from retail_lake.sources import csv_files, landing
+from retail_lake.sources.csv_files import CsvFile, MalformedCsv
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.storage import find_paths
 
@@ -49,6 +50,7 @@ def ingest_folder(
 
     def load(source: str) -> int:
         files = csv_files.inspect_files(lake.spark, paths[source])
+        _check_headers(source, files)
         columns = _table_columns(source, (name for file in files for name in file.header))
         lake.write(RAW, source, capped(csv_files.read_files(lake.spark, files, columns), (caps or {}).get(source)))
         return len(files)
@@ -66,7 +68,7 @@ def ingest_deliveries(
     headers = listed.select("dataset", F.explode(column_names(first_record(F.col("content"))))).distinct()
     names = sorted(headers.take(MAX_HEADER_NAMES + 1))
     if len(names) > MAX_HEADER_NAMES:
-        raise ValueError(f"The delivered files name over {MAX_HEADER_NAMES} columns; some must lack a header.")
+        raise MalformedCsv(f"The delivered files name over {MAX_HEADER_NAMES} columns; some must lack a header.")
 
     def load(source: str) -> int:
         columns = _table_columns(source, (name for dataset, name in names if dataset == source))
@@ -83,6 +85,17 @@ def _sources_with_files(manifest: Iterable[str], found: Mapping[str, object]) ->
     return [source for source in manifest if found.get(source)]
 
 
+def _check_headers(source: str, files: Sequence[CsvFile]) -> None:
+    """Refuse a file that names none of the source's columns, and warn about each column that some files lack."""
+    expected = SOURCE_COLUMNS.get(source, ())
+    for file in files:
+        if expected and set(expected).isdisjoint(file.header):
+            raise MalformedCsv(f"{file.path} names no column of '{source}'; it needs a header separated by commas.")
+    for name in expected:
+        if lacking := [file.path for file in files if name not in file.header]:
+            log.warning("'%s' loads as null from %d file(s) that lack it, such as %s.", name, len(lacking), lacking[0])
+
+
 def _table_columns(source: str, header: Iterable[str]) -> list[str]:
     """The source's own columns, then any further ones that its files name. Parquet names ignore case."""
     columns = {name: name for name in SOURCE_COLUMNS.get(source, ())}

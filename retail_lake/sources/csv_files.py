@@ -35,6 +35,10 @@ COMMON_HEADERS = 3
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+class MalformedCsv(ValueError):
+    """Files cannot be read as the CSV files of their source."""
+
+
 @dataclass(frozen=True)
 class CsvFile:
     """What the first pass found out about a file."""
@@ -73,7 +77,7 @@ def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
     files = []
     for uri, size, header, plain, odd_lines in found.collect():
         if not all(plain) and (odd_lines % 2 or header.count('"') % 2):
-            raise ValueError(f"{unquote(uri)} has a quote that is not closed, or a line break in its header.")
+            raise MalformedCsv(f"{unquote(uri)} has a quote that is not closed, or a line break in its header.")
         files.append(CsvFile(uri, size, tuple(next(csv.reader([header]))), all(plain), odd_lines))
     return sorted(files, key=lambda file: re.sub(r"\d+", lambda digits: digits[0].zfill(20), file.path))
 

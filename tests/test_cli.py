@@ -68,6 +68,16 @@ def test_exploring_leaves_out_the_sources_that_were_skipped(spark, run, tmp_path
     assert findings.count("|table_rows|") == 1 and "|first_orders|1|o1|shipped|" in findings
 
 
+def test_a_missing_column_is_warned_of_and_a_foreign_header_is_refused(spark, tmp_path, caplog):
+    ingest = ["ingest", "--lake", str(tmp_path / "lake"), "--source", str(tmp_path)]
+    (tmp_path / "sellers.csv").write_text("seller_id,seller_city,seller_state\ns1,rio,RJ\n")
+    assert main(ingest, spark) == 0 and "'seller_zip_code_prefix' loads as null from 1 file" in caplog.text
+
+    (tmp_path / "sellers.csv").write_text("seller_id;seller_city\ns2;rio\n")
+    assert main(ingest, spark) == 1 and "sellers.csv names no column of 'sellers'" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/lake/raw/sellers").first().seller_id == "s1"
+
+
 def test_a_setting_holds_for_its_command_only(run, odd_dir):
     assert "PT-SP" in run("query", "clean_sellers", "--data", odd_dir, "--conf", f"{COUNTRY_SETTING}=PT")
     assert "BR-SP" in run("query", "clean_sellers", "--data", odd_dir)
