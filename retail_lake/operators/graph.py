@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node joins the node with the lowest hash
     among itself and its neighbours, and the shrunken graph is contracted again until no link is left. That takes
-    a logarithmic number of passes even on a long chain.
+    a logarithmic number of passes even on a long chain. Every other pass goes by the nodes' own order instead, in
+    which a star around its smallest node contracts at once.
     """
     links = links.select("node", "neighbour")
     merges = []
@@ -56,8 +57,9 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
 
 
 def _shuffled(node: str, seed: int) -> Column:
-    """A sort key that puts nodes in a different, repeatable order for each seed."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
+    """A sort key that keeps nodes in order for an even seed, and shuffles them repeatably for an odd one."""
+    rank = F.xxhash64(F.lit(seed), node) if seed % 2 else F.lit(0)
+    return F.struct(rank.alias("hash"), F.col(node).alias("id"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
