@@ -168,7 +168,7 @@ def _leading_keys(rows: pa.RecordBatch, length: int) -> np.ndarray:
 def _window_keys(rows: pa.RecordBatch, length: int) -> np.ndarray:
     """For single windows: strings that sort by the window's bytes, then by document, then by start."""
     unsigned_ids = rows["doc_id"].to_numpy() ^ np.iinfo(np.int64).min
-    places = np.column_stack((unsigned_ids, rows["start"].to_numpy())).astype(">i8").view(np.uint8)
+    places = np.column_stack((unsigned_ids, rows["start"].to_numpy() + 1)).astype(">i8").view(np.uint8)
     content = arrays.flat_bytes(rows["bytes"])[0].reshape(-1, length)
     return np.hstack((content, places)).view(f"S{length + PLACE_BYTES}").ravel()
 
@@ -212,13 +212,13 @@ def _addressed(rows: pa.RecordBatch, keys: np.ndarray, ranges: Ranges) -> pa.Tab
     content = keys.view(np.uint8).reshape(-1, keys.itemsize)[:, : ranges.length]
     hashes = arrays.mix(content @ arrays.mix(np.arange(content.shape[1])))
     parts = (hashes % np.uint64(ranges.fan_out)).astype(np.int64)
-    buckets = np.searchsorted(ranges.splitters, keys, "right") * ranges.fan_out + parts
+    buckets = np.searchsorted(ranges.splitters, keys) * ranges.fan_out + parts
     return pa.table(rows).append_column("bucket", pa.array(buckets))
 
 
 def _repeats(bucket: int, arrived: pa.RecordBatch, ranges: Ranges) -> pa.Table:
     """The spans of one bucket's windows that also start earlier."""
-    # Every splitter is a window of the corpus, so it can stand for the equal windows of all lower ranges.
+    # A splitter is a window of the corpus and the last of its range, so it stands for equal ones in all lower ranges.
     lower = bucket // ranges.fan_out - 1
     rows = pa.concat_batches([arrived, *(ranges.splitter_rows.slice(lower, 1).to_batches() if lower >= 0 else [])])
     doc_ids, starts, leads = (rows[name].to_numpy().astype(np.int64) for name in ("doc_id", "start", "lead"))
