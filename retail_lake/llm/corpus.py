@@ -17,7 +17,10 @@ from retail_lake.sources.storage import escape_glob
 SMALL_SPLIT_BYTES = 4 << 20
 LEAST_TASK_BYTES = 256 << 10
 
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SPARE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,14 +70,16 @@ def for_all_cores(rows: DataFrame) -> DataFrame:
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by the hash of a unique key, so that the choice is repeatable."""
+    # The lowest hashes of all tasks meet in a single one, so the rows are first thinned to a few times the limit.
+    rows = one_in(rows, max(rows.count() // (2 * limit), 1), key)
     hashes = rows.select(F.xxhash64(key).alias("hash"))
     highest = hashes.orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
     return rows.where(F.xxhash64(key) <= F.lit(highest))
 
 
-def one_in(docs: DataFrame, count: int) -> DataFrame:
-    """A repeatable sample of about one in ``count`` documents."""
-    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(count)) == 0)
+def one_in(rows: DataFrame, count: int, key: str = "doc_id") -> DataFrame:
+    """A repeatable sample of about one in ``count`` rows."""
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(count)) == 0)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -84,5 +89,5 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store the rows in the shared checkpoint folder, and let Spark free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, SPARE_DISK):
         return materialize(rows)

@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by cosine, with an inverted multi-index (Babenko and Lempitsky, 2012).
 
 Each half of a vector is quantised by its own codebook, and the two codes name its cell. A query visits cells in the
-order of their summed distances until it has met enough entries, and those are ranked by their exact cosine.
+order of their summed distances until it has met enough entries, and those are ranked by their exact cosine. How many
+are enough is measured: a few trial queries are answered by brute force over all entries.
 """
 
 import heapq
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,13 +21,14 @@ from retail_lake.llm.tiles import per_tile
 from retail_lake.operators.frames import small_frame, spread_out
 from retail_lake.operators.ranking import top_per_group
 
+log = logging.getLogger(__name__)
+
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 SCORES = "query_id long, vec_id long, score double"
 
 ENTRIES_PER_CELL = 16
 MAX_CENTROIDS = 1024
 LEAST_ENTRIES = 100
-TRIAL_QUERIES = 500
 VISITS_AT_ONCE = 1 << 18
 # Matrix products may differ from the final score in their last digits.
 SCORE_SLACK = 1e-12
@@ -33,18 +36,30 @@ SCORE_SLACK = 1e-12
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The codebooks of the two halves. Cells with the same first code make up one list."""
+    """The codebooks of the two halves. Cells are numbered by their first code and then by their second."""
 
     first: np.ndarray
     second: np.ndarray
 
-    def codes(self, directions: np.ndarray) -> list[np.ndarray]:
-        """The nearest centroid of each half."""
-        return list(map(vectors.nearest, _halves(directions), (self.first, self.second)))
+    @classmethod
+    def fit(cls, sample: np.ndarray, entries: int) -> "MultiIndex":
+        """Codebooks for an index of so many entries, from directions that come in random order."""
+        size = min(math.ceil(math.sqrt(entries / ENTRIES_PER_CELL)), MAX_CENTROIDS)
+        return cls(*(vectors.codebook(half, size) for half in _halves(sample)))
+
+    @property
+    def cell_count(self) -> int:
+        """The number of cells, filled or not."""
+        return len(self.first) * len(self.second)
+
+    def cells(self, directions: np.ndarray) -> np.ndarray:
+        """The cell of each direction."""
+        first, second = map(vectors.nearest, _halves(directions), (self.first, self.second))
+        return first * len(self.second) + second
 
-    def distances(self, directions: np.ndarray) -> list[np.ndarray]:
-        """The squared distances from each half to all of its centroids."""
-        return list(map(vectors.squared_distances, _halves(directions), (self.first, self.second)))
+    def distances(self, directions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each direction, the squared distances from either half to all of its centroids."""
+        return zip(*map(vectors.squared_distances, _halves(directions), (self.first, self.second)))
 
 
 def nearest_neighbours(
@@ -53,41 +68,49 @@ def nearest_neighbours(
     count: int = 5,
     recall: float = 0.96,
     sample_rows: int = 20_000,
+    trial_queries: int = 500,
     block_rows: int = 2048,
 ) -> DataFrame:
     """For each query, the ``count`` nearest embeddings found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query is not its own neighbour. The score is the cosine in
-    double precision, and ties go to the smaller id. The codebooks are fitted on at most ``sample_rows`` vectors,
-    and brute force on that sample tells what share of the entries a query must visit to reach ``recall``. Every
-    vector is indexed.
+    double precision, and ties go to the smaller id. The codebooks are fitted on at most ``sample_rows`` vectors.
+    Every vector is indexed, one that many rows hold with as many of their ids as can be in a result. All queries go
+    as far into the index as ``trial_queries`` of them must to find a share ``recall`` of their true neighbours.
 
     Vectors that are null, zero, not finite, hold a null or lack the most common dimension take no part. A query gets
     fewer rows only if there are fewer candidates. Rows without an id are left out, rows that repeat one count once,
     no rows give no rows, and other columns are ignored.
     """
-    rows, total = vectors.usable(corpus.one_row_per_id(embeddings, "vec_id", "embedding"))
-    if not total:
+    embeddings, queries = (corpus.one_row_per_id(rows, "vec_id", "embedding") for rows in (embeddings, queries))
+    dimension = vectors.usual_dimension(embeddings)
+    queries = vectors.usable(queries, dimension)
+    trials = vectors.sample(queries, trial_queries)
+    if not len(trials):
         return small_frame(embeddings.sparkSession, [], NEIGHBOURS)
-    sample = vectors.sample_directions(rows, sample_rows)
-    size = min(math.ceil(math.sqrt(total / ENTRIES_PER_CELL)), MAX_CENTROIDS)
-    index = MultiIndex(*(vectors.codebook(half, size) for half in _halves(sample)))
-    wanted = max(math.ceil(total * _share_to_visit(index, sample, count, recall)), LEAST_ENTRIES, count + 1)
 
-    @F.arrow_udf("list long, cell long")
+    rows = corpus.settle(top_per_group(vectors.usable(embeddings, dimension), ["embedding"], ["vec_id"], count + 1))
+    index = MultiIndex.fit(vectors.directions(vectors.sample(rows, sample_rows)["embedding"]), rows.count())
+
+    @F.arrow_udf("long")
     def locate(embedding: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(index.codes(vectors.directions(embedding)), ["list", "cell"])
+        return pa.array(index.cells(vectors.directions(embedding)))
+
+    entries = corpus.settle(rows.select("vec_id", "embedding", locate("embedding").alias("cell")))
+    filled, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(index.cell_count, np.int64)
+    sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
 
-    entries = corpus.settle(rows.withColumn("at", locate("embedding")).select("vec_id", "embedding", "at.*"))
-    filled, sizes = entries.groupBy("list", "cell").count().toArrow(), np.zeros((size, size), np.int64)
-    sizes[filled["list"].to_numpy(), filled["cell"].to_numpy()] = filled["count"].to_numpy()
+    depths = _depths_of_true_neighbours(entries, trials, index, sizes, count)
+    wanted = max(math.ceil(np.quantile(depths, recall)), LEAST_ENTRIES, count + 1)
+    log.info("Visiting %d of %d entries gives a recall of %.3f.", wanted, sizes.sum(), (depths <= wanted).mean())
 
-    asking = spread_out(vectors.of_dimension(corpus.one_row_per_id(queries, "vec_id", "embedding"), sample.shape[1]))
-    visits = asking.mapInArrow(
-        lambda batches: _plan_visits(batches, index, sizes.tolist(), wanted),
-        f"{asking.schema.toDDL()}, list long, cells array<short>",
+    cells_per_list = math.ceil(block_rows / sizes.mean())
+    visits = spread_out(queries).mapInArrow(
+        lambda batches: _plan_visits(batches, index, sizes.tolist(), wanted, cells_per_list),
+        f"{queries.schema.toDDL()}, list long, cells array<int>",
     )
-    scores = per_tile(corpus.settle(visits), entries, block_rows, lambda *tile: _rerank(*tile, count), SCORES)
+    lists = entries.withColumn("list", F.floor(F.col("cell") / cells_per_list))
+    scores = per_tile(corpus.settle(visits), lists, block_rows, lambda *tile: _rerank(*tile, count), SCORES)
     best = top_per_group(scores, ["query_id"], [F.desc("score"), "vec_id"], count)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
@@ -109,41 +132,52 @@ def _halves(directions: np.ndarray) -> list[np.ndarray]:
     return np.hsplit(np.pad(directions, [(0, 0), (0, directions.shape[1] % 2)]), 2)
 
 
-def _share_to_visit(index: MultiIndex, sample: np.ndarray, count: int, recall: float) -> float:
-    """How far into the sample its own vectors must go to meet their true neighbours. More data brings those nearer."""
-    first, second = index.codes(sample)
-    trials, shares = sample[:TRIAL_QUERIES], []
-    for trial, (to_first, to_second) in enumerate(zip(*index.distances(trials))):
-        cosines = sample @ trials[trial]
-        cosines[trial] = -np.inf
-        truth = np.argpartition(-cosines, min(count, len(sample) - 1))[:count]
-        distances = to_first[first] + to_second[second]
-        shares.extend((distances <= distances[truth, None]).mean(axis=1))
-    return float(np.quantile(shares, recall))
+def _depths_of_true_neighbours(
+    entries: DataFrame, trials: pa.Table, index: MultiIndex, sizes: np.ndarray, count: int
+) -> np.ndarray:
+    """For each true neighbour of each trial query, how many entries the query must ask for to reach its cell."""
+    ids, asked = trials["vec_id"].to_numpy(), vectors.directions(trials["embedding"])
+
+    def best_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in arrays.row_batches(batches, math.ceil(vectors.DISTANCES_AT_ONCE / len(ids))):
+            cosines = asked @ vectors.directions(block["embedding"]).T
+            cosines[ids[:, None] == block["vec_id"].to_numpy()] = -np.inf
+            kept = min(count, len(block))
+            trial, entry = np.arange(len(ids)).repeat(kept), np.argpartition(cosines, -kept)[:, -kept:].ravel()
+            yield pa.record_batch({"trial": trial, "cell": block["cell"].take(entry), "cosine": cosines[trial, entry]})
+
+    found = entries.mapInArrow(best_of_blocks, "trial long, cell long, cosine double")
+    truth = top_per_group(found, ["trial"], [F.desc("cosine"), "cell"], count).toArrow().sort_by("trial")
+    depths = []
+    for halves, cells in zip(index.distances(asked), truth["cell"].to_numpy().reshape(len(ids), -1)):
+        distances = np.add.outer(*halves).ravel()
+        depths.extend((distances <= distances[cells, None]) @ sizes - sizes[cells] + 1)
+    return np.array(depths)
 
 
 def _plan_visits(
-    batches: Iterable[pa.RecordBatch], index: MultiIndex, sizes: list[list[int]], wanted: int
+    batches: Iterable[pa.RecordBatch], index: MultiIndex, sizes: list[int], wanted: int, cells_per_list: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each query and list, with the cells that it visits there."""
-    for batch in arrays.row_batches(batches, max(VISITS_AT_ONCE // len(sizes) ** 2, 1)):
+    """One row for each query and list of consecutive cells, with the cells that it visits there."""
+    for batch in arrays.row_batches(batches, max(VISITS_AT_ONCE // min(wanted, len(sizes)), 1)):
         visits: dict[tuple[int, int], list[int]] = {}
-        for query, halves in enumerate(zip(*index.distances(vectors.directions(batch["embedding"])))):
+        for query, halves in enumerate(index.distances(vectors.directions(batch["embedding"]))):
             met = 0
             for first, second in cells_by_distance(*(half.tolist() for half in halves)):
-                if sizes[first][second]:
-                    visits.setdefault((query, first), []).append(second)
-                    met += sizes[first][second]
+                cell = first * len(index.second) + second
+                if sizes[cell]:
+                    visits.setdefault((query, cell // cells_per_list), []).append(cell)
+                    met += sizes[cell]
                     if met >= wanted:
                         break
         queries, lists = map(pa.array, zip(*visits))
-        cells = pa.array(visits.values(), pa.list_(pa.int16()))
+        cells = pa.array(visits.values(), pa.list_(pa.int32()))
         yield batch.take(queries).append_column("list", lists).append_column("cells", cells)
 
 
 def _rerank(visits: pa.Table, entries: pa.Table, count: int) -> pa.Table:
     """For each query, its best entries among the cells that it visits in this tile."""
-    entries = _without_surplus_copies(entries.sort_by("vec_id"), count + 1)
+    entries = entries.sort_by("vec_id")
     asked, listed = vectors.matrix(visits["embedding"]), vectors.matrix(entries["embedding"])
     asked_norms, listed_norms = vectors.norms(asked), vectors.norms(listed)
     query_ids, ids = visits["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
@@ -165,9 +199,3 @@ def _rerank(visits: pa.Table, entries: pa.Table, count: int) -> pa.Table:
     scores = products / (asked_norms[query] * listed_norms[entry])
     best = np.lexsort((entry, -scores, query))[arrays.ranges(0, np.bincount(query)) < count]
     return pa.table({"query_id": query_ids[query[best]], "vec_id": ids[entry[best]], "score": scores[best]})
-
-
-def _without_surplus_copies(entries: pa.Table, needed: int) -> pa.Table:
-    """Equal vectors tie for every query, so only the first few of them can be among anyone's best."""
-    _, value, copies = np.unique(vectors.matrix(entries["embedding"]), axis=0, return_inverse=True, return_counts=True)
-    return entries.take(np.sort(np.argsort(value.ravel(), kind="stable")[arrays.ranges(0, copies) < needed]))

@@ -96,12 +96,13 @@ def group_embeddings(
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine.")
     embeddings = corpus.one_row_per_id(embeddings, "vec_id", "embedding")
-    rows, total = vectors.usable(embeddings)
+    rows = vectors.usable(embeddings, vectors.usual_dimension(embeddings))
     first, copies = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     distinct = corpus.settle(rows.groupBy("embedding").agg(first, copies))
     found = small_frame(embeddings.sparkSession, [], FOUND)
-    if total:
-        quantiser = Quantiser.fit(vectors.sample_directions(distinct, sample_rows), min(math.isqrt(total), MAX_LISTS))
+    if total := distinct.count():
+        sample = vectors.directions(vectors.sample(distinct, sample_rows)["embedding"])
+        quantiser = Quantiser.fit(sample, min(math.isqrt(total), MAX_LISTS))
         found = corpus.settle(_search(distinct, quantiser, threshold, deviations, block_rows))
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

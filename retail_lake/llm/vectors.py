@@ -11,16 +11,16 @@ KMEANS_STEPS = 12
 DISTANCES_AT_ONCE = 1 << 22
 
 
-def usable(embeddings: DataFrame) -> tuple[DataFrame, int]:
-    """The sound vectors of the most common dimension, the larger one on a tie, and their number."""
+def usual_dimension(embeddings: DataFrame) -> int:
+    """The most common dimension of the sound vectors, the larger one on a tie, or 0 if there are none."""
     sizes = embeddings.where(_is_sound()).groupBy(F.size("embedding").alias("size")).count()
-    size, count = sizes.orderBy(F.desc("count"), F.desc("size")).first() or (0, 0)
-    return of_dimension(embeddings, size), count
+    most_common = sizes.orderBy(F.desc("count"), F.desc("size")).first()
+    return most_common["size"] if most_common else 0
 
 
-def of_dimension(embeddings: DataFrame, size: int) -> DataFrame:
+def usable(embeddings: DataFrame, dimension: int) -> DataFrame:
     """The ``vec_id`` and ``embedding`` of the vectors of one dimension that are finite, not zero and free of nulls."""
-    return embeddings.select("vec_id", "embedding").where((F.size("embedding") == size) & _is_sound())
+    return embeddings.select("vec_id", "embedding").where((F.size("embedding") == dimension) & _is_sound())
 
 
 def matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -40,10 +40,10 @@ def directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / norms(vectors)[:, None]
 
 
-def sample_directions(rows: DataFrame, limit: int) -> np.ndarray:
-    """The directions of at most ``limit`` vectors, in a repeatable random order."""
-    sample = corpus.bounded_sample(rows, "vec_id", limit).select(F.xxhash64("vec_id").alias("hash"), "embedding")
-    return directions(sample.toArrow().sort_by("hash")["embedding"])
+def sample(rows: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` vectors, in a repeatable random order."""
+    chosen = corpus.bounded_sample(rows, "vec_id", limit)
+    return chosen.select("vec_id", "embedding", F.xxhash64("vec_id").alias("hash")).toArrow().sort_by("hash")
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
