@@ -19,10 +19,11 @@ from tokenizers import Tokenizer, normalizers
 from retail_lake.llm import arrays, corpus
 from retail_lake.llm.bin_completion import Packing, complete_bins
 from retail_lake.llm.chunks import encode_by_chunks
-from retail_lake.operators.frames import column, small_frame
+from retail_lake.operators.frames import small_frame
 from retail_lake.operators.ranking import with_position
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_KEY = ["doc_id", "piece"]
 SLOTS = "length long, first long, last long, each long, first_sequence long, first_offset long"
 ID_TYPE = np.dtype("<u4")
 
@@ -71,19 +72,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, max_steps: int = 1_000_000) ->
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}.")
-    slots = small_frame(pieces.sparkSession, _slots(complete_bins(counts, capacity, max_steps)), SLOTS)
-
-    wrapped = pieces.select("length", "doc_id", "piece", F.struct(*map(column, pieces.columns)).alias("row"))
-    ranked = with_position(wrapped, ["doc_id", "piece"], ["length"])
-    return (
-        ranked.join(F.broadcast(slots), "length")
-        .where("position BETWEEN first AND last")
-        .selectExpr(
-            "row.*",
-            "first_sequence + (position - first) DIV each AS sequence_id",
-            "first_offset + (position - first) % each * length AS offset",
-        )
+    # The capacity and the steps of the search bound the plan, however many pieces there are.
+    slots = F.broadcast(small_frame(pieces.sparkSession, _slots(complete_bins(counts, capacity, max_steps)), SLOTS))
+
+    ranked = with_position(pieces.select(*PIECE_KEY, "length"), PIECE_KEY, ["length"])
+    matched = ranked.join(slots, "length").where("position BETWEEN first AND last")
+    places = matched.selectExpr(
+        *PIECE_KEY,
+        "first_sequence + (position - first) DIV each AS sequence_id",
+        "first_offset + (position - first) % each * length AS offset",
     )
+    return pieces.join(places, PIECE_KEY)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
