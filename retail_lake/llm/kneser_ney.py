@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.llm import arrays, corpus
@@ -28,8 +28,13 @@ DISCOUNT = 0.75
 SHARED_WEIGHT = 15.0
 # An n-gram is telling if it raises the odds of the positive class this many times.
 TELLING_ODDS = 4.0
+# Up to this order both classes back off to the very same distributions, which keeps unknown words neutral.
+SHARED_ORDERS = 3
 # A positive text draws this share of its words from its own model, and the others from the negative one.
 OWN_WORDS = 0.1
+# A text counts as having this many more neutral words, and no word as more than one in this many. So one odd word
+# decides neither a short text nor one that repeats it over and over.
+NEUTRAL_WORDS = 100
 CLASSES = ("negative", "positive")
 SPELLED_BYTES = 4 << 20
 
@@ -62,50 +67,61 @@ class ClassModels:
             result += order.direct[arrays.find(order.grams, own)]
         return result
 
-    def log_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, its log-likelihood as a positive text less that as a negative one, and its words."""
+    def log_ratios(self, texts: pa.Array) -> np.ndarray:
+        """For each text, its log-likelihood per word as a positive text less that as a negative one."""
         spelling = _Spelling(texts, len(self.orders))
         negative, positive = np.log(self.probabilities(spelling.grams)).T
         per_word = arrays.list_sums((positive - negative)[spelling.gram_at], spelling.gram_offsets)
         per_word = np.logaddexp(np.log(OWN_WORDS) + per_word, np.log1p(-OWN_WORDS))
-        return arrays.list_sums(per_word[spelling.word_at], spelling.word_offsets), np.diff(spelling.word_offsets)
+        lengths = np.bincount(spelling.texts, spelling.uses)[spelling.texts]
+        shares = np.minimum(spelling.uses / (lengths + NEUTRAL_WORDS), 1 / NEUTRAL_WORDS)
+        return np.bincount(spelling.texts, shares * per_word[spelling.words], len(texts)).astype(np.float64)
 
 
-def fit_class_models(texts: DataFrame, order: int, max_grams: int) -> ClassModels:
-    """Estimate both models from ``text`` and a boolean ``label``.
+def count_grams(texts: DataFrame, order: int) -> DataFrame:
+    """How often each ``gram`` of the highest order is ``seen`` in ``text``, and how often under a true ``label``."""
+    if not 1 <= order <= 7:
+        raise ValueError("order must be from 1 to 7.")
+    counted = texts.mapInArrow(lambda batches: _count(batches, order), "gram long, seen long, positive long")
+    return corpus.settle(counted.groupBy("gram").agg(*_sums()))
+
+
+def fit_class_models(counts: DataFrame, order: int, max_grams: int) -> ClassModels:
+    """Estimate both models from one or more results of ``count_grams``.
 
     An n-gram that makes up less than one in ``max_grams`` of all leaves its probability to the backoff. That bounds
     each order of the models, which every task holds, by ``max_grams`` entries.
     """
-    if not 1 <= order <= 7:
-        raise ValueError("order must be from 1 to 7.")
-    sums = [F.sum(name).alias(name) for name in ("seen", "positive")]
-    counted = texts.mapInArrow(lambda batches: _count(batches, order), "gram long, seen long, positive long")
-    longest = corpus.settle(counted.groupBy("gram").agg(*sums))
-    total, positive = longest.agg(*sums).fillna(0).first()
-    odds = (positive + 1) / (total - positive + 1)
+    total, positive = counts.agg(*_sums()).fillna(0).first()
+    ending = F.expr("gram & (shiftleft(1L, 8 * length) - 1)").alias("gram")
+    every_order = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
+    grams = every_order.groupBy("length", ending).agg(*_sums())
+    highest = grams.where(F.col("length") == order).withColumn("count", F.col("seen"))
+    shortened = grams.where("length > 1").withColumn("length", F.col("length") - 1)
+    lower = shortened.groupBy("length", ending).agg(*_sums(), F.count("*").alias("count"))
+
+    rated = _discounted(highest.union(lower), overall_odds=(positive + 1) / (total - positive + 1))
+    listed = rated.where(F.col("seen") >= total / max_grams).drop("seen").toArrow().sort_by("gram")
+    return ClassModels([_as_order(listed.filter(pc.field("length") == length)) for length in range(1, order + 1)])
+
 
-    orders, grams = [], longest.withColumn("count", F.col("seen"))
-    for length in range(order, 0, -1):
-        listed = _discounted(grams, odds).where(F.col("seen") >= total / max_grams).drop("seen")
-        orders.insert(0, _as_order(listed.toArrow().sort_by("gram")))
-        shorter = F.col("gram").bitwiseAND((1 << 8 * (length - 1)) - 1).alias("gram")
-        grams = grams.groupBy(shorter).agg(*sums, F.count("*").alias("count"))
-    return ClassModels(orders)
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("seen", "positive")]
 
 
 def _discounted(grams: DataFrame, overall_odds: float) -> DataFrame:
     """The discounted probability of each n-gram in each class. A context has at most 256 of them."""
-    context = Window.partitionBy(F.shiftright("gram", 8))
+    context = Window.partitionBy("length", F.shiftright("gram", 8))
     usual = (F.sum("positive").over(context) + 0.5) / (F.sum("seen").over(context) + 1)
     own = (F.col("positive") + SHARED_WEIGHT * usual) / (F.col("seen") + SHARED_WEIGHT)
     overall, telling = (odds / (1 + odds) for odds in (overall_odds, TELLING_ODDS * overall_odds))
-    split = grams.withColumn("share", F.when(own > telling, own).otherwise(overall))
+    is_telling = (own > telling) & (F.col("length") > SHARED_ORDERS)
+    split = grams.withColumn("share", F.when(is_telling, own).otherwise(overall))
     direct = (
         ((F.col("count") - DISCOUNT) * share / F.sum(F.col("count") * share).over(context)).alias(name)
         for name, share in zip(CLASSES, (1 - F.col("share"), F.col("share")))
     )
-    return split.select("gram", "seen", *direct)
+    return split.select("length", "gram", "seen", *direct)
 
 
 def _as_order(listed: pa.Table) -> Order:
@@ -118,14 +134,13 @@ def _as_order(listed: pa.Table) -> Order:
 def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_batches(batches, SPELLED_BYTES):
         spelling = _Spelling(batch["text"], order)
-        uses = arrays.distinct(arrays.owners(np.diff(spelling.word_offsets)) << 32 | spelling.word_at)
-        words, labels = uses & 0xFFFFFFFF, batch["label"].to_numpy(zero_copy_only=False)[uses >> 32]
-        seen, positive = spelling.count(words), spelling.count(words[labels])
+        labels = batch["label"].to_numpy(zero_copy_only=False)[spelling.texts]
+        seen, positive = spelling.count(spelling.words), spelling.count(spelling.words[labels])
         yield pa.record_batch({"gram": spelling.grams, "seen": seen, "positive": positive})
 
 
 class _Spelling:
-    """Texts as numbers of distinct words, and those words as numbers of distinct n-grams.
+    """Which ``texts`` have how many ``uses`` of which ``words``, and those words as numbers of distinct n-grams.
 
     Words are lower-cased, and ASCII characters other than letters separate them.
     """
@@ -135,7 +150,8 @@ class _Spelling:
         data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
         words = Words(arrays.binary_array(np.frombuffer(data.tobytes().translate(folded), np.uint8), offsets))
         coded = arrays.binary_array(words.data, words.starts).dictionary_encode()
-        self.word_at, self.word_offsets = coded.indices.to_numpy(), words.offsets
+        pairs, self.uses = np.unique(arrays.owners(words.counts) << 32 | coded.indices.to_numpy(), return_counts=True)
+        self.texts, self.words = pairs >> 32, pairs & 0xFFFFFFFF
 
         letters, self.gram_offsets = arrays.flat_bytes(coded.dictionary)
         backwards = arrays.octets(letters[::-1])[: len(letters)][::-1]

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.llm import arrays, corpus
-from retail_lake.llm.kneser_ney import SPELLED_BYTES, ClassModels, fit_class_models
+from retail_lake.llm.kneser_ney import SPELLED_BYTES, ClassModels, count_grams, fit_class_models
 from retail_lake.llm.shingles import Likeness, Shingles
 
 CALIBRATED_ONE_IN = 4
-# A text is normalised as if it had this many more neutral words, so that one odd word cannot decide a short one.
-NEUTRAL_WORDS = 100
 NEWTON_STEPS = 50
 RIDGE = 1e-6
 
@@ -29,12 +27,12 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, order: int = 6, sample_rows: int = 200_000, max_grams: int = 1 << 21
+    docs: DataFrame, labels: DataFrame, order: int = 6, sample_rows: int = 200_000, max_grams: int = 1 << 20
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``sample_rows`` documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     Of copies and near copies only one is used, so that a much copied text does not pass for a trait of its class.
-    Three quarters of the texts fit the language models, and the others calibrate the score.
+    The score is calibrated on a quarter of the texts, under models of the others. The final models learn from all.
 
     Null labels and those without a document are ignored, and of conflicting labels toxic wins. Without labels every
     score is one half, and with only one class all scores are equal.
@@ -46,10 +44,12 @@ def fit_toxicity(
     signed = texts.join(F.broadcast(known), "doc_id").mapInArrow(_sign, "doc_id long, label boolean, signature long")
     chosen = corpus.settle(signed.groupBy("signature", "label").agg(F.min("doc_id").alias("doc_id")))
     calibrates = F.pmod("signature", F.lit(CALIBRATED_ONE_IN)) == 0
-    models = fit_class_models(texts.join(F.broadcast(chosen.where(~calibrates)), "doc_id"), order, max_grams)
+    most, rest = (texts.join(F.broadcast(chosen.where(part)), "doc_id") for part in (~calibrates, calibrates))
 
-    ratios = _ratios(texts.join(F.broadcast(chosen.where(calibrates)), "doc_id", "left_semi"), models)
+    counts = count_grams(most, order)
+    ratios = _ratios(rest, fit_class_models(counts, order, max_grams))
     trials = ratios.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+    models = fit_class_models(counts.union(count_grams(rest, order)), order, max_grams)
     return ToxicityModel(models, *_platt_scaling(trials["ratio"].to_numpy(), trials["label"].to_numpy()))
 
 
@@ -67,8 +67,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _ratios(texts: DataFrame, models: ClassModels) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches, SPELLED_BYTES):
-            ratios, words = models.log_ratios(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ratio": ratios / (words + NEUTRAL_WORDS)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ratio": models.log_ratios(batch["text"])})
 
     return texts.mapInArrow(compare, "doc_id long, ratio double")
 
