@@ -29,6 +29,7 @@ LEAST_HOT_SAMPLES = 4
 # A minimiser is cut into shares of at most about this much of a bucket.
 BUCKET_SHARE = 0.25
 
+PARCELS = "bucket long, bytes binary, doc_id array<long>, start array<int>, salted array<boolean>, size array<int>"
 COUNTED = f"{windows.SPANS}, window binary, copies long"
 
 
@@ -57,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, bucket_bytes: in
     docs = corpus.one_row_per_id(docs)
     texts = corpus.texts_of(docs)
     buckets = _plan_buckets(texts, length, bucket_bytes)
-    sent = texts.mapInArrow(lambda batches: windows.parcels(_deal(batches, length, buckets)), windows.PARCELS)
+    sent = texts.mapInArrow(lambda batches: windows.parcels(_deal(batches, length, buckets)), PARCELS)
     counted = corpus.settle(windows.per_bucket(sent, lambda _, rows: _count_windows(rows, length), COUNTED))
 
     spans = counted.where("window IS NULL")
@@ -115,14 +116,14 @@ def _deal(batches: Iterable[pa.RecordBatch], length: int, buckets: Buckets) -> I
                 "doc_id": doc_ids,
                 "start": starts.astype(np.int32),
                 "salted": hot >= 0,
-                "words": words.strings(first, end),
+                "bytes": words.strings(first, end),
             }
         )
 
 
 def _count_windows(rows: pa.RecordBatch, length: int) -> pa.Table:
     """The spans of windows that repeat within a bucket, and one row with its count for each salted window."""
-    words = Words(rows["words"])
+    words = Words(rows["bytes"])
     counts = words.counts - length + 1
     row, first = arrays.owners(counts), arrays.ranges(words.offsets[:-1], counts)
     identities = words.identities(first, first + length)

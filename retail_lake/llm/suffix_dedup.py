@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from retail_lake.llm import arrays, corpus, windows
 from retail_lake.llm.multikey import sort_strings
 
+PARCELS = "bucket long, bytes binary, doc_id array<long>, start array<int>, lead array<int>, size array<int>"
+
 LEADING_BYTES = 24
 # A doc_id and a start, eight bytes each.
 PLACE_BYTES = 16
@@ -68,7 +70,7 @@ def remove_repeated_bytes(
     docs = corpus.one_row_per_id(docs)
     texts = corpus.texts_of(docs)
     ranges = _sample_ranges(texts, length, bucket_bytes, max_ranges)
-    sent = texts.mapInArrow(lambda batches: windows.parcels(_deal(batches, ranges)), windows.PARCELS)
+    sent = texts.mapInArrow(lambda batches: windows.parcels(_deal(batches, ranges)), PARCELS)
     spans = corpus.settle(windows.per_bucket(sent, lambda bucket, rows: _repeats(bucket, rows, ranges), windows.SPANS))
 
     @F.arrow_udf(f"spans {windows.SPAN_LIST}, kept binary")

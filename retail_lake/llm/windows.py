@@ -4,18 +4,17 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.llm import arrays
 from retail_lake.llm.corpus import with_findings
 
-PARCELS = "bucket long, size long, parcel binary"
 SPANS = "doc_id long, start long, end long"
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
 BUFFER_BYTES = 32 << 20
-ZSTD_LEVEL = 3
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -29,27 +28,24 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def parcels(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Pack rows by their ``bucket`` into compressed parcels, so that the shuffle moves few, small rows."""
+    """Pack stretches of text by their ``bucket``, so that the shuffle moves fewer and smaller rows.
+
+    A parcel has the ``bytes`` of its stretches, compressed together, and lists of their ``size`` and other columns.
+    """
     waiting, size = [], 0
-    for table in tables:
+    for table in filter(len, tables):
         waiting.append(table)
         size += table.nbytes
         if size >= BUFFER_BYTES:
-            yield from _pack(waiting)
+            yield _pack(pa.concat_tables(waiting))
             waiting, size = [], 0
-    yield from _pack(waiting)
+    if waiting:
+        yield _pack(pa.concat_tables(waiting))
 
 
 def per_bucket(sent: DataFrame, work: Callable[[int, pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
-    """Shuffle parcels, and call ``work`` with each bucket's number and all of its rows."""
-
-    def unpack(arrived: pa.Table) -> pa.Table:
-        contents = zip(arrived["parcel"], arrived["size"].to_pylist())
-        streams = (pa.decompress(parcel.as_buffer(), size, "zstd") for parcel, size in contents)
-        rows = pa.concat_batches([batch for stream in streams for batch in pa.ipc.open_stream(stream)])
-        return work(arrived["bucket"][0].as_py(), rows)
-
-    return sent.groupBy("bucket").applyInArrow(unpack, schema)
+    """Shuffle parcels, and call ``work`` with each bucket's number and all of its stretches."""
+    return sent.groupBy("bucket").applyInArrow(lambda key, arrived: work(key[0].as_py(), _unpack(arrived)), schema)
 
 
 def merged_spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
@@ -90,15 +86,20 @@ def without_spans(
     return data[kept], offsets - arrays.offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
 
 
-def _pack(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-    if not sum(map(len, tables)):
-        return
-    rows, codec, packed = pa.concat_tables(tables).combine_chunks(), pa.Codec("zstd", ZSTD_LEVEL), []
-    contents = rows.drop_columns("bucket")
-    for bucket, members in arrays.groups(rows["bucket"].to_numpy()):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, contents.schema) as writer:
-            writer.write(contents.take(members))
-        stream = sink.getvalue()
-        packed.append({"bucket": bucket, "size": stream.size, "parcel": codec.compress(stream, asbytes=True)})
-    yield pa.RecordBatch.from_pylist(packed)
+def _pack(stretches: pa.Table) -> pa.RecordBatch:
+    (rows,) = stretches.sort_by("bucket").combine_chunks().to_batches()
+    borders = np.append(np.flatnonzero(arrays.changes(rows["bucket"].to_numpy())), len(rows))
+    data, offsets = arrays.flat_bytes(rows["bytes"])
+    compressed = pa.array(map(zstandard.ZstdCompressor().compress, np.split(data, offsets[borders[1:-1]])), pa.binary())
+    listed = rows.drop_columns(["bucket", "bytes"]).append_column("size", pa.array(np.diff(offsets), pa.int32()))
+    lists = {name: arrays.list_array(listed[name], borders) for name in listed.column_names}
+    return pa.record_batch({"bucket": rows["bucket"].take(borders[:-1]), "bytes": compressed} | lists)
+
+
+def _unpack(arrived: pa.Table) -> pa.RecordBatch:
+    decompress = zstandard.ZstdDecompressor().decompress
+    data = np.frombuffer(b"".join(decompress(parcel.as_buffer()) for parcel in arrived["bytes"]), np.uint8)
+    lists = arrived.drop_columns(["bucket", "bytes"])
+    columns = {name: lists[name].combine_chunks().flatten() for name in lists.column_names}
+    offsets = arrays.offsets_of(columns.pop("size").to_numpy())
+    return pa.record_batch(columns | {"bytes": arrays.binary_array(data, offsets)})
