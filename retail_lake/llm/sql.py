@@ -77,7 +77,8 @@ EMBEDDING_GROUPS = using(
     FROM embeddings LEFT JOIN reached ON node = vec_id""",
     usable="""
         SELECT vec_id, embedding::DOUBLE[] AS point FROM embeddings
-        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0""",
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+          AND len([x FOR x IN embedding IF x <> 0]) > 0""",
     links="""
         SELECT a.vec_id AS node, b.vec_id AS other FROM usable a, usable b
         WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.point, b.point) >= 0.9""",

@@ -89,8 +89,8 @@ def recurring_lines(texts: Texts, depth: int, recurrence: int, percent: int) ->
 
 def cosines(vectors: Mapping[int, list | None], dimension: int) -> dict[int, dict[int, float]]:
     """The cosine of each usable vector with every other one."""
-    whole = {key: values for key, values in vectors.items() if values and len(values) == dimension}
-    ids = [key for key, values in whole.items() if None not in values and all(map(math.isfinite, values)) and any(values)]
+    whole = {key: values for key, values in vectors.items() if values and None not in values}
+    ids = [key for key, own in whole.items() if len(own) == dimension and all(map(math.isfinite, own)) and any(own)]
     points = np.array([vectors[key] for key in ids])
     norms = np.sqrt((points * points).sum(axis=1))
     rows = ((points * point).sum(axis=1) / (norms * norm) for point, norm in zip(points, norms))
@@ -110,7 +110,8 @@ def fewest_bins(lengths: Sequence[int], capacity: int) -> int:
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 def tiktoken_ids(texts: Texts, ranks: dict[bytes, int], pattern: str) -> dict[int, list[int]]:

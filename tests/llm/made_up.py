@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "One",
     "ONE\ttwo  three\n",
     "one two three",
-    "É é\xa0non-breaking spaces\x1c\x85are no separators",
+    "É é\xa0non-breaking\u2003spaces\x1c\x85are no separators",
     "\x00\x00 nul \x00 bytes \x00" * 12,
     "📦" * 70,
     "a" * 333,

@@ -17,7 +17,7 @@ from tests.llm.made_up import documents, tangled_texts
 from tests.llm.results import by_id
 
 BYTES = [bytes([byte]) for byte in range(256)]
-AWKWARD = [*"as.,'1 \n\t\r\x0b\x1c\x85\xa0  　é€क中📦", "'ll", "  "]
+AWKWARD = [*"as.,'1 \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000é€क中📦", "'ll", "  "]
 
 
 @pytest.fixture(scope="module")

@@ -29,7 +29,8 @@ def test_deduplication(spark, texts):
     assert by_id(remove_repeated_bytes(docs), "spans", "kept") == brute_force.without_repeated_bytes(texts, 100)
     passages = by_id(remove_repeated_passages(docs), "n_words", "spans", "kept")
     assert passages == brute_force.without_repeated_passages(texts, 35)
-    assert by_id(group_near_duplicates(docs), "n_shingles", "component_id", "kept") == brute_force.near_duplicates(texts)
+    groups = by_id(group_near_duplicates(docs), "n_shingles", "component_id", "kept")
+    assert groups == brute_force.near_duplicates(texts)
     assert by_id(remove_recurring_lines(docs, Tree(recurrence=2)), "removed") == {1: [], 2: [1], 3: [], 4: []}
 
 

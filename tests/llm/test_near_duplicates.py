@@ -22,7 +22,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert np.array_equal(set_sketch.merge(sketch_of(range(700)), sketch_of(range(400, 703))), sketch_of(range(703)))
 
 
-@pytest.mark.parametrize("first, second", [(range(900), range(100, 1000)), (range(50), range(200)), (range(3), range(4))])
+@pytest.mark.parametrize(
+    ("first", "second"), [(range(900), range(100, 1000)), (range(50), range(200)), (range(3), range(4))]
+)
 def test_the_likeliest_similarity_is_near_the_true_one(first, second):
     true = len(set(first) & set(second)) / len(set(first) | set(second))
     sizes = np.array([len(first)]), np.array([len(second)])

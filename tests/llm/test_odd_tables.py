@@ -27,6 +27,10 @@ CLASHING = """
 """.split()
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    return packing.pack(packing.cut_into_pieces(docs, queries.vocabulary_file(queries.PACKING_TOKENIZER)))
+
+
 def identify(docs: DataFrame) -> DataFrame:
     return language.identify_languages(language.document_evidence(docs), language.fit_language_model(docs))
 
@@ -36,7 +40,7 @@ def score(docs: DataFrame) -> DataFrame:
 
 
 JOBS = {
-    "packing": lambda docs: packing.pack(packing.cut_into_pieces(docs, queries.vocabulary_file(queries.PACKING_TOKENIZER))),
+    "packing": pack,
     "suffixes": remove_repeated_bytes,
     "neighbours": lambda rows: nearest_neighbours(rows, rows),
     "lines": remove_recurring_lines,

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from retail_lake.llm import corpus, queries
 from retail_lake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity

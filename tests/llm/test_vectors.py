@@ -71,7 +71,9 @@ def test_table_lookups_miss_the_true_distance_by_no_more_than_the_stored_error()
     assert (np.abs(looked_up - true) <= errors[:, None] + 1e-2).all() and errors.mean() < true.mean() / 3
 
 
-@pytest.mark.parametrize("options", [{"threshold": 0.9}, {"threshold": 0.8, "block_rows": 16, "sample_rows": 99}], ids=str)
+@pytest.mark.parametrize(
+    "options", [{"threshold": 0.9}, {"threshold": 0.8, "block_rows": 16, "sample_rows": 99}], ids=str
+)
 def test_groups_equal_brute_force(spread, options):
     vectors = clustered_vectors(600) | odd_vectors()
     found = by_id(group_embeddings(embeddings(spread, vectors), **options), *GROUPS)
