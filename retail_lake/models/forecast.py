@@ -5,11 +5,9 @@ marketplace. A state's forecast is its recent share of that, on the same weekday
 """
 
 from datetime import date
-from itertools import combinations
-from statistics import median
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import or_zero, total
@@ -19,8 +17,7 @@ from retail_lake.schemas import PURCHASED
 
 WEEK = 7
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 26
-# A week counts this much of the week after it in a state's share.
+# Every week of the history counts, each this much of the week after it.
 WEEKLY_DECAY = 0.93
 # A state's own weekly pattern takes over once it has about this many orders on a weekday.
 PATTERN_PRIOR = 500
@@ -32,7 +29,7 @@ def forecast_orders(order_customers: DataFrame, first_day: date, horizon: int =
     day_no = F.datediff(day_of(PURCHASED), F.lit(first_day)).alias("day")
     daily = materialize(order_customers.groupBy("customer_state", day_no).agg(F.count("*").alias("orders"))).dropna()
     weeks = _market_weeks(daily)
-    market_by_weekday = WEEKLY_DECAY ** np.arange(HISTORY_WEEKS, 0, -1) @ weeks
+    market_by_weekday = _weights(weeks) @ weeks
 
     day, weekday = F.col("day"), F.col("day") % WEEK
     share = F.col("recent") / (market_by_weekday.sum() or 1.0)
@@ -49,22 +46,22 @@ def forecast_orders(order_customers: DataFrame, first_day: date, horizon: int =
     )
 
 
-def _is_recent() -> Column:
-    return F.col("day").between(-WEEK * HISTORY_WEEKS, -1)
+def _market_weeks(daily: DataFrame) -> np.ndarray:
+    """The history of all states together, with a row per week and a column per weekday. The calendar bounds it."""
+    orders_by_day = dict(daily.where("day < 0").groupBy("day").sum("orders").collect())
+    market = np.zeros(-(min(orders_by_day, default=0) // WEEK) * WEEK)
+    market[list(orders_by_day)] = list(orders_by_day.values())
+    return market.reshape(-1, WEEK)
 
 
-def _market_weeks(daily: DataFrame) -> np.ndarray:
-    """The recent orders of all states together, with a row per week and a column per weekday."""
-    market = np.zeros(WEEK * HISTORY_WEEKS)
-    for day, orders in daily.where(_is_recent()).groupBy("day").sum("orders").collect():
-        market[day] = orders
-    return market.reshape(HISTORY_WEEKS, WEEK)
+def _weights(weeks: np.ndarray) -> np.ndarray:
+    return WEEKLY_DECAY ** np.arange(len(weeks), 0, -1)
 
 
 def _state_histories(daily: DataFrame, horizon: int) -> DataFrame:
-    """Per state with a history: its decayed recent orders, in all and by weekday, and its orders near the forecast."""
+    """Per state with a history: its decayed orders, in all and by weekday, and its orders near the forecast."""
     day = F.col("day")
-    decayed = F.when(_is_recent(), F.col("orders") * F.pow(WEEKLY_DECAY, -F.floor(day / WEEK)))
+    decayed = F.when(day < 0, F.col("orders") * F.pow(WEEKLY_DECAY, -F.floor(day / WEEK)))
     by_weekday = (total(F.when(F.pmod(day, WEEK) == weekday, decayed)) for weekday in range(WEEK))
     near_forecast = F.when(day.between(-WEEK, horizon), F.struct(day, "orders"))
     states = daily.groupBy("customer_state").agg(
@@ -77,12 +74,18 @@ def _state_histories(daily: DataFrame, horizon: int) -> DataFrame:
 
 
 def _project(weeks: np.ndarray, horizon: int) -> list[float]:
-    """The marketplace's next days: a Theil-Sen line through its weekly totals, which sale peaks do not bend."""
-    totals = np.trim_zeros(weeks.sum(axis=1), "f")
-    if not totals.size:
+    """The marketplace's next days: a weighted Theil-Sen line through its weekly totals, which peaks do not bend."""
+    totals, weights = weeks.sum(axis=1), _weights(weeks)
+    if not weights @ totals:
         return [0.0] * horizon
-    points = list(enumerate(totals, -len(totals)))
-    slope = median([(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)] or [0])
-    level = median(y - slope * x for x, y in points)
-    pattern = weeks.sum(axis=0) / weeks.sum()
+    earlier, later = np.triu_indices(len(totals), 1)
+    slopes = (totals[later] - totals[earlier]) / (later - earlier)
+    slope = _weighted_median(slopes, weights[earlier] * weights[later] * (later - earlier)) if len(slopes) else 0
+    level = _weighted_median(totals - slope * np.arange(-len(totals), 0), weights)
+    pattern = weights @ weeks / (weights @ totals)
     return [float(max(level + slope * (day // WEEK), 0) * pattern[day % WEEK]) for day in range(horizon)]
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]]

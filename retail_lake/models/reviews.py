@@ -2,28 +2,30 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.analytics.reviews import is_high, is_low
-from retail_lake.functions.numbers import within
+from retail_lake.functions.numbers import total, within
 from retail_lake.functions.text import words
 from retail_lake.functions.times import elapsed
 from retail_lake.models.training import TEST_FROM, Learner, held_out, numeric_features, positive_probability
 from retail_lake.operators.joins import lookup
+from retail_lake.operators.lineage import materialize
 from retail_lake.plans.model import is_late
 from retail_lake.schemas import DELIVERED, ESTIMATED, PURCHASED
+from retail_lake.sources.storage import escape_glob
 
 RISK = Learner(
     stages=lambda: [LogisticRegression(regParam=1e-2, maxIter=20, tol=1e-4)],
     prediction=positive_probability,
 )
-SENTIMENT = Learner(
-    stages=lambda: [CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes()],
-    prediction=positive_probability,
-)
+
+# The empty term, which every comment has. Its counts in the sentiment model are those of the comments themselves.
+ANY_COMMENT = ""
+# Log-odds beyond this would overflow, and make no difference.
+MAX_EVIDENCE = 700
 
 
 def predict_low_scores(
@@ -58,8 +60,32 @@ def rate_comments(reviews: DataFrame, model_dir: str, test_from: date = TEST_FRO
         F.when(is_low(), True).when(is_high(), False).alias("is_negative"),
         comment_terms(),
     )
-    examples = comments.withColumn("label", F.when(F.size("terms") > 0, _label("is_negative")))
-    return SENTIMENT.fit_and_score(examples, model_dir, "negativity").drop("label", "terms")
+    comments = materialize(comments)
+    count_terms(comments.where("NOT is_test AND is_negative IS NOT NULL")).write.parquet(model_dir)
+    return score_comments(comments, reviews.sparkSession.read.parquet(escape_glob(model_dir)))
+
+
+def count_terms(labelled: DataFrame) -> DataFrame:
+    """The sentiment model: for every ``term``, how many ``negative`` and ``positive`` comments have it."""
+    is_negative = F.col("is_negative")
+    counts = F.count_if(is_negative).alias("negative"), F.count_if(~is_negative).alias("positive")
+    return labelled.withColumn("term", F.explode(F.array_append("terms", ANY_COMMENT))).groupBy("term").agg(*counts)
+
+
+def score_comments(comments: DataFrame, model: DataFrame) -> DataFrame:
+    """The comments with their ``negativity`` in place of their ``terms``. Terms that the model lacks say nothing."""
+    is_word, negative, positive = F.col("term") != ANY_COMMENT, F.col("negative"), F.col("positive")
+    prior, negative_uses, positive_uses = model.agg(
+        total(F.when(~is_word, negative / (negative + positive))),
+        *(total(F.when(is_word, count + 1)) for count in (negative, positive)),
+    ).first()
+    # Decimals add up alike in any order, so equal texts get equal values.
+    weight = F.log((negative + 1) / (positive + 1) * positive_uses / max(negative_uses, 1)).cast("decimal(18,12)")
+    uses = comments.withColumn("term", F.explode_outer("terms")).drop("terms")
+    weighed = lookup(uses, model.where(is_word).select("term", weight.alias("weight")), "term")
+    odds_against = F.exp(F.least(-total("weight").cast("double"), F.lit(MAX_EVIDENCE)))
+    negativity = prior / (prior + (1 - prior) * odds_against) if prior else F.lit(0.0)
+    return weighed.groupBy(*uses.drop("term").columns).agg(negativity.alias("negativity"))
 
 
 def comment_terms() -> Column:

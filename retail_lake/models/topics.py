@@ -1,10 +1,14 @@
-"""What review comments are about, by latent Dirichlet allocation over their words."""
+"""What review comments are about, by latent Dirichlet allocation over their words.
 
-from operator import itemgetter
+The model is fitted by expectation maximization (Asuncion, Welling, Smyth and Teh, 2009) in full passes over all
+comments. Terms are hashed, so all of them take part and the model's size is bounded. A pass adds up whole numbers,
+which makes the result the same on any cluster.
+"""
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,63 +16,92 @@ from retail_lake.models.reviews import comment_terms
 from retail_lake.operators.frames import spread_out
 from retail_lake.operators.lineage import materialize
 from retail_lake.operators.ranking import top_per_group
-from retail_lake.session import run_concurrently
 
 TOPICS = 5
 TERMS_PER_TOPIC = 8
-VOCABULARY = 20_000
+TERM_CELLS = 1 << 18
 STARTS = 3
-STEPS = 20
-COMMENTS_PER_STEP = 1500
+PASSES = 16
+STEPS_PER_COMMENT = 6
+COMMENTS_AT_ONCE = 1024
+
+# Counts that every topic starts with, in each comment and for each term.
+COMMENT_PRIOR = 0.5
+TERM_PRIOR = 0.1
+# Fractions of a use are counted in this many parts.
+PARTS = 1 << 16
 
-# Comments are short, and with MLlib's sparser priors they stick to the topic that they first fall into.
-COMMENT_PRIOR = 1.0
-TERM_PRIOR = 0.5
+# From comments as lists of cells to the cell, split over topics and likelihood of each use, and the comments' mixtures.
+Explainer = Callable[[pa.Array], tuple[np.ndarray, ...]]
 
 
 def tag_topics(reviews: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Each comment's main ``topic``, from 1, with its share of the comment and the topic's telling words.
 
-    A comment that shares no word with another has no topic.
+    Only a comment without words has no topic.
     """
-    comments = materialize(reviews.where(F.isnotnull("review_comment_message")).select("review_id", comment_terms()))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, minDF=2).fit(comments)
-    if counter.vocabulary:
-        counts = materialize(spread_out(counter.transform(comments), "review_id"))
-        mixtures = _fit(counts, topics, seed).transform(counts).withColumn("shares", vector_to_array("mixture"))
-    else:
-        mixtures = comments.withColumn("shares", F.lit([0.0]))
-
-    share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = F.array_position("shares", share).cast("int")
-    tagged = materialize(mixtures.select("review_id", topic.alias("topic"), share.alias("topic_share"), "terms"))
+    cells = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(TERM_CELLS)))
+    comments = reviews.where(F.isnotnull("review_comment_message")).select("review_id", comment_terms())
+    comments = materialize(spread_out(comments.withColumn("cells", cells), "review_id"))
+    worded, wordless = comments.where("size(terms) > 0"), comments.where("size(terms) = 0")
+    explain = _fit(worded.select("cells"), topics, seed)
+
+    @F.arrow_udf("topic int, topic_share double")
+    def main_topic(lists: pa.Array) -> pa.Array:
+        mixtures = explain(lists)[-1][:, 0]
+        fields = [pa.array(mixtures.argmax(axis=1) + 1, pa.int32()), pa.array(mixtures.max(axis=1))]
+        return pa.StructArray.from_arrays(fields, ["topic", "topic_share"])
+
+    tagged = worded.withColumn("main", main_topic("cells")).select("review_id", "main.*", "terms")
+    tagged = materialize(tagged.unionByName(wordless.drop("cells"), allowMissingColumns=True))
     telling_words = F.get(F.lit(_telling_words(tagged, topics)), F.col("topic") - 1)
     return tagged.drop("terms").withColumn("topic_terms", telling_words)
 
 
-def _fit(counts: DataFrame, topics: int, seed: int) -> LDAModel:
-    """Online variational Bayes, whose steps together draw at least as many comments as there are.
-
-    One start can end with two subjects in one topic, so the most likely of several is kept.
-    """
-    share_per_step = min(1.0, max(1 / STEPS, COMMENTS_PER_STEP / counts.count()))
-    trial = counts.sample(share_per_step, seed=seed)
-
-    def start(number: int) -> tuple[float, LDAModel]:
-        model = LDA(
-            k=topics,
-            maxIter=STEPS,
-            subsamplingRate=share_per_step,
-            learningOffset=1,
-            docConcentration=[COMMENT_PRIOR],
-            optimizeDocConcentration=False,
-            topicConcentration=TERM_PRIOR,
-            topicDistributionCol="mixture",
-            seed=seed * STARTS + number,
-        ).fit(counts)
-        return model.logLikelihood(trial), model
-
-    return max(run_concurrently(counts.sparkSession, start, range(STARTS)).values(), key=itemgetter(0))[1]
+def _fit(comments: DataFrame, topics: int, seed: int) -> Explainer:
+    """One start can end with two subjects in one topic, so several share each pass and the most likely is kept."""
+    cells = np.sort(comments.select(F.explode("cells")).distinct().toArrow()[0].to_numpy())
+    counts, fits = np.random.default_rng(seed).gamma(20, size=(len(cells), STARTS, topics)), np.zeros(STARTS)
+    for _ in range(PASSES if len(cells) else 0):
+        sums = _one_pass(comments, _explainer(cells, counts), (len(cells), STARTS, topics + 1))
+        counts, fits = sums[:, :, :-1] / PARTS, sums[:, :, -1].sum(axis=0)
+    return _explainer(cells, counts[:, [fits.argmax()]])
+
+
+def _explainer(cells: np.ndarray, counts: np.ndarray) -> Explainer:
+    """Reads comments under the topics that follow from ``counts`` by cell, start and topic."""
+    chances = (counts + TERM_PRIOR) / (counts + TERM_PRIOR).sum(axis=0)
+
+    def explain(comments: pa.Array) -> tuple[np.ndarray, ...]:
+        uses, lengths = np.searchsorted(cells, comments.flatten().to_numpy()), comments.value_lengths().to_numpy()
+        in_topics, mixtures = chances[uses], np.full((len(lengths), *chances.shape[1:]), 1 / chances.shape[2])
+        for _ in range(STEPS_PER_COMMENT):
+            joint = in_topics * np.repeat(mixtures, lengths, axis=0)
+            likelihoods = joint.sum(axis=2, keepdims=True)
+            splits = joint / likelihoods
+            mixtures = np.add.reduceat(splits, np.cumsum(lengths) - lengths) + COMMENT_PRIOR
+            mixtures /= mixtures.sum(axis=2, keepdims=True)
+        return uses, splits, likelihoods, mixtures
+
+    return explain
+
+
+def _one_pass(comments: DataFrame, explain: Explainer, shape: tuple[int, int, int]) -> np.ndarray:
+    """By cell and start: the uses that fall to each topic, followed by their log-likelihood."""
+    names = [f"sum_{number}" for number in range(shape[1] * shape[2])]
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), COMMENTS_AT_ONCE):
+                uses, splits, likelihoods, _ = explain(batch["cells"][start : start + COMMENTS_AT_ONCE])
+                np.add.at(sums, uses, np.rint(PARTS * np.dstack((splits, np.log(likelihoods)))).astype(np.int64))
+        used = np.flatnonzero(sums.any(axis=(1, 2)))
+        yield pa.record_batch([used, *sums[used].reshape(-1, len(names)).T], ["cell", *names])
+
+    per_task = comments.mapInArrow(add_up, ", ".join(f"{name} long" for name in ["cell", *names]))
+    totals = per_task.groupBy("cell").sum(*names).toArrow().sort_by("cell")
+    return np.column_stack(totals.columns[1:]).reshape(shape)
 
 
 def _telling_words(tagged: DataFrame, topics: int) -> list[str]:

@@ -114,6 +114,12 @@ def test_held_out_words_and_case_do_not_change_negativity(spark, tmp_path):
     assert negativity["r0"] == negativity["r4"] == negativity["r5"] > negativity["r3"] > negativity["r1"]
 
 
+def test_labelled_comments_without_words_count_toward_the_prior(spark, tmp_path):
+    rows = [(f"r{no}", "o", score, None, "!!") for no, score in enumerate("1115")]
+    rated = reviews.rate_comments(tables_of(spark, reviews=rows).clean("reviews"), str(tmp_path / "model"))
+    assert_rows(rated.select("negativity"), [(0.75,)] * 4)
+
+
 def test_training_rows_of_one_kind_give_a_constant(spark, tmp_path):
     clean = tables_of(spark, reviews=[("a", "o", "1", None, "ruim"), ("b", "o", None, None, "bom")]).clean("reviews")
     assert_rows(reviews.rate_comments(clean, str(tmp_path / "model")).select("negativity"), [(1.0,), (1.0,)])
@@ -138,11 +144,18 @@ def test_the_forecast_follows_trend_and_weekday_and_ignores_a_peak_and_the_futur
     counts = {monday - timedelta(weeks=ago): 30 - ago for ago in range(1, 11)}
     counts |= {monday - timedelta(weeks=4): 200, monday: 999}
     orders = [("SP", day) for day, count in counts.items() for _ in range(count)]
-    orders += [("NEW", monday), ("OLD", date(2001, 1, 1))]
+    frame = small_frame(spark, [*orders, ("NEW", monday)], "customer_state string, order_purchase_timestamp date")
+    result = forecast.forecast_orders(frame, monday, 8).orderBy("forecast_day")
+    assert_rows(result.select("predicted_orders"), zip([30.0, *[0.0] * 6, 31.0]), ordered=True)
+
+
+def test_an_order_of_a_year_ago_still_counts_in_the_forecast(spark):
+    monday = date(2024, 6, 3)
+    orders = [("OLD" if ago == 52 else "SP", monday - timedelta(weeks=ago)) for ago in range(1, 53)]
     frame = small_frame(spark, orders, "customer_state string, order_purchase_timestamp date")
-    result = forecast.forecast_orders(frame, monday, 8).orderBy("customer_state", "forecast_day")
-    expected = [30.0, *[0.0] * 6, 31.0]
-    assert_rows(result.select("predicted_orders"), zip([0.0] * 8 + expected), ordered=True)
+    share = 0.93**52 / sum(0.93**ago for ago in range(1, 53))
+    result = forecast.forecast_orders(frame, monday, 1).select("customer_state", "predicted_orders")
+    assert_rows(result, [("OLD", share), ("SP", 1 - share)])
 
 
 def test_recommendations_are_the_best_by_all_rules(spark, odd_dir):
@@ -182,7 +195,7 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     assert sum(not after[person].isdisjoint(lists[person]) for person in before) >= 1.2 * baseline
 
 
-def test_topics_recover_planted_subjects(spark):
+def test_topics_recover_planted_subjects_under_any_partitioning(spark, spread):
     # Made-up comments: each draws on the words of one subject and on words that all subjects share.
     subjects = {
         "late": "atraso prazo demora correio",
@@ -196,9 +209,10 @@ def test_topics_recover_planted_subjects(spark):
         for subject, terms in subjects.items()
         for no in range(60)
     ]
-    rows += [("none 0", "o", None, None, "📦 12 inédito"), ("absent 0", "o")]
-    tagged = tag_topics(tables_of(spark, reviews=rows).clean("reviews"), topics=3).collect()
+    rows += [("none 0", "o", None, None, "📦 12"), ("rare 0", "o", None, None, "inédito"), ("absent 0", "o")]
+    tagged, again = (tag_topics(tables_of(own, reviews=rows).clean("reviews"), 3).collect() for own in (spark, spread))
+    assert sorted(tagged) == sorted(again)
     topics = brute_force.group((row.review_id.split()[0], (row.topic, row.topic_terms)) for row in tagged)
-    assert topics.pop("none") == {(None, None)} and topics.keys() == subjects.keys()
+    assert topics.pop("none") == {(None, None)} != topics.pop("rare") and topics.keys() == subjects.keys()
     for subject, ((_, terms),) in topics.items():
         assert set(terms.split()[:4]) == set(subjects[subject].split())
