@@ -1,9 +1,16 @@
-"""Finding the pairs of items that share two or more baskets, without pairing up everything in each basket."""
+"""Finding the pairs of items that share two or more baskets, without pairing up everything in each basket.
+
+Such a pair is a four-cycle between items and baskets, and those are best followed from the side of lower degree
+(Chiba and Nishizeki, 1985). An item meets all others of a basket only if it has at least as many baskets as that one
+has items. Where it is *rare*, with fewer, it meets its own other baskets, and only items that meet there are paired.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import ceil_fraction, or_zero
+from retail_lake.functions.numbers import ceil_fraction
 from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
 
@@ -17,36 +24,45 @@ def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
 
 
 def repeated_pairs(members: DataFrame, block: int = ITEMS_PER_BLOCK) -> DataFrame:
-    """All ``item_a < item_b`` that are ``together`` in at least two baskets, with ``baskets_a`` and ``baskets_b``.
+    """All ``item_a < item_b`` that are ``together`` in at least two baskets, with ``baskets_a`` and ``baskets_b``."""
+    counts = candidate_pairs(members, block).groupBy("common", "other").agg(F.count("*").alias("together"))
+    ends = [F.struct(f"{side}.item", f"{side}.baskets") for side in ("common", "other")]
+    a, b = F.least(*ends), F.greatest(*ends)
+    pairs = counts.where("together >= 2").select(a["item"], b["item"], "together", a["baskets"], b["baskets"])
+    return pairs.toDF("item_a", "item_b", "together", "baskets_a", "baskets_b")
+
+
+def candidate_pairs(members: DataFrame, block: int = ITEMS_PER_BLOCK) -> DataFrame:
+    """Pairs of a more ``common`` item and an ``other``. Those in several baskets come once for every ``basket``."""
+    items = members.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets > 1")
+    entries = lookup(members.where("size > 1"), items, "item", how="inner")
+    entries = materialize(entries).withColumn("entry", F.struct("baskets", "item"))
+    is_rare = F.col("baskets") < F.col("size")
+    groups = _meeting_elsewhere(entries.where(is_rare), entries)
+    of_rare_items = _pairs(groups, groups, ["basket", "partner"], block).distinct()
+    return _pairs(entries.where(~is_rare), entries, ["basket"], block).union(of_rare_items)
 
-    This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). With baskets ordered by
-    size, the smaller of two shared baskets is neither item's largest. So each item sits out its largest basket
-    while candidates are formed, and a lookup then adds the one basket that this can have hidden. The result is
-    exact, yet a basket with a third of all rows forms no candidates at all, as it is the largest of all its items.
+
+def _meeting_elsewhere(rare: DataFrame, entries: DataFrame) -> DataFrame:
+    """Groups of two or more rare items that a basket shares with a ``partner``, with each group's ``size``.
+
+    A basket whose groups overlap so much that they would give more pairs than it has makes one group of them all.
     """
-    rank = F.struct("size", "basket")
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.max(rank).alias("largest"))
-    entries = lookup(members.where("size > 1"), items.where("baskets > 1"), "item", how="inner")
-    prefix = entries.where(rank < F.col("largest")).withColumn("entry", F.struct("item", "baskets", "largest"))
+    partners = entries.select("item", F.col("basket").alias("partner"))
+    meetings = materialize(lookup(rare, partners, "item", how="inner").where("basket != partner"))
+    overlaps = meetings.groupBy("basket", "partner").agg(F.count("*").alias("shared")).where("shared > 1")
+    costs = overlaps.groupBy("basket").agg(F.sum(F.pow("shared", 2)).alias("cost"))
+    grouped = lookup(meetings, lookup(overlaps, costs, "basket"), "basket", "partner", how="inner")
+    stay_apart = F.col("cost") < F.pow("size", 2)
+    partner = F.when(stay_apart, F.col("partner")).otherwise(F.col("basket")).alias("partner")
+    size = F.when(stay_apart, F.col("shared")).otherwise(F.col("size")).alias("size")
+    return materialize(grouped.select("basket", partner, size, "entry").distinct())
+
 
-    # What is left of a large basket is cut into blocks, so that its candidates come from many tasks.
+def _pairs(leading: DataFrame, entries: DataFrame, group: Sequence[str], block: int) -> DataFrame:
+    """Each leading entry with the less common ones of its group. A large group is cut into blocks for many tasks."""
     blocks = ceil_fraction(F.col("size"), 1, block)
-    own_block, every_block = F.pmod(F.xxhash64("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    left = prefix.select("basket", own_block.alias("block"), F.col("entry").alias("a"))
-    right = prefix.select("basket", every_block.alias("block"), F.col("entry").alias("b"))
-
-    # Of the two items' largest baskets, only the smaller can hold both.
-    hidden = F.least(F.struct("a.largest", "b.item"), F.struct("b.largest", "a.item"))
-    candidates = (
-        left.join(right, ["basket", "block"])
-        .where("a.item < b.item")
-        .groupBy(
-            *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in ("item", "baskets") for side in "ab"),
-            hidden["largest"]["basket"].alias("basket"),
-            hidden["item"].alias("item"),
-        )
-        .agg(F.count("*").alias("seen"))
-    )
-    checked = lookup(candidates, members.select("basket", "item", F.lit(1).alias("unseen")), "basket", "item")
-    together = (F.col("seen") + or_zero("unseen")).alias("together")
-    return checked.select("item_a", "item_b", together, "baskets_a", "baskets_b").where("together >= 2")
+    own_block, every_block = F.pmod(F.xxhash64("entry"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    left = leading.select(*group, every_block.alias("block"), F.col("entry").alias("common"))
+    right = entries.select(*group, own_block.alias("block"), F.col("entry").alias("other"))
+    return left.join(right, [*group, "block"]).where("common > other").select("basket", "common", "other")

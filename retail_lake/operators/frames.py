@@ -17,6 +17,17 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_names(names: Iterable[str], taken: Iterable[str], prefix: str) -> dict[str, str]:
+    """For each name, one that differs from the taken and the earlier ones by more than case: itself, or prefixed."""
+    used, chosen = {name.lower() for name in taken}, {}
+    for name in names:
+        chosen[name] = name
+        while chosen[name].lower() in used:
+            chosen[name] = f"{prefix}_{chosen[name]}"
+        used.add(chosen[name].lower())
+    return chosen
+
+
 def once(value: Column) -> Column:
     """The value as the output of a generator, which keeps the optimizer from computing it anew for each use."""
     return F.explode(F.array(value))

@@ -1,15 +1,19 @@
 """Algorithms on undirected graphs, given as ``(node, neighbour, weight)`` rows with each link in both directions."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_lake.operators.frames import spread_out
 from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
 
 STEPS_PER_CHECKPOINT = 4
+LINKS_PER_PART = 100_000
 
 
 def both_directions(pairs: DataFrame, first: str, second: str, weight: str) -> DataFrame:
@@ -40,20 +44,45 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(final, components, "leader").drop("leader")
 
 
-def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
+def page_rank(links: DataFrame, steps: int, damping: float, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """Each ``node`` with its ``strength``, the sum of its links' weights, and its weighted PageRank ``score``."""
-    strengths = materialize(links.groupBy("node").agg(F.sum("weight").alias("strength")))
-    uniform = 1 / max(strengths.count(), 1)
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    transitions = materialize(lookup(links, strengths, "node").select("node", "neighbour", share))
-
-    scores = strengths.select("node", F.lit(uniform).alias("score"))
-    score = ((1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    for step in range(1, steps + 1):
-        scores = lookup(transitions, scores, "node").groupBy(F.col("neighbour").alias("node")).agg(score)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return strengths.join(scores, "node")
+    parts = F.ceil(F.count("*") / links_per_part).alias("parts")
+    nodes = materialize(links.groupBy("node").agg(F.sum("weight").alias("strength"), parts))
+    uniform = 1 / max(nodes.count(), 1)
+    scores = nodes.select("node", "parts", F.lit(uniform).alias("score"))
+    damped = (1 - damping) * uniform + damping * F.col("score")
+    with placed_transitions(links, nodes) as transitions:
+        for step in range(1, steps + 1):
+            scores = pass_on(scores, transitions).withColumn("score", damped)
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = materialize(scores)
+    return nodes.join(scores, "node").select("node", "strength", "score")
+
+
+@contextmanager
+def placed_transitions(links: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
+    """The links with their ``share`` of their node, cached in partitions by node and ``part``; a hub has many parts.
+
+    They are also stored, so a partition that is lost with its executor is simply made again.
+    """
+    neighbours = nodes.select(F.col("node").alias("neighbour"), F.col("parts").alias("neighbour_parts"))
+    share, part = F.col("weight") / F.col("strength"), F.pmod(F.xxhash64("neighbour"), "parts")
+    both_ends = lookup(lookup(links, nodes, "node"), neighbours, "neighbour")
+    stored = materialize(both_ends.select("node", part.alias("part"), *neighbours.columns, share.alias("share")))
+    placed = spread_out(stored, "node", "part").sortWithinPartitions("node", "part").persist()
+    try:
+        # The planner relies on the partitioning of a cache only once it is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
+
+
+def pass_on(scores: DataFrame, transitions: DataFrame) -> DataFrame:
+    """What each node receives when all share out their ``score``. Only scores are shuffled, never links."""
+    per_part = scores.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
+    received = transitions.join(per_part, ["node", "part"]).groupBy("neighbour", "neighbour_parts")
+    return received.agg(F.sum(F.col("score") * F.col("share"))).toDF("node", "parts", "score")
 
 
 def _shuffled(node: str, seed: int) -> Column:

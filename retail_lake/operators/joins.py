@@ -24,6 +24,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
     return joined.select(*map(column, facts.columns + added))
 
 
-def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def having_key(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``."""
-    return lookup(rows, keys.select(key).distinct(), key, how="left_semi")
+    return lookup(rows, keys.select(*key).distinct(), *key, how="left_semi")
+
+
+def lacking_key(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` is null or does not occur in ``keys``."""
+    return lookup(rows, keys.select(*key).distinct(), *key, how="left_anti")

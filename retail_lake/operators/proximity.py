@@ -95,8 +95,9 @@ def _open_undecided(frontier: DataFrame, children: DataFrame, radius_km: float)
     nearest_anchor = F.min(distance).over(Window.partitionBy("origin"))
     is_undecided = (reach > 0) & ((distance + reach > radius_km) | (distance - reach <= nearest_anchor))
     marked = frontier.withColumn("parent", F.when(is_undecided, F.col("node.cell")))
-    opened = lookup(marked, children.select("parent", F.col("node").alias("child")), "parent")
-    return opened.select("origin", "lat", "lng", F.coalesce("child", "node").alias("node"))
+    opened = lookup(marked.drop("node").dropna(subset="parent"), children, "parent", how="inner")
+    pair = ("origin", "lat", "lng", "node")
+    return marked.where(F.isnull("parent")).select(*pair).union(opened.select(*pair))
 
 
 def _within_reach(pairs: DataFrame, radius_km: float) -> DataFrame:

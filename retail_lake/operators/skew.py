@@ -17,12 +17,3 @@ def has_hot_key(rows: DataFrame, *key: str) -> bool:
     sizes = rows.select(F.xxhash64(*key).alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
     largest, sampled = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
     return largest >= max(MIN_SAMPLED_ROWS, PARTITION_SHARE * sampled / shuffle_partitions(rows.sparkSession))
-
-
-def clustered(rows: DataFrame, *key: str) -> DataFrame:
-    """The same rows, partitioned by a key unless it is hot.
-
-    All later groupings that include the key then share this one shuffle. With a hot key the rows stay as they are,
-    and each grouping reduces them in every task before a shuffle of its own.
-    """
-    return rows if has_hot_key(rows, *key) else rows.repartition(*key)

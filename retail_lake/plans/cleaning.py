@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.text import location_code
-from retail_lake.operators.dedup import distinct_rows, distinct_stream, keep_first, keep_last
+from retail_lake.operators.dedup import distinct_rows, keep_first, keep_last
 from retail_lake.operators.joins import lookup
 from retail_lake.plans.rules import UNTRANSLATED, rules_for
 from retail_lake.schemas import CATEGORY, LOAD_SEQ, SOURCE_COLUMNS
@@ -38,9 +38,8 @@ def first_versions(rows: DataFrame, source: str) -> DataFrame:
 
 
 def without_repeats(raw: DataFrame) -> DataFrame:
-    """Raw rows that are equal in all source columns, once each. This also works on a stream."""
-    values = raw.drop(LOAD_SEQ)
-    return distinct_stream(values) if values.isStreaming else values.dropDuplicates()
+    """Raw rows that are equal in all source columns, once each."""
+    return raw.drop(LOAD_SEQ).dropDuplicates()
 
 
 def clean_rows(raw: DataFrame, source: str) -> DataFrame:
@@ -68,8 +67,13 @@ def english_names(translation: DataFrame) -> DataFrame:
 
 def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
     """One row per product, with valid measures, a category and, from the clean dictionary, its English name."""
-    products = lookup(clean_rows(raw, "products"), english_names(translation), "product_category_name")
-    return products.fillna({CATEGORY: UNTRANSLATED})
+    return translated(clean_rows(raw, "products"), translation)
+
+
+def translated(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """The products with the English name that the clean dictionary now has for their category."""
+    named = lookup(products.drop(CATEGORY), english_names(translation), "product_category_name")
+    return named.fillna({CATEGORY: UNTRANSLATED})
 
 
 def clean_geolocation(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import total
 from retail_lake.functions.times import day_of, month_key
-from retail_lake.operators.frames import column
+from retail_lake.operators.frames import column, free_names
 from retail_lake.operators.joins import lookup
 from retail_lake.schemas import DELIVERED, ESTIMATED, LINE_KEY, PERSON, PURCHASED
 
@@ -53,9 +53,10 @@ def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     return _with_all_columns(lines, products, "product")
 
 
-def with_orders(lines: DataFrame, order_customers: DataFrame) -> DataFrame:
-    """Add the buyer, status and purchase time of each line's order."""
-    return lookup(lines, order_customers.select("order_id", *ORDER_DETAILS), "order_id")
+def with_orders(lines: DataFrame, order_customers: DataFrame, by_order: bool = False) -> DataFrame:
+    """Add the buyer, status and purchase time of each line's order. Lines partitioned ``by_order`` stay in place."""
+    details = order_customers.select("order_id", *ORDER_DETAILS)
+    return lines.join(details, "order_id", "left") if by_order else lookup(lines, details, "order_id")
 
 
 def with_sellers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -75,6 +76,13 @@ def sales(order_products: DataFrame, order_customers: DataFrame, sellers: DataFr
     return with_month(joined.select(*map(column, order_products.columns), *ORDER_DETAILS, *SELLER_DETAILS))
 
 
+def sales_of_lines(ordered_lines: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+    """The same from lines that have their orders but not their products, whose many columns are joined last."""
+    joined = with_products(with_sellers(ordered_lines, sellers), products)
+    details = (*ORDER_DETAILS, *SELLER_DETAILS)
+    return with_month(joined.select(*map(column, joined.drop(*details).columns), *details))
+
+
 def order_totals(lines: DataFrame, *details: str) -> DataFrame:
     """One row per order with its ``total_precio``, keeping any ``details`` that all lines of an order share."""
     return lines.groupBy("order_id", *details).agg(F.sum("total_precio").alias("total_precio"))
@@ -90,8 +98,11 @@ def is_late() -> Column:
     return day_of(DELIVERED) > day_of(ESTIMATED)
 
 
+def joined_names(facts: DataFrame, dimension: DataFrame, role: str) -> dict[str, str]:
+    """The names of a dimension's columns beside the facts. One that both have gets the role as a prefix."""
+    return free_names((name for name in dimension.columns if name != f"{role}_id"), facts.columns, role)
+
+
 def _with_all_columns(facts: DataFrame, dimension: DataFrame, role: str) -> DataFrame:
-    """Extra columns that both sources happen to have, such as ``updated_at``, get the role as a prefix."""
-    key = f"{role}_id"
-    shared = {name: f"{role}_{name}" for name in dimension.columns if name != key and name in facts.columns}
-    return lookup(facts, dimension.withColumnsRenamed(shared), key)
+    names = joined_names(facts, dimension, role)
+    return lookup(facts, dimension.toDF(*(names.get(name, name) for name in dimension.columns)), f"{role}_id")

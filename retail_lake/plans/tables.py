@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.geo import in_range
 from retail_lake.operators.joins import having_key
-from retail_lake.operators.skew import clustered
+from retail_lake.operators.skew import has_hot_key
 from retail_lake.plans import cleaning, model
 from retail_lake.plans.rules import rules_for
 from retail_lake.schemas import CLEAN, LINE_KEY, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, PURCHASED, RAW, SALES
@@ -76,9 +76,7 @@ class Tables:
     @property
     def sales(self) -> DataFrame:
         """Every order line with its product, order, customer, seller and month."""
-        return self._table(
-            MODEL, SALES, lambda: model.sales(self.order_products, self.order_customers, self.clean("sellers"))
-        )
+        return self._table(MODEL, SALES, self._derive_sales)
 
     @cached_property
     def order_sales(self) -> DataFrame:
@@ -97,13 +95,29 @@ class Tables:
         points = self.clean("geolocation").select(*(F.col(name).alias(short) for name, short in names.items()))
         return points.where(in_range("lat", "lng"))
 
+    @cached_property
+    def _items_by_order(self) -> bool:
+        """Whether the items are derived here and no order is hot, so that they can be partitioned by order at once.
+
+        Repeats, lines, order totals and the join with the orders then share that one shuffle. Otherwise each step
+        reduces or splits a hot order by itself.
+        """
+        if self._is_stored(CLEAN, "order_items"):
+            return False
+        return not has_hot_key(self.raw("order_items").where(F.isnotnull("order_id")), "order_id")
+
     def _derive_clean(self, source: str) -> DataFrame:
         raw = self.raw(source)
-        if source == "order_items":
-            # Repeats, lines and order totals all lie within an order, so one shuffle can serve all three.
-            raw = clustered(raw.where(F.isnotnull("order_id")), "order_id")
+        if source == "order_items" and self._items_by_order:
+            raw = raw.where(F.isnotnull("order_id")).repartition("order_id")
         return clean_table(source, raw, self.clean)
 
+    def _derive_sales(self) -> DataFrame:
+        if self._is_stored(MODEL, ORDER_PRODUCTS):
+            return model.sales(self.order_products, self.order_customers, self.clean("sellers"))
+        lines = model.with_orders(self.order_lines, self.order_customers, self._items_by_order)
+        return model.sales_of_lines(lines, self.clean("sellers"), self.clean("products"))
+
     def _is_stored(self, layer: str, table: str) -> bool:
         return self._lake is not None and self._lake.has(layer, table)
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from retail_lake.operators import cooccurrence, graph, kmeans, proximity, rankin
 from retail_lake.operators.dedup import keep_first
 from retail_lake.operators.frames import replicate, small_frame
 from retail_lake.operators.joins import lookup
+from retail_lake.plans.tables import Tables
 from retail_lake.quality.profiles import heavy_hitters
+from retail_lake.schemas import SOURCE_COLUMNS
 from retail_lake.sources.lake import Lake
 from retail_lake.streaming.runner import read_stream, start
 from tests import brute_force
@@ -50,11 +52,13 @@ def test_a_hot_key_is_split_in_a_stored_batch_of_a_stream(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("third", "is_hot"), [("id", False), ("7", True), ("NULL", True)])
-def test_rows_are_clustered_by_a_key_only_if_it_is_not_hot(spread, third, is_hot):
+def test_a_key_with_a_third_of_the_rows_is_hot(spread, third, is_hot):
     rows = spread.range(0, 30_000, 1, 5).selectExpr("id", f"if(id % 3 = 0, {third}, id DIV 2) AS key")
     assert skew.has_hot_key(rows, "key") is is_hot
-    sizes = [count for _, count in skew.clustered(rows, "key").groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 30_000 and max(sizes) < 7000
+    others = (f"string(id) AS {name}" for name in SOURCE_COLUMNS["order_items"][1:])
+    items = Tables(lambda source: rows.selectExpr("string(key) AS order_id", *others)).clean("order_items")
+    sizes = [count for _, count in items.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows.dropna().count() and max(sizes) < 7000
 
 
 def test_running_totals_carry_across_slices(spread, rng):
@@ -94,7 +98,10 @@ def test_many_copies_of_a_row_are_made_by_several_tasks(spark):
     assert len({task for name, task in copies if name == "hot"}) > 1
 
 
-@pytest.mark.parametrize("large_baskets", [[range(150)], [range(80), range(50, 150), range(0, 150, 3)]])
+@pytest.mark.parametrize(
+    "large_baskets",
+    [[range(150)], [range(80), range(50, 150), range(0, 150, 3)], [range(90), *[range(70), range(30, 90)] * 3]],
+)
 def test_pairs_are_exact_with_large_baskets(spread, rng, large_baskets):
     baskets = [*map(set, large_baskets), *({rng.choice([0, rng.randrange(60)]) for _ in range(5)} for _ in range(200))]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
@@ -110,6 +117,26 @@ def test_a_basket_of_everything_is_not_paired_up(spark):
     assert_rows(cooccurrence.repeated_pairs(cooccurrence.basket_members(frame, "b", "i")), [(7, 8, 2, 2, 2)])
 
 
+@pytest.mark.parametrize(("baskets", "shared"), [(400, 1), (100, 2)])
+def test_candidates_follow_the_result_if_each_item_is_in_two_large_baskets(spark, baskets, shared):
+    rows = [(b, item) for item, two in enumerate([*combinations(range(baskets), 2)] * shared) for b in two]
+    members = cooccurrence.basket_members(small_frame(spark, rows, "b int, i int"), "b", "i")
+    assert cooccurrence.candidate_pairs(members).count() == (shared - 1) * baskets * (baskets - 1)
+
+
+def test_page_rank_splits_a_hub_and_shuffles_no_link_in_a_step(spread):
+    star = spread.range(1, 10).selectExpr("0L AS hub", "id AS leaf", "1 AS w")
+    links = graph.both_directions(star, "hub", "leaf", "w")
+    ranks = graph.page_rank(links, steps=1, damping=0.5, links_per_part=2)
+    assert_rows(ranks, [(0, 9, 0.5), *((leaf, 1, 0.5 / 9) for leaf in range(1, 10))])
+
+    nodes = ranks.withColumn("parts", F.ceil(F.col("strength") / 2))
+    with graph.placed_transitions(links, nodes) as transitions:
+        assert transitions.where("node = 0").select("part").distinct().count() > 1
+        above_the_links = plan_of(graph.pass_on(nodes, transitions)).partition("InMemoryTableScan")[0]
+        assert "Join" in above_the_links and "Exchange" not in above_the_links.partition("Join")[2]
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, rng):
     links = [*pairwise(rng.sample(range(200), 200)), *((1000, leaf) for leaf in range(900, 1000)), (5000, 5001)]
     frame = graph.both_directions(small_frame(spark, links, "a int, b int").withColumn("w", F.lit(1)), "a", "b", "w")
