@@ -28,6 +28,16 @@ LOCAL_FORMS = (
     (padded(r"(\d{4})(\d\d)(\d\d)"), "$1-$2-$3"),
 )
 
+# Forms that are read only on request: yyyy/M/d, M/d/yyyy, d/M/yyyy and d MMM yyyy, each with H:mm or H:mm:ss or alone.
+LOOSE_CLOCK = r"((?: \d\d?:\d\d(?::\d\d)?)?)"
+MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+NAMED_MONTH_FORM = padded(rf"(\d\d?) ([A-Za-z]{{3}}) (\d{{4}}){LOOSE_CLOCK}")
+FURTHER_FORMS = (
+    (padded(rf"(\d{{4}})/(\d\d?)/(\d\d?){LOOSE_CLOCK}"), "$1-$2-$3$4"),
+    (padded(rf"(0?\d|1[0-2])/(\d\d?)/(\d{{4}}){LOOSE_CLOCK}"), "$3-$1-$2$4"),
+    (padded(rf"(\d\d)/(\d\d?)/(\d{{4}}){LOOSE_CLOCK}"), "$3-$2-$1$4"),
+)
+
 HOUR = 3600
 DAY = 24 * HOUR
 
@@ -42,6 +52,19 @@ def read_time(text: Column) -> Column:
     return F.coalesce(_as_time(iso_text), in_utc)
 
 
+def read_time_leniently(text: Column) -> Column:
+    """Like ``read_time``, and else a time in one of the further forms. Month names are English, in any case."""
+    day, name, year, clock = (F.regexp_extract(text, NAMED_MONTH_FORM, group) for group in (1, 2, 3, 4))
+    month = F.array_position(F.lit(MONTH_NAMES), F.lower(name))
+    iso_text = F.when(text.rlike(NAMED_MONTH_FORM), F.format_string("%s-%d-%s%s", year, month, day, clock))
+    for form, iso_order in FURTHER_FORMS:
+        iso_text = iso_text.when(text.rlike(form), F.regexp_replace(text, form, iso_order))
+    return F.coalesce(read_time(text), _as_time(iso_text))
+
+
+TIME_READERS = (read_time, read_time_leniently)
+
+
 def year_bounds(first_year: int, last_year: int) -> tuple[str, str]:
     """The first and last moment of a span of years, as text that a time can be compared with."""
     return f"{first_year:04d}-01-01 00:00:00", f"{last_year:04d}-12-31 23:59:59.999999"

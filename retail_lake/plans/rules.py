@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import Bound, is_within, parse_double, parse_integer, within
 from retail_lake.functions.text import city_form, location_code, lower_case, trimmed, upper_case
-from retail_lake.functions.times import read_time, year_bounds
+from retail_lake.functions.times import read_time, read_time_leniently, year_bounds
 from retail_lake.schemas import ORDER_TIMES, PRODUCT_MEASURES
 from retail_lake.settings import Settings
 
@@ -121,7 +121,8 @@ def rules_for(rows: DataFrame, source: str) -> TableRules:
 @lru_cache(maxsize=8)
 def _all_rules(application: SparkContext, settings: Settings) -> dict[str, TableRules]:
     """Rules are kept per ``application``, as their expressions live in its JVM and take thousands of calls to build."""
-    time = Rule(read_time, *year_bounds(settings.first_year, settings.last_year))
+    time_reader = read_time_leniently if settings.further_time_forms else read_time
+    time = Rule(time_reader, *year_bounds(settings.first_year, settings.last_year))
     return {
         "customers": _address_rules("customer", settings.country),
         "sellers": _address_rules("seller", settings.country),

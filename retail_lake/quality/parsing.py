@@ -1,13 +1,13 @@
 """How the raw columns fare under their cleaning rules. Every raw row counts, repeats included."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import parse_double, parse_integer
 from retail_lake.functions.text import trimmed
-from retail_lake.functions.times import read_time
+from retail_lake.functions.times import TIME_READERS
 from retail_lake.operators.frames import union_all
 from retail_lake.plans.rules import Reader, Rule, session_rules
 from retail_lake.plans.tables import RawTables
@@ -23,18 +23,22 @@ def read_by(*readers: Reader) -> Choice:
 
 def audit_numbers(spark: SparkSession, raw: RawTables) -> DataFrame:
     """Per numeric column: how many values are missing, unreadable, out of range or valid, and the valid extremes."""
-    valid = F.col("valid").cast("double")
-    extremes = F.min(valid).alias("min_value"), F.max(valid).alias("max_value")
-    columns = _columns(spark, raw, read_by(parse_double, parse_integer))
-    return union_all(_outcomes(*column, *extremes) for column in columns)
+
+    def extremes(valid: Column) -> list[Column]:
+        return [F.min(valid).cast("double").alias("min_value"), F.max(valid).cast("double").alias("max_value")]
+
+    return union_all(_outcomes(*table, extremes) for table in _chosen(spark, raw, read_by(parse_double, parse_integer)))
 
 
 def audit_times(spark: SparkSession, raw: RawTables) -> DataFrame:
     """Per time column: how many values are missing, unreadable, out of range or valid, and the valid span."""
-    # The accepted years bound the set of months.
-    months = F.size(F.collect_set(F.trunc("valid", "month"))).cast("long")
-    span = F.min("valid").alias("earliest"), F.max("valid").alias("latest"), months.alias("month_count")
-    return union_all(_outcomes(*column, *span) for column in _columns(spark, raw, read_by(read_time)))
+
+    def span(valid: Column) -> list[Column]:
+        # The accepted years bound the set of months.
+        months = F.size(F.collect_set(F.trunc(valid, "month"))).cast("long")
+        return [F.min(valid).alias("earliest"), F.max(valid).alias("latest"), months.alias("month_count")]
+
+    return union_all(_outcomes(*table, span) for table in _chosen(spark, raw, read_by(*TIME_READERS)))
 
 
 def rule_effects(spark: SparkSession, raw: RawTables, choice: Choice, instead: Reader | None = None) -> DataFrame:
@@ -50,29 +54,39 @@ def rule_effects(spark: SparkSession, raw: RawTables, choice: Choice, instead: R
         clean_value = shown.in_range(F.col("value")).alias("clean_value")
         return values.select(*_names(source, name), "raw_value", clean_value, "row_count")
 
-    return union_all(effect(*column) for column in _columns(spark, raw, choice))
+    tables = _chosen(spark, raw, choice)
+    return union_all(effect(rows, source, *column) for rows, source, rules in tables for column in rules.items())
 
 
-def _columns(spark: SparkSession, raw: RawTables, choice: Choice) -> Iterator[tuple[DataFrame, str, str, Rule]]:
-    """The raw table, source, name and rule of each chosen column."""
+def _chosen(spark: SparkSession, raw: RawTables, choice: Choice) -> Iterator[tuple[DataFrame, str, dict[str, Rule]]]:
+    """Each raw table that has chosen columns, with its source and the rules of those columns."""
     for source, rules in session_rules(spark).items():
-        for name, rule in rules.columns.items():
-            if choice(rule):
-                yield raw(source), source, name, rule
-
-
-def _outcomes(rows: DataFrame, source: str, name: str, rule: Rule, *figures: Column) -> DataFrame:
-    """One row that counts a column's values by outcome, with further ``figures`` over those that are ``valid``."""
-    text = F.col(name)
-    values = rows.select(trimmed(text).alias("text"), rule.read(text).alias("value"))
-    return values.withColumn("valid", rule.in_range(F.col("value"))).agg(
-        *_names(source, name),
-        (F.count("*") - F.count("text")).alias("missing_count"),
-        (F.count("text") - F.count("value")).alias("unreadable_count"),
-        (F.count("value") - F.count("valid")).alias("out_of_range_count"),
-        F.count("valid").alias("valid_count"),
-        *figures,
-    )
+        if chosen := {name: rule for name, rule in rules.columns.items() if choice(rule)}:
+            yield raw(source), source, chosen
+
+
+def _outcomes(
+    rows: DataFrame, source: str, rules: Mapping[str, Rule], figures: Callable[[Column], list[Column]]
+) -> DataFrame:
+    """From one scan, a row per column that counts its values by outcome, with further ``figures`` of the valid ones."""
+
+    def reading(name: str) -> Column:
+        return F.struct(trimmed(F.col(name)).alias("text"), rules[name].read(F.col(name)).alias("value")).alias(name)
+
+    def counts(name: str) -> Column:
+        text, value = F.col(name)["text"], F.col(name)["value"]
+        valid = rules[name].in_range(value)
+        return F.struct(
+            *_names(source, name),
+            (F.count("*") - F.count(text)).alias("missing_count"),
+            (F.count(text) - F.count(value)).alias("unreadable_count"),
+            (F.count(value) - F.count(valid)).alias("out_of_range_count"),
+            F.count(valid).alias("valid_count"),
+            *figures(valid),
+        )
+
+    totals = rows.select(*map(reading, rules)).agg(F.array(*map(counts, rules)).alias("columns"))
+    return totals.select(F.inline("columns"))
 
 
 def _names(source: str, name: str) -> tuple[Column, Column]:

@@ -11,6 +11,7 @@ from retail_lake.functions.times import FIRST_YEAR, LAST_YEAR
 FIRST_YEAR_SETTING = "spark.retail_lake.firstYear"
 LAST_YEAR_SETTING = "spark.retail_lake.lastYear"
 COUNTRY_SETTING = "spark.retail_lake.country"
+FURTHER_TIME_FORMS_SETTING = "spark.retail_lake.furtherTimeForms"
 
 
 class InvalidSetting(ValueError):
@@ -19,11 +20,12 @@ class InvalidSetting(ValueError):
 
 @dataclass(frozen=True)
 class Settings:
-    """The years, both included, outside which a time counts as corrupt, and the country of location codes."""
+    """The years outside which a time is corrupt, the country of location codes, and how leniently times are read."""
 
     first_year: int
     last_year: int
     country: str
+    further_time_forms: bool
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":
@@ -31,7 +33,10 @@ class Settings:
         first, last = _year(spark, FIRST_YEAR_SETTING, FIRST_YEAR), _year(spark, LAST_YEAR_SETTING, LAST_YEAR)
         if first > last:
             raise InvalidSetting(f"No time lies in the years {first} to {last}; check {LAST_YEAR_SETTING}.")
-        return cls(first, last, spark.conf.get(COUNTRY_SETTING, COUNTRY))
+        further_forms = spark.conf.get(FURTHER_TIME_FORMS_SETTING, "false").lower()
+        if further_forms not in ("true", "false"):
+            raise InvalidSetting(f"{FURTHER_TIME_FORMS_SETTING} must be true or false, not '{further_forms}'.")
+        return cls(first, last, spark.conf.get(COUNTRY_SETTING, COUNTRY), further_forms == "true")
 
 
 def _year(spark: SparkSession, setting: str, default: int) -> int:

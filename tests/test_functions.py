@@ -75,6 +75,14 @@ CASES = {
         **dict.fromkeys(["2020-01-01 24:00:00", "2020-01-01 23:59:60", "2020-01-01 00:00+18:01", "2020-01-01Z"]),
         **dict.fromkeys(["2020-1-1", "2020", "2020-01", "2020-01-01 10", "2020-01-01 10:00:00.1234567", "now", ""]),
     },
+    times.read_time_leniently: {
+        "2024-03-05T10:30Z": datetime(2024, 3, 5, 10, 30),
+        "05/03/2024 10:30": datetime(2024, 5, 3, 10, 30),
+        "13/03/2024 1:30:59": datetime(2024, 3, 13, 1, 30, 59),
+        " 2022/9/11 0:30\t": datetime(2022, 9, 11, 0, 30),
+        "29 fEB 2024": datetime(2024, 2, 29),
+        **dict.fromkeys(["29 Feb 2023", "5 March 2024", "5 Xyz 2024", "1/2/2024 24:00", "1/2/2024 10:5"]),
+    },
 }
 
 

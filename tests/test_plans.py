@@ -7,6 +7,7 @@ import pytest
 from retail_lake.functions.times import USUAL_TIME
 from retail_lake.plans import model, reports
 from retail_lake.plans.tables import Tables, open_tables
+from retail_lake.quality import parsing
 from retail_lake.schemas import SOURCE_COLUMNS, SOURCES
 from retail_lake.sources import landing
 from retail_lake.sources.snapshot import Snapshot
@@ -53,6 +54,21 @@ def test_repeats_lines_and_order_totals_share_one_shuffle_unless_an_order_is_hot
     assert dict(even.collect())["1"] == 3 + 4 + 5 and dict(skewed.collect())["0"] == sum(range(0, 9000, 3))
 
 
+def test_the_sales_lines_are_shuffled_three_times_and_get_their_products_last(spread, sample_dir):
+    def shuffles_of_items(plan) -> list[str]:
+        children = (plan.children().apply(number) for number in range(plan.children().size()))
+        below = [shuffles_of_items(child) for child in children if "freight_value" in child.toString()]
+        return re.findall(r"^Exchange .*?(\w+_id)#", plan.simpleString(25)) + sum(below, [])
+
+    plan = open_tables(spread, sample_dir).sales._jdf.queryExecution().executedPlan().initialPlan()
+    assert shuffles_of_items(plan) == ["product_id", "seller_id", "order_id"]
+
+
+def test_the_parse_audits_scan_each_table_once(spread, tables):
+    audits = parsing.audit_numbers, parsing.audit_times
+    assert [plan_of(audit(spread, tables.raw)).count("FileScan") for audit in audits] == [5, 3]
+
+
 def test_a_range_check_does_not_parse_the_text_again(tables):
     plan = tables.clean("order_items")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(USUAL_TIME) == 1

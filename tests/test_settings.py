@@ -8,7 +8,13 @@ import pytest
 from retail_lake.plans.rules import session_rules
 from retail_lake.quality.parsing import audit_times
 from retail_lake.schemas import KEYED_SOURCES, REPORT, raw_schema
-from retail_lake.settings import COUNTRY_SETTING, FIRST_YEAR_SETTING, LAST_YEAR_SETTING, Settings
+from retail_lake.settings import (
+    COUNTRY_SETTING,
+    FIRST_YEAR_SETTING,
+    FURTHER_TIME_FORMS_SETTING,
+    LAST_YEAR_SETTING,
+    Settings,
+)
 from retail_lake.sources.lake import Lake
 from retail_lake.streaming.orders import HOURLY_ORDERS, count_hourly_orders
 from retail_lake.streaming.runner import read_stream
@@ -54,6 +60,14 @@ def test_all_location_codes_use_the_country(later):
     assert [tables.clean(source).first()[-1] for source in ("customers", "sellers", "geolocation")] == ["PT-LX"] * 3
 
 
+def test_further_time_forms_are_read_only_on_request(spark):
+    lenient = session_with(spark, {FURTHER_TIME_FORMS_SETTING: "true"})
+    for session, expected in ((spark, None), (lenient, datetime(2024, 5, 3, 10, 30))):
+        tables = tables_of(session, orders=[("o", "c", None, "05/03/2024 10:30")])
+        assert tables.clean("orders").first().order_purchase_timestamp == expected
+        assert audit_times(session, tables.raw).first().latest == expected
+
+
 def test_years_in_the_wrong_order_are_refused(spark):
     with pytest.raises(ValueError, match="2000 to 1999"):
         Settings.of(session_with(spark, {LAST_YEAR_SETTING: "1999"}))
