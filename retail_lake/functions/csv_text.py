@@ -1,7 +1,8 @@
 """The CSV dialect of the sources, as column expressions.
 
 Commas separate fields and records end in LF or CRLF. A field in double quotes keeps its commas and line breaks
-exactly, ``""`` in it is one quote, and a backslash is ordinary. Empty lines are not records.
+exactly, ``""`` in it is one quote, and a backslash is ordinary. A quote is special only as a field's first character,
+and text after the closing one continues the field. Empty lines are not records.
 """
 
 from pyspark.sql import Column
@@ -34,6 +35,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # All repetition is possessive, so matching takes linear time and no stack, however long a field is.
 FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){FIELD}(?:,{FIELD})*+"
+QUOTED_PART = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
+CUT_OFF = rf'\A{BYTE_ORDER_MARK}?+(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+[,\n])*+"(?:[^"]++|"")*+\z'
 
 
 def split_records(content: Column) -> Column:
@@ -50,7 +53,12 @@ def split_fields(record: Column) -> Column:
 def unquoted(field: Column) -> Column:
     """The text that a field stands for."""
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted, rest = (F.regexp_extract(field, QUOTED_PART, group) for group in (1, 2))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.endswith('"') & ~inner.contains('"'), inner)
+        .otherwise(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
+    )
 
 
 def first_record(content: Column) -> Column:
@@ -63,6 +71,16 @@ def column_names(header: Column) -> Column:
     return F.transform(split_fields(header), unquoted)
 
 
+def places_in(header: Column, names: Column) -> Column:
+    """Where, from 0, each of the names first stands among those of a header, or -1."""
+    return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+
+def is_cut_off(content: Column) -> Column:
+    """Whether a whole file's text ends inside a quoted field."""
+    return content.rlike(CUT_OFF)
+
+
 def is_null_token(text: Column) -> Column:
     """Whether a field is empty or a placeholder for a missing value."""
     return text.isin("", *NULL_TOKENS)

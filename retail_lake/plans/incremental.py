@@ -1,49 +1,51 @@
 """Bringing stored tables up to date with delivered files, at a cost that follows the delivery.
 
+Records go to the raw layer first, and all else is derived from there, so an updated lake equals one that is rebuilt.
 Stored tables are only scanned and filtered by the delivered keys; they are not rewritten. Every step replaces rows
 by key, and the keys come from the delivery rather than from what looks new. So a job that stopped anywhere can
 simply be run again with the same files.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.operators.dedup import keep_last
-from retail_lake.operators.frames import column, union_all
-from retail_lake.operators.joins import having_key, lookup
+from retail_lake.operators.frames import small_frame, union_all
+from retail_lake.operators.joins import having_key
 from retail_lake.operators.lineage import materialize
-from retail_lake.plans import cleaning, model
-from retail_lake.schemas import CLEAN, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, SALES, SOURCE_COLUMNS, STATE
+from retail_lake.plans import cleaning, ingest, model, stages
+from retail_lake.plans.reports import REPORTS
+from retail_lake.plans.rules import rules_for
+from retail_lake.plans.tables import clean_table
+from retail_lake.schemas import (
+    CLEAN,
+    KEYED_SOURCES,
+    LINE_KEY,
+    LOAD_SEQ,
+    MODEL,
+    ORDER_CUSTOMERS,
+    ORDER_PRODUCTS,
+    RAW,
+    REPORT,
+    SALES,
+    SOURCE_COLUMNS,
+    STATE,
+)
 from retail_lake.session import run_concurrently
 from retail_lake.sources import landing
 from retail_lake.sources.lake import Lake
 
+TRADE_SOURCES = ("customers", "orders", "order_items")
+TRANSLATION = "category_translation"
 
-@dataclass(frozen=True)
-class Notes:
-    """What earlier updates of a table have to pass on to later ones. Rebuilding that table makes the notes void."""
+# The file from which each merged order was taken.
+MERGED_FILES = "merged_order_files"
 
-    lake: Lake
-    name: str
-    key: str
-    table_run: int
-
-    def are_valid(self) -> bool:
-        """Whether there are notes, and they are about the table as it is now."""
-        return self.lake.written_by(STATE, self.name) >= self.table_run
-
-    def read(self) -> DataFrame:
-        """The notes as stored."""
-        return self.lake.read(STATE, self.name)
-
-    def add(self, rows: DataFrame) -> None:
-        """Store rows in place of those with the same key."""
-        if self.are_valid():
-            self.lake.upsert(STATE, self.name, rows, self.key)
-        else:
-            self.lake.write(STATE, self.name, rows)
+# Amounts that are no further apart have not changed.
+AMOUNT_TOLERANCE = 1e-6
 
 
 def latest_orders(files: DataFrame) -> DataFrame:
@@ -60,18 +62,19 @@ def latest_orders(files: DataFrame) -> DataFrame:
 def merge_orders(lake: Lake, files: DataFrame) -> DataFrame:
     """Add delivered orders to the stored clean orders, replacing the stored row of an order whole.
 
-    An order is left alone if an earlier merge took it from a later file. Returns ``order_id``, ``source_file_id``
-    and ``change_type`` (inserted, updated or unchanged) for each order that was merged.
+    An order is left alone if a merge since the table was built took it from a later file. The raw orders, if the
+    lake holds them, get the records too. Returns ``order_id``, ``source_file_id`` and ``change_type`` (inserted,
+    updated or unchanged) for each order that was merged.
     """
-    stored = lake.read(CLEAN, "orders")
-    merged_files = Notes(lake, "merged_order_files", "order_id", lake.written_by(CLEAN, "orders"))
-    latest = latest_orders(files)
-    if merged_files.are_valid():
-        latest = latest.join(merged_files.read().toDF("order_id", "merged_file_id"), "order_id", "left")
-        latest = latest.where(F.coalesce(F.col("source_file_id") >= F.col("merged_file_id"), F.lit(True)))
-    delivered = materialize(latest)
-    merged_files.add(delivered.select("order_id", "source_file_id"))
-    lake.upsert(CLEAN, "orders", _shaped_like(stored, delivered), "order_id")
+    stored, latest = lake.read(CLEAN, "orders"), latest_orders(files)
+    if lake.has(RAW, "orders"):
+        ingest.append_deliveries(lake, files, "orders")
+    if lake.written_by(STATE, MERGED_FILES) < lake.written_by(CLEAN, "orders"):
+        lake.write(STATE, MERGED_FILES, small_frame(lake.spark, [], "order_id string, source_file_id long"))
+    latest = latest.join(lake.read(STATE, MERGED_FILES).toDF("order_id", "merged_file_id"), "order_id", "left")
+    delivered = materialize(latest.where("merged_file_id IS NULL OR source_file_id >= merged_file_id"))
+    lake.upsert(STATE, MERGED_FILES, delivered.select("order_id", "source_file_id"), "order_id")
+    lake.upsert(CLEAN, "orders", delivered.select(*SOURCE_COLUMNS["orders"]), "order_id")
 
     version = F.struct(*SOURCE_COLUMNS["orders"])
     before = having_key(stored, delivered, "order_id").select("order_id", version.alias("before"))
@@ -79,68 +82,126 @@ def merge_orders(lake: Lake, files: DataFrame) -> DataFrame:
     return delivered.join(before, "order_id", "left").select("order_id", "source_file_id", change.alias("change_type"))
 
 
-def update_sales(lake: Lake, files: DataFrame, raw_items: DataFrame | None = None) -> None:
-    """Apply delivered customers, orders and items to the stored sales table, as if they followed the raw rows.
-
-    The first version of an order or customer still wins, and a repeat of a known item adds nothing. All lines of
-    an order that the delivery touches are computed anew, which also repairs lines whose order or customer came
-    late. Clean items and the other model tables are kept in step if the lake holds them.
+def update_lake(lake: Lake, files: DataFrame) -> DataFrame:
+    """Apply delivered files of any source to the raw and clean layers, and to the model tables and reports it holds.
 
-    ``raw_items`` is the raw table that the lake was built from, if that is not the lake's own.
+    Files that cannot be loaded are quarantined. The first version of a key in delivery order wins, however the files
+    are grouped into updates, and late customers, sellers, products and translations repair old sales. Returns, per
+    source with records, its ``delivered_rows``, the ``rejected_rows`` among them, and the clean ``written_rows``.
     """
-    raw_items = lake.raw("order_items") if raw_items is None else raw_items
+    loadable = ingest.screen_deliveries(lake, files)
+    sources = landing.delivered_sources(loadable)
+    for source in sources:
+        lake.require(RAW, source)
+        lake.require(CLEAN, source)
+
+    def append(source: str) -> DataFrame:
+        return materialize(ingest.append_deliveries(lake, loadable, source))
+
+    delivered = run_concurrently(lake.spark, append, sources)
+    written, changed = _update_clean(lake, delivered)
+    if causes := _orders_affected(lake, changed):
+        _replace_orders(lake, materialize(union_all(rows.select("order_id") for rows in causes).distinct()))
+        if reports := [table for table in REPORTS if lake.has(REPORT, table)]:
+            stages.report(lake, reports)
+    return _update_summary(lake, delivered, written)
+
+
+def update_sales(lake: Lake, files: DataFrame) -> DataFrame:
+    """Like ``update_lake``, for the files of customers, orders and items only."""
     lake.require(MODEL, SALES)
-    # A later repeat of a delivered item can only be recognized by its raw text.
-    items_run = lake.written_by(CLEAN, "order_items") or lake.written_by(MODEL, SALES)
-    delivered_items = Notes(lake, "delivered_order_items", "file_id", items_run)
-
-    def take_in(source: str) -> DataFrame:
-        if source != "order_items":
-            return _add_new_keys(lake, files, source)
-        items = materialize(cleaning.accepted(landing.read_records(files, source), source).drop("record_no"))
-        delivered_items.add(items)
-        return items
-
-    delivered = run_concurrently(lake.spark, take_in, ["customers", "orders", "order_items"])
-    orders = lake.read(CLEAN, "orders")
-    causes = (delivered["orders"], delivered["order_items"], having_key(orders, delivered["customers"], "customer_id"))
-    touched = materialize(union_all(rows.select("order_id") for rows in causes).distinct())
-
-    all_items = union_all([raw_items, delivered_items.read().drop("file_id")])
-    inputs = {
-        "items": cleaning.clean_rows(having_key(all_items, touched, "order_id"), "order_items"),
-        "orders": having_key(orders, touched, "order_id"),
-    }
-    _replace_orders(lake, **run_concurrently(lake.spark, lambda name: materialize(inputs[name]), inputs))
+    return update_lake(lake, files.where(F.col("dataset").isin(*TRADE_SOURCES)))
+
 
+def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sales lines that are new or differ, each whole ``before`` and ``after``, with its ``changed_columns``."""
 
-def _add_new_keys(lake: Lake, files: DataFrame, source: str) -> DataFrame:
-    """Add the delivered rows whose key the clean table lacks, and return all delivered rows."""
-    key, stored = SOURCE_COLUMNS[source][0], lake.read(CLEAN, source)
-    delivered = materialize(cleaning.clean_rows(landing.read_raw(files, source), source))
-    known = having_key(stored.select(key), delivered, key)
-    lake.upsert(CLEAN, source, _shaped_like(stored, lookup(delivered, known, key, how="left_anti")), key)
-    return delivered
+    def if_changed(name: str, data_type: str) -> Column:
+        old, new = F.col("before")[name], F.col("after")[name]
+        is_close = F.abs(new - old) <= AMOUNT_TOLERANCE if data_type == "double" else F.lit(False)
+        return F.when(old.eqNullSafe(new) | is_close, None).otherwise(name)
 
+    old = having_key(before, after, "order_id").select(*LINE_KEY, F.struct("*").alias("before"))
+    new = after.select(*LINE_KEY, F.struct("*").alias("after"))
+    names = F.concat_ws(",", *(if_changed(*typed) for typed in sorted(after.dtypes)))
+    compared = new.join(old, list(LINE_KEY), "left").withColumn("changed_columns", F.when(F.isnotnull("before"), names))
+    return compared.where(~F.col("changed_columns").eqNullSafe(""))
 
-def _replace_orders(lake: Lake, items: DataFrame, orders: DataFrame) -> None:
-    """Given all clean rows of some orders, replace what the lake derives from them."""
+
+def _update_clean(lake: Lake, delivered: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """By delivered source: the rows written to its clean table, and those that matter to the model.
+
+    The two differ only for the dictionary, which matters through the products that it renames.
+    """
+    entries, renamed = {}, {}
+    if TRANSLATION in delivered:
+        entries = stages.clean(lake, [TRANSLATION])
+        new_entries = having_key(entries[TRANSLATION], delivered[TRANSLATION], LOAD_SEQ)
+        products = having_key(lake.read(CLEAN, "products"), new_entries, "product_category_name")
+        renamed[TRANSLATION] = materialize(cleaning.translated(products, entries[TRANSLATION]))
+        lake.upsert(CLEAN, "products", renamed[TRANSLATION], "product_id")
+
+    def update(source: str) -> DataFrame:
+        key = SOURCE_COLUMNS[source][0]
+        raw = _deciding_rows(lake.raw(source), delivered[source], source, key)
+        rows = materialize(clean_table(source, raw, partial(lake.read, CLEAN)))
+        lake.upsert(CLEAN, source, rows, key)
+        return rows
+
+    others = run_concurrently(lake.spark, update, [source for source in delivered if source != TRANSLATION])
+    return others | entries, others | renamed
+
+
+def _deciding_rows(raw: DataFrame, delivered: DataFrame, source: str, key: str) -> DataFrame:
+    """The raw rows behind the clean rows that a delivery can have changed. A later version of a key changes none."""
+    if source == "geolocation":
+        raw, delivered = (rows.withColumn(key, rules_for(raw, source).read(key)) for rows in (raw, delivered))
+    rows = having_key(raw, delivered, key)
+    if source in KEYED_SOURCES:
+        return having_key(cleaning.first_versions(cleaning.accepted(rows, source), source), delivered, LOAD_SEQ)
+    return rows
+
+
+def _orders_affected(lake: Lake, changed: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Rows whose ``order_id`` names the orders that depend on changed clean rows."""
+    links = {
+        "customers": ("orders", "customer_id"),
+        "sellers": ("order_items", "seller_id"),
+        "products": ("order_items", "product_id"),
+        TRANSLATION: ("order_items", "product_id"),
+    }
+    direct = [changed[source] for source in ("orders", "order_items") if source in changed]
+    linked = ((changed[source], *link) for source, link in links.items() if source in changed)
+    return direct + [having_key(lake.read(CLEAN, table), rows, key) for rows, table, key in linked]
+
+
+def _replace_orders(lake: Lake, order_ids: DataFrame) -> None:
+    """Compute all model rows of some orders anew from the clean layer."""
 
     def needed(source: str, rows: DataFrame) -> DataFrame:
         return having_key(lake.read(CLEAN, source), rows, SOURCE_COLUMNS[source][0])
 
-    order_customers = model.with_customers(orders, needed("customers", orders))
-    order_products = model.with_products(model.order_lines(items), needed("products", items))
+    def with_details(source: str) -> DataFrame:
+        rows = materialize(needed(source, order_ids))
+        if source == "orders":
+            return materialize(model.with_customers(rows, needed("customers", rows)))
+        return materialize(model.with_products(model.order_lines(rows), needed("products", rows)))
+
+    order_customers, order_products = run_concurrently(lake.spark, with_details, ["orders", "order_items"]).values()
     changes = {
-        (CLEAN, "order_items"): items,
-        (MODEL, ORDER_CUSTOMERS): order_customers,
-        (MODEL, ORDER_PRODUCTS): order_products,
-        (MODEL, SALES): model.sales(order_products, order_customers, needed("sellers", items)),
+        ORDER_CUSTOMERS: order_customers,
+        ORDER_PRODUCTS: order_products,
+        SALES: model.sales(order_products, order_customers, needed("sellers", order_products)),
     }
-    held = [name for name in changes if lake.has(*name)]
-    run_concurrently(lake.spark, lambda name: lake.upsert(*name, changes[name], "order_id"), held)
-
-
-def _shaped_like(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows with the columns of a stored table, which may have more than the source's own."""
-    return union_all([stored.limit(0), rows]).select(*map(column, stored.columns))
+    held = [table for table in changes if lake.has(MODEL, table)]
+    run_concurrently(lake.spark, lambda table: lake.upsert(MODEL, table, changes[table], "order_id"), held)
+
+
+def _update_summary(lake: Lake, delivered: Mapping[str, DataFrame], written: Mapping[str, DataFrame]) -> DataFrame:
+    figures = ("delivered_rows", "rejected_rows", "written_rows")
+    flags = [small_frame(lake.spark, [], ", ".join(["table_name string", *(f"{name} boolean" for name in figures)]))]
+    for source, rows in delivered.items():
+        name, is_rejected = F.lit(source).alias("table_name"), rules_for(rows, source).defect().isNotNull()
+        flags.append(rows.select(name, F.lit(True).alias("delivered_rows"), is_rejected.alias("rejected_rows")))
+        flags.append(written[source].select(name, F.lit(True).alias("written_rows")))
+    return union_all(flags).groupBy("table_name").agg(*(F.count_if(name).alias(name) for name in figures))

@@ -6,13 +6,27 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.functions.csv_text import column_names, first_record
+from retail_lake.operators.frames import free_names, small_frame, union_all
+from retail_lake.operators.joins import KEY_HASH, having_key, lacking_key
+from retail_lake.operators.lineage import materialize
 from retail_lake.operators.ranking import with_position
-from retail_lake.schemas import LOAD_SEQ, RAW, SOURCE_COLUMNS, SOURCES
+from retail_lake.plans.model import LINE_FIGURES, ORDER_DETAILS, SELLER_DETAILS
+from retail_lake.schemas import (
+    CATEGORY,
+    FEED,
+    FILE_KEY,
+    LINE_KEY,
+    LOAD_SEQ,
+    ORIGIN,
+    QUARANTINE,
+    RAW,
+    SOURCE_COLUMNS,
+    SOURCES,
+)
 from retail_lake.session import run_concurrently
 from retail_lake.sources import csv_files, landing
-from retail_lake.sources.csv_files import CsvFile, MalformedCsv
-from retail_lake.sources.lake import Lake
+from retail_lake.sources.csv_files import CsvFiles, MalformedCsv
+from retail_lake.sources.lake import BATCH_NO, Lake
 from retail_lake.sources.storage import find_paths
 
 log = logging.getLogger(__name__)
@@ -21,8 +35,14 @@ log = logging.getLogger(__name__)
 MANIFEST = {source: f"*{source}*.{{csv,csv.gz}}" for source in SOURCES}
 MANIFEST["category_translation"] = "*translation*.{csv,csv.gz}"
 
-# More names than this in all headers together means that files begin with data instead of a header.
-MAX_HEADER_NAMES = 2000
+# The quarantine table of delivered files.
+UNLOADABLE_FILES = "files"
+
+# The columns that storage, the quarantine and later stages put beside those of a source.
+ADDED_COLUMNS = (
+    *(LOAD_SEQ, *ORIGIN, BATCH_NO, KEY_HASH, "reason"),
+    *(*LINE_KEY, *LINE_FIGURES, CATEGORY, *ORDER_DETAILS, *SELLER_DETAILS, "anio_mes"),
+)
 
 # Up to this many first rows are picked by a top-k, which ends in a single task.
 TOP_K_ROWS = 100_000
@@ -43,19 +63,21 @@ def ingest_folder(
 ) -> dict[str, int]:
     """Replace the raw table of each source in the manifest with its CSV files. Returns the files per loaded source.
 
-    Files load in the natural order of their names. A source without files is skipped with a warning. ``caps``
-    limits the named sources to their first records.
+    Files load in the natural order of their names. A source without files is skipped with a warning, and a file that
+    the patterns give to two sources is refused. ``caps`` limits the named sources to their first records.
     """
     paths = {source: find_paths(lake.spark, source_dir, pattern) for source, pattern in manifest.items()}
+    _check_one_source_each(paths)
 
     def load(source: str) -> int:
         files = csv_files.inspect_files(lake.spark, paths[source])
         _check_headers(source, files)
-        columns = _table_columns(source, (name for file in files for name in file.header))
-        lake.write(RAW, source, capped(csv_files.read_files(lake.spark, files, columns), (caps or {}).get(source)))
-        return len(files)
+        raw = csv_files.read_files(files, _table_columns(source, files.names()))
+        lake.write(RAW, source, capped(raw, (caps or {}).get(source)))
+        return files.count
 
-    return run_concurrently(lake.spark, load, _sources_with_files(manifest, paths))
+    with csv_files.steady_splits(lake.spark):
+        return run_concurrently(lake.spark, load, _sources_with_files(manifest, paths))
 
 
 def ingest_deliveries(
@@ -63,21 +85,83 @@ def ingest_deliveries(
 ) -> dict[str, int]:
     """Like ``ingest_folder``, for delivered files held in a table. Datasets outside the manifest are ignored."""
     manifest = list(manifest)
-    listed = files.where(F.col("dataset").isin(manifest))
-    file_counts = dict(listed.groupBy("dataset").count().collect())
-    headers = listed.select("dataset", F.explode(column_names(first_record(F.col("content"))))).distinct()
-    names = sorted(headers.take(MAX_HEADER_NAMES + 1))
-    if len(names) > MAX_HEADER_NAMES:
-        raise MalformedCsv(f"The delivered files name over {MAX_HEADER_NAMES} columns; some must lack a header.")
+    listed = landing.with_feed(files).where(F.col("dataset").isin(manifest))
+    surveys = {
+        "counts": lambda: dict(listed.groupBy("dataset").count().collect()),
+        "names": lambda: delivered_names(listed),
+        "numbers": lambda: landing.number_files(listed),
+    }
+    file_counts, names, numbers = run_concurrently(lake.spark, lambda survey: surveys[survey](), surveys).values()
 
     def load(source: str) -> int:
-        columns = _table_columns(source, (name for dataset, name in names if dataset == source))
-        lake.write(RAW, source, capped(landing.read_raw(files, source, columns), (caps or {}).get(source)))
+        records = landing.read_records(listed, source, _table_columns(source, names.get(source, ())))
+        lake.write(RAW, source, capped(landing.in_load_order(records, numbers), (caps or {}).get(source)))
         return file_counts[source]
 
     return run_concurrently(lake.spark, load, _sources_with_files(manifest, file_counts))
 
 
+def screen_deliveries(lake: Lake, files: DataFrame) -> DataFrame:
+    """Quarantine the files that cannot be loaded, whole and with the reason, and return the others."""
+    files = landing.with_feed(files)
+    refused = materialize(landing.unloadable(files))
+    for reason, count, example in refused.groupBy("reason").agg(F.count("*"), F.min("file_name")).collect():
+        log.warning("%d file(s) are quarantined as %s, such as %s.", count, reason, example)
+    lake.upsert(QUARANTINE, UNLOADABLE_FILES, refused, *FILE_KEY)
+    return lacking_key(files, refused, *FILE_KEY)
+
+
+def append_deliveries(lake: Lake, files: DataFrame, source: str) -> DataFrame:
+    """Add the records of a source's files to its raw table, each file only once, and return them as stored.
+
+    They get the columns that the table has. Delivered rows follow all others in delivery order, so the rows of files
+    that overtook one of these are stored again behind it. No other row is rewritten.
+    """
+    files = landing.with_feed(files).where(F.col("dataset") == source)
+    numbers = f"{FEED} int, file_id long, {LOAD_SEQ} long, record_no long"
+    no_rows = small_frame(lake.spark, [], ", ".join([numbers, *(f"{name} string" for name in SOURCE_COLUMNS[source])]))
+    if not lake.has(RAW, source):
+        lake.write(RAW, source, no_rows)
+    lowest_id, highest_id = files.agg(F.min("file_id"), F.max("file_id")).first()
+
+    def stored() -> DataFrame:
+        return union_all([lake.read(RAW, source), no_rows])
+
+    def loaded() -> DataFrame:
+        # The range lets the scan skip all other deliveries by their statistics.
+        return having_key(stored().where(F.col("file_id").between(lowest_id, highest_id)), files, *FILE_KEY)
+
+    columns = {name: name for name in stored().drop(LOAD_SEQ, *ORIGIN).columns}
+    records = materialize(landing.read_records(lacking_key(files, loaded(), *FILE_KEY), source, columns))
+    if first_file := records.agg(F.min(F.struct(*FILE_KEY))).first()[0]:
+        (feed, file_id), (first_feed, first_id) = map(F.col, FILE_KEY), first_file
+        overtaking = stored().where((feed > first_feed) | (feed == first_feed) & (file_id > first_id))
+        tail = records.unionByName(overtaking.drop(LOAD_SEQ))
+        last_place = union_all([lake.read_newest(RAW, source), no_rows]).agg(F.max(LOAD_SEQ)).first()[0] or 0
+        lake.upsert(RAW, source, landing.in_load_order(tail, landing.number_files(tail), last_place), *FILE_KEY)
+    return loaded()
+
+
+def delivered_names(files: DataFrame) -> dict[str, list[str]]:
+    """For each dataset, the names in its files' headers. A file that begins with data has none."""
+    headed = landing.with_header(files).where(~landing.lacks_header())
+    uses = headed.select("dataset", F.explode("header").alias("name"))
+    return dict(uses.groupBy("dataset").agg(F.sort_array(F.collect_set("name"))).collect())
+
+
+def further_columns(source: str, names: Iterable[str]) -> dict[str, str]:
+    """The names in a source's headers that are not its own columns, each with the name that it is stored under.
+
+    That has the source as a prefix if the name is taken, be it in another case.
+    """
+    own = SOURCE_COLUMNS.get(source, ())
+    return free_names((name for name in names if name and name not in own), [*own, *ADDED_COLUMNS], source)
+
+
+def _table_columns(source: str, names: Iterable[str]) -> dict[str, str]:
+    return {name: name for name in SOURCE_COLUMNS.get(source, ())} | further_columns(source, names)
+
+
 def _sources_with_files(manifest: Iterable[str], found: Mapping[str, object]) -> list[str]:
     for source in manifest:
         if not found.get(source):
@@ -85,21 +169,23 @@ def _sources_with_files(manifest: Iterable[str], found: Mapping[str, object]) ->
     return [source for source in manifest if found.get(source)]
 
 
-def _check_headers(source: str, files: Sequence[CsvFile]) -> None:
+def _check_one_source_each(paths: Mapping[str, Sequence[str]]) -> None:
+    owners = {}
+    for source, matches in paths.items():
+        for path in matches:
+            if owners.setdefault(path, source) != source:
+                raise MalformedCsv(f"{path} fits both '{owners[path]}' and '{source}'; give one a narrower pattern.")
+
+
+def _check_headers(source: str, files: CsvFiles) -> None:
     """Refuse a file that names none of the source's columns, and warn about each column that some files lack."""
     expected = SOURCE_COLUMNS.get(source, ())
-    for file in files:
-        if expected and set(expected).isdisjoint(file.header):
-            raise MalformedCsv(f"{file.path} names no column of '{source}'; it needs a header separated by commas.")
-    for name in expected:
-        if lacking := [file.path for file in files if name not in file.header]:
-            log.warning("'%s' loads as null from %d file(s) that lack it, such as %s.", name, len(lacking), lacking[0])
-
-
-def _table_columns(source: str, header: Iterable[str]) -> list[str]:
-    """The source's own columns, then any further ones that its files name. Parquet names ignore case."""
-    columns = {name: name for name in SOURCE_COLUMNS.get(source, ())}
-    for name in header:
-        if name and name.lower() not in (LOAD_SEQ, *landing.PLACE):
-            columns.setdefault(name.lower(), name)
-    return list(columns.values())
+    if set(expected) <= set(files.common_header or ()):
+        return
+    absent = F.array_except(F.lit(list(expected)), "header")
+    foreign = F.when(F.size(absent) == len(expected), F.col("path")).alias("foreign")
+    gaps = files.headers.select("path", foreign, F.explode(absent).alias("name")).groupBy("name")
+    for name, count, example, refused in sorted(gaps.agg(F.count("*"), F.min("path"), F.min("foreign")).collect()):
+        if refused:
+            raise MalformedCsv(f"{refused} names no column of '{source}'; it needs a header separated by commas.")
+        log.warning("'%s' loads as null from %d file(s) that lack it, such as %s.", name, count, example)

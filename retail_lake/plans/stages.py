@@ -34,6 +34,14 @@ log = logging.getLogger(__name__)
 
 LAYER_TABLES = {RAW: SOURCES, CLEAN: SOURCES, MODEL: MODEL_TABLES, REPORT: tuple(REPORTS)}
 
+# The model layer only joins the clean one, so an export leaves it out.
+EXPORTED_TABLES = {layer: LAYER_TABLES[layer] for layer in (RAW, CLEAN, REPORT)}
+
+
+def copy_raw(lake: Lake, raw: RawTables, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:
+    """In place of the ingest stage, fill the raw layer with tables that were loaded elsewhere."""
+    return _store(lake, RAW, sources, raw)
+
 
 def clean(lake: Lake, sources: Sequence[str] = SOURCES, raw: RawTables | None = None) -> dict[str, DataFrame]:
     """The cleaning stage, from the lake's raw layer or from the raw tables given."""

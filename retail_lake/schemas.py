@@ -9,9 +9,15 @@ REPORT = "report"
 QUARANTINE = "quarantine"
 STATE = "state"
 
-# A raw row's place in load order. It is unique within a table and may be of any orderable type.
+# A raw row's place in load order. It is a bigint that is unique within its table, and there may be gaps.
 LOAD_SEQ = "load_seq"
 
+# Delivered files load by the number of their table, or feed, and then by their id. A raw row that came from one of
+# them names it, and its own number from 1 among the file's records.
+FEED = "feed_no"
+FILE_KEY = (FEED, "file_id")
+ORIGIN = (*FILE_KEY, "record_no")
+
 PURCHASED = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
 SHIPPED = "order_delivered_carrier_date"

@@ -1,36 +1,27 @@
-"""Headed CSV files of any size, read as text and in file order, and written in the same dialect.
+"""Headed CSV files of any size and number, read as text and in file order, and written in the same dialect.
 
 Spark's reader matches columns by position, and gives a whole file to one task if quoted fields may hold line
-breaks. So a first pass notes each file's header and whether it is *plain*, with one record on each line. Plain files
-with a common header go to Spark's reader, and all others together to ``csv_lines``. Either way, every uncompressed
-file can be split over many tasks.
+breaks. So a first pass stores a few facts about each input split. If all files have the same header and one record on
+each line, Spark's reader gets them, and otherwise ``csv_lines``. Either way, every uncompressed file can be split
+over many tasks.
 """
 
-import csv
-import re
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retail_lake.functions.csv_text import split_fields, unquoted, without_null_tokens
-from retail_lake.operators.frames import small_frame, union_all
+from retail_lake.functions.csv_text import places_in, split_fields, unquoted, without_null_tokens
+from retail_lake.operators.lineage import materialize
 from retail_lake.schemas import LOAD_SEQ
+from retail_lake.session import default_settings
 from retail_lake.sources import csv_lines
-from retail_lake.sources.file_order import FileOrder, with_origin
+from retail_lake.sources.file_order import load_order, with_origin
 from retail_lake.sources.storage import escape_glob
 
-# A line that Spark's line-based reader takes as it is: not all blank, no CR inside, every quoted field closed.
-CLOSED_FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
-PLAIN_LINE = rf"\A(?![\x00- ]*+\z){CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\r?\z"
-
-# Spark's reader takes one scan per header, so it gets only this many of them: those with the most bytes.
-COMMON_HEADERS = 3
-
 # How times are written. Spark's own format would cut them to milliseconds.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -40,61 +31,56 @@ class MalformedCsv(ValueError):
 
 
 @dataclass(frozen=True)
-class CsvFile:
-    """What the first pass found out about a file."""
-
-    uri: str
-    size: int
-    header: tuple[str, ...]
-    is_plain: bool
-    odd_lines: int
-
-    @property
-    def path(self) -> str:
-        """The URI without its escapes, as readers take it."""
-        return unquote(self.uri)
-
-    def places_of(self, columns: Iterable[str]) -> list[int | None]:
-        """Where, from 0, each column first stands in the header."""
-        return [self.header.index(name) if name in self.header else None for name in columns]
-
-
-def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
-    """Describe the files at or in ``paths``, in the natural order of their names. Empty files are left out."""
-    line = F.col("value")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = csv_lines.read_lines(spark, paths).where(~csv_lines.is_empty(line))
-    found = (
-        lines.select("_metadata.file_path", "_metadata.file_size", line, place.alias("place"))
-        .groupBy("file_path", "file_size")
-        .agg(
-            F.min_by(line, "place").alias("header"),
-            # A set, unlike bool_and, lets Spark aggregate by hashing here instead of sorting all lines.
-            F.collect_set(_is_plain(line)).alias("plain"),
-            F.sum(csv_lines.quote_parity(line)).alias("odd_lines"),
-        )
-    )
-    files = []
-    for uri, size, header, plain, odd_lines in found.collect():
-        if not all(plain) and (odd_lines % 2 or header.count('"') % 2):
-            raise MalformedCsv(f"{unquote(uri)} has a quote that is not closed, or a line break in its header.")
-        files.append(CsvFile(uri, size, tuple(next(csv.reader([header]))), all(plain), odd_lines))
-    return sorted(files, key=lambda file: re.sub(r"\d+", lambda digits: digits[0].zfill(20), file.path))
-
-
-def read_files(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
-    """The records of ``files`` as a raw table of ``columns``; empty, absent and placeholder fields are null."""
-    order = FileOrder({file.uri: file.size for file in files})
-    absent = F.lit(None).cast("string")
-    parts = [spark.range(0).select(F.col("id").alias(LOAD_SEQ), *(absent.alias(name) for name in columns)).limit(0)]
-
-    common = _common_headers(files)
-    for header in sorted(common):
-        alike = [file for file in files if file.is_plain and file.header == header]
-        parts.append(_read_plain(spark, alike, columns, order))
-    if others := [file for file in files if not (file.is_plain and file.header in common)]:
-        parts.append(_read_by_lines(spark, others, columns, order))
-    return union_all(parts)
+class CsvFiles:
+    """What the first pass found out. ``headers`` has one row for each of the ``count`` files that are not empty."""
+
+    paths: Sequence[str]
+    lines: DataFrame
+    splits: DataFrame
+    headers: DataFrame
+    count: int
+    are_plain: bool
+    common_header: list[str] | None
+
+    def names(self) -> list[str]:
+        """The different names in all headers, in the order in which they first appear."""
+        if self.common_header:
+            return list(dict.fromkeys(self.common_header))
+        uses = self.headers.select("part_no", F.posexplode("header"))
+        first_uses = uses.groupBy("col").agg(F.min(F.struct("part_no", "pos")).alias("first"))
+        return [name for _, name in sorted(first_uses.select("first", "col").collect())]
+
+
+def steady_splits(spark: SparkSession) -> AbstractContextManager:
+    """For the length of a block, split files in the same way in every scan, however many executors come and go."""
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)})
+
+
+def inspect_files(spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
+    """Make the first pass over the files at or in ``paths``. Both passes belong in one block of ``steady_splits``."""
+    lines = csv_lines.read_lines(spark, paths)
+    splits = materialize(csv_lines.describe_splits(lines))
+    headers = splits.where(F.isnotnull("header_row")).coalesce(1)
+    count, are_plain, common_header, unbalanced = headers.agg(
+        F.count("*"),
+        F.count_if(~F.col("is_plain")) == 0,
+        F.when((F.min("header") == F.max("header")) & (F.max("offset") == 0), F.min("header")),
+        F.min(F.when(F.col("is_unbalanced"), F.col("path"))),
+    ).first()
+    if unbalanced:
+        raise MalformedCsv(f"{unbalanced} has a quote that is not closed, or a line break in its header.")
+    return CsvFiles(paths, lines, splits, headers, count, are_plain, common_header)
+
+
+def read_files(files: CsvFiles, columns: Mapping[str, str]) -> DataFrame:
+    """The records as a raw table; empty, absent and placeholder fields are null.
+
+    ``columns`` maps the wanted names in the headers to the names that they get in the table.
+    """
+    read = _read_plain if files.are_plain and files.common_header else _read_by_lines
+    records, fields = read(files, list(columns))
+    values = (without_null_tokens(field).alias(name) for name, field in zip(columns.values(), fields))
+    return records.select(LOAD_SEQ, *values)
 
 
 def write_files(rows: DataFrame, folder: str) -> None:
@@ -104,45 +90,23 @@ def write_files(rows: DataFrame, folder: str) -> None:
     untrimmed.option("timestampNTZFormat", TIME_FORMAT).csv(folder, header=True, escape='"')
 
 
-def _is_plain(line: Column) -> Column:
-    return F.when(line.contains('"') | line.contains("\r") | (line < "!"), line.rlike(PLAIN_LINE)).otherwise(True)
-
-
-def _common_headers(files: Iterable[CsvFile]) -> set[tuple[str, ...]]:
-    """The headers for Spark's reader. It also gets plain files with stray quotes, which ``csv_lines`` cannot read."""
-    plain = [file for file in files if file.is_plain]
-    sizes = Counter()
-    for file in plain:
-        sizes[file.header] += file.size
-    largest = {header for header, _ in sizes.most_common(COMMON_HEADERS)}
-    return largest | {file.header for file in plain if file.odd_lines}
-
-
-def _read_plain(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], order: FileOrder) -> DataFrame:
+def _read_plain(files: CsvFiles, wanted: list[str]) -> tuple[DataFrame, list[Column]]:
     """Read plain files that share a header with Spark's own reader."""
-    header = files[0].header
+    header, reader = files.common_header, files.lines.sparkSession.read
     by_place = [f"_c{place}" for place in range(len(header))]
     # Spark warns about each file whose header is not the schema, but refuses a schema with repeated names.
-    names = header if len({name.lower() for name in header if name}) == len(header) else by_place
+    names = header if len({name.lower() for name in header if name} - {"_metadata"}) == len(header) else by_place
     schema = StructType([StructField(name, StringType()) for name in names])
-    scan = spark.read.csv([escape_glob(file.path) for file in files], schema, header=True, escape='"').toDF(*by_place)
-    fields = {name: F.col(by_place[header.index(name)]) for name in columns if name in header}
-    return _raw_rows(order.place(with_origin(scan)), fields)
-
-
-def _read_by_lines(
-    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], order: FileOrder
-) -> DataFrame:
-    """Read files of any layout in one scan, looking up where each file's header has the columns."""
-    layouts = ((order.first_places[file.uri], file.places_of(columns)) for file in files)
-    records = (
-        csv_lines.read_records(spark, [file.path for file in files], order)
-        .join(small_frame(spark, layouts, "file long, places array<int>"), "file")
-        .withColumn("fields", split_fields(F.col("record")))
-    )
-    fields = {name: unquoted(F.get("fields", F.get("places", number))) for number, name in enumerate(columns)}
-    return _raw_rows(records, fields)
-
-
-def _raw_rows(records: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    return records.select(LOAD_SEQ, *(without_null_tokens(field).alias(name) for name, field in fields.items()))
+    scan = reader.csv(list(map(escape_glob, files.paths)), schema, header=True, escape='"').toDF(*by_place)
+    located = with_origin(scan).join(files.splits.select("uri", "offset", "part_no"), ["uri", "offset"], "left")
+    part_no = F.coalesce("part_no", F.raise_error(csv_lines.CHANGED_FILES))
+    fields = [F.col(by_place[header.index(name)]) if name in header else F.lit("") for name in wanted]
+    return located.withColumn(LOAD_SEQ, load_order(part_no, F.col("row"))), fields
+
+
+def _read_by_lines(files: CsvFiles, wanted: list[str]) -> tuple[DataFrame, list[Column]]:
+    """Read files of any layout together, looking up where each file's header has the columns."""
+    splits = files.splits.withColumn("places", places_in(F.col("header"), F.lit(wanted)))
+    records = csv_lines.read_records(files.lines, splits, "places", all_plain=files.are_plain)
+    fields = [unquoted(F.get("fields", F.get("places", number))) for number in range(len(wanted))]
+    return records.withColumn("fields", split_fields(F.col("record"))), fields

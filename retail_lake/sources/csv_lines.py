@@ -1,7 +1,8 @@
 """Putting CSV records back together from lines, so that a file can be split although its fields hold line breaks.
 
 A line with an odd number of quotes, an *odd* line, opens or closes a record of several lines. So the number of odd
-lines so far tells whether a line is part of such a record, and of which. Only those parts are shuffled.
+lines so far tells whether a line is part of such a record, and of which. A first pass counts them for each input
+split, and a second one shuffles only those parts. A file with one record on each line is *plain*.
 """
 
 from collections.abc import Sequence
@@ -9,46 +10,86 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_lake.functions.csv_text import FIELD, first_record
+from retail_lake.functions.csv_text import FIELD, column_names
 from retail_lake.functions.numbers import ceil_fraction
-from retail_lake.operators.lineage import materialize
 from retail_lake.schemas import LOAD_SEQ
-from retail_lake.sources.file_order import FileOrder, row_in_task, with_origin
+from retail_lake.sources.file_order import load_order, numbered, row_in_task, with_origin
 from retail_lake.sources.storage import escape_glob
 
-WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
-
+# A line that Spark's line-based reader takes as it is: not all blank, no CR inside, every quoted field closed.
+CLOSED_FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+PLAIN_LINE = rf"\A(?![\x00- ]*+\z){CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\r?\z"
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the files as ``value``. Only LF ends a line, so a CR within quotes is not lost."""
-    return spark.read.text(list(map(escape_glob, paths)), lineSep="\n")
+OPENING_LINE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"'
+WHOLE_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
 
+CHANGED_FILES = "The CSV files changed, or were split in another way, between the two passes over them."
 
-def is_empty(line: Column) -> Column:
-    """Whether a line holds nothing but its ending."""
-    return line.isin("", "\r")
 
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of the files as ``value``, with their origin. Only LF ends a line, so a CR in quotes is not lost."""
+    return with_origin(spark.read.text(list(map(escape_glob, paths)), lineSep="\n"))
 
-def quote_parity(line: Column) -> Column:
-    """1 for an odd line, and 0 for any other."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
 
+def describe_splits(lines: DataFrame) -> DataFrame:
+    """One row per input split, numbered in the natural order of the files' names.
 
-def read_records(spark: SparkSession, paths: Sequence[str], order: FileOrder) -> DataFrame:
-    """The text of every ``record`` but the headers, with its ``file`` and its load order."""
-    body = _after_headers(order.place(_count_odd_lines(with_origin(read_lines(spark, paths)))))
-    line, odd_lines = F.col("value"), F.col("odd_lines")
-    is_part = (odd_lines % 2 == 1) | (F.col("odd") == 1)
-    parts = F.sort_array(F.collect_list(F.struct(LOAD_SEQ, line)))
-    rejoined = (
-        body.where(is_part)
-        .groupBy("file", ceil_fraction(odd_lines, 1, 2))
-        .agg(F.min(LOAD_SEQ).alias(LOAD_SEQ), F.array_join(parts["value"], "\n").alias("value"))
-        .select("file", LOAD_SEQ, _one_record(line))
+    It has its file's ``header`` and whether the file ``is_plain`` or ``is_unbalanced``; the ``header_row`` if that
+    lies in the split; and what is ``carried``, the odd lines before it in its file less those before it in its task.
+    """
+    line, row = F.col("value"), F.col("row")
+    text_row = F.when(~_is_empty(line), row)
+    splits = lines.groupBy("uri", "offset", "task").agg(
+        F.min(row).alias("first_row"),
+        F.max(row).alias("last_row"),
+        F.min(text_row).alias("text_row"),
+        F.min_by(line, text_row).alias("text"),
+        # A set, unlike bool_and, lets Spark aggregate by hashing here instead of sorting all lines.
+        F.array_min(F.collect_set(_is_plain(line))).alias("plain"),
+        F.sum(_quote_parity(line)).alias("odd"),
     )
-    unbroken = body.where(~is_part & F.col("has_text")).select("file", LOAD_SEQ, line)
-    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return unbroken.union(rejoined).select("file", LOAD_SEQ, without_ending.alias("record"))
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    natural_name = F.regexp_replace(F.regexp_replace(path, r"\d+", "0" * 20 + "$0"), r"0*(\d{20})", "$1")
+
+    file = Window.partitionBy("uri")
+    so_far, in_task = file.orderBy("offset"), Window.partitionBy("task").orderBy("first_row")
+    header, is_plain = F.first("text", ignorenulls=True).over(so_far), F.min("plain").over(file)
+    described = numbered(splits, natural_name, "uri", "offset").withColumns(
+        {
+            "path": path,
+            "header": _without_ending(header),
+            "header_row": F.when(F.count("text").over(so_far) == 1, F.col("text_row")),
+            "is_plain": is_plain,
+            "is_unbalanced": ~is_plain & (F.sum("odd").over(file) % 2 + _quote_parity(header) > 0),
+            "carried": F.sum("odd").over(so_far) - F.sum("odd").over(in_task),
+        }
+    )
+    return described.withColumn("header", column_names(F.col("header"))).drop("text_row", "text", "plain", "odd")
+
+
+def read_records(lines: DataFrame, splits: DataFrame, *kept: str, all_plain: bool = False) -> DataFrame:
+    """The text of every ``record`` but the headers, with its load order and the ``kept`` columns of its split."""
+    line, row = F.col("value"), F.col("row")
+    located = (lines if all_plain else _count_odd_lines(lines)).join(splits, ["uri", "offset", "task"], "left")
+    is_body = F.when(row.between(F.col("first_row"), F.col("last_row")), ~row.eqNullSafe(F.col("header_row")))
+    body = located.where(is_body.otherwise(F.raise_error(CHANGED_FILES)))
+    records = body.withColumn(LOAD_SEQ, load_order(F.col("part_no"), row))
+    if not all_plain:
+        records = _rejoined(records, kept)
+    return records.where(~_is_empty(line)).select(LOAD_SEQ, *kept, _without_ending(line).alias("record"))
+
+
+def _rejoined(body: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The lines, with those of one record made one."""
+    line, odd_lines = F.col("value"), F.col("odd_in_task") + F.col("carried")
+    is_odd, ends_open = F.col("odd") == 1, odd_lines % 2 == 1
+    is_part = F.coalesce(~F.col("is_plain") & (is_odd | ends_open), F.lit(False))
+    # A stray quote is caught on its own line, before all lines up to the next one are gathered.
+    part = F.when(is_odd & ends_open, _checked(line, OPENING_LINE)).otherwise(line).alias("value")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(LOAD_SEQ, part)))["value"], "\n")
+    records = body.where(is_part).groupBy("uri", ceil_fraction(odd_lines, 1, 2), *kept)
+    rejoined = records.agg(F.min(LOAD_SEQ).alias(LOAD_SEQ), _checked(text, WHOLE_RECORD).alias("value"))
+    return body.where(~is_part).select(LOAD_SEQ, *kept, line).union(rejoined.select(LOAD_SEQ, *kept, line))
 
 
 def _count_odd_lines(lines: DataFrame) -> DataFrame:
@@ -57,29 +98,30 @@ def _count_odd_lines(lines: DataFrame) -> DataFrame:
     A window would shuffle and sort all lines. Instead they are numbered a second time while each odd line is there
     twice, so that the two numbers drift apart by one at every odd line.
     """
-    marked = lines.withColumn("odd", quote_parity(F.col("value")))
+    marked = lines.withColumn("odd", _quote_parity(F.col("value")))
     doubled = marked.withColumn("copy", F.explode(F.sequence(F.lit(0), "odd")))
     return doubled.withColumn("odd_in_task", row_in_task() - F.col("row")).where("copy = odd").drop("copy")
 
 
-def _after_headers(lines: DataFrame) -> DataFrame:
-    """The lines that follow their file's header, with ``odd_lines``, the number of odd ones so far in the file."""
-    # Splits may differ from one scan to the next, so they are fixed for all later passes.
-    stored = materialize(lines.withColumn("has_text", ~is_empty(F.col("value"))))
-    splits = stored.groupBy("file", "split").agg(
-        F.sum("odd").alias("odd"),
-        F.max("odd_in_task").alias("odd_in_task"),
-        F.min(F.when(F.col("has_text"), F.col(LOAD_SEQ))).alias("first_text"),
-    )
-    # The window sees one row per split, and no key of the join holds more than one split's lines.
-    so_far = Window.partitionBy("file").orderBy("split")
-    carried = F.sum("odd").over(so_far) - F.col("odd_in_task")
-    carries = splits.select("split", carried.alias("carried"), F.min("first_text").over(so_far).alias("header"))
-    body = stored.join(materialize(carries), "split").where(F.col(LOAD_SEQ) > F.col("header"))
-    return body.withColumn("odd_lines", F.col("odd_in_task") + F.col("carried"))
-
-
-def _one_record(text: Column) -> Column:
-    """Rejoined lines, or an error if stray quotes have tied several records together."""
-    message = F.concat(F.lit("A quote within an unquoted field hides where this record ends: "), first_record(text))
-    return F.when(text.rlike(WHOLE_RECORD), text).otherwise(F.raise_error(message))
+def _is_empty(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
+def _is_plain(line: Column) -> Column:
+    is_doubtful = line.contains('"') | line.contains("\r") | (line < "!")
+    return F.when(is_doubtful & ~_is_empty(line), line.rlike(PLAIN_LINE)).otherwise(True)
+
+
+def _quote_parity(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+
+
+def _without_ending(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _checked(text: Column, pattern: str) -> Column:
+    """The text, or an error if stray quotes would tie several records together."""
+    problem = F.lit("A quote within an unquoted field hides where this record ends: ")
+    message = F.concat(problem, F.substring_index(text, "\n", 1))
+    return F.when(text.rlike(pattern), text).otherwise(F.raise_error(message))

@@ -1,20 +1,12 @@
-"""Numbering the rows of many files in file order, without a sort and however the files are split over tasks.
+"""Numbering the rows of many files in file order, without sorting or moving the rows.
 
-A row's load order is the place of its input split among all splits (high bits), and its place among the rows of
-its task (low bits).
+A row's load order is the number of its file or input split (high bits), followed by its place there (low bits).
 """
 
-from collections.abc import Mapping
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.operators.frames import small_frame
-from retail_lake.schemas import LOAD_SEQ
-
 ROW_BITS = 33
-SPLIT_PLACES = 2**29
 
 
 def row_in_task() -> Column:
@@ -23,22 +15,16 @@ def row_in_task() -> Column:
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
-    """Add to a file scan each row's ``uri``, the ``offset`` of its input split, and its ``row`` number in its task."""
-    uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return scan.select("*", uri.alias("uri"), offset.alias("offset"), row_in_task().alias("row"))
+    """Add to a file scan each row's ``uri``, the ``offset`` of its input split, its ``task`` and its ``row`` there."""
+    uri, offset = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("offset")
+    return scan.select("*", uri, offset, F.spark_partition_id().alias("task"), row_in_task().alias("row"))
 
 
-class FileOrder:
-    """The places of files laid end to end. It is made from their sizes by URI, in the order in which they load."""
+def numbered(parts: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``part_no``, from 0, to a list of files or splits. One task sorts it, so it must not hold their contents."""
+    return parts.repartition(1).sortWithinPartitions(*order).withColumn("part_no", row_in_task())
 
-    def __init__(self, sizes: Mapping[str, int]):
-        self._bytes_per_place = 1 + sum(sizes.values()) // SPLIT_PLACES
-        lengths = (1 + size // self._bytes_per_place for size in sizes.values())
-        self.first_places = dict(zip(sizes, accumulate(lengths, initial=0)))
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Turn the rows' origin into the load order, and the places of their ``file`` and their ``split``."""
-        files = small_frame(rows.sparkSession, self.first_places.items(), "uri string, file long")
-        split = F.col("file") + F.floor(F.col("offset") / self._bytes_per_place)
-        placed = rows.join(files, "uri").withColumn("split", split)
-        return placed.withColumn(LOAD_SEQ, F.shiftleft("split", ROW_BITS) + F.col("row")).drop("uri", "offset", "row")
+def load_order(part_no: Column, place: Column) -> Column:
+    """The load order of a row, from the number of its file or split and its place there."""
+    return part_no * 2**ROW_BITS + place

@@ -1,19 +1,22 @@
 """The lake: Parquet tables in ``<root>/<layer>/<table>``, each with one writer at a time.
 
 A table is *finished* once an empty file ``_RUN_<n>`` lies beside its data. The file is made after the write has
-committed and is lost when the next write begins, so a half-written table is never read or mistaken for done.
+committed, so a half-written table is never read or mistaken for done. To replace a finished table, the new rows are
+first written to a *standby* folder, which readers get for as long as the table's own is being overwritten.
 """
 
 import logging
 import re
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_lake.operators.joins import lookup
-from retail_lake.schemas import RAW, STATE
+from retail_lake.operators.frames import union_all
+from retail_lake.operators.joins import lacking_key
+from retail_lake.operators.lineage import materialize
+from retail_lake.schemas import ORIGIN, RAW
 from retail_lake.sources.storage import count_paths, create_marker, escape_glob, find_paths, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -21,8 +24,8 @@ log = logging.getLogger(__name__)
 RUN_MARKER = "_RUN_"
 BUILD_MARKER = "_BUILD_"
 UPDATE_MARKER = "_BY_"
-UPDATES = "_updates"
-UPDATE_NO = "lake_update"
+UPDATE_FOLDER = "_updates/lake_update="
+STANDBY = "standby"
 BATCH_NO = "lake_batch"
 
 # Everything that a table's folder can hold.
@@ -33,6 +36,15 @@ class MissingTable(LookupError):
     """A job needs a table that the lake does not hold, or holds only in part."""
 
 
+def tiers(count: int) -> list[int]:
+    """The powers of two that add up to ``count``, smallest first.
+
+    If that many batches are kept merged in groups of these sizes, the newest in the smallest, then both the number
+    of groups and the number of times that a row is rewritten are logarithmic.
+    """
+    return [1 << bit for bit in range(count.bit_length()) if count >> bit & 1]
+
+
 class Lake:
     """One run's access to a lake folder."""
 
@@ -73,7 +85,7 @@ class Lake:
 
     def written_by(self, layer: str, table: str) -> int:
         """The run that stored the table, or 0 if it is missing or unfinished."""
-        return self._highest(self.path(layer, table), f"{RUN_MARKER}*")
+        return self._current(layer, table)[1]
 
     def has(self, layer: str, table: str) -> bool:
         """Whether the table is there and finished."""
@@ -85,20 +97,24 @@ class Lake:
             raise MissingTable(f"The {layer} table '{table}' is missing or unfinished in {self.root}.")
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The current rows of a finished table, without any storage columns."""
-        self.require(layer, table)
-        path, reader = self.path(layer, table), self.spark.read
-        if schema := self._written_schemas.get((path, self.written_by(layer, table))):
-            reader = reader.schema(schema)
-        return self._with_updates(reader.parquet(escape_glob(path)).drop(BATCH_NO), f"{path}/{UPDATES}")
+        """The current rows of a finished table, without any storage columns. They outlast its next ``upsert``."""
+        return _overlaid(*self._versions(layer, table))
+
+    def read_newest(self, layer: str, table: str) -> DataFrame:
+        """Some of the current rows, among them all that were written last."""
+        return self._versions(layer, table)[0][0]
 
     def raw(self, source: str) -> DataFrame:
-        """The raw table of a source."""
-        return self.read(RAW, source)
+        """The raw table of a source, without the file and place of its delivered rows."""
+        return self.read(RAW, source).drop(*ORIGIN)
+
+    def write(self, layer: str, table: str, rows: DataFrame, in_place: bool = False) -> DataFrame:
+        """Replace a table, rows and column types alike, and return it as stored. No rows leave an empty table.
 
-    def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, rows and column types alike, and return it as stored. No rows leave an empty table."""
-        stored = self._write(layer, table, rows, self.run)
+        The rows may come from the table itself, and a write that fails leaves either the old or the new ones. That
+        does not hold ``in_place``, which saves the standby copy.
+        """
+        stored = self._write(layer, table, rows, self.run, in_place)
         if log.isEnabledFor(logging.INFO):
             log.info("%s/%s: %d rows written", layer, table, stored.count())
         return stored
@@ -108,85 +124,105 @@ class Lake:
 
         Writing the same number again replaces that batch, so a retry adds nothing twice.
         """
-        path = self.path(layer, table)
-        if count_paths(self.spark, path, "part-*"):
+        folder, run = self._current(layer, table)
+        if count_paths(self.spark, folder, "part-*"):
             raise ValueError(f"The {layer} table '{table}' was written whole, so batches cannot be added to it.")
-        stored = self._replace(f"{path}/{BATCH_NO}={batch}", rows)
-        if not self.has(layer, table):
-            create_marker(self.spark, f"{path}/{RUN_MARKER}{self.run}")
+        stored = self._replace(f"{folder}/{BATCH_NO}={batch}", rows)
+        if not run:
+            create_marker(self.spark, f"{folder}/{RUN_MARKER}{self.run}")
         return stored
 
-    def upsert(self, layer: str, table: str, rows: DataFrame, key: str) -> None:
+    def upsert(self, layer: str, table: str, rows: DataFrame, *key: str) -> None:
         """Let ``rows`` take the place of all stored rows with the same non-null ``key``, or add them.
 
-        Only ``rows`` are written, as a numbered update that ``read`` lays over the table, so the cost does not
-        grow with the table. An update counts only once it is whole, and applying it again changes nothing.
+        They are written as an update that ``read`` lays over the table, and updates are merged in ``tiers``, so the
+        cost does not grow with the table. An update counts only once it is whole, and applying it again changes
+        nothing. A column that only the table or only the update has is null in the other's rows.
         """
-        self._finish_compaction(layer, table)
-        if not self.has(layer, table):
+        folder, run = self._current(layer, table)
+        if not run:
             self.write(layer, table, rows)
             return
-        folder = f"{self.path(layer, table)}/{UPDATES}"
         known_key, finished = self._updates(folder)
-        if known_key not in (None, key):
-            raise ValueError(f"The {layer} table '{table}' is updated by {known_key}, not by {key}.")
-        self._replace(f"{folder}/{UPDATE_NO}={finished + 1}", rows)
-        create_marker(self.spark, f"{folder}/{UPDATE_MARKER}{key}_{finished + 1}")
+        if finished and known_key != key:
+            raise ValueError(f"The {layer} table '{table}' is updated by {' and '.join(known_key)}.")
+        tier = tiers(finished + 1)[0]
+        if absorbed := [self._load(f"{folder}/{UPDATE_FOLDER}{size}", run) for size in tiers(tier - 1)]:
+            rows = _overlaid([materialize(rows), *absorbed], key).hint("rebalance")
+        self._store(f"{folder}/{UPDATE_FOLDER}{tier}", rows, run, f"{UPDATE_MARKER}{'-'.join(key)}_{finished + 1}")
 
     def compact(self, layer: str, table: str) -> DataFrame:
-        """Fold a table's updates into its files, where any Parquet reader sees them, and return it as stored.
-
-        A full copy is kept until that is done, so the next compaction or update finishes one that was stopped.
-        """
-        self._finish_compaction(layer, table)
-        if self._updates(f"{self.path(layer, table)}/{UPDATES}") != (None, 0):
-            run = self.written_by(layer, table)
-            copy = self._write(STATE, f"{layer}_{table}_compacted", self.read(layer, table), run)
-            self._write(layer, table, copy, run)
-            self._finish_compaction(layer, table)
+        """Fold a table's updates into its files, where any Parquet reader sees them, and return it as stored."""
+        folder, run = self._current(layer, table)
+        if folder != self.path(layer, table) or self._updates(folder)[1]:
+            self._write(layer, table, self.read(layer, table), run)
         return self.read(layer, table)
 
-    def _finish_compaction(self, layer: str, table: str) -> None:
-        """If a compaction has left its copy: restore the table from it where needed, then empty the copy."""
-        copy = f"{layer}_{table}_compacted"
-        if self.has(STATE, copy):
-            if not self.has(layer, table):
-                self._write(layer, table, self.read(STATE, copy), self.written_by(STATE, copy))
-            self._replace(self.path(STATE, copy), self.spark.range(0))
-
-    def _write(self, layer: str, table: str, rows: DataFrame, run: int) -> DataFrame:
-        path = self.path(layer, table)
-        stored = self._replace(path, rows)
-        self._written_schemas[path, run] = stored.schema
-        create_marker(self.spark, f"{path}/{RUN_MARKER}{run}")
+    def _current(self, layer: str, table: str) -> tuple[str, int]:
+        """The folder that readers get, and the run that finished it or 0."""
+        for folder in (self._standby(layer, table), self.path(layer, table)):
+            if run := self._highest(folder, f"{RUN_MARKER}*"):
+                break
+        return folder, run
+
+    def _standby(self, layer: str, table: str) -> str:
+        return self.path(STANDBY, f"{layer}_{table}")
+
+    def _versions(self, layer: str, table: str) -> tuple[list[DataFrame], tuple[str, ...]]:
+        """A table's updates from the newest to the oldest, then its own files; and the key of the updates."""
+        self.require(layer, table)
+        folder, run = self._current(layer, table)
+        key, finished = self._updates(folder)
+        updates = [self._load(f"{folder}/{UPDATE_FOLDER}{size}", run) for size in tiers(finished)]
+        return [*updates, self._load(folder, run).drop(BATCH_NO)], key
+
+    def _write(self, layer: str, table: str, rows: DataFrame, run: int, in_place: bool = False) -> DataFrame:
+        path, standby, marker = self.path(layer, table), self._standby(layer, table), f"{RUN_MARKER}{run}"
+        folder, earlier_run = self._current(layer, table)
+        if earlier_run and folder == path and not in_place:
+            self._check_replaceable(path)
+            folder, rows = standby, self._store(standby, rows, run, marker)
+        stored = self._store(path, rows, run, marker)
+        if folder == standby:
+            self._replace(standby, self.spark.range(0))
+        return stored
+
+    def _store(self, folder: str, rows: DataFrame, run: int, marker: str) -> DataFrame:
+        stored = self._replace(folder, rows)
+        self._written_schemas[folder, run] = stored.schema
+        create_marker(self.spark, f"{folder}/{marker}")
         return stored
 
+    def _load(self, folder: str, run: int) -> DataFrame:
+        schema = self._written_schemas.get((folder, run))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(escape_glob(folder))
+
     def _replace(self, folder: str, rows: DataFrame) -> DataFrame:
+        self._check_replaceable(folder)
+        rows.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+    def _check_replaceable(self, folder: str) -> None:
         """Spark's overwrite empties a folder, so it is refused for one that holds more than a table's own files."""
         if count_paths(self.spark, folder, "*") > count_paths(self.spark, folder, TABLE_CONTENTS):
             raise FileExistsError(f"{folder} is not replaced, because it holds files that are no part of a table.")
-        rows.write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
-    def _with_updates(self, base: DataFrame, folder: str) -> DataFrame:
-        key, finished = self._updates(folder)
-        if not finished:
-            return base
-        schema = StructType(list(base.schema)).add(UPDATE_NO, "integer")
-        paths = (escape_glob(f"{folder}/{UPDATE_NO}={number}") for number in range(1, finished + 1))
-        updates = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-        newest = updates.groupBy(key).agg(F.max(UPDATE_NO).alias(UPDATE_NO))
-        if finished > 1:
-            updates = lookup(updates, newest, key, UPDATE_NO, how="left_semi")
-        return lookup(base, newest, key, how="left_anti").unionByName(updates.drop(UPDATE_NO))
-
-    def _updates(self, folder: str) -> tuple[str | None, int]:
+    def _updates(self, folder: str) -> tuple[tuple[str, ...], int]:
         """The key by which a table is updated, and the number of its finished updates."""
-        first = find_paths(self.spark, folder, f"{UPDATE_MARKER}*_1")
-        if not first:
-            return None, 0
-        key = first[0].rsplit("/", 1)[1].removeprefix(UPDATE_MARKER).removesuffix("_1")
-        return key, count_paths(self.spark, folder, f"{UPDATE_MARKER}*")
+        markers = find_paths(self.spark, folder, f"{UPDATE_FOLDER}*/{UPDATE_MARKER}*")
+        names = (path.rsplit(f"/{UPDATE_MARKER}", 1)[1].rsplit("_", 1) for path in markers)
+        return max(((tuple(key.split("-")), int(number)) for key, number in names), default=((), 0))
 
     def _highest(self, folder: str, markers: str) -> int:
         return max((int(path.rsplit("_", 1)[1]) for path in find_paths(self.spark, folder, markers)), default=0)
+
+
+def _overlaid(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the first of the frames that has it."""
+
+    def visible(age: int) -> DataFrame:
+        if not age or not set(key) <= set(versions[age].columns):
+            return versions[age]
+        return lacking_key(versions[age], union_all(versions[:age]), *key)
+
+    return union_all(map(visible, reversed(range(len(versions)))))

@@ -4,7 +4,7 @@ Spark's CSV reader cannot take its text from a column or match columns by each f
 split with column expressions. That needs no shuffle and no Python, and works alike on batches and streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,42 +12,84 @@ from pyspark.sql import functions as F
 from retail_lake.functions.csv_text import (
     column_names,
     first_record,
+    is_cut_off,
+    places_in,
     split_fields,
     split_records,
     unquoted,
     without_null_tokens,
 )
-from retail_lake.operators.frames import column, once
-from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS, SOURCES
+from retail_lake.operators.frames import column, once, union_all
+from retail_lake.operators.lineage import materialize
+from retail_lake.schemas import FEED, FILE_KEY, LOAD_SEQ, ORIGIN, SOURCE_COLUMNS, SOURCES
+from retail_lake.sources.file_order import load_order, numbered
 
 # Where a record stands: its file, and its number from 1 among the file's records.
 PLACE = ("file_id", "record_no")
 
 
+def in_delivery_order(*feeds: DataFrame) -> DataFrame:
+    """Several tables of delivered files as one, in which the files of each load before those of the next."""
+    return union_all(files.withColumn(FEED, F.lit(number)) for number, files in enumerate(feeds))
+
+
+def with_feed(files: DataFrame) -> DataFrame:
+    """The files with the number of their feed, which is 0 unless they have one."""
+    return files if FEED in files.columns else in_delivery_order(files)
+
+
 def delivered_sources(files: DataFrame, sources: Sequence[str] = SOURCES) -> list[str]:
     """Those of the sources that have at least one file."""
     datasets = files.where(F.col("dataset").isin(*sources)).select("dataset").distinct()
     return sorted(row.dataset for row in datasets.collect())
 
 
-def read_records(files: DataFrame, source: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per record of a source's files, with its place and its fields as untrimmed text.
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the names in each file's ``header``."""
+    return files.withColumn("header", once(column_names(first_record(F.col("content")))))
+
+
+def lacks_header() -> Column:
+    """Whether the ``header`` of a known source's file names none of its columns, and so must be data."""
+    return F.coalesce(~F.arrays_overlap("header", source_columns(F.col("dataset"))), F.lit(False))
+
 
-    ``columns`` are those of the source unless given. A field is null if the record or its header lacks it, or if
-    it is empty or a placeholder for a missing value.
+def unloadable(files: DataFrame) -> DataFrame:
+    """The files that cannot be read safely, with the first ``reason`` that applies."""
+    content = F.col("content")
+    is_ragged = F.exists(split_records(content), lambda record: F.size(split_fields(record)) > F.size("header"))
+    reason = (
+        F.when(source_columns(F.col("dataset")).isNull(), "unknown_dataset")
+        .when(is_cut_off(content), "cut_off")
+        .when(lacks_header(), "no_header")
+        .when(is_ragged, "ragged")
+    )
+    return with_header(files).withColumn("reason", once(reason)).where(F.isnotnull("reason")).drop("header")
+
+
+def read_records(files: DataFrame, source: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per record of a source's files, with its feed if they have one, its place, and its untrimmed fields.
+
+    ``columns`` maps names in the headers to those in the result; by default they are the source's own. A field is
+    null if the record or its header lacks it, or if it is empty or a placeholder for a missing value.
     """
-    columns = list(columns or SOURCE_COLUMNS[source])
-    records = _split(files.where(F.col("dataset") == source), F.lit(columns))
-    fields = (_field(number).alias(name) for number, name in enumerate(columns))
+    columns = columns or {name: name for name in SOURCE_COLUMNS[source]}
+    records = _split(files.where(F.col("dataset") == source), F.lit(list(columns)))
+    fields = (_field(number).alias(name) for number, name in enumerate(columns.values()))
     # A generator again, as in ``once``: the cleaning rules refer to each text many times.
-    texts = records.select(*PLACE, F.inline(F.array(F.struct(*fields))))
-    return texts.withColumns({name: without_null_tokens(column(name)) for name in columns})
+    texts = records.select(*(ORIGIN if FEED in files.columns else PLACE), F.inline(F.array(F.struct(*fields))))
+    return texts.withColumns({name: without_null_tokens(column(name)) for name in columns.values()})
+
+
+def number_files(rows: DataFrame) -> DataFrame:
+    """The different files that some rows name, with their ``part_no`` in delivery order."""
+    return materialize(numbered(rows.select(*FILE_KEY).distinct(), *FILE_KEY))
 
 
-def read_raw(files: DataFrame, source: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """A source's delivered records as a raw table, whose load order is the struct ``(file_id, record_no)``."""
-    records = read_records(files, source, columns)
-    return records.select(F.struct(*PLACE).alias(LOAD_SEQ), "*").drop(*PLACE)
+def in_load_order(records: DataFrame, files: DataFrame, after: int = 0) -> DataFrame:
+    """The records as raw rows that follow the load order ``after``, given the result of ``number_files``."""
+    placed = files.withColumnRenamed("part_no", LOAD_SEQ).join(records, list(FILE_KEY))
+    return placed.withColumn(LOAD_SEQ, after + load_order(F.col(LOAD_SEQ), F.col("record_no")))
 
 
 def read_cells(files: DataFrame) -> DataFrame:
@@ -65,11 +107,10 @@ def source_columns(dataset: Column) -> Column:
 
 def _split(files: DataFrame, columns: Column) -> DataFrame:
     """The records with their ``fields``, and the ``places`` at which their header has the wanted columns."""
-    places = F.transform(columns, lambda name: (F.array_position("header", name) - 1).cast("int"))
     return (
-        files.withColumn("header", once(column_names(first_record(F.col("content")))))
-        .withColumn("places", once(places))
-        .select("dataset", "file_id", "places", F.posexplode(split_records(F.col("content"))).alias("no", "record"))
+        with_header(with_feed(files).select(*FILE_KEY, "dataset", "content"))
+        .withColumn("places", once(places_in(F.col("header"), columns)))
+        .select("*", F.posexplode(split_records(F.col("content"))).alias("no", "record"))
         .where("no > 0")
         .withColumns({"record_no": F.col("no").cast("long"), "fields": once(split_fields(F.col("record")))})
     )

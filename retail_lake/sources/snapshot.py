@@ -1,10 +1,11 @@
-"""A snapshot: a folder with the raw tables as ``raw_<source>.parquet`` and deliveries as ``landing_files.parquet``."""
+"""A snapshot: a folder with the raw tables as ``raw_<source>.parquet``, and two Parquet tables of delivered files."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_lake.schemas import LANDING_SCHEMA, raw_schema
+from retail_lake.sources.landing import in_delivery_order
 
 
 @dataclass(frozen=True)
@@ -21,3 +22,11 @@ class Snapshot:
     def landing_files(self) -> DataFrame:
         """The delivered CSV files that are not yet loaded, one per row."""
         return self.spark.read.schema(LANDING_SCHEMA).parquet(f"{self.folder}/landing_files.parquet")
+
+    def partner_files(self) -> DataFrame:
+        """The files of a second sender, which may be damaged or have other columns."""
+        return self.spark.read.schema(LANDING_SCHEMA).parquet(f"{self.folder}/partner_files.parquet")
+
+    def deliveries(self) -> DataFrame:
+        """The landing files as feed 0, followed by the partner's as feed 1."""
+        return in_delivery_order(self.landing_files(), self.partner_files())

@@ -10,21 +10,50 @@ SOURCE_COLUMN_NAMES = union(
     f"SELECT '{source}' AS dataset, unnest({list(names)}) AS column_name" for source, names in SOURCE_COLUMNS.items()
 )
 
+QUOTED = '"(?:[^"]|"")*"'
+FIELD = rf'(?:{QUOTED})?(?:[^",\n][^,\n]*)?'
+FILE_TEXT = r"regexp_replace(content, '^\x{feff}', '') || chr(10)"
+
 # Every record as a list of fields. The header is record 0.
 SPLIT_RECORDS = using(
-    """
+    f"""
     SELECT dataset, file_id, record_no,
-           [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
-            FOR f IN regexp_extract_all(text || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
+           [replace(regexp_extract(f, '^{QUOTED}')[2:-2], '""', '"') || regexp_replace(f, '^{QUOTED}', '')
+            FOR f IN regexp_extract_all(text || ',', '({FIELD}),', 1)] AS fields
     FROM (SELECT dataset, file_id, generate_subscripts(texts, 1) - 1 AS record_no, unnest(texts) AS text FROM lines)""",
-    lines=r"""
+    lines=rf"""
         SELECT dataset, file_id,
-               [regexp_replace(l, '\r$', '')
-                FOR l IN regexp_extract_all(regexp_replace(content, '^\x{feff}', ''), '(?:"[^"]*"|[^"\n])+')
-                IF l <> chr(13)] AS texts
+               [regexp_replace(l, '\r$', '') FOR l IN regexp_extract_all({FILE_TEXT}, '({FIELD}(?:,{FIELD})*)\n', 1)
+                IF l NOT IN ('', chr(13))] AS texts
         FROM landing_files""",
 )
 
+LOADABLE_FILES = using(
+    rf"""
+    FROM landing_files WHERE regexp_full_match({FILE_TEXT}, '(?:{FIELD}[,\n])*')
+    AND file_id IN (SELECT file_id FROM headers JOIN ({SOURCE_COLUMN_NAMES}) USING (dataset)
+                    WHERE column_name IN fields)
+    AND file_id NOT IN (SELECT file_id FROM records r JOIN headers h USING (file_id)
+                        WHERE len(r.fields) > len(h.fields))""",
+    records=SPLIT_RECORDS,
+    headers="FROM records WHERE record_no = 0",
+)
+LOADABLE_PARTNER_FILES = using(LOADABLE_FILES, landing_files="FROM partner_files")
+LOADABLE_DELIVERIES = f"""
+    SELECT row_number() OVER (ORDER BY feed, id) AS file_id, dataset, content
+    FROM (SELECT 0, * FROM ({LOADABLE_FILES}) UNION ALL SELECT 1, * FROM ({LOADABLE_PARTNER_FILES})) t(feed, id)"""
+
+# For each record that has any, the names and values of its non-null fields in columns that are not its source's.
+EXTRA_FIELDS = using(
+    f"""
+    SELECT file_id, record_no, list_sort(list({{column_name: column_name, value: fields[place]}})) AS extra
+    FROM records JOIN (SELECT DISTINCT file_id, column_name, list_position(fields, column_name) AS place
+                       FROM names ANTI JOIN ({SOURCE_COLUMN_NAMES}) USING (dataset, column_name)) USING (file_id)
+    WHERE record_no > 0 AND column_name <> '' AND fields[place] NOT IN {NULL_TEXTS} GROUP BY ALL""",
+    records=SPLIT_RECORDS,
+    names="SELECT *, unnest(fields) AS column_name FROM records WHERE record_no = 0",
+)
+
 DELIVERED_FIELDS = using(
     f"""
     SELECT dataset, file_id, record_no, column_name,

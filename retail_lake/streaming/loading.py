@@ -1,18 +1,18 @@
-"""Loading and cleaning rows as they arrive. Each batch is appended under its own number, so exactly once."""
+"""Loading and cleaning rows as they arrive. A batch that is repeated adds nothing twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_lake.functions.numbers import total
-from retail_lake.operators.frames import union_all
-from retail_lake.plans import cleaning
+from retail_lake.operators.frames import column, union_all
+from retail_lake.plans import cleaning, ingest
 from retail_lake.plans.rules import rules_for
-from retail_lake.schemas import CLEAN, LOAD_SEQ, QUARANTINE, RAW, SOURCE_COLUMNS, SOURCES, STATE
+from retail_lake.schemas import CLEAN, LOAD_SEQ, QUARANTINE, SOURCE_COLUMNS, SOURCES, STATE
 from retail_lake.session import run_concurrently
 from retail_lake.sources import landing
 from retail_lake.sources.lake import Lake
-from retail_lake.streaming.runner import cached, start
+from retail_lake.streaming.runner import is_new, marked, start, stored_batch
 
 LOAD_LOG = "load_log"
 
@@ -20,26 +20,26 @@ LOAD_LOG = "load_log"
 def load_files(files: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Append the records of delivered files to their raw tables, and each file's outcome to the load log.
 
-    A row's load order names its file and its place in it. Files of unknown datasets are logged as ignored.
+    A row names its file and its place in it. Files of unknown datasets are logged as ignored.
     """
     is_listed = F.col("dataset").isin(*SOURCES)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         def load(source: str) -> DataFrame:
-            stored = lake.append(RAW, source, landing.read_raw(batch, source), batch_no)
+            stored = ingest.append_deliveries(lake, arrived, source)
             nulls = sum(F.isnull(name).cast("int") for name in SOURCE_COLUMNS[source])
-            return stored.select(f"{LOAD_SEQ}.file_id", F.lit(source).alias("dataset"), nulls.alias("nulls"))
-
-        with cached(batch):
-            sources = landing.delivered_sources(batch)
-            arrivals = batch.select("file_id", "dataset", F.lit(None).cast("int").alias("nulls"))
-            entries = union_all([arrivals, *run_concurrently(lake.spark, load, sources).values()])
-            outcomes = entries.groupBy("file_id", "dataset").agg(
-                F.when(is_listed, "loaded").otherwise("ignored").alias("status"),
-                F.count("nulls").alias("row_count"),
-                total("nulls").alias("null_fields"),
-            )
-            lake.append(STATE, LOAD_LOG, outcomes, batch_no)
+            return stored.select("file_id", F.lit(source).alias("dataset"), nulls.alias("nulls"))
+
+        arrived = stored_batch(lake, "load_files", batch)
+        records = run_concurrently(lake.spark, load, landing.delivered_sources(arrived))
+        arrivals = arrived.select("file_id", "dataset", F.lit(None).cast("int").alias("nulls"))
+        entries = union_all([arrivals, *records.values()])
+        outcomes = entries.groupBy("file_id", "dataset").agg(
+            F.when(is_listed, "loaded").otherwise("ignored").alias("status"),
+            F.count("nulls").alias("row_count"),
+            total("nulls").alias("null_fields"),
+        )
+        lake.upsert(STATE, LOAD_LOG, outcomes, "file_id")
 
     return start(files, lake, "load_files", apply, interval)
 
@@ -49,10 +49,12 @@ def clean_items(raw_items: DataFrame, lake: Lake, interval: str | None = None) -
     source = "order_items"
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            sound = batch.where(F.isnull("reason")).drop("reason")
-            lake.append(CLEAN, source, cleaning.converted(sound, source), batch_no)
-            lake.append(QUARANTINE, source, batch.where(F.isnotnull("reason")), batch_no)
-
-    judged = cleaning.without_repeats(raw_items).withColumn("reason", rules_for(raw_items, source).defect())
+        arrived = stored_batch(lake, "clean_items", batch)
+        sound = arrived.where(F.isnull("reason")).drop("reason")
+        lake.append(CLEAN, source, cleaning.converted(sound, source), batch_no)
+        lake.append(QUARANTINE, source, arrived.where(F.isnotnull("reason")), batch_no)
+
+    texts = list(map(column, raw_items.drop(LOAD_SEQ).columns))
+    unseen = marked(raw_items).groupBy(*texts).agg(is_new()).where("is_new")
+    judged = unseen.select(*texts, rules_for(raw_items, source).defect().alias("reason"))
     return start(judged, lake, "clean_items", apply, interval)

@@ -1,8 +1,7 @@
 """Tables that follow a stream of orders.
 
 An order is its first-loaded valid row, and that row may arrive after a later one. The state store holds each
-order's best row so far. What a newly arrived row overturns is looked up in a log of earlier batches, and only as
-far back as the batch in which the state first saw that order.
+order's best row so far. Only if a batch changes that of a known order is the journal asked what this overturns.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from retail_lake.functions.times import hour_start
 from retail_lake.operators.dedup import keep_first
 from retail_lake.operators.frames import union_all
-from retail_lake.operators.joins import having_key, lookup
+from retail_lake.operators.joins import lookup
 from retail_lake.plans import cleaning
-from retail_lake.schemas import LOAD_SEQ, MODEL, PURCHASED, REPORT, STATE
+from retail_lake.schemas import LOAD_SEQ, MODEL, PURCHASED, REPORT
 from retail_lake.sources.lake import Lake
-from retail_lake.streaming.runner import add_to_totals, batch_time, start
+from retail_lake.streaming.journal import Journal
+from retail_lake.streaming.runner import BATCH_MARK, add_to_totals, is_new, marked, start, stored_batch
 
 HOURLY_ORDERS = "hourly_orders"
 ORDER_PAYMENTS = "order_payments"
@@ -35,14 +35,16 @@ def count_hourly_orders(raw_orders: DataFrame, lake: Lake, interval: str | None
         return signed.toDF("hour_start", "order_count", "canceled_count").dropna()
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = lake.append(STATE, f"{HOURLY_ORDERS}_log", batch, batch_no)
-        overturned = keep_first(_logged_earlier(lake, f"{HOURLY_ORDERS}_log", arrived), ["order_id"], LOAD_SEQ)
+        arrived = stored_batch(lake, HOURLY_ORDERS, batch)
+        journal = Journal(lake, HOURLY_ORDERS, ["order_id"], batch_no)
+        journal.add(arrived)
+        overturned = keep_first(journal.earlier(arrived.where("NOT is_new")), ["order_id"], LOAD_SEQ)
         deltas = counts(arrived, 1).union(counts(overturned, -1))
         totals = add_to_totals(lake, HOURLY_ORDERS, deltas, "hour_start", batch_no)
         lake.write(REPORT, HOURLY_ORDERS, totals.where("order_count > 0"))
 
-    versions = _versions(raw_orders, "order_status", PURCHASED).withColumn("since", batch_time())
-    return start(_best_versions(versions).where("has_changed"), lake, HOURLY_ORDERS, apply, interval)
+    best = _best_versions(_versions(raw_orders, "order_status", PURCHASED))
+    return start(best.where("has_changed"), lake, HOURLY_ORDERS, apply, interval)
 
 
 def match_payments(
@@ -53,43 +55,34 @@ def match_payments(
     Either side may wait for the other without limit. A plain join of the streams would pair every payment with
     every version of its order, and could not take back a match once an earlier version arrives.
     """
-    distinct = cleaning.without_repeats(cleaning.accepted(raw_payments, "payments"))
-    keyed = distinct.withColumn(PAYMENT_KEY, F.sha2(F.to_json(F.struct("*")), 256))
-    payments = cleaning.converted(keyed, "payments").select("order_id", *PAYMENT_COLUMNS, batch_time().alias("logged"))
-
-    # A payment touches the state of its order, so the order's best version comes out in the same batch.
-    touches = cleaning.accepted(raw_payments, "payments").select("order_id", batch_time().alias("since"))
-    orders = _best_versions(union_all([_versions(raw_orders, "customer_id", PURCHASED), touches]))
+    accepted = cleaning.accepted(raw_payments.drop(LOAD_SEQ), "payments")
+    payments = cleaning.converted(accepted.withColumn(PAYMENT_KEY, F.sha2(F.to_json(F.struct("*")), 256)), "payments")
+    # A payment has a state of its own, and touches that of its order, which then comes out in the same batch.
+    states = F.explode(F.array(F.struct(*PAYMENT_COLUMNS), F.lit(None))).alias("payment")
+    events = union_all([_versions(raw_orders, "customer_id", PURCHASED), marked(payments.select("order_id", states))])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = lake.append(STATE, f"{ORDER_PAYMENTS}_log", batch, batch_no)
-        waiting = _logged_earlier(lake, f"{ORDER_PAYMENTS}_log", arrived.where("has_changed"))
-        due = arrived.unionByName(waiting).where(F.isnotnull(PAYMENT_KEY)).select("order_id", *PAYMENT_COLUMNS)
+        arrived = stored_batch(lake, ORDER_PAYMENTS, batch)
+        paid = arrived.where("payment IS NOT NULL AND is_new").select("order_id", "payment.*")
+        journal = Journal(lake, ORDER_PAYMENTS, ["order_id"], batch_no)
+        journal.add(paid)
+        due = paid.union(journal.earlier(arrived.where("has_changed AND NOT is_new")))
         known = arrived.where(F.isnotnull("customer_id")).select("order_id", "customer_id", PURCHASED)
         matches = lookup(due, known, "order_id", how="inner").select(*known.columns, *PAYMENT_COLUMNS)
         lake.upsert(MODEL, ORDER_PAYMENTS, matches, PAYMENT_KEY)
 
-    return start(union_all([orders, payments]), lake, ORDER_PAYMENTS, apply, interval)
+    return start(_best_versions(events, "payment"), lake, ORDER_PAYMENTS, apply, interval)
 
 
 def _versions(raw_orders: DataFrame, *columns: str) -> DataFrame:
     """Each valid raw row as a ``version`` of its order, which sorts by load order."""
-    orders = cleaning.converted(cleaning.accepted(raw_orders, "orders"), "orders")
-    return orders.select("order_id", F.struct(LOAD_SEQ, batch_time().alias("arrived"), *columns).alias("version"))
-
-
-def _best_versions(versions: DataFrame) -> DataFrame:
-    """For each order that a batch touches: its best version, whether the batch brought it, and its first ``since``."""
-    best = versions.groupBy("order_id").agg(F.min("version").alias("version"), F.min("since").alias("since"))
-    has_changed = F.col("version.arrived") == batch_time()
-    return best.select("order_id", "version.*", "since", has_changed.alias("has_changed"), batch_time().alias("logged"))
+    orders = marked(cleaning.converted(cleaning.accepted(raw_orders, "orders"), "orders"))
+    return orders.select("order_id", BATCH_MARK, F.struct(LOAD_SEQ, BATCH_MARK, *columns).alias("version"))
 
 
-def _logged_earlier(lake: Lake, log: str, orders: DataFrame) -> DataFrame:
-    """The rows that earlier batches logged for some orders of this batch."""
-    known_before = orders.where(F.col("since") < F.col("logged"))
-    since, now = known_before.agg(F.min("since"), F.max("logged")).first()
-    if since is None:
-        return orders.limit(0)
-    # A file holds a single batch, so its statistics are enough to skip it.
-    return having_key(lake.read(STATE, log).where(F.col("logged").between(since, now - 1)), known_before, "order_id")
+def _best_versions(versions: DataFrame, *further_key: str) -> DataFrame:
+    """For each order that a batch touches: its best version, whether that ``has_changed``, and whether it is new."""
+    key = ("order_id", *further_key)
+    best = marked(versions.groupBy(*key).agg(F.min("version").alias("version"), is_new()))
+    has_changed = F.col("version")[BATCH_MARK] == F.col(BATCH_MARK)
+    return best.select(*key, "version.*", "is_new", has_changed.alias("has_changed")).drop(BATCH_MARK)

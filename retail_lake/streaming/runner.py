@@ -1,7 +1,6 @@
 """What all streaming jobs share: their sources, their start, and totals that survive a repeated batch."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from retail_lake.session import default_settings
 from retail_lake.sources.lake import Lake
 
 CHECKPOINTS = "checkpoints"
+BATCH_MARK = "batch_mark"
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,9 +44,27 @@ def start(
         return writer.start(checkpointLocation=lake.path(CHECKPOINTS, name))
 
 
-def batch_time() -> Column:
-    """When the current batch began. It rises from batch to batch, and stays the same if a batch is repeated."""
-    return F.unix_millis(F.current_timestamp())
+def marked(rows: DataFrame) -> DataFrame:
+    """Add a mark that tells batches apart and stays the same if one is repeated. It says nothing of their order."""
+    return rows.withColumn(BATCH_MARK, F.unix_millis(F.current_timestamp()))
+
+
+def is_new() -> Column:
+    """``is_new``, an aggregate over ``marked`` rows: whether the current batch is the first to bring their key.
+
+    Unlike ``dropDuplicates`` on a stream, an aggregation reduces the copies in every task before the shuffle.
+    """
+    return (F.min(BATCH_MARK) == F.max(BATCH_MARK)).alias("is_new")
+
+
+def stored_batch(lake: Lake, name: str, batch: DataFrame) -> DataFrame:
+    """The batch as read back from the lake, where it takes the place of the one before."""
+    return lake.write(STATE, f"{name}_batch", batch, in_place=True)
+
+
+def summed(rows: DataFrame, key: str) -> DataFrame:
+    """The sums of all other columns per key."""
+    return rows.groupBy(key).agg(*(F.sum(figure).alias(figure) for figure in rows.columns if figure != key))
 
 
 def add_to_totals(lake: Lake, name: str, deltas: DataFrame, key: str, batch: int) -> DataFrame:
@@ -56,14 +74,4 @@ def add_to_totals(lake: Lake, name: str, deltas: DataFrame, key: str, batch: int
     """
     if batch > 0:
         deltas = deltas.unionByName(lake.read(STATE, f"{name}_totals_{(batch - 1) % 2}"))
-    totals = deltas.groupBy(key).agg(*(F.sum(figure).alias(figure) for figure in deltas.columns if figure != key))
-    return lake.write(STATE, f"{name}_totals_{batch % 2}", totals)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while it is written to several tables."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+    return lake.write(STATE, f"{name}_totals_{batch % 2}", summed(deltas, key), in_place=True)

@@ -1,81 +1,109 @@
 """Sales reports that follow a stream of units sold.
 
-A line's total is its mean price times its numbered units, so a late unit can raise or lower what earlier batches
-reported. The state store therefore keeps each line's sums, and a batch passes on only the difference that it makes.
-Earlier units are never read again.
+The state store tells which units, lines and orders are new, and a batch passes on only the difference that they make.
+A line's total is its mean price times its numbered units. That is a plain sum unless a unit lacks its number, so only
+a known line with such a unit has its earlier sums looked up in the journal.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_lake.functions.numbers import or_zero
+from retail_lake.functions.times import day_of, month_key
+from retail_lake.operators.frames import column, union_all
 from retail_lake.operators.joins import having_key
-from retail_lake.plans import cleaning, model
+from retail_lake.plans import cleaning
 from retail_lake.plans.reports import SALES_BY_MONTH, TOP_SELLERS
-from retail_lake.schemas import CLEAN, LINE_KEY, REPORT, STATE
+from retail_lake.plans.rules import rules_for
+from retail_lake.schemas import CLEAN, LINE_KEY, LOAD_SEQ, PURCHASED, REPORT, STATE
 from retail_lake.sources.lake import Lake
-from retail_lake.streaming.runner import add_to_totals, batch_time, start
+from retail_lake.sources.storage import escape_glob
+from retail_lake.streaming.journal import Journal
+from retail_lake.streaming.runner import add_to_totals, is_new, marked, read_stream, start, stored_batch, summed
+
+UNIT_KEY = (*LINE_KEY, "unit")
+LINE_SUMS = ("prices", "units", "numbered")
 
 
 def track_monthly_sales(raw_items: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Replace the monthly sales report after every batch. The lake's clean orders must be complete beforehand."""
-    name, figures = "monthly_sales", ("total_ventas", "num_pedidos")
-    months = model.with_month(lake.read(CLEAN, "orders")).select("order_id", "anio_mes")
+    """Replace the monthly sales report after every batch.
+
+    The lake's clean orders must be complete when the job first starts, as their days enter its state only once.
+    """
+    name, days_table = "monthly_sales", "monthly_sales_orders"
+    if not lake.has(STATE, days_table):
+        lake.write(STATE, days_table, lake.read(CLEAN, "orders").select("order_id", day_of(PURCHASED).alias("day")))
+    days = read_stream(raw_items.sparkSession, escape_glob(lake.path(STATE, days_table)), "order_id string, day date")
+    events = union_all([_events(raw_items, ["order_id"]), days.withColumn("level", F.lit("order"))])
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        by_order = _deltas(batch).groupBy("order_id").agg(*(F.sum(figure).alias(figure) for figure in figures))
-        deltas = lake.write(STATE, f"{name}_batch", by_order)
-        dated = deltas.join(having_key(months, deltas, "order_id"), "order_id", "left")
-        totals = add_to_totals(lake, name, dated.select("anio_mes", *figures), "anio_mes", batch_no)
+        arrived = stored_batch(lake, name, batch)
+        by_order = summed(_deltas(lake, name, arrived, batch_no).drop("seller_id", "unidades"), "order_id")
+        months = arrived.where("level = 'order'").select("order_id", month_key("day").alias("anio_mes"))
+        totals = add_to_totals(lake, name, by_order.join(months, "order_id").drop("order_id"), "anio_mes", batch_no)
         lake.write(REPORT, SALES_BY_MONTH.table, totals)
 
-    return start(_running_sums(raw_items, ["order_id"]), lake, name, apply, interval)
+    return start(_states(events, F.max("day").alias("day")).where("is_new IS NOT NULL"), lake, name, apply, interval)
 
 
 def track_top_sellers(raw_items: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Replace the list of leading sellers after every batch. Totals are kept for all sellers, listed or not."""
+    """Replace the list of leading sellers after every batch. Sales are kept for all sellers, listed or not."""
     name = "top_sellers"
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        totals = add_to_totals(lake, name, _deltas(batch).drop("order_id", "product_id"), "seller_id", batch_no)
+        by_line = _deltas(lake, name, stored_batch(lake, name, batch), batch_no)
+        deltas = stored_batch(lake, f"{name}_sales", summed(by_line.drop("order_id"), "seller_id"))
+        journal = Journal(lake, f"{name}_sales", ["seller_id"], batch_no)
+        journal.add(deltas)
+        # A seller without news can enter the list only if one that is on it falls.
+        listed = lake.read(REPORT, TOP_SELLERS.table) if batch_no else deltas.limit(0)
+        none_fell = having_key(deltas.where("total_ventas < 0"), listed, "seller_id").isEmpty()
+        totals = summed(deltas.union(journal.earlier(deltas.union(listed) if none_fell else None)), "seller_id")
         lake.write(REPORT, TOP_SELLERS.table, TOP_SELLERS.sort(totals).limit(TOP_SELLERS.limit))
 
-    return start(_running_sums(raw_items, ["order_id", "seller_id"]), lake, name, apply, interval)
+    return start(_states(_events(raw_items, ["order_id", "seller_id"])), lake, name, apply, interval)
 
 
-def _running_sums(raw_items: DataFrame, order_key: Sequence[str]) -> DataFrame:
-    """A stream with three kinds of rows for whatever a batch touches.
-
-    They are a line's sums so far, the part of them from this batch (which has a ``batch``), and an order (which has
-    no product), for which only ``is_new`` matters.
-    """
-    units = cleaning.clean_rows(raw_items, "order_items").withColumns({"batch": batch_time(), "seen": batch_time()})
-    return units.groupingSets([LINE_KEY, [*LINE_KEY, "batch"], order_key], *LINE_KEY, "batch").agg(
-        F.sum("price").alias("prices"),
-        F.count("*").alias("units"),
-        F.count("order_item_id").alias("numbered"),
-        (F.min("seen") == F.max("seen")).alias("is_new"),
+def _events(raw_items: DataFrame, order_key: Sequence[str]) -> DataFrame:
+    """Each valid raw row three times: keyed as the unit with just this text, as its line, and as its order."""
+    rules, keys = rules_for(raw_items, "order_items"), {"unit": UNIT_KEY, "line": LINE_KEY, "order": order_key}
+    rows = cleaning.accepted(raw_items, "order_items").select(
+        *LINE_KEY,
+        F.struct(*map(column, raw_items.drop(LOAD_SEQ, *LINE_KEY).columns)).alias("unit"),
+        rules.read("price").alias("price"),
+        rules.read("order_item_id").isNotNull().alias("numbered"),
     )
+    levels = {name: [level for level in keys if name in keys[level]] for name in UNIT_KEY}
+    keyed = {name: F.when(F.col("level").isin(levels[name]), F.col(name)) for name in UNIT_KEY}
+    return marked(rows).withColumn("level", F.explode(F.lit(list(keys)))).withColumns(keyed)
 
 
-def _deltas(sums: DataFrame) -> DataFrame:
-    """By how much a batch changes revenue and units, for each line, and the number of orders, for each order."""
-    is_line, so_far = F.isnotnull("product_id"), F.isnull("batch")
-
-    def after(name: str) -> Column:
-        return F.sum(F.when(so_far, F.col(name)))
+def _states(events: DataFrame, *extra: Column) -> DataFrame:
+    """What is known of each unit, line and order that a batch touches. A repeated row changes none of it."""
+    facts = F.max("price").alias("price"), F.bool_and("numbered").alias("numbered")
+    return events.groupBy("level", *UNIT_KEY).agg(is_new(), *facts, *extra)
 
-    def before(name: str) -> Column:
-        return F.sum(F.when(so_far, F.col(name)).otherwise(-F.col(name)))
 
-    def line_total(figure: Callable[[str], Column]) -> Column:
-        return or_zero(F.try_divide(figure("prices"), figure("units")) * figure("numbered"))
-
-    return sums.groupBy(*LINE_KEY).agg(
-        F.when(is_line, line_total(after) - line_total(before)).alias("total_ventas"),
-        F.when(is_line, after("numbered") - before("numbered")).alias("unidades"),
-        F.count_if(~is_line & F.col("is_new")).alias("num_pedidos"),
+def _deltas(lake: Lake, name: str, states: DataFrame, batch_no: int) -> DataFrame:
+    """By how much a batch changes revenue and units, for each line, and the number of orders, for each order."""
+    new_units = states.where("level = 'unit' AND is_new").groupBy(*LINE_KEY)
+    added = new_units.agg(F.sum("price"), F.count("*"), F.count_if("numbered")).toDF(*LINE_KEY, *LINE_SUMS)
+    journal = Journal(lake, f"{name}_lines", LINE_KEY, batch_no)
+    journal.add(added)
+    earlier = journal.earlier(states.where("level = 'line' AND NOT is_new AND NOT numbered"))
+
+    def line_total(counts: Column) -> Column:
+        prices, units, numbered = (F.sum(F.when(counts, F.col(figure))) for figure in LINE_SUMS)
+        return or_zero(prices / units * numbered)
+
+    is_added = F.col("is_added")
+    parts = added.withColumn("is_added", F.lit(True)).union(earlier.withColumn("is_added", F.lit(False)))
+    lines = parts.groupBy(*LINE_KEY).agg(
+        (line_total(F.lit(True)) - line_total(~is_added)).alias("total_ventas"),
+        F.sum(F.when(is_added, F.col("numbered")).otherwise(0)).alias("unidades"),
     )
+    orders = states.where("level = 'order'").select(*LINE_KEY, F.col("is_new").cast("long").alias("num_pedidos"))
+    return union_all([lines, orders]).drop("product_id")

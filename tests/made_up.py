@@ -32,6 +32,16 @@ ODD_TIMES = [
     *("02/10/2023", "13/10/2023", "20240229", "20230229", "1999-12-31", "2026-01-01", "2025-12-31 23:59:59"),
     *("2023-05-05 24:00:00", "0000-00-00 00:00:00", "pending", " ", None),
 ]
+FURTHER_TIMES = [
+    *("05/03/2024 10:30", "13/03/2024 1:30:59", " 2024/3/5 23:59\t", "5 mAr 2024", "29 Feb 2024 0:00"),
+    *("29 Feb 2023", "5 March 2024", "5 Xyz 2024", "1/2/2024 24:00", "1/2/2024 10:5", "1/2/2026 10:30", "1/2/24 10:30"),
+]
+DAMAGED_FILES = [
+    *((1, "Sellers", "seller_id\ns15"), (2, "sellers", ""), (3, "sellers", "s15,1,rio,rj\n")),
+    *((4, "sellers", 'seller_id,seller_city\ns15,"cut ""off""\n'), (5, "sellers", "seller_id\ns15\ns16,\n")),
+    (8, "sellers", '\ufeff"seller_id",,note,note\r\ns17,a,"b ""c"""d"e,f\n\ns18,5" pipe,"x\ny"\n'),
+    (9, "orders", "order_id,unused"),
+]
 WORDS = ["bom", "BOM", "ruim!", "ótimo", "o\u0301timo", '"rápido"', "a,b", "c:\\d", "📦", "x2y", "\r\n", "\n\n", "NA"]
 
 
@@ -73,7 +83,8 @@ def write_snapshot(folder: Path, rows: Mapping[str, list]) -> str:
     """Store rows as a snapshot, backwards, so that nothing can rely on the order of storage."""
     for source in SOURCES:
         pq.write_table(as_arrow(source, rows.get(source, ()))[::-1], folder / f"raw_{source}.parquet")
-    pq.write_table(landing_arrow(rows.get("landing_files", ())), folder / "landing_files.parquet")
+    for feed in ("landing_files", "partner_files"):
+        pq.write_table(landing_arrow(rows.get(feed, ())), folder / f"{feed}.parquet")
     return str(folder)
 
 
@@ -155,4 +166,18 @@ def odd_rows(seed: int = 1) -> dict[str, list]:
         header, *shuffled = ([row[place] for place in places] for row in (SOURCE_COLUMNS[source], *records))
         text = csv_text(header, shuffled, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
         rows["landing_files"].append((file_id * 2**40, source, rng.choice(["", "\ufeff"]) + text))
+
+    late = {
+        "sellers": [("s14", "20000", "rio", "rj"), ("s15",), ("s14", "other")],
+        "products": [("p45", "flores", "7"), ("p46", "casa")],
+        "orders": [(f"o15{no}", "c85", "created", *FURTHER_TIMES[no::3]) for no in range(3)],
+        "category_translation": [("flores", "flowers"), ("casa", "house"), ("jogos", None), ("vazio", "void")],
+    }
+    rows["partner_files"] = list(DAMAGED_FILES)
+    for file_id, source in enumerate(SOURCES * 2, 20):
+        extra = rng.sample(["note", "Note", "batch no.", "load_seq", "cantidad", SOURCE_COLUMNS[source][0].upper()], 4)
+        records = rng.choices(rows[source][:3] + late.get(source, []), k=12)
+        records += [makers[source][0]() for _ in range(8 * (source in makers))]
+        filled = ([*rng.choices(["x", " y ", "NA"], k=len(extra)), *record] for record in records)
+        rows["partner_files"].append((file_id, source, csv_text([*extra, *SOURCE_COLUMNS[source]], filled)))
     return rows

@@ -20,16 +20,20 @@ PLAIN_PIECES = ["01037", " ", ",", '"', '""', "\\", '\\"', "#", "é📦", "\t",
 LINE_BREAKS = ["\n", "\r\n", "\r", "\n\n"]
 
 
+def raw_table(spark, folder):
+    return csv_files.read_files(csv_files.inspect_files(spark, [str(folder)]), dict(zip(COLUMNS, COLUMNS)))
+
+
 def read_files(spark, folder, texts) -> list[tuple]:
     for number, text in enumerate(texts, 9):
-        (folder / f"part {number} [é%].csv").write_bytes(text.encode())
-    raw = csv_files.read_files(spark, csv_files.inspect_files(spark, [str(folder)]), COLUMNS)
-    return [row[1:] for row in sorted(rows_of(raw), key=lambda row: row[0])]
+        (folder / f"part {number} [é%+].csv").write_bytes(text.encode())
+    return [row[1:] for row in sorted(rows_of(raw_table(spark, folder)), key=lambda row: row[0])]
 
 
 def read_deliveries(spark, _, texts) -> list[tuple]:
-    files = landing_files(spark, *((number, "things", text) for number, text in enumerate(texts)))
-    return rows_of(landing.read_raw(files, "things", COLUMNS).orderBy(LOAD_SEQ).drop(LOAD_SEQ))
+    files = landing.with_feed(landing_files(spark, *((number, "things", text) for number, text in enumerate(texts))))
+    records = landing.read_records(files, "things", dict(zip(COLUMNS, COLUMNS)))
+    return rows_of(landing.in_load_order(records, landing.number_files(files)).orderBy(LOAD_SEQ).select(COLUMNS))
 
 
 @pytest.fixture(params=[read_files, read_deliveries])
@@ -80,6 +84,10 @@ def test_a_quote_inside_an_unquoted_field_is_ordinary(read):
     assert read('a,b,c\n5" pipe,1,2\n3,4,5\n') == [('5" pipe', "1", "2"), ("3", "4", "5")]
 
 
+def test_text_after_a_closing_quote_continues_the_field(read):
+    assert read('a,b,c\n"1,"2,"x""y"z"",3\n') == [("1,2", 'x"yz""', "3")]
+
+
 def test_a_quote_that_is_never_closed_names_its_file(spark, tmp_path):
     with pytest.raises(ValueError, match="part 9"):
         read_files(spark, tmp_path, ['a,b,c\n1,"open,2\n3,4,5\n'])
@@ -96,10 +104,18 @@ def test_a_header_may_follow_whole_splits_of_empty_lines(read):
 
 def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
     (tmp_path / "things.csv").write_text('a,b,c\n1,"x\ny",3\n4,5,6\n')
-    plan = plan_of(csv_files.read_files(spark, csv_files.inspect_files(spark, [str(tmp_path)]), COLUMNS))
+    plan = plan_of(raw_table(spark, tmp_path))
     assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
 
 
+def test_a_file_that_is_split_anew_between_the_passes_is_not_misread(spark, tmp_path):
+    (tmp_path / "things.csv").write_text("a,b,c\n" + '1,"x\ny",3\n' * 50)
+    raw = raw_table(spark.newSession(), tmp_path)
+    raw.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    with pytest.raises(Exception, match="between the two passes"):
+        raw.collect()
+
+
 def test_files_that_share_a_task_keep_their_own_records(spark, tmp_path):
     one_task = session_with(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"})
     files = [[(str(no), "x\n" * row or None, '"') for row in range(no + 2)] for no in range(6)]
@@ -126,8 +142,7 @@ def test_many_headers_take_few_scans(spark, tmp_path):
     texts = [csv_text(header, [[row[name] for name in header]]) for header, row in zip(headers, rows)]
     expected = [(row["a"], row["b"], None) for row in rows]
     assert read_files(spark, tmp_path, [*texts, 'b\n5"\n']) == [*expected, (None, '5"', None)]
-    plan = plan_of(csv_files.read_files(spark, csv_files.inspect_files(spark, [str(tmp_path)]), COLUMNS))
-    assert plan.count("FileScan csv") == csv_files.COMMON_HEADERS + 1
+    assert plan_of(raw_table(spark, tmp_path)).count("FileScan text") == 2
 
 
 def test_a_written_table_is_read_back_in_its_load_order(spread, tmp_path):

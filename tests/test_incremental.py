@@ -3,22 +3,23 @@
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
-from retail_lake.plans import incremental, stages
+from retail_lake.plans import incremental, ingest, stages
 from retail_lake.plans import sql as plans_sql
-from retail_lake.schemas import CLEAN, MODEL, MODEL_TABLES, RAW, SALES
+from retail_lake.quality import queries as quality
+from retail_lake.schemas import CLEAN, LOAD_SEQ, MODEL, MODEL_TABLES, QUARANTINE, RAW, SALES
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
+from retail_lake.steps.queries import cleaning_audit
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.made_up import delivery, landing_files, tables_of
+from tests.made_up import DAMAGED_FILES, delivery, landing_files, tables_of
 
 
 @pytest.fixture(scope="module")
 def built_dir(spark, odd_dir, tmp_path_factory) -> str:
     lake, raw = Lake(spark, str(tmp_path_factory.mktemp("lake"))), Snapshot(spark, odd_dir).raw
-    lake.write(RAW, "order_items", raw("order_items"))
-    stages.clean(lake, raw=raw)
+    stages.copy_raw(lake, raw)
+    stages.clean(lake)
     stages.transform(lake)
     return lake.root
 
@@ -57,24 +58,31 @@ def test_an_older_file_does_not_undo_a_newer_one_until_the_table_is_rebuilt(spar
     assert merge(4, "shipped") == "shipped"
 
 
-def test_overlapping_updates_keep_all_model_tables_as_a_rebuild_leaves_them(spark, built, odd_dir):
+def test_files_out_of_order_leave_a_lake_that_equals_a_rebuild_and_passes_its_audits(spark, built, odd_dir):
     files = Snapshot(spark, odd_dir).landing_files()
-    for group in (F.col("dataset") == "order_items", F.col("dataset") != "customers", F.col("dataset") == "customers"):
+    for group in ("dataset != 'customers' AND shiftright(file_id, 40) % 2 != 0", "true"):
         incremental.update_sales(built, files.where(group))
     assert_matches_sql(built.read(MODEL, SALES), odd_dir, plans_sql.UPDATED_SALES_FACT)
 
+    assert min(count for row in cleaning_audit(spark, built.root).collect() for count in row[1:]) >= 0
+    orders = {row.stage: row.order_count for row in quality.revenue_reconciliation(spark, built.root).collect()}
+    assert orders["clean"] == orders["fact"]
+    for audit, place in ((quality.rejected_rows, LOAD_SEQ), (quality.duplicate_key_conflicts, "last_seq")):
+        findings = audit(spark, built.root)
+        assert dict(findings.dtypes)[place] == "bigint" and not findings.isEmpty()
+
     updated = {table: rows_of(built.read(MODEL, table)) for table in MODEL_TABLES}
     for table, rebuilt in stages.transform(built).items():
         assert_rows(updated[table], rebuilt)
 
 
-@pytest.mark.parametrize("stop_at", ["orders", SALES])
+@pytest.mark.parametrize("stop_at", [(CLEAN, "orders"), (MODEL, SALES)])
 def test_a_stopped_update_is_completed_by_running_it_again(spark, built, odd_dir, stop_at):
     class StoppingLake(Lake):
-        def upsert(self, layer, table, rows, key):
-            if table == stop_at:
+        def upsert(self, layer, table, rows, *key):
+            if (layer, table) == stop_at:
                 raise InterruptedError
-            super().upsert(layer, table, rows, key)
+            super().upsert(layer, table, rows, *key)
 
     files = Snapshot(spark, odd_dir).landing_files()
     with pytest.raises(InterruptedError):
@@ -83,14 +91,39 @@ def test_a_stopped_update_is_completed_by_running_it_again(spark, built, odd_dir
     assert_matches_sql(built.read(MODEL, SALES), odd_dir, plans_sql.UPDATED_SALES_FACT)
 
 
-def test_a_full_build_forgets_earlier_deliveries(spark, lake):
-    def item(number: str) -> tuple:
-        return "o", number, "p", "s", None, "10"
-
-    raw = tables_of(spark, order_items=[item("1")]).raw
-    for file_id in (2, 3):
-        run = Lake(spark, lake.root)
-        stages.build(run, raw)
-        files = landing_files(spark, delivery(file_id, "order_items", item("1"), item(str(file_id))))
-        incremental.update_sales(run, files, raw("order_items"))
-        assert_rows(run.read(MODEL, SALES).select("cantidad", "total_precio"), [(2, 20.0)])
+def test_the_earlier_file_wins_although_it_comes_later_and_loads_only_once(spark, lake):
+    stages.copy_raw(lake, tables_of(spark, reviews=[("old", "o")]).raw, ["reviews"])
+    stages.clean(lake, ["reviews"])
+    first = delivery(1, "reviews", ("r", "o", "1"), ("old", "o", "2"), ("bad", None))
+    second = delivery(2, "reviews", ("r", "o", "5"))
+    for files in ([second], [first], [first, second]):
+        summary = incremental.update_lake(Lake(spark, lake.root), landing_files(spark, *files))
+    assert_rows(summary, [("reviews", 4, 1, 1)])
+    assert_rows(lake.read(CLEAN, "reviews").select("review_id", "review_score"), [("old", None), ("r", 1)])
+    places = lake.read(RAW, "reviews").orderBy(LOAD_SEQ).select("file_id", "record_no")
+    assert_rows(places, [(None, None), (1, 1), (1, 2), (1, 3), (2, 1)], ordered=True)
+
+
+def test_late_sellers_products_and_translations_repair_old_sales(spark, lake):
+    items = [(order, "1", product, seller, None, "10") for order, product, seller in ("aps", "bqt", "cru")]
+    raw = tables_of(spark, order_items=items, products=[("p", "casa")], sellers=[("u", "1", "rio")]).raw
+    stages.copy_raw(lake, raw)
+    stages.clean(lake)
+    before = stages.transform(lake)[SALES]
+    late = [
+        delivery(11, "sellers", ("t", "1", "santos"), ("u", "1", "other")),
+        delivery(12, "products", ("q", "jogos")),
+        delivery(13, "category_translation", ("casa", "home")),
+    ]
+    incremental.update_lake(lake, landing_files(spark, *late, *DAMAGED_FILES))
+
+    changes = incremental.sales_changes(before, lake.read(MODEL, SALES))
+    assert_rows(
+        changes.select("order_id", "changed_columns", "after.product_category_name_en"),
+        [
+            ("a", "product_category_name_en", "home"),
+            ("b", "product_category_name,product_category_name_en,seller_city", "unknown"),
+        ],
+    )
+    reasons = enumerate(["unknown_dataset", "no_header", "no_header", "cut_off", "ragged"], 1)
+    assert_rows(lake.read(QUARANTINE, ingest.UNLOADABLE_FILES).select("file_id", "reason"), reasons)

@@ -29,13 +29,19 @@ def test_a_write_replaces_rows_and_types(spark, lake, things):
     assert cleared.dtypes == [("key", "string"), ("value", "int")] and cleared.isEmpty()
 
 
-def test_a_failed_write_leaves_the_table_unfinished(spark, lake, things):
-    lake.write(*TABLE, things(("a", 1)))
+def test_a_failed_write_keeps_the_earlier_rows(spark, lake, things):
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id = 8, raise_error('broken'), id) AS value")
     with pytest.raises(Exception, match="broken"):
-        lake.write(*TABLE, spark.range(1).selectExpr("cast(raise_error('broken') as int) as value"))
+        lake.write(*TABLE, failing)
     with pytest.raises(MissingTable, match="clean table 'things'"):
         lake.read(*TABLE)
 
+    lake.write(*TABLE, things(("a", 1)))
+    with pytest.raises(Exception, match="broken"):
+        lake.write(*TABLE, failing)
+    assert_rows(Lake(spark, lake.root).read(*TABLE), [("a", 1)])
+    assert_rows(lake.write(*TABLE, lake.read(*TABLE).selectExpr("key", "value + 1 AS value")), [("a", 2)])
+
 
 def test_runs_are_numbered(spark, lake, things):
     lake.write(*TABLE, things())
@@ -77,6 +83,15 @@ def test_updates_replace_all_rows_of_their_keys(spark, tmp_path, things):
     assert_rows(lake.read(*TABLE), [("z", 0)])
 
 
+def test_many_updates_are_read_from_few_files(spark, lake, things):
+    lake.write(*TABLE, things(("first", -1)))
+    for number in range(31):
+        lake.upsert(*TABLE, things((f"k{number % 20}", number)), "key")
+        assert len(lake.read(*TABLE).inputFiles()) <= 6
+    expected = [("first", -1), *((f"k{number % 20}", number) for number in range(11, 31))]
+    assert_rows(Lake(spark, lake.root).read(*TABLE), expected)
+
+
 def test_an_update_that_was_stopped_does_not_count(lake, things):
     lake.write(*TABLE, things(("a", 1)))
     things(("a", 99)).write.parquet(f"{lake.path(*TABLE)}/_updates/lake_update=1")
@@ -100,6 +115,7 @@ def test_a_stopped_compaction_loses_nothing(spark, lake, things, update_between)
         StoppingLake(spark, lake.root).compact(*TABLE)
 
     later = Lake(spark, lake.root)
+    assert_rows(later.read(*TABLE), [("a", 3), ("b", 2)])
     if update_between:
         later.upsert(*TABLE, things(*update_between), "key")
     later.compact(*TABLE)

@@ -6,21 +6,25 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from retail_lake.plans import stages
 from retail_lake.plans.reports import SALES_BY_MONTH, TOP_SELLERS
-from retail_lake.schemas import CLEAN, MODEL, QUARANTINE, REPORT, STATE
+from retail_lake.schemas import CLEAN, MODEL, QUARANTINE, RAW, REPORT, STATE
 from retail_lake.sources.lake import Lake
 from retail_lake.streaming import loading, orders, sales
+from retail_lake.streaming.journal import Journal
 from retail_lake.streaming.runner import CHECKPOINTS, STATE_STORE_SETTINGS, read_stream
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.made_up import as_arrow, delivery, landing_arrow, tables_of
 
 
 @pytest.fixture
-def feed(spark, lake, tmp_path):
-    """Deliver one file to each of a job's streams, and run the job until it has caught up."""
+def feed(spark, lake, tmp_path, monkeypatch):
+    """Deliver one file to each of a job's streams, and run the job until it has caught up. Its clock runs backwards."""
+    forwards = F.unix_millis
+    monkeypatch.setattr(F, "unix_millis", lambda time: -forwards(time))
 
     def run(job, *arrivals: pa.Table, lose_commit: bool = False) -> None:
         streams = []
@@ -51,7 +55,8 @@ def test_files_are_loaded_once_and_can_then_be_cleaned(lake, feed):
     feed(loading.load_files, landing_arrow([delivery(4, "sellers", *sellers)]))
     log = [(8, "sellers", "loaded", 1, 1), (3, "coupons", "ignored", 0, 0), (2, "orders", "loaded", 0, 0)]
     assert_rows(lake.read(STATE, loading.LOAD_LOG), log + [(file_id, "sellers", "loaded", 2, 5) for file_id in (1, 4)])
-    assert_rows(lake.raw("sellers").select("load_seq.*"), [(1, 1), (1, 2), (4, 1), (4, 2), (8, 1)])
+    places = lake.read(RAW, "sellers").orderBy("load_seq").select("file_id", "record_no")
+    assert_rows(places, [(1, 1), (1, 2), (4, 1), (4, 2), (8, 1)], ordered=True)
     clean = stages.clean(lake, ["sellers"])["sellers"]
     assert_rows(clean.select("seller_id", "seller_city"), [("s1", "Rio"), ("s2", None)])
 
@@ -113,3 +118,14 @@ def test_payments_and_orders_wait_for_each_other(lake, feed):
     arrivals = as_arrow("orders", [("a", "early"), ("b", "later")], [2, 20]), payments(("a", "CARD"), ("b", "card"))
     feed(orders.match_payments, *arrivals, lose_commit=True)
     assert_rows(matches(), [("a", "early", "card"), ("a", "early", "card"), ("b", "bo", "card")])
+
+
+def test_a_journal_of_many_batches_is_read_from_few_files_and_by_key_hash(spark, lake):
+    for batch_no in range(32):
+        journal = Journal(lake, "things", ["key"], batch_no)
+        journal.add(spark.range(0, 3, 1, 1).selectExpr("id AS key", f"{batch_no} AS batch"))
+        assert len(journal.earlier().inputFiles()) <= 5
+    found = journal.earlier(spark.range(2, 3).toDF("key"))
+    assert "EqualTo(key_bucket," in plan_of(found)
+    assert_rows(found, [(2, batch_no) for batch_no in range(31)])
+    assert "FileScan" not in plan_of(journal.earlier(spark.range(0).toDF("key")))
