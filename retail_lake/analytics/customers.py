@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import comparable
+from retail_lake.functions.numbers import comparable, total
 from retail_lake.functions.times import day_of, elapsed, month_key
 from retail_lake.operators.kmeans import fit_centres, nearest_centre
 from retail_lake.operators.lineage import materialize
 from retail_lake.operators.ranking import running_totals
+from retail_lake.plans.model import order_totals
 from retail_lake.plans.reports import REPEAT_ORDERS
 from retail_lake.schemas import CATEGORY, PERSON, PURCHASED
 
@@ -15,6 +16,9 @@ SCORE_LEVELS = 5
 SEGMENTS = 5
 HABITS = ("recency_days", "order_count", "spend")
 
+SESSION_GAP_MINUTES = 30
+SESSION_FIGURES = ("started", "ended", "order_count", "revenue")
+
 # A sketch has 2 ** SKETCH_BITS registers, which gives a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -41,6 +45,27 @@ def repeat_buyers(order_sales: DataFrame, min_orders: int = REPEAT_ORDERS) -> Da
     return people.where(F.col("num_pedidos") >= min_orders).withColumn("mean_gap_days", mean_gap).drop("gaps")
 
 
+def sessions(order_customers: DataFrame, lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each person's longest runs of orders that follow each other within the gap, numbered by time.
+
+    Orders in one slot of that length always share a session, so they are summed per slot first.
+    """
+    orders = dated(order_customers).join(order_totals(lines), "order_id", "left")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    slot = F.call_function("div", F.col(PURCHASED) - F.lit("0001-01-01").cast("timestamp_ntz"), gap)
+
+    def merged(rows: DataFrame, part: Column | str, start: str, end: str, count: Column | str, value: str) -> DataFrame:
+        figures = F.min(start), F.max(end), F.sum(count), total(value)
+        return rows.groupBy(PERSON, part).agg(*figures).toDF(PERSON, "session_no", *SESSION_FIGURES)
+
+    # A person has at most one row per slot, so the calendar bounds the window.
+    by_time = Window.partitionBy(PERSON).orderBy("started")
+    continues = F.col("started") - F.lag("ended").over(by_time) <= gap
+    slots = merged(orders, slot, PURCHASED, PURCHASED, F.lit(1), "total_precio").withColumn("continues", continues)
+    numbered = slots.withColumn("session_no", 1 + F.count_if(~F.col("continues")).over(by_time))
+    return merged(numbered, "session_no", *SESSION_FIGURES)
+
+
 def cohorts(order_sales: DataFrame) -> DataFrame:
     """For people grouped by the month of their first purchase: how many buy in each later month, and for how much."""
     active = (

@@ -5,15 +5,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import or_zero
+from retail_lake.functions.numbers import or_zero, total
 from retail_lake.functions.times import day_of, elapsed, month_key
 from retail_lake.operators.frames import union_all
 from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
-from retail_lake.operators.ranking import MEDIAN, exact_quantiles
+from retail_lake.operators.ranking import MEDIAN, exact_quantiles, running_totals
 from retail_lake.plans.model import is_late, order_lines
 from retail_lake.schemas import DELIVERED, ESTIMATED, PURCHASED, SHIPPED
 
+RECENT_DAYS = 90
+TRACK_KEY = ("order_id", "seller_id", "purchased")
+TRACK_FIGURES = ("prior_orders", "recent_deliveries", "recent_late", "prior_reviews", "stars")
+
 
 def delivery_times(order_customers: DataFrame) -> DataFrame:
     """Deliveries, late deliveries, and the mean, exact median and 90th percentile of days per state and month."""
@@ -94,3 +98,43 @@ def seller_ratings(sellers: DataFrame, items: DataFrame, orders: DataFrame, revi
     )
     figures = (or_zero(name).alias(name) for name in totals.columns[1:-1])
     return sellers.join(totals, "seller_id", "left").select("seller_id", "seller_state", *figures, "mean_score")
+
+
+def track_records(items: DataFrame, orders: DataFrame, reviews: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """For each dated order and seller, what was known of that seller's other orders just before the purchase.
+
+    Orders are never paired. Each gives a few timed steps, and a seller's running sums are read off at its purchases.
+    """
+    purchased, delivered, answered = F.col("purchased"), F.col(DELIVERED), F.col("review_answer_timestamp")
+    expired, late = delivered + F.make_dt_interval(F.lit(recent_days)), or_zero(is_late().cast("int"))
+    dated = orders.select("order_id", F.col(PURCHASED).alias("purchased"), DELIVERED, ESTIMATED)
+    pairs = items.select("order_id", "seller_id").distinct()
+    sold = materialize(lookup(pairs, dated.dropna(subset="purchased"), "order_id", how="inner"))
+    scores = reviews.dropna(subset="review_score").groupBy("order_id", answered)
+    scores = scores.agg(F.count("*").alias("prior_reviews"), F.sum("review_score").alias("stars"))
+    rated = lookup(sold, scores, "order_id", how="inner")
+
+    def steps(rows: DataFrame, time: Column, *kept: str, **changes: Column) -> DataFrame:
+        return rows.withColumns(changes).select(*TRACK_KEY, time.alias("time"), *kept, *changes).dropna(subset="time")
+
+    events = materialize(
+        union_all(
+            [
+                steps(sold, purchased, prior_orders=F.lit(1)),
+                steps(sold, delivered, recent_deliveries=F.lit(1), recent_late=late),
+                steps(sold, expired, recent_deliveries=F.lit(-1), recent_late=-late),
+                steps(rated, answered, "prior_reviews", "stars"),
+            ]
+        )
+    )
+    sums = [total(name).alias(name) for name in TRACK_FIGURES]
+    moments = events.groupBy("seller_id", F.col("time").alias("purchased")).agg(*sums)
+    weights = {f"all_{name}": F.col(name) for name in TRACK_FIGURES}
+    running = running_totals(moments, ["purchased"], weights, ["seller_id"])
+    before = ((F.col(f"all_{name}") - F.col(name)).alias(name) for name in TRACK_FIGURES)
+    records = running.where("prior_orders > 0").select("seller_id", "purchased", *before)
+
+    # An order whose times are disordered has steps before its own purchase, which are taken back.
+    own = events.where(F.col("time") < purchased).withColumns({name: -F.col(name) for name in TRACK_FIGURES})
+    known = union_all([lookup(sold, records, "seller_id", "purchased"), own]).groupBy(*TRACK_KEY).agg(*sums)
+    return known.withColumn("mean_score", F.try_divide("stars", "prior_reviews")).drop("stars")

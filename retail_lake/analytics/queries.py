@@ -92,6 +92,12 @@ def all_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_buyers(open_tables(spark, data_dir).order_sales)
 
 
+def purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that one person placed at most 30 minutes apart, merged, to tell split checkouts from repeat buying."""
+    tables = open_tables(spark, data_dir)
+    return customers.sessions(tables.order_customers, tables.order_lines)
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people return in each month after their first purchase, and what they spend."""
     return customers.cohorts(open_tables(spark, data_dir).order_sales)
@@ -129,6 +135,12 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.seller_ratings(clean("sellers"), clean("order_items"), clean("orders"), clean("reviews"))
 
 
+def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order and seller, that seller's earlier orders, recent delays and reviews at the moment of purchase."""
+    clean = open_tables(spark, data_dir).clean
+    return delivery.track_records(clean("order_items"), clean("orders"), clean("reviews"))
+
+
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade, freight and distance between each seller state and customer state."""
     tables = open_tables(spark, data_dir)

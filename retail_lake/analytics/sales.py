@@ -76,7 +76,8 @@ def revenue_changes(sales: DataFrame) -> DataFrame:
     """Each month's change in revenue from the calendar month before, split into four effects that add up to it.
 
     Products sold in both months change it through their units, at the earlier price, and through their mean price.
-    The others bring or take away their whole revenue.
+    The others bring or take away their whole revenue. A month without sales is listed if it follows one with sales
+    and comes before the last such month, so all changes add up to that month's revenue.
     """
     month = F.trunc(day_of(PURCHASED), "month").alias("month")
     sold = sales.groupBy("product_id", month).agg(
@@ -97,13 +98,16 @@ def revenue_changes(sales: DataFrame) -> DataFrame:
     units, previous_units = F.col("units"), F.col("previous_units")
     at_old_price = F.when(units > 0, F.try_divide("previous_revenue", previous_units) * units)
     months = paired.groupBy(month_key("month").alias("anio_mes")).agg(
-        *(total(name).alias(name) for name in ("units", "revenue", "previous_revenue")),
+        *(total(name).alias(name) for name in ("units", "revenue", "previous_units", "previous_revenue")),
         total(at_old_price - F.col("previous_revenue")).alias("volume_effect"),
         total(F.col("revenue") - at_old_price).alias("price_effect"),
         total(F.when(previous_units == 0, F.col("revenue"))).alias("entry_effect"),
         total(F.when(units == 0, -F.col("previous_revenue"))).alias("exit_effect"),
     )
-    return months.where(F.isnotnull("anio_mes") & (units > 0))
+    # The window sees one row per month, so the calendar bounds it.
+    last_sold = F.max(F.when(units > 0, F.col("anio_mes"))).over(Window.partitionBy(F.isnull("anio_mes")))
+    is_listed = (F.col("anio_mes") <= last_sold) & (units + previous_units > 0)
+    return months.withColumn("is_listed", is_listed).where("is_listed").drop("is_listed", "previous_units")
 
 
 def order_value_quantiles(order_sales: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:

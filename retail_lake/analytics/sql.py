@@ -12,6 +12,7 @@ from retail_lake.plans.sql import (
     ORDER_CUSTOMERS,
     ORDER_LINES,
     ORDER_PRODUCTS,
+    ORDER_TOTALS,
     PRODUCT_TOTALS,
     SALES_FACT,
 )
@@ -57,14 +58,14 @@ NET_SALES_BY_MONTH = f"""
 
 REVENUE_BRIDGE = using(
     """
-    SELECT strftime(month, '%Y-%m') AS anio_mes, sum(a.n)::BIGINT AS units, sum(a.n * a.price) AS revenue,
-           coalesce(sum(b.n * b.price), 0) AS previous_revenue,
+    SELECT strftime(month, '%Y-%m') AS anio_mes, coalesce(sum(a.n), 0)::BIGINT AS units,
+           coalesce(sum(a.n * a.price), 0) AS revenue, coalesce(sum(b.n * b.price), 0) AS previous_revenue,
            coalesce(sum((a.n - b.n) * b.price), 0) AS volume_effect,
            coalesce(sum((a.price - b.price) * a.n), 0) AS price_effect,
            sum(if(b.n IS NULL, a.n * a.price, 0)) AS entry_effect,
            sum(if(a.n IS NULL, -b.n * b.price, 0)) AS exit_effect
     FROM sold a FULL JOIN (SELECT * REPLACE (month + INTERVAL 1 MONTH AS month) FROM sold) b USING (product_id, month)
-    GROUP BY month HAVING units > 0""",
+    WHERE month <= (SELECT max(month) FROM sold) GROUP BY month""",
     sold=f"""
         SELECT product_id, date_trunc('month', order_purchase_timestamp) AS month, sum(cantidad) AS n,
                sum(total_precio) / n AS price
@@ -239,3 +240,35 @@ REVIEW_TERMS = rf"""
                  unnest(regexp_split_to_array(lower(review_comment_message), '[^\pL\pM]+')) AS term
           FROM ({CLEAN_REVIEWS}) WHERE review_score IS NOT NULL)
     WHERE term <> '' GROUP BY ALL HAVING count(*) >= 5"""
+
+PURCHASE_SESSIONS = using(
+    """
+    SELECT customer_unique_id, session_no, min(time) AS started, max(time) AS ended, count(*) AS order_count,
+           coalesce(sum(total_precio), 0) AS revenue
+    FROM (SELECT *, count(*) FILTER (follows IS NOT TRUE) OVER so_far AS session_no
+          FROM purchases WINDOW so_far AS (PARTITION BY customer_unique_id ORDER BY time))
+    GROUP BY ALL""",
+    purchases=f"""
+        SELECT customer_unique_id, order_purchase_timestamp AS time, total_precio,
+               time <= lag(time) OVER (PARTITION BY customer_unique_id ORDER BY time) + INTERVAL 30 MINUTE AS follows
+        FROM ({ORDER_CUSTOMERS}) LEFT JOIN ({ORDER_TOTALS}) USING (order_id)
+        WHERE customer_unique_id IS NOT NULL AND time IS NOT NULL""",
+)
+
+SELLER_TRACK_RECORD = using(
+    """
+    SELECT a.order_id, a.seller_id, a.purchased, history.*, opinions.*
+    FROM sold a,
+         (SELECT count(*) FILTER (b.purchased < a.purchased) AS prior_orders,
+                 count(*) FILTER (is_recent) AS recent_deliveries, count(*) FILTER (is_recent AND late) AS recent_late
+          FROM (SELECT *, delivered < a.purchased AND delivered >= a.purchased - INTERVAL 90 DAY AS is_recent
+                FROM sold WHERE seller_id = a.seller_id AND order_id <> a.order_id) b) history,
+         (SELECT count(review_score) AS prior_reviews, avg(review_score) AS mean_score FROM rated
+          WHERE seller_id = a.seller_id AND order_id <> a.order_id
+            AND review_answer_timestamp < a.purchased) opinions""",
+    sold=f"""
+        SELECT DISTINCT order_id, seller_id, order_purchase_timestamp AS purchased,
+               order_delivered_customer_date AS delivered, {IS_LATE} AS late
+        FROM ({CLEAN_ORDER_ITEMS}) JOIN ({CLEAN_ORDERS}) USING (order_id) WHERE purchased IS NOT NULL""",
+    rated=f"FROM sold JOIN ({CLEAN_REVIEWS}) USING (order_id)",
+)

@@ -8,17 +8,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_lake.analytics import sampling
 from retail_lake.catalog import all_queries, takes_day
 from retail_lake.operators.frames import small_frame
-from retail_lake.plans import explore, incremental, ingest, reports, stages, summaries
+from retail_lake.plans import erasure, explore, incremental, ingest, reports, stages, summaries
 from retail_lake.plans.tables import Tables
 from retail_lake.quality import quarantine
-from retail_lake.schemas import CLEAN, LANDING_SCHEMA, MODEL, RAW, REPORT, SALES, SOURCES, raw_schema
+from retail_lake.schemas import CLEAN, FEED, LANDING_SCHEMA, RAW, REPORT, SOURCES, raw_schema
 from retail_lake.session import build_session, default_settings
 from retail_lake.settings import InvalidSetting, Settings
 from retail_lake.sources.csv_files import TIME_FORMAT, MalformedCsv, write_files
+from retail_lake.sources.json_export import DamagedExport, export_lake, restore_lake
 from retail_lake.sources.lake import Lake, MissingTable
 from retail_lake.sources.storage import exists
 from retail_lake.streaming import loading, orders, sales
@@ -85,15 +87,38 @@ def run_quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge delivered order files into the clean orders."""
-    changes = incremental.merge_orders(Lake(spark, args.lake), spark.read.parquet(args.deliveries))
+    changes = incremental.merge_orders(Lake(spark, args.lake), _deliveries(spark, args))
     return changes.groupBy("change_type").count()
 
 
 def run_update_sales(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply delivered customers, orders and items to the sales table."""
+    return incremental.update_sales(Lake(spark, args.lake), _deliveries(spark, args))
+
+
+def run_update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply delivered files of every source to all four layers."""
+    return incremental.update_lake(Lake(spark, args.lake), _deliveries(spark, args))
+
+
+def run_erase_buyers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase, for good, the accounts and comments of people who have bought nothing since a day."""
+    lake = Lake(spark, args.lake)
+    erasure.erase_buyers(lake, args.cutoff)
+    return summaries.inventory(lake)
+
+
+def run_dump(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the raw, clean and report layers as JSON documents."""
     lake = Lake(spark, args.lake)
-    incremental.update_sales(lake, spark.read.parquet(args.deliveries))
-    return summaries.inventory(lake, {MODEL: [SALES]})
+    export_lake(lake, args.output, stages.EXPORTED_TABLES)
+    return summaries.inventory(lake, stages.EXPORTED_TABLES)
+
+
+def run_restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the tables of a dump in a lake."""
+    lake = Lake(spark, args.lake)
+    return summaries.inventory(lake, restore_lake(args.dump, lake))
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,8 +194,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     for run in (run_explore, run_clean, run_transform, run_report, run_quarantine):
         command(run)
-    for run in (run_merge_orders, run_update_sales):
-        command(run).add_argument("--deliveries", required=True, help="a Parquet table of delivered CSV files")
+    for options in map(command, (run_update, run_update_sales, run_merge_orders)):
+        options.add_argument("--deliveries", required=True, help="a Parquet table of delivered CSV files")
+        options.add_argument("--feed", type=int, default=0, help="its number, if there are several; lower loads first")
+
+    erase = command(run_erase_buyers)
+    erase.add_argument("--cutoff", required=True, type=date.fromisoformat, help="a purchase from this day on protects")
+    command(run_dump).add_argument("--output", required=True, help="a new folder for the documents")
+    command(run_restore).add_argument("--dump", required=True, help="the folder that dump wrote")
 
     compact, export = command(run_compact), command(run_export)
     for options in (compact, export):
@@ -214,7 +245,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         with default_settings(spark, dict(args.conf)):
             _check_before_work(spark, args)
             args.run(spark, args).show(args.rows, truncate=60)
-    except (MissingTable, FileExistsError, InvalidSetting, MalformedCsv) as error:
+    except (MissingTable, FileExistsError, InvalidSetting, MalformedCsv, DamagedExport) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -245,5 +276,9 @@ def _per_source(read: Callable[[str], object]) -> Callable[[str], tuple]:
     return setting
 
 
+def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.parquet(args.deliveries).withColumn(FEED, F.lit(args.feed))
+
+
 def _load_options(args: Namespace) -> tuple[dict[str, str], dict[str, int]]:
     return ingest.MANIFEST | dict(args.files), dict(args.cap)

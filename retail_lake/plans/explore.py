@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_lake.operators.frames import small_frame, union_all
@@ -29,6 +29,15 @@ def first_rows(raw: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
     return raw.select(LOAD_SEQ, *columns).orderBy(LOAD_SEQ).limit(count)
 
 
+def preview(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The first raw orders and products, in a ``section`` each, with their id as ``label`` and one ``detail``."""
+    first_orders = first_rows(orders, FIRST_ORDERS, ["order_id", "order_status", PURCHASED])
+    first_products = first_rows(products, FIRST_PRODUCTS, ["product_id", "product_category_name"])
+    untimed = first_products.select(F.lit("first_products"), "*", F.lit(None))
+    both = first_orders.select(F.lit("first_orders"), "*").union(untimed)
+    return both.toDF("section", LOAD_SEQ, "label", "detail", "purchased")
+
+
 def distinct_values(rows: DataFrame, column: str, count: int | None = None) -> DataFrame:
     """The different values of a column, null included: all of them, or the ``count`` smallest."""
     values = rows.select(column).distinct()
@@ -53,16 +62,15 @@ def overview(spark: SparkSession, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """
     absent = {source: small_frame(spark, [], raw_schema(source).toDDL()) for source in SOURCES if source not in loaded}
     raw = {**loaded, **absent}
-    orders = first_rows(raw["orders"], FIRST_ORDERS, ["order_id", "order_status", PURCHASED])
-    products = first_rows(raw["products"], FIRST_PRODUCTS, ["product_id", "product_category_name"])
     sections = {
         "table_rows": table_counts(loaded).toDF("label", "row_count"),
-        "first_orders": orders.toDF("order_seq", "label", "detail", "purchased"),
-        "first_products": products.toDF("product_seq", "label", "detail"),
-        "statuses": distinct_values(raw["orders"], "order_status").toDF("label"),
         "cities": distinct_values(raw["customers"], "customer_city", FIRST_CITIES).toDF("label"),
         "nulls": null_counts(raw).drop("table_name").toDF("label", "row_count"),
     }
-    findings = union_all(rows.withColumn("section", F.lit(section)) for section, rows in sections.items())
-    placed = with_position(findings, ["order_seq", "product_seq", "label"], ["section"])
-    return placed.select("section", "position", "label", "detail", "purchased", "row_count")
+    labelled = (rows.withColumn("section", F.lit(section)) for section, rows in sections.items())
+    limited = union_all([preview(raw["orders"], raw["products"]), *labelled])
+    position = F.row_number().over(Window.partitionBy("section").orderBy(LOAD_SEQ, "label"))
+    # Only the statuses have no limit.
+    statuses = with_position(distinct_values(raw["orders"], "order_status").toDF("label"), ["label"])
+    findings = union_all([limited.withColumn("position", position), statuses.withColumn("section", F.lit("statuses"))])
+    return findings.select("section", "position", "label", "detail", "purchased", "row_count")

@@ -6,23 +6,30 @@ query stores goes to a scratch lake, and what it returns is read back from there
 """
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retail_lake.operators.frames import small_frame
 from retail_lake.operators.joins import lookup
-from retail_lake.plans import explore, incremental, ingest, reports, stages, summaries
+from retail_lake.plans import erasure, explore, incremental, ingest, reports, stages, summaries
 from retail_lake.plans.tables import Tables, open_tables
-from retail_lake.schemas import CLEAN, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, SALES, SOURCES
-from retail_lake.sources import landing
+from retail_lake.schemas import CLEAN, LINE_KEY, MODEL, ORDER_CUSTOMERS, ORDER_PRODUCTS, SALES, SOURCES, raw_schema
+from retail_lake.sources import json_export, landing
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
+from retail_lake.sources.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
 # The cap for a quick load of the largest source, which no report needs.
 GEOLOCATION_CAP = 20_000
 
-SALES_DIMENSIONS = ("customers", "sellers", "orders", "category_translation", "products")
+SALES_SOURCES = ("customers", "sellers", "orders", "order_items", "category_translation", "products")
+SALES_CHANGES = "sales_changes"
+LAPSED_BEFORE = date(2023, 1, 1)
 
 
 def ingest_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +63,7 @@ def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the three model tables from stored clean tables, and give their totals."""
     lake = Lake.scratch(spark)
-    stages.clean(lake, [*SALES_DIMENSIONS, "order_items"], open_tables(spark, data_dir).raw)
+    stages.clean(lake, SALES_SOURCES, open_tables(spark, data_dir).raw)
     return summaries.model_summary(stages.transform(lake))
 
 
@@ -177,18 +184,76 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales table, then bring it up to date with the delivered items, orders and customers."""
+    lake = _lake_with_sales(spark, data_dir, incremental.TRADE_SOURCES)
+    incremental.update_sales(lake, Snapshot(spark, data_dir).landing_files())
+    return lake.read(MODEL, SALES)
+
+
+def sales_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all deliveries, store the sales lines that they add or change, and list which columns changed."""
+    lake = _lake_with_sales(spark, data_dir, SALES_SOURCES)
+    before = lake.read(MODEL, SALES)
+    incremental.update_lake(lake, Snapshot(spark, data_dir).deliveries().where(F.col("dataset").isin(*SALES_SOURCES)))
+    changes = lake.write(MODEL, SALES_CHANGES, incremental.sales_changes(before, lake.read_newest(MODEL, SALES)))
+    return changes.selectExpr(
+        *LINE_KEY,
+        "if(before IS NULL, 'inserted', 'updated') AS change_type",
+        "changed_columns",
+        "before.total_precio AS old_total",
+        "after.total_precio AS new_total",
+        "before.anio_mes AS old_month",
+        "after.anio_mes AS new_month",
+    )
+
+
+def lake_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake from the partner's files, and show how their further columns are filled in each layer."""
+    lake = Lake.scratch(spark)
+    files = ingest.screen_deliveries(lake, Snapshot(spark, data_dir).partner_files())
+    absent = set(SOURCES).difference(ingest.ingest_deliveries(lake, files))
+    stages.copy_raw(lake, lambda source: small_frame(spark, [], raw_schema(source).toDDL()), sorted(absent))
+    stages.clean(lake)
+    stages.transform(lake)
+    return summaries.extra_column_summary(lake, ingest.delivered_names(files))
+
+
+def lake_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw, clean and report layers as JSON documents, restore them, and measure each restored column."""
+    folder, restored = scratch_folder(spark), Lake.scratch(spark)
+    json_export.export_lake(_whole_lake(spark, data_dir), folder, stages.EXPORTED_TABLES)
+    return summaries.column_census(restored, json_export.restore_lake(folder, restored))
+
+
+def lake_erase_buyers(spark: SparkSession, data_dir: str, cutoff: date = LAPSED_BEFORE) -> DataFrame:
+    """Build a lake, erase the people who have bought nothing since the cutoff, and measure every table."""
+    lake = _whole_lake(spark, data_dir)
+    erasure.erase_buyers(lake, cutoff)
+    return summaries.table_census(lake)
+
+
+def _whole_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.scratch(spark)
+    stages.copy_raw(lake, open_tables(spark, data_dir).raw)
+    stages.build(lake)
+    return lake
+
+
+def _lake_with_sales(spark: SparkSession, data_dir: str, updated: Sequence[str]) -> Lake:
+    """A lake with the sales table, the clean tables behind it, and the raw tables of the sources to be updated."""
     lake, raw = Lake.scratch(spark), open_tables(spark, data_dir).raw
-    stages.clean(lake, SALES_DIMENSIONS, raw)
+    stages.copy_raw(lake, raw, updated)
+    stages.clean(lake, SALES_SOURCES, raw)
     lake.write(MODEL, SALES, Tables(raw, lake).sales)
-    incremental.update_sales(lake, Snapshot(spark, data_dir).landing_files(), raw("order_items"))
-    return lake.read(MODEL, SALES)
+    return lake
 
 
 def _cleaned(spark: SparkSession, data_dir: str, source: str, *needed: str) -> DataFrame:
+    """The stored clean table. Its counts are always logged, and as a warning if any value was invalid."""
     raw = open_tables(spark, data_dir).raw
     stored = stages.clean(Lake.scratch(spark), [*needed, source], raw)[source]
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s", summaries.cleaning_summary(raw, {source: stored}).first().asDict())
+    read, written, invalid = summaries.cleaning_counts(raw(source), stored, source)
+    message = "%s: %d rows read, %d written, %d rejected for an invalid value"
+    log.log(logging.WARNING if invalid else logging.INFO, message, source, read, written, invalid)
     return stored
 
 

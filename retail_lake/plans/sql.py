@@ -12,8 +12,15 @@ from retail_lake.functions.sql import (
     union,
     using,
 )
-from retail_lake.schemas import ORDER_TIMES, PRODUCT_MEASURES, SOURCE_COLUMNS, SOURCES
-from retail_lake.sources.sql import DELIVERED_FIELDS, DELIVERED_RECORDS, SOURCE_COLUMN_NAMES
+from retail_lake.schemas import KEYED_SOURCES, ORDER_TIMES, PRODUCT_MEASURES, SOURCE_COLUMNS, SOURCES, UNORDERED_SOURCES
+from retail_lake.sources.sql import (
+    DELIVERED_FIELDS,
+    DELIVERED_RECORDS,
+    EXTRA_FIELDS,
+    LOADABLE_DELIVERIES,
+    LOADABLE_PARTNER_FILES,
+    SOURCE_COLUMN_NAMES,
+)
 
 COLUMNS = {source: ", ".join(names) for source, names in SOURCE_COLUMNS.items()}
 
@@ -257,8 +264,11 @@ CAPPED_GEOLOCATION = "SELECT * FROM raw_geolocation ORDER BY load_seq LIMIT 2000
 
 TABLE_COUNTS = union(f"SELECT '{source}' AS table_name, count(*) AS row_count FROM raw_{source}" for source in SOURCES)
 
-FIRST_ORDERS = """
-    SELECT load_seq, order_id, order_status, order_purchase_timestamp FROM raw_orders ORDER BY load_seq LIMIT 10"""
+FIRST_ROWS = """
+    FROM ((SELECT 'first_orders', load_seq, order_id, order_status, order_purchase_timestamp
+           FROM raw_orders ORDER BY load_seq LIMIT 10)
+          UNION ALL (SELECT 'first_products', load_seq, product_id, product_category_name, NULL
+                     FROM raw_products ORDER BY load_seq LIMIT 5)) t(section, load_seq, label, detail, purchased)"""
 
 ORDER_STATUSES = "SELECT DISTINCT order_status FROM raw_orders"
 
@@ -277,9 +287,7 @@ NULL_COUNTS = union(
 RAW_OVERVIEW = f"""
     SELECT section, row_number() OVER (PARTITION BY section ORDER BY load_seq, label NULLS FIRST) AS position,
            label, detail, purchased, row_count
-    FROM (SELECT 'first_orders', *, NULL::BIGINT FROM ({FIRST_ORDERS})
-          UNION ALL (SELECT 'first_products', load_seq, product_id, product_category_name, NULL, NULL
-                     FROM raw_products ORDER BY load_seq LIMIT 5)
+    FROM (SELECT *, NULL::BIGINT FROM ({FIRST_ROWS})
           UNION ALL SELECT 'table_rows', NULL, table_name, NULL, NULL, row_count FROM ({TABLE_COUNTS})
           UNION ALL SELECT 'statuses', NULL, order_status, NULL, NULL, NULL FROM ({ORDER_STATUSES})
           UNION ALL SELECT 'cities', NULL, customer_city, NULL, NULL, NULL FROM ({FIRST_CITIES})
@@ -301,15 +309,119 @@ MERGED_ORDERS = using(
 )
 
 
-def _followed_by_deliveries(source: str) -> str:
-    return f"""SELECT [0, load_seq] AS load_seq, {COLUMNS[source]} FROM raw_{source}
-        UNION ALL SELECT [1, file_id, record_no], {COLUMNS[source]} FROM ({DELIVERED_RECORDS[source]})"""
+def _after_deliveries(query: str, *sources: str) -> str:
+    def followed(source: str) -> str:
+        place = "0" if source in UNORDERED_SOURCES else "load_seq"
+        rows = f"""SELECT [0, {place}] AS load_seq, {COLUMNS[source]} FROM raw_{source}
+            UNION ALL SELECT [1, file_id, record_no], {COLUMNS[source]} FROM ({DELIVERED_RECORDS[source]})"""
+        return f"SELECT {COLUMNS[source]} FROM ({rows})" if source in UNORDERED_SOURCES else rows
+
+    return replacing(query, **{f"raw_{source}": followed(source) for source in sources})
+
+
+def _column_census(layer: str, table: str, rows: str) -> str:
+    def if_of(*types: str) -> str:
+        return f"CASE WHEN typeof(COLUMNS(*)) IN {list(types)} THEN try_cast(COLUMNS(*)::VARCHAR AS {types[0]}) END"
+
+    return rf"""
+        SELECT '{layer}' AS layer, '{table}' AS table_name, column_name, figures.*
+        FROM (SELECT {{row_count: count(*), null_count: count(*) - count(COLUMNS(*)),
+                      char_count: sum(length({if_of("VARCHAR")}))::BIGINT, total: sum({if_of("DOUBLE", "BIGINT")}),
+                      latest: max({if_of("TIMESTAMP")})}} AS '\0' FROM ({rows}))
+        UNPIVOT (figures FOR column_name IN (COLUMNS(*)))"""
+
+
+def _extra_column_counts(layer: str, table: str, source: str, rows: str) -> str:
+    return f"""
+        SELECT '{layer}' AS layer, '{table}' AS table_name, '{source}' AS dataset, column_name, row_count,
+               count(*) AS filled_count, count(DISTINCT value) AS distinct_count
+        FROM (SELECT row_count, unnest(extra, recursive := true)
+              FROM (SELECT count(*) OVER () AS row_count, t.extra FROM {rows})) GROUP BY ALL"""
+
+
+def _kept_raw_rows(source: str) -> str:
+    distinct = f"SELECT DISTINCT * EXCLUDE load_seq FROM raw_{source} WHERE {HAS_IDS[source]} AND {HAS_VALUES[source]}"
+    return _first_versions(source) if source in KEYED_SOURCES else distinct
+
+
+UPDATED_SALES_FACT = _after_deliveries(SALES_FACT, "customers", "orders", "order_items")
+
+FULLY_UPDATED_SALES_FACT = replacing(_after_deliveries(SALES_FACT, *SOURCES), landing_files=LOADABLE_DELIVERIES)
+
+SALES_CHANGES = using(
+    """
+    SELECT order_id, product_id, seller_id, if(a.cantidad IS NULL, 'inserted', 'updated') AS change_type,
+           if(a.cantidad IS NULL, NULL, array_to_string(list_sort(
+               [name FOR name IN json_keys(b.line) IF (a.line ->> name) IS DISTINCT FROM (b.line ->> name)
+                AND (json_type(b.line, name) = 'DOUBLE' AND abs(try_cast(a.line ->> name AS DOUBLE)
+                     - try_cast(b.line ->> name AS DOUBLE)) <= 1e-6) IS NOT TRUE]), ',')) AS changed_columns,
+           a.total_precio AS old_total, b.total_precio AS new_total, a.anio_mes AS old_month, b.anio_mes AS new_month
+    FROM later b LEFT JOIN earlier a USING (order_id, product_id, seller_id)
+    WHERE change_type = 'inserted' OR changed_columns <> ''""",
+    earlier=f"SELECT *, to_json(t) AS line FROM ({SALES_FACT}) t",
+    later=f"SELECT *, to_json(t) AS line FROM ({FULLY_UPDATED_SALES_FACT}) t",
+)
+
+MONEY_COLUMNS = {"order_items": "price", "payments": "payment_value"}
+MONEY_COLUMNS |= dict.fromkeys(["pedidos_productos", "ventas"], "total_precio")
+
+# Layer, table, rows and money column of every table.
+LAKE_TABLES = [
+    *(("raw", source, f"SELECT {COLUMNS[source]} FROM raw_{source}", None) for source in SOURCES),
+    *(("clean", table, rows, MONEY_COLUMNS.get(table)) for table, rows in CLEAN_TABLES.items()),
+    *(("model", table, rows, MONEY_COLUMNS.get(table)) for table, rows in MODEL_TABLES.items()),
+    *(("report", table, rows, columns.split(", ")[1]) for table, (rows, columns, _) in REPORT_TABLES.items()),
+]
+
+EXPORTED_COLUMNS = union(_column_census(*table) for *table, _ in LAKE_TABLES if table[0] != "model")
 
+TABLE_CENSUS = union(
+    f"""
+    SELECT layer, table_name, row_count, sum(coalesce(total, 0)) FILTER (column_name = '{money}') AS amount,
+           sum(null_count)::BIGINT AS null_count, coalesce(sum(char_count), 0)::BIGINT AS char_count
+    FROM ({_column_census(*table)}) GROUP BY ALL"""
+    for *table, money in LAKE_TABLES
+)
+
+UPDATED_LAKE = replacing(_after_deliveries(TABLE_CENSUS, *SOURCES), landing_files=LOADABLE_DELIVERIES)
+
+ERASED_LAKE = using(
+    replacing(
+        TABLE_CENSUS,
+        raw_customers="""
+            FROM raw_customers ANTI JOIN lapsed USING (customer_unique_id) ANTI JOIN accounts USING (customer_id)""",
+        raw_reviews="""
+            FROM raw_reviews ANTI JOIN their_orders USING (order_id) UNION ALL BY NAME
+            SELECT * EXCLUDE (review_comment_title, review_comment_message)
+            FROM raw_reviews SEMI JOIN their_orders USING (order_id)""",
+    ),
+    lapsed=f"""
+        SELECT customer_unique_id FROM ({ORDER_CUSTOMERS})
+        GROUP BY 1 HAVING max(order_purchase_timestamp) < DATE '2023-01-01'""",
+    accounts=f"SELECT customer_id FROM ({CLEAN_CUSTOMERS}) JOIN lapsed USING (customer_unique_id)",
+    their_orders=f"SELECT order_id FROM ({CLEAN_ORDERS}) JOIN accounts USING (customer_id)",
+)
 
-UPDATED_SALES_FACT = replacing(
-    SALES_FACT,
-    raw_customers=_followed_by_deliveries("customers"),
-    raw_orders=_followed_by_deliveries("orders"),
-    raw_order_items=f"""
-        FROM raw_order_items UNION ALL SELECT {COLUMNS["order_items"]} FROM ({DELIVERED_RECORDS["order_items"]})""",
+EXTRA_COLUMNS = using(
+    union(
+        _extra_column_counts(*table)
+        for table in (
+            *(("raw", source, source, f"raw_{source} t") for source in SOURCES),
+            *(("clean", source, source, f"kept_{source} t") for source in SOURCES if source != "geolocation"),
+            ("model", "pedidos_clientes", "orders", "kept_orders t"),
+            ("model", "pedidos_clientes", "customers", "kept_orders LEFT JOIN kept_customers t USING (customer_id)"),
+            ("model", "pedidos_productos", "products", "sold LEFT JOIN kept_products t USING (product_id)"),
+            ("model", "ventas", "products", "sold LEFT JOIN kept_products t USING (product_id)"),
+        )
+    ),
+    landing_files=LOADABLE_PARTNER_FILES,
+    extras=EXTRA_FIELDS,
+    **{
+        f"raw_{source}": f"""
+            SELECT [file_id, record_no] AS load_seq, {COLUMNS[source]}, extra
+            FROM ({DELIVERED_RECORDS[source]}) LEFT JOIN extras USING (file_id, record_no)"""
+        for source in SOURCES
+    },
+    **{f"kept_{source}": _kept_raw_rows(source) for source in SOURCES},
+    sold="SELECT DISTINCT order_id, product_id, seller_id FROM kept_order_items",
 )

@@ -8,15 +8,29 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.functions.numbers import total
-from retail_lake.operators.frames import small_frame, union_all
+from retail_lake.functions.numbers import or_zero, total
+from retail_lake.operators.frames import column, small_frame, union_all
 from retail_lake.operators.profile import value_counts
 from retail_lake.plans.cleaning import without_repeats
+from retail_lake.plans.ingest import further_columns
+from retail_lake.plans.model import joined_names
 from retail_lake.plans.reports import REPORTS
 from retail_lake.plans.rules import rules_for
 from retail_lake.plans.stages import LAYER_TABLES
 from retail_lake.plans.tables import RawTables
-from retail_lake.schemas import CLEAN, MODEL, ORDER_PRODUCTS, PERSON, REPORT, SALES, SOURCE_COLUMNS, SOURCES
+from retail_lake.schemas import (
+    CLEAN,
+    LOAD_SEQ,
+    MODEL,
+    ORDER_CUSTOMERS,
+    ORDER_PRODUCTS,
+    PERSON,
+    RAW,
+    REPORT,
+    SALES,
+    SOURCE_COLUMNS,
+    SOURCES,
+)
 from retail_lake.session import run_concurrently
 from retail_lake.sources.lake import Lake
 
@@ -68,6 +82,14 @@ def cleaning_summary(raw: RawTables, stored: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+def cleaning_counts(raw: DataFrame, clean: DataFrame, source: str) -> tuple[int, int, int]:
+    """The rows of one source that were read, written, and rejected for an invalid value. Only those are shuffled."""
+    invalid = raw.where(rules_for(raw, source).defect() == "invalid_amount")
+    tables = raw, clean, invalid if source == "geolocation" else without_repeats(invalid)
+    rows = union_all(table.select(F.lit(number).alias("table_no")) for number, table in enumerate(tables))
+    return tuple(rows.agg(*(F.count_if(F.col("table_no") == number) for number in range(len(tables)))).first())
+
+
 def model_summary(stored: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, orders, units, revenue, freight and buyers of each model table; null where a table cannot tell."""
 
@@ -100,9 +122,80 @@ def inventory(lake: Lake, layers: Mapping[str, Iterable[str]] = LAYER_TABLES) ->
             F.lit(lake.written_by(layer, table)).alias("written_by"),
         )
 
-    names = [(layer, table) for layer, tables in layers.items() for table in tables]
+    entries = run_concurrently(lake.spark, entry, _table_names(layers)).values()
     schema = "layer string, table_name string, row_count long, amount double, written_by int"
-    return union_all([small_frame(lake.spark, [], schema), *run_concurrently(lake.spark, entry, names).values()])
+    return union_all([small_frame(lake.spark, [], schema), *entries])
+
+
+def column_census(lake: Lake, layers: Mapping[str, Iterable[str]] = LAYER_TABLES) -> DataFrame:
+    """For each column of the layers' tables: rows, nulls and, by its type, characters, sum or latest time.
+
+    Of a raw table, only the source's own columns count.
+    """
+
+    def figures(name: str, data_type: str) -> Column:
+        def if_of(*types: str) -> Column:
+            return (column(name) if data_type in types else F.lit(None)).cast(types[0])
+
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(column(name).isNull()).alias("null_count"),
+            F.sum(F.length(if_of("string"))).alias("char_count"),
+            F.sum(if_of("double", "bigint")).alias("total"),
+            F.max(if_of("timestamp_ntz")).alias("latest"),
+        )
+
+    def entries(name: tuple[str, str]) -> DataFrame:
+        layer, table = name
+        rows = lake.raw(table).select(*SOURCE_COLUMNS[table]) if layer == RAW else lake.read(layer, table)
+        measured = rows.agg(F.array(*(figures(*typed) for typed in rows.dtypes)).alias("columns"))
+        return measured.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.inline("columns"))
+
+    return union_all(run_concurrently(lake.spark, entries, _table_names(layers)).values())
+
+
+def table_census(lake: Lake) -> DataFrame:
+    """Each table of the four layers with its rows, the sum of its money column, its nulls and its characters."""
+    money = F.concat_ws("/", "layer", "table_name", "column_name").isin(
+        ["/".join([*table, name]) for table, name in MONEY_COLUMNS.items()]
+    )
+    tables = column_census(lake).groupBy("layer", "table_name", "row_count")
+    amount = F.sum(F.when(money, or_zero("total"))).alias("amount")
+    return tables.agg(amount, *(total(name).alias(name) for name in ("null_count", "char_count")))
+
+
+def extra_column_summary(lake: Lake, header_names: Mapping[str, Iterable[str]]) -> DataFrame:
+    """How the further columns in each source's headers are filled in the raw, clean and model tables that have them."""
+    joined = {
+        "orders": {ORDER_CUSTOMERS: {}},
+        "customers": {ORDER_CUSTOMERS: joined_names(lake.raw("orders"), lake.raw("customers"), "customer")},
+        "products": {ORDER_PRODUCTS: {}, SALES: {}},
+    }
+
+    def cells(layer: str, table: str, source: str, columns: Mapping[str, str]) -> DataFrame:
+        values = F.map_from_arrays(F.lit(list(columns)), F.array(*map(column, columns.values())))
+        return lake.read(layer, table).select(*map(F.lit, (layer, table, source)), F.explode(values))
+
+    key = ("layer", "table_name", "dataset", "column_name")
+    parts = [small_frame(lake.spark, [], ", ".join(f"{name} string" for name in (*key, "value")))]
+    for source, names in header_names.items():
+        if extra := further_columns(source, names):
+            layers = [RAW] if source == "geolocation" else [RAW, CLEAN]
+            parts += [cells(layer, source, source, extra) for layer in layers]
+            for table, renamed in joined.get(source, {}).items():
+                parts.append(cells(MODEL, table, source, {name: renamed.get(own, own) for name, own in extra.items()}))
+    return (
+        union_all(part.toDF(*key, "value") for part in parts)
+        .groupBy(*key)
+        .agg(F.count("*"), F.count("value"), F.count_distinct("value"))
+        .toDF(*key, "row_count", "filled_count", "distinct_count")
+        .where("filled_count > 0")
+    )
+
+
+def _table_names(layers: Mapping[str, Iterable[str]]) -> list[tuple[str, str]]:
+    return [(layer, table) for layer, tables in layers.items() for table in tables]
 
 
 def _rows_by_step(source: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
@@ -113,8 +206,15 @@ def _rows_by_step(source: str, raw: DataFrame, clean: DataFrame) -> DataFrame:
     if source == "geolocation":
         steps.append((raw, verdict))
     elif rules.key:
-        steps.append((without_repeats(raw), verdict))
+        digests = raw.select(verdict.alias("verdict"), *_row_digest(raw.drop(LOAD_SEQ)))
+        steps.append((digests.distinct(), F.col("verdict")))
     else:
         # Every accepted distinct row is a clean row, so only the few others have to be deduplicated again.
         steps += [(without_repeats(raw.where(rules.defect().isNotNull())), verdict), (clean, F.lit("accepted"))]
     return union_all(rows.select(F.lit(source).alias("table_name"), step.alias("step")) for rows, step in steps)
+
+
+def _row_digest(rows: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row in a shuffle. The hash skips nulls, so it is told where they are."""
+    values = list(map(column, rows.columns))
+    return [F.xxhash64(F.lit(half), *map(F.isnull, values), *values).alias(f"digest_{half}") for half in range(2)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.functions.geo import in_range
-from retail_lake.functions.text import without_accents
+from retail_lake.functions.text import city_form, without_accents
 from retail_lake.operators.joins import lookup
 from retail_lake.plans.cleaning import CITY, LAT, LNG, STATE, ZIP
 
@@ -37,7 +37,7 @@ def dropped_letters(spellings: DataFrame, rarity: float = TYPO_RARITY) -> DataFr
     city, place = F.col("city"), F.col("place")
     shortened = spellings.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(city))))
     most_common = F.min(F.struct((-F.col("address_count")).alias("rank"), city))
-    short_name = F.overlay(city, F.lit(""), place, 1)
+    short_name = city_form(F.overlay(city, F.lit(""), place, 1))
     originals = shortened.groupBy(F.col("state").alias("its_state"), short_name.alias("short_name")).agg(
         most_common["city"].alias("suggested_city"), (-most_common["rank"]).alias("suggested_count")
     )

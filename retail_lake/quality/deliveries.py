@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.csv_text import column_names, first_record, is_null_token, split_fields, split_records
 from retail_lake.functions.numbers import total
+from retail_lake.functions.text import trimmed
+from retail_lake.functions.times import TIME_READERS, read_time, read_time_leniently, year_bounds
 from retail_lake.operators.frames import once, small_frame, union_all
 from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans.cleaning import converted
+from retail_lake.plans.rules import Rule, session_rules
 from retail_lake.plans.tables import RawTables
 from retail_lake.schemas import SOURCE_COLUMNS, SOURCES
+from retail_lake.settings import Settings
 from retail_lake.sources import landing
 
 # A share has drifted if it is this many standard errors from the share in the loaded rows.
@@ -95,3 +99,17 @@ def drift(files: DataFrame, raw: RawTables, sources: Sequence[str] = SOURCES) ->
         z_score.alias("z_score"),
         F.coalesce(F.abs(z_score) >= DRIFT_Z_SCORE, F.lit(False)).alias("has_drifted"),
     )
+
+
+def recovered_times(files: DataFrame) -> DataFrame:
+    """Each delivered time that is not blank but null by the standard rule, and what the further forms make of it."""
+    spark, text = files.sparkSession, F.col("raw_text")
+    settings = Settings.of(spark)
+    years = year_bounds(settings.first_year, settings.last_year)
+    fields = union_all(
+        landing.read_records(files, source).unpivot(list(landing.PLACE), times, "column_name", "raw_text")
+        for source, rules in session_rules(spark).items()
+        if (times := [name for name, rule in rules.columns.items() if rule.read in TIME_READERS])
+    )
+    lost = fields.where(trimmed(text).isNotNull() & ~Rule(read_time, *years).accepts(text))
+    return lost.withColumn("recovered", Rule(read_time_leniently, *years)(text))

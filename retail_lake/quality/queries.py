@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake.operators.frames import union_all
+from retail_lake.operators.joins import lacking_key
+from retail_lake.operators.lineage import materialize
 from retail_lake.plans.tables import open_tables
 from retail_lake.quality import (
     addresses,
@@ -18,6 +20,7 @@ from retail_lake.quality import (
 )
 from retail_lake.schemas import KEYED_SOURCES, SOURCES
 from retail_lake.sources.lake import Lake
+from retail_lake.sources.landing import unloadable
 from retail_lake.sources.snapshot import Snapshot
 
 # The raw columns on which the large joins and groupings are keyed.
@@ -56,6 +59,12 @@ def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.drift(Snapshot(spark, data_dir).landing_files(), open_tables(spark, data_dir).raw)
 
 
+def time_form_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner's times that cleaning loses, and what the setting for further time forms would recover."""
+    files = Snapshot(spark, data_dir).partner_files()
+    return deliveries.recovered_times(lacking_key(files, materialize(unloadable(files).select("file_id")), "file_id"))
+
+
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, sellers and zips that hold half a percent or more of their raw table: best sellers and skew."""
     raw = open_tables(spark, data_dir).raw

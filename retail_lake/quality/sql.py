@@ -1,6 +1,17 @@
 """The audits, restated in DuckDB SQL over the raw tables."""
 
-from retail_lake.functions.sql import any_time, days_between, distance_km, integer, number, time, trimmed, union, using
+from retail_lake.functions.sql import (
+    any_time,
+    city_form,
+    days_between,
+    distance_km,
+    integer,
+    number,
+    time,
+    trimmed,
+    union,
+    using,
+)
 from retail_lake.plans.sql import (
     CLEAN_CUSTOMERS,
     CLEAN_GEOLOCATION,
@@ -19,7 +30,7 @@ from retail_lake.plans.sql import (
     VALID_POINTS,
 )
 from retail_lake.schemas import ORDER_TIMES, PRODUCT_MEASURES, SOURCE_COLUMNS
-from retail_lake.sources.sql import DELIVERED_FIELDS, SOURCE_COLUMN_NAMES, SPLIT_RECORDS
+from retail_lake.sources.sql import DELIVERED_FIELDS, LOADABLE_PARTNER_FILES, SOURCE_COLUMN_NAMES, SPLIT_RECORDS
 
 KEYED = ("customers", "sellers", "orders", "reviews", "products")
 
@@ -135,6 +146,22 @@ DELIVERY_DRIFT = using(
     ),
 )
 
+FURTHER_DAYS = r"\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4}|\d\d? [A-Za-z]{3} \d{4}"
+FURTHER_FORMATS = [
+    day + clock for day in ("%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%d %b %Y") for clock in ("", " %H:%M", " %H:%M:%S")
+]
+
+RECOVERED_TIMES = using(
+    rf"""
+    SELECT file_id, record_no, column_name, value AS raw_text,
+           CASE WHEN regexp_full_match(bare, '({FURTHER_DAYS})( ([01]?\d|2[0-3]):\d\d(:\d\d)?)?')
+                 AND year(try_strptime(bare, {FURTHER_FORMATS})) BETWEEN 2000 AND 2025
+                THEN try_strptime(bare, {FURTHER_FORMATS}) END AS recovered
+    FROM (SELECT *, {trimmed("value")} AS bare FROM ({DELIVERED_FIELDS}) WHERE (dataset, column_name) IN {TIME_COLUMNS})
+    WHERE bare IS NOT NULL AND {time("value")} IS NULL""",
+    landing_files=LOADABLE_PARTNER_FILES,
+)
+
 HEAVY_HITTERS = union(
     f"""
     SELECT '{name}' AS column_name, {name} AS item_value, count(*) AS approx_count,
@@ -303,11 +330,11 @@ CITY_SPELLINGS = f"""
     FROM ({CITY_COUNTS}) WINDOW variants AS (PARTITION BY state, strip_accents(city))"""
 
 CITY_TYPOS = using(
-    """
+    f"""
     SELECT a.*, b.city AS suggested_city, b.address_count AS suggested_count
-    FROM cities a JOIN cities b ON a.state IS NOT DISTINCT FROM b.state AND length(a.city) + 1 = length(b.city)
+    FROM cities a JOIN cities b ON a.state IS NOT DISTINCT FROM b.state
     WHERE b.address_count >= 3 * a.address_count
-      AND a.city IN [b.city[:n] || b.city[n + 2:] FOR n IN range(length(b.city))]
+      AND a.city IN [{city_form("b.city[:n] || b.city[n + 2:]")} FOR n IN range(length(b.city))]
     QUALIFY row_number() OVER (PARTITION BY a.state, a.city ORDER BY b.address_count DESC, b.city) = 1""",
     cities=CITY_COUNTS,
 )

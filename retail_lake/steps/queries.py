@@ -120,7 +120,7 @@ def parse_integer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every time is read."""
-    return _effects(spark, data_dir, read_by(times.read_time))
+    return _effects(spark, data_dir, read_by(*times.TIME_READERS))
 
 
 def null_negative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,9 +236,9 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten raw orders."""
-    orders = open_tables(spark, data_dir).raw("orders")
-    return explore.first_rows(orders, explore.FIRST_ORDERS, ["order_id", "order_status", PURCHASED])
+    """The first ten raw orders with their status and purchase time, and the first five products with their category."""
+    raw = open_tables(spark, data_dir).raw
+    return explore.preview(raw("orders"), raw("products"))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from retail_lake.cli import main
 from retail_lake.plans import sql as plans_sql
 from retail_lake.settings import COUNTRY_SETTING, LAST_YEAR_SETTING
 from tests.comparison import assert_matches_sql, run_sql
-from tests.made_up import as_arrow, odd_rows, write_csv_sources
+from tests.made_up import as_arrow, delivery, landing_arrow, odd_rows, write_csv_sources
 
 
 @pytest.fixture
@@ -52,6 +52,12 @@ def test_stages_updates_and_queries_in_turn(spark, run, loaded_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{lake}/model/ventas"), loaded_dir, plans_sql.UPDATED_SALES_FACT)
     assert "updated" in run("merge-orders", "--lake", lake, "--deliveries", deliveries)
 
+    pq.write_table(landing_arrow([delivery(1, "geolocation", ("777", "1", "2"))]), tmp_path / "points.parquet")
+    updated = run("update", "--lake", lake, "--deliveries", tmp_path / "points.parquet", "--feed", 1)
+    assert "|geolocation|1|0|1|" in updated.replace(" ", "")
+    run("dump", "--lake", lake, "--output", tmp_path / "dump")
+    assert "top_vendedores" in run("restore", "--lake", tmp_path / "restored", "--dump", tmp_path / "dump")
+
 
 def test_a_stream_ends_when_it_has_caught_up(spark, run, odd_dir, tmp_path):
     (tmp_path / "order_items").mkdir()

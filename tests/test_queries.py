@@ -46,12 +46,17 @@ SQL = {
     plans.repeat_customers: plans_sql.REPEAT_CUSTOMERS,
     plans.upsert_orders: plans_sql.MERGED_ORDERS,
     plans.sales_fact_incremental: plans_sql.UPDATED_SALES_FACT,
+    plans.sales_change_feed: plans_sql.SALES_CHANGES,
+    plans.lake_extra_columns: plans_sql.EXTRA_COLUMNS,
+    plans.lake_json_export: plans_sql.EXPORTED_COLUMNS,
+    plans.lake_erase_buyers: plans_sql.ERASED_LAKE,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.null_token_counts: quality_sql.NULL_TOKEN_COUNTS,
     quality.landing_file_audit: quality_sql.FILE_AUDIT,
     quality.landing_drift: quality_sql.DELIVERY_DRIFT,
     quality.number_parse_audit: quality_sql.NUMBER_AUDIT,
     quality.timestamp_parse_audit: quality_sql.TIME_AUDIT,
+    quality.time_form_recovery: quality_sql.RECOVERED_TIMES,
     quality.approx_heavy_hitters: quality_sql.HEAVY_HITTERS,
     quality.rejected_rows: quality_sql.REJECTED_ROWS,
     quality.duplicate_key_conflicts: quality_sql.KEY_CONFLICTS,
@@ -77,11 +82,13 @@ SQL = {
     analytics.product_price_history: analytics_sql.PRICE_HISTORY,
     analytics.products_bought_together: analytics_sql.PRODUCT_PAIRS,
     analytics.all_repeat_buyers: analytics_sql.REPEAT_BUYERS,
+    analytics.purchase_sessions: analytics_sql.PURCHASE_SESSIONS,
     analytics.customer_cohorts: analytics_sql.CUSTOMER_COHORTS,
     analytics.customer_rfm: analytics_sql.RFM_SCORES,
     analytics.delivery_performance: analytics_sql.DELIVERY_PERFORMANCE,
     analytics.open_order_backlog: analytics_sql.ORDER_BACKLOG,
     analytics.seller_scorecard: analytics_sql.SELLER_SCORECARD,
+    analytics.seller_track_record: analytics_sql.SELLER_TRACK_RECORD,
     analytics.shipping_lanes: analytics_sql.SHIPPING_LANES,
     analytics.sellers_nearby: analytics_sql.SELLERS_NEARBY,
     analytics.review_scores_by_category: analytics_sql.REVIEW_SCORES_BY_CATEGORY,
@@ -122,7 +129,7 @@ SQL = {
     steps.sort_rows: steps_sql.ORDERS_BY_VALUE,
     steps.top_k: steps_sql.LARGEST_ORDERS,
     steps.table_counts: plans_sql.TABLE_COUNTS,
-    steps.preview_rows: plans_sql.FIRST_ORDERS,
+    steps.preview_rows: plans_sql.FIRST_ROWS,
     steps.distinct_values: plans_sql.ORDER_STATUSES,
     steps.distinct_sample: plans_sql.FIRST_CITIES,
     steps.null_counts: plans_sql.NULL_COUNTS,

@@ -8,11 +8,12 @@ import pytest
 
 from retail_lake.analytics import queries as analytics
 from retail_lake.plans import ingest, stages, summaries
+from retail_lake.plans import queries as plans
 from retail_lake.plans import sql as plans_sql
 from retail_lake.schemas import CLEAN, LOAD_SEQ, MODEL, ORDER_CUSTOMERS, RAW, REPORT, SALES
 from retail_lake.sources.lake import Lake, MissingTable
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.made_up import landing_files, odd_rows, write_csv_sources
+from tests.made_up import landing_files, odd_rows, write_csv_sources, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,25 @@ def test_deliveries_load_in_file_order_with_their_extra_columns(spark, lake):
     assert ingest.ingest_deliveries(lake, files) == {"sellers": 2}
     loaded = lake.raw("sellers").orderBy(LOAD_SEQ).select("seller_id", "seller_city", "note")
     assert_rows(loaded, [("c", None, None), ("b", None, "new"), ("a", None, "old")], ordered=True)
+
+
+def test_files_without_a_header_add_no_columns_and_taken_names_get_a_prefix(spark, lake):
+    data_only = (1, "sellers", ",".join(f"value {number}" for number in range(3000)))
+    clashing = (2, "sellers", "Seller_ID,seller_id,load_seq\na,b,c")
+    ingest.ingest_deliveries(lake, landing_files(spark, data_only, clashing))
+    assert lake.raw("sellers").columns[5:] == ["sellers_Seller_ID", "sellers_load_seq"]
+    assert_rows(lake.raw("sellers").drop(LOAD_SEQ), [("b", None, None, None, "a", "c")])
+
+
+def test_a_file_that_fits_two_sources_is_refused(lake, tmp_path):
+    (tmp_path / "products_translation.csv").write_text("product_category_name,product_category_name_english\na,b\n")
+    with pytest.raises(ValueError, match="both 'products' and 'category_translation'"):
+        ingest.ingest_folder(lake, str(tmp_path))
+    loaded = ingest.ingest_folder(lake, str(tmp_path), ingest.MANIFEST | {"products": "products.csv"})
+    assert loaded == {"category_translation": 1}
+
+
+def test_a_single_cleaning_job_reports_its_counts_at_the_default_log_level(spark, tmp_path, caplog):
+    payments = [(order, "1", None, None, amount) for order, amount in [("a", "5"), ("b", "-5"), (None, "-5")] * 2]
+    plans.clean_payments(spark, write_snapshot(tmp_path, {"payments": payments}))
+    assert "payments: 6 rows read, 1 written, 1 rejected for an invalid value" in caplog.text

@@ -1,6 +1,6 @@
 """Audits and analyses on a few made-up rows each, with the answer worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 from retail_lake.analytics import customers, delivery, products, sales
 from retail_lake.operators.frames import small_frame
@@ -38,6 +38,12 @@ def test_a_shorter_name_is_a_typo_only_if_it_is_rare_and_in_the_same_state(spark
     assert_rows(addresses.dropped_letters(frame), [("SP", "Sntos", 1, "Santos", 9), (None, "Ri", 1, "Rio", 3)])
 
 
+def test_a_lost_first_letter_of_any_word_is_a_typo(spark):
+    counts = [("SP", "Santos", 9), ("SP", "Antos", 1), ("SP", "Sao Paulo", 9), ("SP", "Sao Aulo", 1)]
+    found = addresses.dropped_letters(small_frame(spark, counts, "state string, city string, address_count long"))
+    assert_rows(found.select("city", "suggested_city"), [("Antos", "Santos"), ("Sao Aulo", "Sao Paulo")])
+
+
 def test_a_switch_to_decimal_commas_shows_as_drift(spark):
     loaded, delivered = ([(f"o{no}", "1", "card", "1", amount) for no in range(40)] for amount in ("9.90", "9,90"))
     files = landing_files(spark, made_up.delivery(1, "payments", *delivered))
@@ -97,6 +103,43 @@ def test_the_four_effects_add_up_to_the_change_in_revenue(spark):
     assert_rows(bridge, [("2024-01", 2, 15.0, 0, 0, 0, 15.0, 0), ("2024-02", 3, 31.0, 15.0, 10.0, 4.0, 7.0, -5.0)])
 
 
+def test_a_month_without_sales_shows_its_fall(spark):
+    orders = [("jan", "c", None, "2024-01-05"), ("apr", "c", None, "2024-04-05")]
+    tables = tables_of(spark, order_items=[unit("jan", "100"), unit("apr", "40"), unit("undated", "1")], orders=orders)
+    bridge = sales.revenue_changes(tables.sales).select("anio_mes", "entry_effect", "exit_effect")
+    assert_rows(bridge, [("2024-01", 100.0, 0), ("2024-02", 0, -100.0), ("2024-04", 40.0, 0)])
+
+
+def test_a_session_lasts_while_orders_follow_within_thirty_minutes(spark):
+    times = ["01 23:15", "01 23:45", "02 00:15", "02 00:15", "02 00:45:01"]
+    tables = tables_of(
+        spark,
+        customers=[("c0", "ana"), ("c1", "ana")],
+        orders=[(f"o{no}", f"c{no % 2}", None, f"2024-01-{time}") for no, time in enumerate(times)],
+        order_items=[unit("o0", "10"), unit("o3", "5")],
+    )
+    last = datetime(2024, 1, 2, 0, 45, 1)
+    expected = [(1, datetime(2024, 1, 1, 23, 15), datetime(2024, 1, 2, 0, 15), 4, 15.0), (2, last, last, 1, 0.0)]
+    assert_rows(customers.sessions(tables.order_customers, tables.order_lines), [("ana", *row) for row in expected])
+
+
+def test_a_track_record_holds_only_what_other_orders_showed_before_the_purchase(spark):
+    tables = tables_of(
+        spark,
+        orders=[
+            ("late", "c", None, "2024-01-01", None, None, "2024-01-10", "2024-01-09"),
+            ("same moment", "c", None, "2024-01-10"),
+            ("day 90", "c", None, "2024-04-09"),
+            ("disordered", "c", None, "2024-04-09 00:01", None, None, "2024-04-01"),
+        ],
+        order_items=[unit(order, "1", p) for order in ("late", "same moment", "day 90", "disordered") for p in "pq"],
+        reviews=[("r", "late", "1", *[None] * 3, "2024-01-10"), ("s", "disordered", "4", *[None] * 3, "2024-04-02")],
+    )
+    records = delivery.track_records(*map(tables.clean, ("order_items", "orders", "reviews")))
+    expected = [(0, 0, 0, 0, None), (1, 0, 0, 0, None), (2, 2, 1, 2, 2.5), (3, 0, 0, 1, 1.0)]
+    assert_rows(records.orderBy("purchased").drop(*delivery.TRACK_KEY), expected, ordered=True)
+
+
 def test_an_order_is_open_until_the_day_before_its_delivery(spark):
     orders = [
         ("late", "c", None, "2024-01-01 23:00", None, None, "2024-01-04", "2024-01-02"),
