@@ -24,10 +24,9 @@ ENCODED = "list long, probes array<long>, codes binary, error double"
 # Each row adds to a vector's number of links, or ties it to a neighbour in its group.
 FOUND = "vec_id long, links long, neighbour long"
 
-MAX_LISTS = 4096
+SAMPLES_PER_LIST = 4
 SUBSPACE_DIMENSIONS = 4
 CODEWORDS = 64
-ENCODED_AT_ONCE = 1024
 # Lookup tables hold single precision.
 TABLE_SLACK = 1e-4
 
@@ -87,7 +86,8 @@ def group_embeddings(
     and ``kept``. No pair below the threshold is linked. One above it is missed only if its difference along the
     normal of the border between their lists exceeds ``deviations`` times that of an average direction, for a pair
     right at the threshold; the square root of the dimension misses none. The quantiser is fitted on at most
-    ``sample_rows`` vectors, and every vector is indexed. Pairs are counted inside tiles and never listed.
+    ``sample_rows`` vectors, which also bounds the number of lists, and every vector is indexed. Pairs are counted
+    inside tiles and never listed.
 
     Vectors that are null, zero, not finite, hold a null or lack the most common dimension link with nothing. Equal
     vectors link with each other and are searched once. Rows without an id are left out, rows that repeat one count
@@ -102,7 +102,7 @@ def group_embeddings(
     found = small_frame(embeddings.sparkSession, [], FOUND)
     if total := distinct.count():
         sample = vectors.directions(vectors.sample(distinct, sample_rows)["embedding"])
-        quantiser = Quantiser.fit(sample, min(math.isqrt(total), MAX_LISTS))
+        quantiser = Quantiser.fit(sample, min(math.isqrt(total), math.ceil(sample_rows / SAMPLES_PER_LIST)))
         found = corpus.settle(_search(distinct, quantiser, threshold, deviations, block_rows))
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
@@ -126,7 +126,8 @@ def _search(
 
     @F.arrow_udf(ENCODED)
     def encode(embedding: pa.Array) -> pa.Array:
-        parts = (embedding[start : start + ENCODED_AT_ONCE] for start in range(0, len(embedding), ENCODED_AT_ONCE))
+        step = math.ceil(vectors.DISTANCES_AT_ONCE / len(quantiser.centroids))
+        parts = (embedding[start : start + step] for start in range(0, len(embedding), step))
         return pa.concat_arrays([quantiser.encode(vectors.directions(part), margin) for part in parts])
 
     entries = corpus.settle(distinct.withColumn("coded", encode("embedding")).select(*distinct.columns, "coded.*"))

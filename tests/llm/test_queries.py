@@ -1,8 +1,9 @@
-"""The exact deduplications of the sample corpus against plain SQL."""
+"""The exact deduplications of the sample corpus against plain SQL, and the command line."""
 
 import pytest
 
 from retail_lake.llm import queries, sql
+from retail_lake.llm.__main__ import QUERIES, main
 from tests.comparison import assert_matches_sql
 
 SQL = {
@@ -16,3 +17,8 @@ SQL = {
 @pytest.mark.parametrize("query", SQL)
 def test_query(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, SQL[query])
+
+
+def test_the_command_line_stores_a_result(spark, sample_dir, sample_texts, tmp_path):
+    main(["token_counts", "--data", sample_dir, "--output", f"{tmp_path}/counts"])
+    assert len(QUERIES) == 10 and spark.read.parquet(f"{tmp_path}/counts").count() == len(sample_texts)
