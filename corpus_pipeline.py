@@ -6,6 +6,8 @@ without an id are left out, rows that repeat one count once, ties go to the smal
 whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from retail_lake.llm.line_templates import remove_recurring_lines
 from retail_lake.llm.near_duplicates import group_near_duplicates
 from retail_lake.llm.queries import PACKING_TOKENIZER, vocabulary_file
 from retail_lake.llm.suffix_dedup import remove_repeated_bytes
+from retail_lake.operators.frames import once
+from retail_lake.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -79,5 +83,13 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    changed = docs.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
+    changed = docs.withColumn("text", once(text)).withColumn("n_chars", F.length("text").cast("long"))
     return changed.where(F.col("text").rlike(r"\S")).select(COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
