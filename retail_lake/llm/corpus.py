@@ -83,8 +83,12 @@ def one_in(rows: DataFrame, count: int, key: str = "doc_id") -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Attach at most one row of findings to each document. They replace columns of the same name."""
-    return docs.drop(*(name for name in findings.columns if name != "doc_id")).join(findings, "doc_id", "left")
+    """Attach at most one row of findings to each document. They replace columns of the same name.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them spares sorting the much larger texts.
+    """
+    others = docs.drop(*(name for name in findings.columns if name != "doc_id"))
+    return others.join(findings.hint("shuffle_hash"), "doc_id", "left")
 
 
 def settle(rows: DataFrame) -> DataFrame:
