@@ -17,9 +17,16 @@ from retail_lake.streaming import loading, orders, sales
 from retail_lake.streaming.journal import Journal
 from retail_lake.streaming.runner import CHECKPOINTS, STATE_STORE_SETTINGS, read_stream
 from tests.comparison import assert_rows, plan_of
+from tests.conftest import session_with
 from tests.made_up import as_arrow, delivery, landing_arrow, tables_of
 
 
+@pytest.fixture
+def spark(spark):
+    """A session with few state stores, since every restart has to open them all."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def feed(spark, lake, tmp_path, monkeypatch):
     """Deliver one file to each of a job's streams, and run the job until it has caught up. Its clock runs backwards."""
