@@ -93,6 +93,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in portions(sizes, limit))
+        # Workers outlive their tasks, and Arrow would otherwise keep all that it once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -49,7 +49,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 100,
     whole_characters: bool = False,
-    bucket_bytes: int = 24 << 20,
+    bucket_bytes: int = 16 << 20,
     max_ranges: int = 1 << 13,
 ) -> DataFrame:
     """Cut each byte that is covered by a string of ``length`` bytes that also starts earlier.
@@ -75,7 +75,8 @@ def remove_repeated_bytes(
 
     @F.arrow_udf(f"spans {windows.SPAN_LIST}, kept binary")
     def cut(text: pa.Array, found: pa.Array) -> pa.Array:
-        return _cut(text, found, whole_characters)
+        parts = arrays.text_batches([pa.record_batch({"text": text, "spans": found})])
+        return pa.concat_arrays([_cut(*part.columns, whole_characters) for part in parts])
 
     result = windows.with_spans(docs, spans).withColumn("kept", cut(corpus.text_or_empty(), "spans"))
     return result.withColumns({"spans": F.col("kept.spans"), "kept": F.col("kept.kept")})

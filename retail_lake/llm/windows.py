@@ -14,7 +14,7 @@ from retail_lake.llm.corpus import with_findings
 SPANS = "doc_id long, start long, end long"
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
-BUFFER_BYTES = 32 << 20
+BUFFER_BYTES = 16 << 20
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
