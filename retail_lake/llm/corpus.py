@@ -17,8 +17,10 @@ from retail_lake.sources.storage import escape_glob
 SMALL_SPLIT_BYTES = 4 << 20
 LEAST_TASK_BYTES = 256 << 10
 
-SPARE_DISK = {
+# Shuffle files go as soon as a result is stored, and texts pass to Python in small batches.
+FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -93,5 +95,5 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store the rows in the shared checkpoint folder, and let Spark free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, SPARE_DISK):
+    with default_settings(rows.sparkSession, FRUGAL_SETTINGS):
         return materialize(rows)

@@ -27,7 +27,7 @@ PIECE_KEY = ["doc_id", "piece"]
 SLOTS = "length long, first long, last long, each long, first_sequence long, first_offset long"
 ID_TYPE = np.dtype("<u4")
 
-TOKENIZED_BYTES = 16 << 20
+TOKENIZED_BYTES = 8 << 20
 BYTES_PER_CALL = 1 << 13
 WORDS_PER_CALL = 512
 # Latin or Cyrillic letters, perhaps after a space.
