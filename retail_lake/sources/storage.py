@@ -3,10 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCOPE_PROPERTY = "retail_lake.scratchScope"
 
 
 def escape_glob(path: str) -> str:
@@ -52,14 +55,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder within the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/retail-lake-{uuid.uuid4().hex}"
+    """Make a new folder within the shared one. It is removed when the application or its ``scratch_scope`` ends."""
+    scope = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
+    folder = f"{scope or shared_folder(spark)}/retail-lake-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if not scope:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of a block, and of the jobs that it runs concurrently, into one that goes at its end."""
+    context, folder = spark.sparkContext, scratch_folder(spark)
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    context.setLocalProperty(SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCOPE_PROPERTY, outer)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
     file_system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
     return file_system.globStatus(path) or []

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from retail_lake.schemas import STATE
 from retail_lake.session import default_settings
 from retail_lake.sources.lake import Lake
+from retail_lake.sources.storage import scratch_scope
 
 CHECKPOINTS = "checkpoints"
 BATCH_MARK = "batch_mark"
@@ -38,8 +39,13 @@ def start(
     ``apply`` is called again with the same batch after a failure, and must then leave the same tables. It should
     join a batch only as read back from the lake, since Spark splits no hot keys in the stream's own session.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(lake.spark):
+            apply(batch, batch_no)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
     with default_settings(lake.spark, STATE_STORE_SETTINGS):
         return writer.start(checkpointLocation=lake.path(CHECKPOINTS, name))
 

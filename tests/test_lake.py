@@ -7,8 +7,9 @@ import pytest
 
 from retail_lake.operators.frames import small_frame
 from retail_lake.operators.lineage import materialize
+from retail_lake.session import run_concurrently
 from retail_lake.sources.lake import Lake, MissingTable
-from retail_lake.sources.storage import shared_folder
+from retail_lake.sources.storage import exists, scratch_folder, scratch_scope, shared_folder
 from tests.comparison import assert_rows
 
 TABLE = ("clean", "things")
@@ -128,6 +129,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, things):
     assert all(folder in path for path in materialize(things(("a", 1))).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope(spark):
+        within = [scratch_folder(spark), *run_concurrently(spark, scratch_folder, [spark]).values()]
+    assert [exists(spark, folder) for folder in (before, *within, scratch_folder(spark))] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
