@@ -11,6 +11,15 @@ from retail_lake.session import build_session
 from retail_lake.sources.lake import Lake
 from tests.made_up import odd_rows, write_snapshot
 
+# Tiny tables cost mostly by their number of tasks and files, so tests do without checksum and success files.
+TEST_SESSION = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 # Makes small data take the paths that large data takes, in a zone whose clocks jump at midnight.
 SPREAD_OUT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,7 +45,7 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", TEST_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -45,7 +45,7 @@ def feed(spark, lake, tmp_path, monkeypatch):
             # As if the job had died after writing its tables, but before recording the batch as done.
             commit = max(Path(lake.root, CHECKPOINTS).glob("*/commits/[0-9]"))
             commit.unlink()
-            commit.with_name(f".{commit.name}.crc").unlink()
+            commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
             job(*streams, Lake(spark, lake.root)).awaitTermination()
 
     return run
