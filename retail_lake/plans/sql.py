@@ -319,6 +319,11 @@ def _after_deliveries(query: str, *sources: str) -> str:
     return replacing(query, **{f"raw_{source}": followed(source) for source in sources})
 
 
+def after_all_deliveries(query: str) -> str:
+    """The query over raw tables that the records of all loadable files have followed."""
+    return replacing(_after_deliveries(query, *SOURCES), landing_files=LOADABLE_DELIVERIES)
+
+
 def _column_census(layer: str, table: str, rows: str) -> str:
     def if_of(*types: str) -> str:
         return f"CASE WHEN typeof(COLUMNS(*)) IN {list(types)} THEN try_cast(COLUMNS(*)::VARCHAR AS {types[0]}) END"
@@ -346,7 +351,7 @@ def _kept_raw_rows(source: str) -> str:
 
 UPDATED_SALES_FACT = _after_deliveries(SALES_FACT, "customers", "orders", "order_items")
 
-FULLY_UPDATED_SALES_FACT = replacing(_after_deliveries(SALES_FACT, *SOURCES), landing_files=LOADABLE_DELIVERIES)
+FULLY_UPDATED_SALES_FACT = after_all_deliveries(SALES_FACT)
 
 SALES_CHANGES = using(
     """
@@ -383,8 +388,6 @@ TABLE_CENSUS = union(
     for *table, money in LAKE_TABLES
 )
 
-UPDATED_LAKE = replacing(_after_deliveries(TABLE_CENSUS, *SOURCES), landing_files=LOADABLE_DELIVERIES)
-
 ERASED_LAKE = using(
     replacing(
         TABLE_CENSUS,
