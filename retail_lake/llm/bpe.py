@@ -4,7 +4,7 @@ Each task reduces its part of the corpus to distinct words and replays the merge
 costs one step however many words it touches.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,6 +18,8 @@ from retail_lake.llm import arrays, corpus
 from retail_lake.llm.chunks import SPLIT_PATTERN, encode_by_chunks, encode_distinct
 from retail_lake.llm.merge_replay import Vocabulary
 
+ENCODED = "doc_id long, ids array<int>"
+
 REPLAY_BYTES = 8 << 20
 SPLIT_AT_ONCE = 1 << 14
 IDS_AT_ONCE = 1 << 19
@@ -30,7 +32,32 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     pairs in a word, the leftmost merges first. Rows without an id are left out, rows that repeat one count once, no
     rows give no rows, and other columns are ignored.
     """
+    return corpus.texts_of(corpus.one_row_per_id(docs)).mapInArrow(_encoder(vocabulary, pattern), ENCODED)
+
+
+def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row with its ``ids`` replaced by ``decoded``, the bytes that they stand for.
+
+    A null or empty list gives no bytes, and a list with a null or unknown id gives null. Other columns pass through
+    unless they are named ``decoded``.
+    """
+    rows = rows.drop("decoded")
+    return rows.mapInArrow(
+        lambda batches: (batch.drop_columns("ids") for batch in _with_decoded(batches, vocabulary)),
+        StructType([*rows.drop("ids").schema, StructField("decoded", BinaryType())]),
+    )
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The result of ``encode`` with what its ids are ``decoded`` to, from one Python worker per task instead of two."""
+    encoder, texts = _encoder(vocabulary, pattern), corpus.texts_of(corpus.one_row_per_id(docs))
+    return texts.mapInArrow(lambda batches: _with_decoded(encoder(batches), vocabulary), f"{ENCODED}, decoded binary")
+
+
+def _encoder(vocabulary: Vocabulary, pattern: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     find_words = regex.compile(pattern)
+    if find_words.groups:
+        raise ValueError("The split pattern may not have capturing groups.")
 
     def encode_strings(strings: pa.Array) -> pa.Array:
         strings, words, counts = strings.cast(pa.large_string()), [], []
@@ -47,27 +74,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
             ids = encode_by_chunks(texts, encode_strings) if pattern == SPLIT_PATTERN else encode_strings(texts)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    if find_words.groups:
-        raise ValueError("The split pattern may not have capturing groups.")
-    return corpus.texts_of(corpus.one_row_per_id(docs)).mapInArrow(encode_batches, "doc_id long, ids array<int>")
-
+    return encode_batches
 
-def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row with its ``ids`` replaced by ``decoded``, the bytes that they stand for.
-
-    A null or empty list gives no bytes, and a list with a null or unknown id gives null. Other columns pass through
-    unless they are named ``decoded``.
-    """
-    rows = rows.drop("decoded")
 
-    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            lengths = whole["ids"].value_lengths().fill_null(0).to_numpy()
-            for part in arrays.portions(lengths, IDS_AT_ONCE):
-                ids = whole["ids"][part].flatten().fill_null(-1).to_numpy()
-                known = np.ma.masked_outside(ids, 0, len(vocabulary.tokens) - 1)
-                tokens = arrays.list_array(vocabulary.tokens.take(pa.array(known)), arrays.offsets_of(lengths[part]))
-                decoded = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
-                yield whole[part].append_column("decoded", decoded).drop_columns("ids")
-
-    return rows.mapInArrow(decode_batches, StructType([*rows.drop("ids").schema, StructField("decoded", BinaryType())]))
+def _with_decoded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        lengths = whole["ids"].value_lengths().fill_null(0).to_numpy()
+        for part in arrays.portions(lengths, IDS_AT_ONCE):
+            ids = whole["ids"][part].flatten().fill_null(-1).to_numpy()
+            known = np.ma.masked_outside(ids, 0, len(vocabulary.tokens) - 1)
+            tokens = arrays.list_array(vocabulary.tokens.take(pa.array(known)), arrays.offsets_of(lengths[part]))
+            decoded = pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+            yield whole[part].append_column("decoded", decoded)

@@ -64,9 +64,12 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_file(vocabulary_file(MULTILINGUAL_RANKS, tokenizer_dir))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    encoded = bpe.encode(_texts(spark, folder), vocabulary)
-    counted = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)})
-    return bpe.decode(counted, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return bpe.round_trip(_texts(spark, folder), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
