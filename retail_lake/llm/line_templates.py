@@ -5,6 +5,10 @@ or an at sign are variables from the start. Within a leaf, a token that too few
 variable too, and what remains is the line's template. Counting, unlike merging lines one by one, gives the same
 templates in any order.
 
+In a large leaf even the values of a variable field recur. So a line has up to two more general templates, which go by
+ratios and hold at any size: one without the tokens that are much rarer than the bulk of the line, and one without
+those at whose position many more values recur. The line is boilerplate if any of its templates is.
+
 A leaf is counted in one task. One that would overfill a task is counted by aggregation instead, with the same result.
 """
 
@@ -23,6 +27,8 @@ from retail_lake.operators.joins import lookup
 
 VARIABLE = 0
 VARIABLE_MARKS = b"0123456789@"
+# A token may be a variable if it is over this many times as rare, or its position as varied, as the bulk of its line.
+CONTRAST = 2
 SAMPLED_ONE_IN = 50
 # Hot leaves hold at least one part in this many of the text, which bounds their number.
 MAX_HOT = 1 << 20
@@ -36,8 +42,8 @@ TEMPLATES = "doc_id long, line int, template long, tokens array<int>"
 class Tree:
     """How lines are generalised.
 
-    ``depth`` leading tokens must agree. A token is constant if ``recurrence`` lines of the leaf have it there, and a
-    template is boilerplate if that many documents hold it. A line has a template only if ``percent`` of its tokens,
+    ``depth`` leading tokens must agree. A token can be constant if ``recurrence`` lines of the leaf have it there, and
+    a template is boilerplate if that many documents hold it. A line has a template only if ``percent`` of its tokens,
     not counting those with digits, are constant, and at least one is.
     """
 
@@ -45,9 +51,11 @@ class Tree:
     recurrence: int = 5
     percent: int = 70
 
-    def accepts(self, constants: np.ndarray | Column, literals: np.ndarray | Column) -> np.ndarray | Column:
-        """Whether enough of a line is constant."""
-        return (constants > 0) & (100 * constants >= self.percent * literals)
+    def bulk(self, literals: np.ndarray | Column) -> np.ndarray | Column:
+        """How many of a line's tokens must be constant."""
+        if isinstance(literals, Column):
+            return F.greatest(F.ceil(self.percent * literals / 100), F.lit(1)).cast("int")
+        return np.maximum(np.ceil(self.percent * literals / 100), 1).astype(np.int64)
 
 
 def remove_recurring_lines(
@@ -69,14 +77,14 @@ def remove_recurring_lines(
     dropped = lookup(lines, holders.where(F.col("docs") >= tree.recurrence), "template", how="inner")
     if keep_first:
         dropped = dropped.where("doc_id != first")
-    removed = corpus.settle(dropped.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
+    removed = corpus.settle(dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed")))
 
     result = corpus.with_findings(docs, removed).withColumn("removed", F.coalesce("removed", F.array()))
     return result.withColumn("kept", F.arrow_udf(_without_lines, "string")(corpus.text_or_empty(), "removed"))
 
 
 def line_templates(texts: DataFrame, tree: Tree, bucket_bytes: int) -> DataFrame:
-    """The ``doc_id`` and ``line`` number of each line that has a ``template``, which is named by a 64-bit hash."""
+    """The ``doc_id`` and ``line`` number of a line for each ``template`` that it has, named by a 64-bit hash."""
 
     def parse(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(lambda batches: _parse(batches, tree.depth), LINES)
@@ -128,31 +136,58 @@ def _generalise(bucket: pa.Table, tree: Tree) -> pa.Table:
     waiting = bucket.filter(bucket["hot"]).select(["doc_id", "line", "leaf", "tokens"])
     lines = bucket.filter(pc.invert(bucket["hot"]))
     tokens, counts = arrays.flat_lists(lines["tokens"])
-    fields = arrays.mix(np.repeat(lines["leaf"].to_numpy(), counts) + (arrays.ranges(0, counts) << 32) + tokens)
+    positions = np.repeat(lines["leaf"].to_numpy(), counts) + (arrays.ranges(0, counts) << 32)
+    fields = arrays.mix(positions + tokens)
     _, field, holders = np.unique(fields, return_inverse=True, return_counts=True)
     literal = tokens != VARIABLE
-    constant = literal & (holders[field] >= tree.recurrence)
+    recurs = literal & (holders[field] >= tree.recurrence)
 
     offsets = arrays.offsets_of(counts)
-    accepted = tree.accepts(*(arrays.list_sums(flags.astype(np.int64), offsets) for flags in (constant, literal)))
-    templates = arrays.list_sums(fields * constant, offsets).view(np.int64)
-    done = lines.select(["doc_id", "line"]).append_column("template", pa.array(templates)).filter(accepted)
+    sizes, literals = (arrays.list_sums(flags.astype(np.int64), offsets) for flags in (recurs, literal))
+    accepted = sizes >= tree.bulk(literals)
+    candidates = np.flatnonzero(recurs & np.repeat(accepted, counts))
+    positions, fields, field, sizes = positions[candidates], fields[candidates], field[candidates], sizes[accepted]
+    position = np.unique(positions, return_inverse=True)[1]
+    variety = np.bincount(position[np.unique(field, return_index=True)[1]])
+
+    line, offsets = arrays.owners(sizes), arrays.offsets_of(sizes)
+    templates = [arrays.list_sums(fields, offsets)]
+    for measure in (1 / holders[field], variety[position]):
+        usual = measure[np.lexsort((measure, line))][offsets[:-1] + tree.bulk(literals[accepted]) - 1]
+        templates.append(arrays.list_sums(fields * (measure <= CONTRAST * usual[line]), offsets))
+    rows = np.repeat(np.flatnonzero(accepted), len(templates))
+    templates = np.sort(np.column_stack(templates)).ravel().view(np.int64)
+    done = lines.select(["doc_id", "line"]).take(rows).append_column("template", pa.array(templates))
+    done = done.filter(arrays.changes(rows, templates))
     return pa.concat_tables([done, waiting.rename_columns({"leaf": "template"})], promote_options="default")
 
 
 def _generalise_hot(lines: DataFrame, tree: Tree) -> DataFrame:
     """What ``_generalise`` does, by aggregations over the distinct lines."""
+
+    def steady(measure: str) -> Column:
+        ordered = F.sort_array(F.col("candidates")[measure])
+        limits = F.array_repeat(CONTRAST * F.get(ordered, F.col("bulk") - 1), F.size("candidates"))
+        return F.zip_with("candidates", limits, lambda own, top: F.when(own[measure] <= top, own["field"]).otherwise(0))
+
+    def named(constants: Column) -> Column:
+        return F.aggregate(constants, F.lit(0).cast("long"), lambda name, field: name.bitwiseXOR(field))
+
     lines = lines.withColumn("shape", F.xxhash64("leaf", "tokens"))
     shapes = lines.groupBy("shape", "leaf", "tokens").count()
     fields = shapes.select("shape", "leaf", "count", F.posexplode("tokens")).where(F.col("col") != VARIABLE)
-    fields = fields.select("shape", "count", F.xxhash64("leaf", "pos", "col").alias("field"))
-    constants = fields.groupBy("field").agg(F.sum("count").alias("holders")).where(F.col("holders") >= tree.recurrence)
-    templates = lookup(fields, constants, "field").groupBy("shape").agg(
-        F.bit_xor(F.when(F.col("holders").isNotNull(), F.col("field"))).alias("template"),
-        tree.accepts(F.count("holders"), F.count("*")).alias("accepted"),
+    fields = fields.selectExpr("shape", "count", "xxhash64(leaf, pos) AS position", "xxhash64(leaf, pos, col) AS field")
+    counted = fields.groupBy("position", "field").agg(F.sum("count").alias("holders"))
+    recurring = corpus.settle(counted.where(F.col("holders") >= tree.recurrence))
+    rated = lookup(recurring, recurring.groupBy("position").agg(F.count("*").alias("variety")), "position")
+    rated = rated.selectExpr("field", "struct(field, 1 / holders AS rarity, variety) AS candidate")
+    judged = lookup(fields.select("shape", "field"), rated, "field").groupBy("shape").agg(
+        F.collect_list("candidate").alias("candidates"), tree.bulk(F.count("*")).alias("bulk")
     )
-    found = lookup(lines.select("doc_id", "line", "shape"), templates.where("accepted"), "shape", how="inner")
-    return found.select("doc_id", "line", "template")
+    names = F.array_distinct(F.array(*map(named, (F.col("candidates.field"), steady("rarity"), steady("variety")))))
+    templates = judged.where("size(candidates) >= bulk").select("shape", names.alias("templates"))
+    found = lookup(lines.select("doc_id", "line", "shape"), templates, "shape", how="inner")
+    return found.select("doc_id", "line", F.explode("templates").alias("template"))
 
 
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -77,12 +77,21 @@ def recurring_lines(texts: Texts, depth: int, recurrence: int, percent: int) ->
         for place, tokens in lines.items()
     }
     counts = Counter(field for own in fields.values() for field in own)
-    constants = {place: tuple(field for field in own if counts[field] >= recurrence) for place, own in fields.items()}
-    templates = {at: own for at, own in constants.items() if own and 100 * len(own) >= percent * len(fields[at])}
-    holders = group((template, doc_id) for (doc_id, _), template in templates.items())
+    variety = Counter(field[:-1] for field, count in counts.items() if count >= recurrence)
+    templates = {}
+    for place, own in fields.items():
+        constants = tuple(field for field in own if counts[field] >= recurrence)
+        if constants and 100 * len(constants) >= percent * len(own):
+            bulk = math.ceil(percent * len(own) / 100)
+            usual_count = sorted(counts[field] for field in constants)[-bulk]
+            usual_variety = sorted(variety[field[:-1]] for field in constants)[bulk - 1]
+            common = tuple(field for field in constants if 2 * counts[field] >= usual_count)
+            steady = tuple(field for field in constants if variety[field[:-1]] <= 2 * usual_variety)
+            templates[place] = {constants, common, steady}
+    holders = group((template, doc_id) for (doc_id, _), own in templates.items() for template in own)
     dropped = {doc_id: [] for doc_id in texts}
-    for (doc_id, number), template in templates.items():
-        if len(holders[template]) >= recurrence and doc_id != min(holders[template]):
+    for (doc_id, number), own in templates.items():
+        if any(len(holders[template]) >= recurrence and doc_id != min(holders[template]) for template in own):
             dropped[doc_id].append(number)
     return dropped
 

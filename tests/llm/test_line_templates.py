@@ -38,6 +38,30 @@ def test_hot_and_ordinary_leaves_give_the_lines_of_brute_force(spread, bucket_by
         assert found[doc_id] == (dropped, "\n".join(lines))
 
 
+def bylines(endings: list[str]) -> dict[int, str]:
+    """Lines with two fields of 500 made-up names each."""
+    rng = random.Random(9)
+    firsts, lasts = (["".join(rng.choices("abcdefghij", k=8)) for _ in range(500)] for _ in range(2))
+    return {n: f"Posted by {rng.choice(firsts)} {rng.choice(lasts)} {ending}" for n, ending in enumerate(endings)}
+
+
+@pytest.mark.parametrize("hot", [False, True])
+@pytest.mark.parametrize("count", [200, 20_000])
+def test_a_template_is_found_however_often_the_values_of_its_fields_recur(spark, count, hot):
+    docs = documents(spark, bylines(["in the main forum"] * count))
+    removed = by_id(remove_recurring_lines(docs, bucket_bytes=10 * count if hot else 8 << 20), "removed")
+    dropped = sum(map(len, removed.values()))
+    assert dropped == count - 1 and removed[0] == []
+
+
+@pytest.mark.parametrize("bucket_bytes", [8 << 20, 200_000])
+def test_rare_templates_are_found_in_the_leaf_of_a_frequent_one(spark, bucket_bytes):
+    texts = bylines(["in the main forum"] * 20_000 + ["at our little shop"] * 30 + ["and said only once"])
+    texts |= {n: "Posted by mistake and then taken down again" for n in range(30_000, 30_005)}
+    removed = by_id(remove_recurring_lines(documents(spark, texts), bucket_bytes=bucket_bytes), "removed")
+    assert sorted(doc_id for doc_id, lines in removed.items() if not lines) == [0, 20_000, 20_030, 30_000]
+
+
 def test_lines_of_the_sample_corpus(spark, sample_dir, sample_texts):
     expected = brute_force.recurring_lines(sample_texts, 2, 5, 70)
     assert by_id(queries.boilerplate_lines(spark, sample_dir), "removed") == expected and any(expected.values())
