@@ -76,18 +76,15 @@ class Quantiser:
 def group_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    deviations: float = 4.5,
     sample_rows: int = 20_000,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold``, and keep one of each connected group.
 
     Returns per vector: ``vec_id``, ``n_links`` to other vectors, ``component_id``, the smallest id that it can reach,
-    and ``kept``. No pair below the threshold is linked. One above it is missed only if its difference along the
-    normal of the border between their lists exceeds ``deviations`` times that of an average direction, for a pair
-    right at the threshold; the square root of the dimension misses none. The quantiser is fitted on at most
-    ``sample_rows`` vectors, which also bounds the number of lists, and every vector is indexed. Pairs are counted
-    inside tiles and never listed.
+    and ``kept``. No pair below the threshold is linked and none above it is missed, however the vectors are spread.
+    The quantiser is fitted on at most ``sample_rows`` vectors, which also bounds the number of lists, and every
+    vector is indexed. Pairs are counted inside tiles and never listed.
 
     Vectors that are null, zero, not finite, hold a null or lack the most common dimension link with nothing. Equal
     vectors link with each other and are searched once. Rows without an id are left out, rows that repeat one count
@@ -103,7 +100,7 @@ def group_embeddings(
     if total := distinct.count():
         sample = vectors.directions(vectors.sample(distinct, sample_rows)["embedding"])
         quantiser = Quantiser.fit(sample, min(math.isqrt(total), math.ceil(sample_rows / SAMPLES_PER_LIST)))
-        found = corpus.settle(_search(distinct, quantiser, threshold, deviations, block_rows))
+        found = corpus.settle(_search(distinct, quantiser, threshold, block_rows))
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     components = component_ids(found.where("neighbour IS NOT NULL"), "vec_id", "neighbour")
@@ -117,12 +114,10 @@ def group_embeddings(
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _search(
-    distinct: DataFrame, quantiser: Quantiser, threshold: float, deviations: float, block_rows: int
-) -> DataFrame:
+def _search(distinct: DataFrame, quantiser: Quantiser, threshold: float, block_rows: int) -> DataFrame:
     radius = math.sqrt(2 - 2 * threshold)
     # Either vector of a pair can find the other, so each has to cover only half of their distance.
-    margin = radius / 2 * min(deviations / math.sqrt(quantiser.centroids.shape[1]), 1) + TABLE_SLACK
+    margin = radius / 2 + TABLE_SLACK
 
     @F.arrow_udf(ENCODED)
     def encode(embedding: pa.Array) -> pa.Array:

@@ -80,6 +80,17 @@ def test_groups_equal_brute_force(spread, options):
     assert found == expected_groups(brute_force.cosines(vectors, 24), vectors, options["threshold"])
 
 
+def test_no_link_is_lost_between_correlated_vectors_of_high_dimension(spark):
+    rng = np.random.default_rng(15)
+    points = rng.normal(size=(400, 768)) / np.arange(1, 769)
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    found = by_id(group_embeddings(embeddings(spark, vectors)), *GROUPS)
+    expected = expected_groups(brute_force.cosines(vectors, 768), vectors, 0.9)
+    found_links, true_links = (sum(row[0] for row in groups.values()) // 2 for groups in (found, expected))
+    assert found_links == true_links > 0
+    assert found == expected
+
+
 def test_a_chain_is_one_group_although_its_ends_are_not_linked(spark):
     vectors = {3: [1, 0], 1: [10, 4], 2: [10, 9], 5: [2, 0], 4: [0, -1]}
     assert by_id(group_embeddings(embeddings(spark, vectors)), *GROUPS) == {
