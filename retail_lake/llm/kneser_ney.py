@@ -9,6 +9,8 @@ the more that split is drawn toward the split of its context. So a rare expressi
 models, and only what has been seen often enough tells the classes apart. Positive text is taken to be negative
 text with telling expressions mixed in, so all other n-grams are split as the whole text is. Otherwise the models
 would mostly learn which languages and topics happen to be in each class.
+
+The models are tables that keep every n-gram, and no task holds them whole. Each distinct word is rated once, by joins.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm import arrays, corpus
 from retail_lake.llm.words import SPACE, Words
+from retail_lake.operators.frames import small_frame
+from retail_lake.operators.joins import lookup
 
 DISCOUNT = 0.75
 # The split of an n-gram's context weighs as much as this many of its own occurrences.
@@ -37,45 +41,73 @@ OWN_WORDS = 0.1
 NEUTRAL_WORDS = 100
 CLASSES = ("negative", "positive")
 SPELLED_BYTES = 4 << 20
+# The ratios of up to this many words, 32 MB, go to every executor, which spares shuffling the words of all texts.
+BROADCAST_WORDS = 1 << 21
+LEAST_BACKOFF = float(np.finfo(float).eps)
 
 
 @dataclass(frozen=True)
-class Order:
-    """Sorted n-grams with their discounted probability in each class, and contexts with what they leave to backoff.
+class ClassModels:
+    """Both models, from single bytes up to the highest ``order``, as tables that last as long as the application.
 
-    Both tables of values end in a row for what they do not list.
+    By ``length``, ``grams`` has each n-gram's discounted probability in each class, ``contexts`` has what each context
+    leaves to backoff, and ``telling`` lists the contexts in which the classes differ.
     """
 
-    grams: np.ndarray
-    direct: np.ndarray
-    contexts: np.ndarray
-    backoff: np.ndarray
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """Both models, from single bytes up to the highest order."""
-
-    orders: list[Order]
+    order: int
+    grams: DataFrame
+    contexts: DataFrame
+    telling: DataFrame
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last byte after its others, with one column per class."""
-        result = np.full((len(grams), len(CLASSES)), 1 / 256)
-        for length, order in enumerate(self.orders, 1):
-            own = grams & (1 << 8 * length) - 1
-            result *= order.backoff[arrays.find(order.contexts, own >> 8)]
-            result += order.direct[arrays.find(order.grams, own)]
-        return result
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """For each text, its log-likelihood per word as a positive text less that as a negative one."""
-        spelling = _Spelling(texts, len(self.orders))
-        negative, positive = np.log(self.probabilities(spelling.grams)).T
-        per_word = arrays.list_sums((positive - negative)[spelling.gram_at], spelling.gram_offsets)
-        per_word = np.logaddexp(np.log(OWN_WORDS) + per_word, np.log1p(-OWN_WORDS))
-        lengths = np.bincount(spelling.texts, spelling.uses)[spelling.texts]
-        shares = np.minimum(spelling.uses / (lengths + NEUTRAL_WORDS), 1 / NEUTRAL_WORDS)
-        return np.bincount(spelling.texts, shares * per_word[spelling.words], len(texts)).astype(np.float64)
+        """For a few n-grams, the probability of the last byte after the others, with one column per class."""
+        asked = small_frame(self.grams.sparkSession, [(gram,) for gram in set(grams.tolist())], "gram long")
+        found = {gram: values for gram, *values in self._interpolated(asked).collect()}
+        return np.array([found[gram] for gram in grams.tolist()])
+
+    def log_ratios(self, texts: DataFrame) -> DataFrame:
+        """Each ``doc_id`` with its ``ratio``: the log-likelihood per word as positive text less that as negative."""
+        words = texts.mapInArrow(_vocabulary, "text binary").distinct()
+        uses = texts.mapInArrow(_shares, "doc_id long, word long, share double")
+        ratios = self._word_ratios(words)
+        if ratios.count() <= BROADCAST_WORDS:
+            rated = uses.join(F.broadcast(ratios), "word")
+        else:
+            rated = lookup(uses, ratios, "word", how="inner")
+        sums = corpus.settle(rated.groupBy("doc_id").agg(_exact_sum(F.col("share") * F.col("ratio")).alias("ratio")))
+        return corpus.with_findings(texts.select("doc_id"), sums).fillna(0.0, "ratio")
+
+    def _word_ratios(self, words: DataFrame) -> DataFrame:
+        """The ``ratio`` of each ``word`` with a telling context. That of any other word is exactly 0."""
+        order = self.order
+        spelled = words.mapInArrow(lambda batches: _spell(batches, order), "word long, place long, gram long")
+        differing = lookup(self._endings(spelled), self.telling, "length", "context", how="left_semi")
+        differing = corpus.settle(differing.select(*spelled.columns).distinct())
+        rated = lookup(differing, self._interpolated(differing.select("gram").distinct()), "gram")
+        sums = rated.groupBy("word").agg(_exact_sum(F.log("positive") - F.log("negative")).alias("own"))
+        top = F.greatest("own", F.lit(0.0))
+        mixed = top + F.log(OWN_WORDS * F.exp(F.col("own") - top) + (1 - OWN_WORDS) * F.exp(-top))
+        return corpus.settle(sums.select("word", mixed.alias("ratio")))
+
+    def _interpolated(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``gram`` with its probability in each class."""
+
+        def probability(name: str) -> Column:
+            def refine(lower: Column, step: Column) -> Column:
+                return lower * F.coalesce(step[f"{name}_backoff"], F.lit(1.0)) + F.coalesce(step[name], F.lit(0.0))
+
+            return F.aggregate("steps", F.lit(1 / 256), refine).alias(name)
+
+        steps = lookup(self._endings(grams), self.contexts, "length", "context")
+        steps = lookup(steps, self.grams.withColumnRenamed("gram", "ending"), "length", "ending")
+        step = F.struct("length", *CLASSES, *(f"{name}_backoff" for name in CLASSES))
+        ordered = steps.groupBy("gram").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        return ordered.select("gram", *map(probability, CLASSES))
+
+    def _endings(self, grams: DataFrame) -> DataFrame:
+        """A row for each ``length``, with the ``ending`` of that length and its ``context``."""
+        endings = _every_order(grams, self.order).withColumn("ending", _ending())
+        return endings.withColumn("context", F.shiftright("ending", 8))
 
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
@@ -86,23 +118,34 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return corpus.settle(counted.groupBy("gram").agg(*_sums()))
 
 
-def fit_class_models(counts: DataFrame, order: int, max_grams: int) -> ClassModels:
-    """Estimate both models from one or more results of ``count_grams``.
-
-    An n-gram that makes up less than one in ``max_grams`` of all leaves its probability to the backoff. That bounds
-    each order of the models, which every task holds, by ``max_grams`` entries.
-    """
+def fit_class_models(counts: DataFrame, order: int) -> ClassModels:
+    """Estimate both models from one or more results of ``count_grams``."""
     total, positive = counts.agg(*_sums()).fillna(0).first()
-    ending = F.expr("gram & (shiftleft(1L, 8 * length) - 1)").alias("gram")
-    every_order = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
-    grams = every_order.groupBy("length", ending).agg(*_sums())
+    ending = _ending().alias("gram")
+    grams = _every_order(counts, order).groupBy("length", ending).agg(*_sums())
     highest = grams.where(F.col("length") == order).withColumn("count", F.col("seen"))
     shortened = grams.where("length > 1").withColumn("length", F.col("length") - 1)
     lower = shortened.groupBy("length", ending).agg(*_sums(), F.count("*").alias("count"))
 
     rated = _discounted(highest.union(lower), overall_odds=(positive + 1) / (total - positive + 1))
-    listed = rated.where(F.col("seen") >= total / max_grams).drop("seen").toArrow().sort_by("gram")
-    return ClassModels([_as_order(listed.filter(pc.field("length") == length)) for length in range(1, order + 1)])
+    rated = corpus.settle(rated).withColumn("context", F.shiftright("gram", 8))
+    left = (F.greatest(1 - _exact_sum(F.col(name)), F.lit(LEAST_BACKOFF)).alias(f"{name}_backoff") for name in CLASSES)
+    contexts = corpus.settle(rated.groupBy("length", "context").agg(*left))
+    telling = corpus.settle(rated.where("telling").select("length", "context").distinct())
+    return ClassModels(order, rated.select("length", "gram", *CLASSES), contexts, telling)
+
+
+def _every_order(grams: DataFrame, order: int) -> DataFrame:
+    return grams.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
+
+
+def _ending() -> Column:
+    return F.expr("gram & (shiftleft(1L, 8 * length) - 1)")
+
+
+def _exact_sum(values: Column) -> Column:
+    """A sum that does not depend on the order of the rows."""
+    return F.sum(values.cast("decimal(30, 18)")).cast("double")
 
 
 def _sums() -> list[Column]:
@@ -116,44 +159,70 @@ def _discounted(grams: DataFrame, overall_odds: float) -> DataFrame:
     own = (F.col("positive") + SHARED_WEIGHT * usual) / (F.col("seen") + SHARED_WEIGHT)
     overall, telling = (odds / (1 + odds) for odds in (overall_odds, TELLING_ODDS * overall_odds))
     is_telling = (own > telling) & (F.col("length") > SHARED_ORDERS)
-    split = grams.withColumn("share", F.when(is_telling, own).otherwise(overall))
+    split = grams.withColumns({"share": F.when(is_telling, own).otherwise(overall), "telling": is_telling})
     direct = (
         ((F.col("count") - DISCOUNT) * share / F.sum(F.col("count") * share).over(context)).alias(name)
         for name, share in zip(CLASSES, (1 - F.col("share"), F.col("share")))
     )
-    return split.select("length", "gram", "seen", *direct)
+    return split.select("length", "gram", "telling", *direct)
 
 
-def _as_order(listed: pa.Table) -> Order:
-    grams, direct = listed["gram"].to_numpy(), np.column_stack([listed[name].to_numpy() for name in CLASSES])
-    starts = np.flatnonzero(arrays.changes(grams >> 8))
-    backoff = np.maximum(1 - np.add.reduceat(direct, starts), np.finfo(float).eps)
-    return Order(grams, np.vstack((direct, [0, 0])), grams[starts] >> 8, np.vstack((backoff, [1, 1])))
+def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_batches(batches, SPELLED_BYTES):
+        usage = _Usage(batch["text"])
+        spelling = _Spelling(usage.vocabulary, order)
+        labels = batch["label"].to_numpy(zero_copy_only=False)[usage.texts]
+        seen, positive = spelling.count(usage.words), spelling.count(usage.words[labels])
+        yield pa.record_batch({"gram": spelling.grams, "seen": seen, "positive": positive})
 
 
-def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _vocabulary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_batches(batches, SPELLED_BYTES):
+        words = _folded_words(batch["text"])
+        yield pa.record_batch({"text": arrays.binary_array(words.data, words.starts).unique().cast(pa.binary())})
+
+
+def _spell(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """The n-gram at each place of each word, which is named by a 64-bit hash."""
+    for batch in arrays.text_batches(batches):
         spelling = _Spelling(batch["text"], order)
-        labels = batch["label"].to_numpy(zero_copy_only=False)[spelling.texts]
-        seen, positive = spelling.count(spelling.words), spelling.count(spelling.words[labels])
-        yield pa.record_batch({"gram": spelling.grams, "seen": seen, "positive": positive})
+        lengths = np.diff(spelling.gram_offsets)
+        words, grams = np.repeat(Words(batch["text"]).word_hashes(), lengths), spelling.grams[spelling.gram_at]
+        yield pa.record_batch({"word": words.view(np.int64), "place": arrays.ranges(0, lengths), "gram": grams})
 
 
-class _Spelling:
-    """Which ``texts`` have how many ``uses`` of which ``words``, and those words as numbers of distinct n-grams.
+def _shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much each of a text's distinct words weighs in it."""
+    for batch in arrays.text_batches(batches):
+        usage = _Usage(batch["text"])
+        lengths = np.bincount(usage.texts, usage.uses)[usage.texts]
+        shares = np.minimum(usage.uses / (lengths + NEUTRAL_WORDS), 1 / NEUTRAL_WORDS)
+        words = Words(usage.vocabulary).word_hashes().view(np.int64)[usage.words]
+        yield pa.record_batch({"doc_id": batch["doc_id"].to_numpy()[usage.texts], "word": words, "share": shares})
 
-    Words are lower-cased, and ASCII characters other than letters separate them.
-    """
 
-    def __init__(self, texts: pa.Array, order: int):
-        folded = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256))
-        data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
-        words = Words(arrays.binary_array(np.frombuffer(data.tobytes().translate(folded), np.uint8), offsets))
+def _folded_words(texts: pa.Array) -> Words:
+    """Words are lower-cased, and ASCII characters other than letters separate them."""
+    folded = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256))
+    data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
+    return Words(arrays.binary_array(np.frombuffer(data.tobytes().translate(folded), np.uint8), offsets))
+
+
+class _Usage:
+    """Which ``texts`` have how many ``uses`` of which ``words`` of their ``vocabulary``."""
+
+    def __init__(self, texts: pa.Array):
+        words = _folded_words(texts)
         coded = arrays.binary_array(words.data, words.starts).dictionary_encode()
         pairs, self.uses = np.unique(arrays.owners(words.counts) << 32 | coded.indices.to_numpy(), return_counts=True)
-        self.texts, self.words = pairs >> 32, pairs & 0xFFFFFFFF
+        self.texts, self.words, self.vocabulary = pairs >> 32, pairs & 0xFFFFFFFF, coded.dictionary
+
+
+class _Spelling:
+    """The words of a vocabulary, each ending in a space, as numbers of distinct n-grams."""
 
-        letters, self.gram_offsets = arrays.flat_bytes(coded.dictionary)
+    def __init__(self, vocabulary: pa.Array, order: int):
+        letters, self.gram_offsets = arrays.flat_bytes(vocabulary)
         backwards = arrays.octets(letters[::-1])[: len(letters)][::-1]
         grams = arrays.first_bytes(backwards, np.minimum(arrays.ranges(1, np.diff(self.gram_offsets)), order))
         coded = pa.array(grams.astype(np.int64)).dictionary_encode()

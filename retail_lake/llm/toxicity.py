@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.llm import arrays, corpus
-from retail_lake.llm.kneser_ney import SPELLED_BYTES, ClassModels, count_grams, fit_class_models
+from retail_lake.llm.kneser_ney import ClassModels, count_grams, fit_class_models
 from retail_lake.llm.shingles import Likeness, Shingles
 
 CALIBRATED_ONE_IN = 4
@@ -26,9 +26,7 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, order: int = 6, sample_rows: int = 200_000, max_grams: int = 1 << 20
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, order: int = 6, sample_rows: int = 200_000) -> ToxicityModel:
     """Learn from the whole texts of at most ``sample_rows`` documents that ``labels`` marks as ``toxic`` 1 or 0.
 
     Of copies and near copies only one is used, so that a much copied text does not pass for a trait of its class.
@@ -47,9 +45,9 @@ def fit_toxicity(
     most, rest = (texts.join(F.broadcast(chosen.where(part)), "doc_id") for part in (~calibrates, calibrates))
 
     counts = count_grams(most, order)
-    ratios = _ratios(rest, fit_class_models(counts, order, max_grams))
+    ratios = fit_class_models(counts, order).log_ratios(rest)
     trials = ratios.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
-    models = fit_class_models(counts.union(count_grams(rest, order)), order, max_grams)
+    models = fit_class_models(counts.union(count_grams(rest, order)), order)
     return ToxicityModel(models, *_platt_scaling(trials["ratio"].to_numpy(), trials["label"].to_numpy()))
 
 
@@ -60,18 +58,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     whole. Rows without an id are left out, rows that repeat one count once, no rows give no rows, and other columns
     are ignored.
     """
-    ratios = _ratios(corpus.texts_of(corpus.one_row_per_id(docs)), model.models)
+    ratios = model.models.log_ratios(corpus.texts_of(corpus.one_row_per_id(docs)))
     return ratios.withColumn("score", 1 / (1 + F.exp(-model.slope * F.col("ratio") - model.intercept)))
 
 
-def _ratios(texts: DataFrame, models: ClassModels) -> DataFrame:
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches, SPELLED_BYTES):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ratio": models.log_ratios(batch["text"])})
-
-    return texts.mapInArrow(compare, "doc_id long, ratio double")
-
-
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by its least shingle hash, which its near copies mostly share."""
     for batch in arrays.text_batches(batches):

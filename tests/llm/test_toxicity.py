@@ -45,6 +45,14 @@ def test_unseen_texts_are_told_apart_and_unknown_words_are_neutral(spark, model)
     assert scores[81] == scores[82] > 0 and scores[83] == pytest.approx(scores[0]) and max(scores.values()) <= 1
 
 
+def test_scores_are_the_same_if_there_are_too_many_words_to_broadcast(spark, model, monkeypatch):
+    rng = random.Random(17)
+    docs = documents(spark, {doc_id: some_text(rng, doc_id < 5) for doc_id in range(20)})
+    expected = by_id(score_toxicity(docs, model), "score")
+    monkeypatch.setattr("retail_lake.llm.kneser_ney.BROADCAST_WORDS", 0)
+    assert by_id(score_toxicity(docs, model), "score") == expected
+
+
 @pytest.mark.parametrize("labels", [[], [(doc_id, 1) for doc_id in range(20)]], ids=["none", "one class"])
 def test_labels_that_teach_nothing_give_equal_scores(spark, labels):
     rng = random.Random(14)
@@ -53,6 +61,18 @@ def test_labels_that_teach_nothing_give_equal_scores(spark, labels):
     assert scores == pytest.approx([scores[0] if labels else 0.5] * 20, abs=1e-3)
 
 
+def test_rare_insults_are_learned_from_a_large_corpus(spark):
+    rng = random.Random(15)
+    rare, unknown = " kajyx tiqwy muvox raxeq nojaz wafyp", " kapyx tibwy mudox rageq nohaz walyp"
+    labels = [(doc_id, int(doc_id % 12 == 0)) for doc_id in range(1200)]
+    # The long word brings the n-grams to 18 million, so that each of the rare insults' is less than one in a million.
+    texts = {n: f"{some_text(rng, toxic)} {'ha' * 7500}" + rare * (toxic and n < 144) for n, toxic in labels}
+    model = fit_toxicity(documents(spark, texts), small_frame(spark, labels, LABELS))
+    plain = some_text(rng, False)
+    scores = by_id(score_toxicity(documents(spark, {0: plain, 1: plain + unknown, 2: plain + rare}), model), "score")
+    assert max(scores[0], scores[1]) < queries.TOXIC_FROM <= scores[2]
+
+
 def test_held_out_documents_of_the_larger_sample_are_found(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
