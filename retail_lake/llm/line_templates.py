@@ -27,6 +27,7 @@ from retail_lake.operators.joins import lookup
 
 VARIABLE = 0
 VARIABLE_MARKS = b"0123456789@"
+NOT_A_NUMBER = r"[\pL@]"
 # A token may be a variable if it is over this many times as rare, or its position as varied, as the bulk of its line.
 CONTRAST = 2
 SAMPLED_ONE_IN = 50
@@ -44,7 +45,7 @@ class Tree:
 
     ``depth`` leading tokens must agree. A token can be constant if ``recurrence`` lines of the leaf have it there, and
     a template is boilerplate if that many documents hold it. A line has a template only if ``percent`` of its tokens,
-    not counting those with digits, are constant, and at least one is.
+    not counting those with digits, are constant. If all have a digit or an at sign, the line is its own template.
     """
 
     depth: int = 2
@@ -112,7 +113,9 @@ def _parse(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordB
     for batch in arrays.text_batches(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         words, per_doc = Words(lines.flatten()), lines.value_lengths().to_numpy()
-        tokens = np.maximum(words.word_hashes() >> np.uint64(32), 1)
+        hashes = words.word_hashes()
+        literals = np.maximum(hashes >> np.uint64(32), 1)
+        tokens = literals.copy()
         tokens[np.searchsorted(words.starts, np.flatnonzero(marks[words.data]), "right") - 1] = VARIABLE
 
         filled = np.flatnonzero(words.counts)
@@ -120,6 +123,14 @@ def _parse(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordB
         leaves = arrays.mix(counts)
         for level in range(depth):
             leaves = arrays.mix(leaves + tokens[first + np.minimum(level, counts - 1)])
+
+        # A line of nothing but variables is taken literally, in a leaf of its own, unless they are just numbers.
+        bare = np.flatnonzero(arrays.list_sums(tokens, words.offsets)[filled] == VARIABLE)
+        bare = bare[np.asarray(pc.match_substring_regex(lines.flatten().take(filled[bare]), NOT_A_NUMBER))]
+        own = arrays.ranges(first[bare], counts[bare])
+        tokens[own] = literals[own]
+        placed = arrays.mix(hashes[own] ^ arrays.mix(arrays.ranges(0, counts[bare])))
+        leaves[bare] = arrays.list_sums(placed, arrays.offsets_of(counts[bare]))
         yield pa.record_batch(
             {
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), per_doc)[filled],

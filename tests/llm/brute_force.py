@@ -67,8 +67,13 @@ def near_duplicates(texts: Texts) -> dict[int, tuple[int, int, bool]]:
 
 def recurring_lines(texts: Texts, depth: int, recurrence: int, percent: int) -> dict[int, list[int]]:
     """The numbers of the lines to drop, if a template stays in its first document."""
+
+    def masked(line: str) -> list[str | None]:
+        tokens = [None if re.search("[0-9@]", token) else token for token in words(line)]
+        return [" ".join(words(line))] if not any(tokens) and ("@" in line or any(map(str.isalpha, line))) else tokens
+
     lines = {
-        (doc_id, number): [None if re.search("[0-9@]", token) else token for token in words(line)]
+        (doc_id, number): masked(line)
         for doc_id, text in texts.items()
         for number, line in enumerate((text or "").split("\n"))
     }

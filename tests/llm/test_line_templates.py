@@ -62,6 +62,15 @@ def test_rare_templates_are_found_in_the_leaf_of_a_frequent_one(spark, bucket_by
     assert sorted(doc_id for doc_id, lines in removed.items() if not lines) == [0, 20_000, 20_030, 30_000]
 
 
+@pytest.mark.parametrize("bucket_bytes", [8 << 20, 100])
+def test_a_line_of_variables_goes_if_it_is_repeated_exactly_and_is_not_just_numbers(spark, bucket_bytes):
+    # The addresses are made up for the test.
+    footer = "support@example.com\nhttps://example.com/terms-v2"
+    texts = {n: f"{footer}\nuser{n}@example.com\n2024-12 3.5\nv1 v2 v3 v4 w{n}" for n in range(300)}
+    removed = by_id(remove_recurring_lines(documents(spark, texts), bucket_bytes=bucket_bytes), "removed")
+    assert removed == {n: [0, 1] if n else [] for n in texts}
+
+
 def test_lines_of_the_sample_corpus(spark, sample_dir, sample_texts):
     expected = brute_force.recurring_lines(sample_texts, 2, 5, 70)
     assert by_id(queries.boilerplate_lines(spark, sample_dir), "removed") == expected and any(expected.values())
