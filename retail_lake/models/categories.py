@@ -4,14 +4,15 @@ This is naive Bayes over the logarithms of the measures. Unlike MLlib's, it skip
 categories the spread of the others, and uses heavy tails so that one wrong measure does not decide.
 """
 
-from itertools import islice
+import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import or_zero, total
+from retail_lake.operators.joins import lookup
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans.rules import NO_CATEGORY
 from retail_lake.schemas import MODEL, PRODUCT_MEASURES
@@ -28,6 +29,7 @@ SPREAD_PRIOR = 5
 MIN_VARIANCE = 1e-3
 DEGREES_OF_FREEDOM = 4
 CATEGORIES_PER_PASS = 1000
+PRODUCTS_PER_PASS = 10_000
 
 
 def suggest_categories(products: DataFrame, lake: Lake) -> DataFrame:
@@ -71,27 +73,36 @@ def fit_profiles(training: DataFrame) -> DataFrame:
 
 
 def classify(examples: DataFrame, profiles: DataFrame, per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
-    """Add ``predicted_category``. Profiles go to the tasks a bounded number at a time, and the best so far is kept."""
-    scored = examples.withColumn("best", F.lit(None).cast("struct<fit: double, category: string>"))
-    remaining = profiles.toLocalIterator()
-    while candidates := tuple(islice(remaining, per_pass)):
-        scored = scored.withColumn("best", F.greatest("best", _best_fit(candidates)))
-        if len(candidates) == per_pass:
-            scored = materialize(scored)
-    return scored.select(*examples.columns, F.col("best.category").alias("predicted_category"))
+    """Add ``predicted_category``. Each block of products meets each block of about ``per_pass`` profiles in a task."""
 
+    def own(key: str, blocks: int) -> Column:
+        return F.pmod(F.hash(key), F.lit(blocks))
 
-def _best_fit(profiles: tuple[Row, ...]) -> Column:
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    measured = examples.withColumn("measures", F.array(*PRODUCT_MEASURES).cast("array<double>"))
+    distinct = materialize(measured.select("measures").distinct())
+    rows = max(math.ceil(distinct.count() / PRODUCTS_PER_PASS), 1)
+    cols = max(math.ceil(profiles.count() / per_pass), 1)
+    across = distinct.select("*", own("measures", rows).alias("row"), every(cols).alias("col"))
+    down = profiles.select("*", every(rows).alias("row"), own("category", cols).alias("col"))
+    tiles = across.groupBy("row", "col").cogroup(down.groupBy("row", "col"))
+    fits = tiles.applyInArrow(_best_fits, "measures array<double>, fit double, category string")
+    best = fits.groupBy("measures").agg(F.max_by("category", F.struct("fit", "category")).alias("predicted_category"))
+    return lookup(measured, best, "measures").drop("measures")
+
+
+def _best_fits(products: pa.Table, profiles: pa.Table) -> pa.Table:
     """The log posterior and name of the most probable of some categories; the last by name on a tie."""
-    names, products, centres, variances = zip(*sorted(profiles, reverse=True))
-    log_priors, centres, variances = np.log(products), np.array(centres), np.array(variances) + MIN_VARIANCE
-
-    @F.pandas_udf("fit double, category string")
-    def best_fit(measures: pd.DataFrame) -> pd.DataFrame:
-        fits = np.tile(log_priors, (len(measures), 1))
-        for value, centre, variance in zip(measures.to_numpy(float).T, centres.T, variances.T):
-            surprise = np.log1p((value[:, None] - centre) ** 2 / (DEGREES_OF_FREEDOM * variance))
-            fits -= np.nan_to_num(np.log(variance) + (DEGREES_OF_FREEDOM + 1) * surprise) / 2
-        return pd.DataFrame({"fit": fits.max(axis=1), "category": [names[best] for best in fits.argmax(axis=1)]})
-
-    return best_fit(F.struct(*PRODUCT_MEASURES))
+    if not len(products) or not len(profiles):
+        return pa.schema({"measures": pa.list_(pa.float64()), "fit": pa.float64(), "category": pa.utf8()}).empty_table()
+    profiles = profiles.sort_by([("category", "descending")])
+    lists = products["measures"], profiles["centres"], profiles["variances"]
+    measures, centres, variances = (np.array(values.to_pylist(), float).T for values in lists)
+    fits = np.tile(np.log(profiles["products"].to_numpy()), (len(products), 1))
+    for value, centre, variance in zip(measures, centres, variances + MIN_VARIANCE):
+        surprise = np.log1p((value[:, None] - centre) ** 2 / (DEGREES_OF_FREEDOM * variance))
+        fits -= np.nan_to_num(np.log(variance) + (DEGREES_OF_FREEDOM + 1) * surprise) / 2
+    names = profiles["category"].take(fits.argmax(axis=1))
+    return pa.table({"measures": products["measures"], "fit": fits.max(axis=1), "category": names})

@@ -139,6 +139,17 @@ def test_categories_can_be_tried_a_few_at_a_time(spark, odd_dir):
     assert_rows(categories.classify(examples, profiles, per_pass=3), categories.classify(examples, profiles))
 
 
+def test_many_categories_are_compared_without_collecting_their_profiles(spark, monkeypatch):
+    measures = (F.col("id").cast("double").alias(name) for name in PRODUCT_MEASURES)
+    examples = spark.range(1500).select(F.col("id").cast("string").alias("known_category"), *measures)
+    profiles = categories.fit_profiles(examples).withColumn(
+        "centres", F.array_repeat(F.col("category").cast("double"), len(PRODUCT_MEASURES))
+    )
+    for action in ("toLocalIterator", "collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(profiles), action, lambda *_: pytest.fail("Rows were collected."))
+    assert categories.classify(examples, profiles).where("predicted_category = known_category").count() == 1500
+
+
 def test_the_forecast_follows_trend_and_weekday_and_ignores_a_peak_and_the_future(spark):
     monday = date(2024, 6, 3)
     counts = {monday - timedelta(weeks=ago): 30 - ago for ago in range(1, 11)}
