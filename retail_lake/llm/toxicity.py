@@ -1,16 +1,14 @@
 """Scoring toxicity by comparing a text's likelihood under language models of toxic and of ordinary documents."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.llm import arrays, corpus
+from retail_lake.llm import corpus
 from retail_lake.llm.kneser_ney import ClassModels, count_grams, fit_class_models
-from retail_lake.llm.shingles import Likeness, Shingles
+from retail_lake.llm.near_duplicates import group_near_duplicates
 
 CALIBRATED_ONE_IN = 4
 NEWTON_STEPS = 50
@@ -39,9 +37,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, order: int = 6, sample_rows
     known = corpus.bounded_sample(known.dropna(), "doc_id", sample_rows)
     texts = corpus.texts_of(corpus.one_row_per_id(docs))
 
-    signed = texts.join(F.broadcast(known), "doc_id").mapInArrow(_sign, "doc_id long, label boolean, signature long")
-    chosen = corpus.settle(signed.groupBy("signature", "label").agg(F.min("doc_id").alias("doc_id")))
-    calibrates = F.pmod("signature", F.lit(CALIBRATED_ONE_IN)) == 0
+    labelled = corpus.settle(texts.join(F.broadcast(known), "doc_id"))
+    groups = group_near_duplicates(labelled).join(F.broadcast(known), "doc_id")
+    chosen = corpus.settle(groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id")))
+    # The sample was drawn by xxhash64, so it is split by another hash.
+    calibrates = F.pmod(F.hash("component_id"), F.lit(CALIBRATED_ONE_IN)) == 0
+    texts = corpus.texts_of(labelled)
     most, rest = (texts.join(F.broadcast(chosen.where(part)), "doc_id") for part in (~calibrates, calibrates))
 
     counts = count_grams(most, order)
@@ -62,15 +63,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return ratios.withColumn("score", 1 / (1 + F.exp(-model.slope * F.col("ratio") - model.intercept)))
 
 
-def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its least shingle hash, which its near copies mostly share."""
-    for batch in arrays.text_batches(batches):
-        shingles = Shingles(batch["text"], Likeness.width)
-        least = np.full(len(batch), np.iinfo(np.int64).max)
-        np.minimum.at(least, shingles.texts, shingles.hashes().view(np.int64))
-        yield batch.drop_columns("text").append_column("signature", pa.array(least))
-
-
 def _platt_scaling(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic curve through softened labels (Platt, 1999), by Newton's method."""
     targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from retail_lake.llm import corpus, queries
+from retail_lake.llm.kneser_ney import DISCOUNT
 from retail_lake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from retail_lake.operators.frames import small_frame
-from tests.llm.made_up import SYLLABLES, documents, prose
+from tests.llm.made_up import SYLLABLES, documents, edited, prose
 from tests.llm.results import by_id
 
 INSULTS = ["blorvax", "snixgrub", "quelphod"]
@@ -73,6 +74,17 @@ def test_rare_insults_are_learned_from_a_large_corpus(spark):
     assert max(scores[0], scores[1]) < queries.TOXIC_FROM <= scores[2]
 
 
+def test_unrelated_texts_with_a_shared_line_are_all_learned_from_and_near_copies_once(spark):
+    rng = random.Random(16)
+    shared, original = prose(rng, 20), prose(rng, 200)
+    texts = [f"{shared}\n{prose(rng, 40)} x" for _ in range(60)] + [f"{edited(rng, original, 1)} y" for _ in range(20)]
+    labels = small_frame(spark, [(doc_id, 0) for doc_id in range(len(texts))], LABELS)
+    models = fit_toxicity(documents(spark, dict(enumerate(texts))), labels, order=1).models
+    x, y, unseen = models.probabilities(np.array(list(b"xyz")))[:, 0]
+    texts_with_x = (x - unseen) / (y - unseen) * (1 - DISCOUNT) + DISCOUNT
+    assert texts_with_x == pytest.approx(60)
+
+
 def test_held_out_documents_of_the_larger_sample_are_found(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
