@@ -3,11 +3,15 @@
 Each vector is filed under its nearest coarse centroid, and its residual is coded in several subspaces. It then probes
 its own list and all whose border lies close. Table lookups give its distance to each entry's reconstruction. Since an
 entry knows how far that is from its true vector, they rule out only pairs that cannot link. The exact cosine decides.
+
+A vector may probe a large share of all lists, so it is not sent to them. The index is stored once, in bundles of
+consecutive lists, and tasks read it pair of bundles by pair of bundles.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +20,17 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm import arrays, corpus, vectors
 from retail_lake.llm.components import component_ids
-from retail_lake.llm.tiles import per_tile
 from retail_lake.operators.frames import small_frame
 from retail_lake.operators.joins import lookup
 
-ENCODED = "list long, probes array<long>, codes binary, error double"
+ENCODED = "list long, probes binary, codes binary, error double"
 # Each row adds to a vector's number of links, or ties it to a neighbour in its group.
 FOUND = "vec_id long, links long, neighbour long"
+# Entries in Arrow's stream format, the lists that they belong to, and the lists that any of them probes.
+BUNDLE = "entries binary, lists array<long>, probed array<long>"
 
+BLOCKS_PER_BUNDLE = 8
+NUMBERS_PER_BUNDLE = 1 << 21
 SAMPLES_PER_LIST = 4
 SUBSPACE_DIMENSIONS = 4
 CODEWORDS = 64
@@ -51,18 +58,17 @@ class Quantiser:
         return zip(np.array_split(points, len(self.codebooks), axis=1), self.codebooks)
 
     def encode(self, directions: np.ndarray, margin: float) -> pa.Array:
-        """Each direction's list, the lists whose border with it is within ``margin``, its codes and their error."""
+        """Each direction's list, a bitmap of the lists with a border within ``margin``, its codes and their error."""
         distances = vectors.squared_distances(directions, self.centroids)
         home = distances.argmin(axis=1)
         apart = np.sqrt(np.maximum(vectors.squared_distances(self.centroids[home], self.centroids), 0))
         probed = distances - distances.min(axis=1, keepdims=True) <= 2 * margin * apart
-        probes = arrays.list_array(np.nonzero(probed)[1], arrays.offsets_of(probed.sum(axis=1)))
+        probes = _as_binary(np.packbits(probed, axis=1))
 
         residuals = directions - self.centroids[home]
         codes = [vectors.nearest(part, codebook) for part, codebook in self.subspaces(residuals)]
         error = vectors.norms(residuals - np.hstack([codebook[code] for codebook, code in zip(self.codebooks, codes)]))
-        packed = arrays.binary_array(np.column_stack(codes).astype(np.uint8), np.arange(len(home) + 1) * len(codes))
-        fields = [pa.array(home), probes, packed.cast(pa.binary()), pa.array(error)]
+        fields = [pa.array(home), probes, _as_binary(np.column_stack(codes).astype(np.uint8)), pa.array(error)]
         return pa.StructArray.from_arrays(fields, ["list", "probes", "codes", "error"])
 
     def distances(self, directions: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
@@ -84,7 +90,8 @@ def group_embeddings(
     Returns per vector: ``vec_id``, ``n_links`` to other vectors, ``component_id``, the smallest id that it can reach,
     and ``kept``. No pair below the threshold is linked and none above it is missed, however the vectors are spread.
     The quantiser is fitted on at most ``sample_rows`` vectors, which also bounds the number of lists, and every
-    vector is indexed. Pairs are counted inside tiles and never listed.
+    vector is indexed. Pairs are counted inside tiles and never listed, and each vector is shuffled and stored
+    the same few times, however many lists it probes.
 
     Vectors that are null, zero, not finite, hold a null or lack the most common dimension link with nothing. Equal
     vectors link with each other and are searched once. Rows without an id are left out, rows that repeat one count
@@ -125,24 +132,66 @@ def _search(distinct: DataFrame, quantiser: Quantiser, threshold: float, block_r
         parts = (embedding[start : start + step] for start in range(0, len(embedding), step))
         return pa.concat_arrays([quantiser.encode(vectors.directions(part), margin) for part in parts])
 
-    entries = corpus.settle(distinct.withColumn("coded", encode("embedding")).select(*distinct.columns, "coded.*"))
-    probing = entries.select(*distinct.columns, F.col("list").alias("home"), F.explode("probes").alias("list"))
-    return per_tile(probing, entries, block_rows, lambda *tile: _link(*tile, quantiser, threshold, radius), FOUND)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for pair in arrays.row_batches(batches, 1):
+            asking, listed = (pa.ipc.open_stream(side[0].as_py()).read_all() for side in pair.columns)
+            found += [_link(*tile, quantiser, threshold, radius) for tile in _tiles(asking, listed, block_rows)]
+            found = [_reduced(pa.concat_tables(found))]
+        for table in found:
+            yield from table.to_batches()
+
+    entries = distinct.withColumn("coded", encode("embedding")).select(*distinct.columns, "coded.*")
+    bundle_rows = min(BLOCKS_PER_BUNDLE * block_rows, math.ceil(NUMBERS_PER_BUNDLE / quantiser.centroids.shape[1]))
+    bundles = corpus.settle(_bundles(entries, bundle_rows))
+    left, right = bundles.selectExpr("entries AS asking", "probed"), bundles.select("entries", "lists")
+    # Despite the hint's name, this join reads both sides from their files, with neither a shuffle nor a broadcast.
+    pairs = left.join(right.hint("shuffle_replicate_nl"), F.arrays_overlap("probed", "lists"))
+    return pairs.select("asking", "entries").mapInArrow(link, FOUND)
+
+
+def _bundles(entries: DataFrame, bundle_rows: int) -> DataFrame:
+    """One row for about every ``bundle_rows`` entries, in the order of their lists. A long list fills several."""
+
+    def pack(members: pa.Table) -> pa.Table:
+        members, stream = members.drop_columns("bundle").combine_chunks(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, members.schema) as writer:
+            writer.write_table(members)
+        lists = arrays.distinct(members["list"].to_numpy())
+        probed = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(_as_matrix(members["probes"]))))
+        return pa.table({"entries": [stream.getvalue().to_pybytes()], "lists": [lists], "probed": [probed]})
+
+    # The codebook bounds the number of lists.
+    lists, sizes = zip(*sorted(entries.groupBy("list").count().collect()))
+    *starts, total = accumulate(sizes, initial=0)
+    layout = small_frame(entries.sparkSession, zip(lists, starts, sizes), "list long, start long, size long")
+    bundle = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / bundle_rows).alias("bundle")
+    placed = entries.join(F.broadcast(layout), "list", "left").select(*entries.columns, bundle)
+    return placed.repartition(math.ceil(total / bundle_rows), "bundle").groupBy("bundle").applyInArrow(pack, BUNDLE)
+
+
+def _tiles(asking: pa.Table, listed: pa.Table, block_rows: int) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Each block of the vectors that probe a list, with each block of that list's entries."""
+
+    def blocks(table: pa.Table, rows: np.ndarray) -> Iterator[pa.Table]:
+        return (table.take(rows[start : start + block_rows]) for start in range(0, len(rows), block_rows))
+
+    probes, everyone = _as_matrix(asking["probes"]), np.arange(len(asking))
+    for here, members in arrays.groups(listed["list"].to_numpy()):
+        yield from product(blocks(asking, everyone[_has_bit(probes, everyone, here)]), blocks(listed, members))
 
 
 def _link(probing: pa.Table, entries: pa.Table, quantiser: Quantiser, threshold: float, radius: float) -> pa.Table:
     """The links within one tile, as counts per vector and as few ties as keep the same vectors connected."""
     asked, here = vectors.directions(probing["embedding"]), entries["list"][0].as_py()
-    codes = arrays.flat_bytes(entries["codes"].combine_chunks())[0].reshape(len(entries), -1)
+    codes = _as_matrix(entries["codes"])
     reach = (radius + entries["error"].to_numpy()) ** 2 + TABLE_SLACK
     entry, query = np.nonzero(quantiser.distances(asked, here, codes) <= reach.astype(np.float32)[:, None])
 
     # Two vectors that each probe the other's list meet twice, and count only where the smaller id asks.
     ids, query_ids = entries["vec_id"].to_numpy(), probing["vec_id"].to_numpy()
-    probes, lengths = arrays.flat_lists(entries["probes"])
-    probed = np.zeros((len(entries), len(quantiser.centroids)), bool)
-    probed[arrays.owners(lengths), probes] = True
-    counts_here = (query_ids[query] < ids[entry]) | ~probed[entry, probing["home"].to_numpy()[query]]
+    meet_twice = _has_bit(_as_matrix(entries["probes"]), entry, probing["list"].to_numpy()[query])
+    counts_here = (query_ids[query] < ids[entry]) | ~meet_twice
     entry, query = entry[counts_here], query[counts_here]
 
     (rows, row), (columns, column) = (np.unique(side, return_inverse=True) for side in (entry, query))
@@ -151,6 +200,31 @@ def _link(probing: pa.Table, entries: pa.Table, quantiser: Quantiser, threshold:
 
     ids, copies = np.append(ids, query_ids), np.append(entries["copies"].to_numpy(), probing["copies"].to_numpy())
     links = np.bincount(np.append(entry, query), copies[np.append(query, entry)], len(ids)).astype(np.int64)
+    return _found(ids, links, entry, query)
+
+
+def _reduced(found: pa.Table) -> pa.Table:
+    """The results of many tiles, with at most one count and one tie for each vector."""
+    counted, ties = (found.select(["vec_id", name]).drop_null() for name in ("links", "neighbour"))
+    named = [side.to_numpy() for side in (counted["vec_id"], *ties.columns)]
+    ids = arrays.distinct(np.concatenate(named))
+    owners, first, second = (np.searchsorted(ids, side) for side in named)
+    return _found(ids, np.bincount(owners, counted["links"].to_numpy(), len(ids)).astype(np.int64), first, second)
+
+
+def _found(ids: np.ndarray, links: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Table:
     counted = pa.table({"vec_id": ids[links > 0], "links": links[links > 0]})
-    ties = pa.table(list(arrays.spanning_stars(entry, query, ids)), ["vec_id", "neighbour"])
+    ties = pa.table(list(arrays.spanning_stars(first, second, ids)), ["vec_id", "neighbour"])
     return pa.concat_tables([counted, ties], promote_options="default")
+
+
+def _has_bit(bitmaps: np.ndarray, rows: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
+    return bitmaps[rows, bits >> 3] & (128 >> (bits & 7)) > 0
+
+
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    return arrays.binary_array(matrix, np.arange(len(matrix) + 1) * matrix.shape[1]).cast(pa.binary())
+
+
+def _as_matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    return arrays.flat_bytes(rows.combine_chunks())[0].reshape(len(rows), -1)

@@ -12,6 +12,7 @@ from tests.brute_force import components, group
 from tests.llm import brute_force
 from tests.llm.made_up import clustered_vectors, embeddings, odd_vectors
 from tests.llm.results import by_id
+from tests.traffic import traffic_of
 
 GROUPS = ("n_links", "component_id", "kept")
 
@@ -91,6 +92,17 @@ def test_no_link_is_lost_between_correlated_vectors_of_high_dimension(spark):
     assert found == expected
 
 
+def test_vectors_that_probe_many_lists_are_not_shuffled_to_each(spark):
+    rng = np.random.default_rng(21)
+    points = rng.normal(size=(500, 64))
+    points[:100] = points[100:200] + rng.normal(size=(100, 64)) * 0.45
+    vectors = dict(enumerate(points.astype(np.float32).tolist()))
+    with traffic_of(spark) as traffic:
+        found = by_id(group_embeddings(embeddings(spark, vectors), block_rows=20), *GROUPS)
+    assert found == expected_groups(brute_force.cosines(vectors, 64), vectors, 0.9)
+    assert 0 < traffic.shuffled_bytes < 10 * points.astype(np.float32).nbytes
+
+
 def test_a_chain_is_one_group_although_its_ends_are_not_linked(spark):
     vectors = {3: [1, 0], 1: [10, 4], 2: [10, 9], 5: [2, 0], 4: [0, -1]}
     assert by_id(group_embeddings(embeddings(spark, vectors)), *GROUPS) == {
