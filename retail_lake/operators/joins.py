@@ -1,9 +1,12 @@
 """Joining many rows to one, however unevenly the many are spread over the keys."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.operators.frames import column
+from retail_lake.operators.screen import is_large, screened
 
 KEY_HASH = "_key_hash"
 
@@ -26,9 +29,30 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
 
 def having_key(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``."""
+    if _is_worth_screening(rows, keys, *key):
+        rows, _ = split_by_keys(rows, keys, *key)
     return lookup(rows, keys.select(*key).distinct(), *key, how="left_semi")
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` is null or does not occur in ``keys``."""
-    return lookup(rows, keys.select(*key).distinct(), *key, how="left_anti")
+    unique = keys.select(*key).distinct()
+    return edit_matches(rows, keys, lambda caught: lookup(caught, unique, *key, how="left_anti"), *key)
+
+
+def edit_matches(rows: DataFrame, keys: DataFrame, edit: Callable[[DataFrame], DataFrame], *key: str) -> DataFrame:
+    """Apply an ``edit`` that changes or drops only rows whose ``key`` occurs in ``keys``. Most others go around it."""
+    if not _is_worth_screening(rows, keys, *key):
+        return edit(rows)
+    caught, others = split_by_keys(rows, keys, *key)
+    return others.union(edit(caught))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in ``keys``, and those whose key does not. The rows are not shuffled."""
+    return screened(rows, F.xxhash64(*key), keys.select(F.xxhash64(*key)))
+
+
+def _is_worth_screening(rows: DataFrame, keys: DataFrame, *key: str) -> bool:
+    """The keys are weighed with a hash beside them, as Spark weighs them in a ``lookup``."""
+    return is_large(keys.select(*key, F.xxhash64(*key))) and is_large(rows)

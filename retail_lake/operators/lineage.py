@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from retail_lake.sources.storage import escape_glob, scratch_folder
+from retail_lake.sources.storage import escape_glob, parquet_codec, scratch_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -12,5 +12,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     shuffling the other side, and estimates do not multiply without bound from one pass of a loop to the next.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

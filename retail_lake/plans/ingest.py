@@ -122,17 +122,20 @@ def append_deliveries(lake: Lake, files: DataFrame, source: str) -> DataFrame:
     no_rows = small_frame(lake.spark, [], ", ".join([numbers, *(f"{name} string" for name in SOURCE_COLUMNS[source])]))
     if not lake.has(RAW, source):
         lake.write(RAW, source, no_rows)
-    lowest_id, highest_id = files.agg(F.min("file_id"), F.max("file_id")).first()
+    # Stored by themselves, the keys of files are known to be few, so contents and records are not shuffled to them.
+    file_keys = materialize(files.select(*FILE_KEY))
+    lowest_id, highest_id = file_keys.agg(F.min("file_id"), F.max("file_id")).first()
 
     def stored() -> DataFrame:
         return union_all([lake.read(RAW, source), no_rows])
 
     def loaded() -> DataFrame:
         # The range lets the scan skip all other deliveries by their statistics.
-        return having_key(stored().where(F.col("file_id").between(lowest_id, highest_id)), files, *FILE_KEY)
+        return having_key(stored().where(F.col("file_id").between(lowest_id, highest_id)), file_keys, *FILE_KEY)
 
     columns = {name: name for name in stored().drop(LOAD_SEQ, *ORIGIN).columns}
-    records = materialize(landing.read_records(lacking_key(files, loaded(), *FILE_KEY), source, columns))
+    new_files = lacking_key(files, materialize(loaded().select(*FILE_KEY).distinct()), *FILE_KEY)
+    records = materialize(landing.read_records(new_files, source, columns))
     if first_file := records.agg(F.min(F.struct(*FILE_KEY))).first()[0]:
         (feed, file_id), (first_feed, first_id) = map(F.col, FILE_KEY), first_file
         overtaking = stored().where((feed > first_feed) | (feed == first_feed) & (file_id > first_id))

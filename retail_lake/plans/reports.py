@@ -182,6 +182,13 @@ REPORTS = {
 }
 
 
+def of_top_sellers(sales: DataFrame) -> DataFrame:
+    """The lines behind ``TOP_SELLERS``. Revenue alone ranks them, so the other sellers' orders need no shuffle."""
+    revenue = sales.groupBy("seller_id").agg(F.sum("total_precio").alias(TOP_SELLERS.amount))
+    leaders = TOP_SELLERS.sort(revenue).limit(TOP_SELLERS.limit).select(F.col("seller_id").alias("leader"))
+    return sales.join(F.broadcast(leaders), F.col("seller_id").eqNullSafe(leaders["leader"]), "left_semi")
+
+
 def listing(stored: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several reports, by stored name, as one table with each row's position in its own report."""
 

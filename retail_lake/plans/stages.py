@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans import model
 from retail_lake.plans.ingest import MANIFEST, ingest_folder
-from retail_lake.plans.reports import REPORTS, Grain, Report
+from retail_lake.plans.reports import REPORTS, TOP_SELLERS, Grain, Report, of_top_sellers
 from retail_lake.plans.tables import RawTables, Tables, clean_table
 from retail_lake.schemas import (
     CLEAN,
@@ -73,7 +73,12 @@ def report(lake: Lake, tables: Sequence[str] = LAYER_TABLES[REPORT]) -> dict[str
     inputs = {Grain.LINE: sales, Grain.ORDER: model.order_sales(sales).drop("order_id")}
     if sum(REPORTS[table].grain is Grain.ORDER for table in tables) > 1:
         inputs[Grain.ORDER] = materialize(inputs[Grain.ORDER])
-    return _store(lake, REPORT, tables, lambda table: REPORTS[table].compute(inputs[REPORTS[table].grain]))
+
+    def rows(table: str) -> DataFrame:
+        definition = REPORTS[table]
+        return definition.compute(of_top_sellers(sales) if definition is TOP_SELLERS else inputs[definition.grain])
+
+    return _store(lake, REPORT, tables, rows)
 
 
 def publish(lake: Lake, definition: Report, tables: Tables) -> DataFrame:

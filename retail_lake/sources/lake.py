@@ -17,7 +17,14 @@ from retail_lake.operators.frames import union_all
 from retail_lake.operators.joins import lacking_key
 from retail_lake.operators.lineage import materialize
 from retail_lake.schemas import ORIGIN, RAW
-from retail_lake.sources.storage import count_paths, create_marker, escape_glob, find_paths, scratch_folder
+from retail_lake.sources.storage import (
+    count_paths,
+    create_marker,
+    escape_glob,
+    find_paths,
+    parquet_codec,
+    scratch_folder,
+)
 
 log = logging.getLogger(__name__)
 
@@ -199,7 +206,7 @@ class Lake:
 
     def _replace(self, folder: str, rows: DataFrame) -> DataFrame:
         self._check_replaceable(folder)
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").parquet(folder, compression=parquet_codec(self.spark))
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
     def _check_replaceable(self, folder: str) -> None:

@@ -17,6 +17,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's codec if it names one. Otherwise Zstandard, as Spark's default hardly shrinks ids and hashes."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at the path."""
     file_system, located = _locate(spark, path)

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from retail_lake.operators.frames import small_frame
+from retail_lake.operators.joins import having_key
 from retail_lake.operators.lineage import materialize
 from retail_lake.session import run_concurrently
 from retail_lake.sources.lake import Lake, MissingTable
 from retail_lake.sources.storage import exists, scratch_folder, scratch_scope, shared_folder
 from tests.comparison import assert_rows
+from tests.traffic import traffic_of
 
 TABLE = ("clean", "things")
 
@@ -84,6 +86,19 @@ def test_updates_replace_all_rows_of_their_keys(spark, tmp_path, things):
     assert_rows(lake.read(*TABLE), [("z", 0)])
 
 
+def test_an_update_too_large_to_broadcast_shuffles_only_the_rows_that_it_replaces(spread, tmp_path):
+    lake, schema = Lake(spread, str(tmp_path)), "key string, value int"
+    stored, update = [(f"k{no}", no) for no in range(5000)], [(f"k{no}", -1) for no in range(50)]
+    lake.write(*TABLE, small_frame(spread, [*stored, (None, 0)], schema))
+    lake.upsert(*TABLE, small_frame(spread, update, schema), "key")
+    with traffic_of(spread) as traffic:
+        assert_rows(lake.read(*TABLE), [*update, *stored[50:], (None, 0)])
+        wanted = small_frame(spread, [("k7",), ("k70",), ("k70",), ("absent",), (None,)], "key string")
+        assert_rows(having_key(lake.read(*TABLE), wanted, "key"), [("k7", -1), ("k70", 70)])
+    assert 0 < traffic.shuffled_rows < 1000
+    assert all(path.endswith(".zstd.parquet") for path in lake.read(*TABLE).inputFiles())
+
+
 def test_many_updates_are_read_from_few_files(spark, lake, things):
     lake.write(*TABLE, things(("first", -1)))
     for number in range(31):
