@@ -4,6 +4,8 @@ A rule says how likely one product is given another. A product's score for a per
 that leads to it from something they own. Plain popularity is the rule that holds for everyone, and fills the lists.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from retail_lake.schemas import PERSON
 LIST_LENGTH = 10
 # Orders added to a rule's base, so that a rarely sold product does not give certain rules.
 DOUBT = 5
+# A task that merges and ranks candidates holds them all in memory.
+CANDIDATES_PER_TASK = 500_000
 
 
 def recommend(history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -24,10 +28,15 @@ def recommend(history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     purchases = materialize(history.select(PERSON, "order_id", "product_id"))
     owned = basket_members(purchases, PERSON, "product_id").toDF(PERSON, "product_id", "owned")
     people = owned.select(PERSON, "owned").distinct()
-    rules = union_all([_product_rules(purchases), _popularity_rules(owned, people.count())])
+    buyers = people.count()
+    rules = union_all([_product_rules(purchases), _popularity_rules(owned, buyers)])
     fired = _apply_rules(rules, owned, people, length)
+    # Each premise brings about a list's worth of candidates. They are dealt out before they are merged, or a task
+    # would hold many times what it read. Merging and ranking then share that shuffle.
+    tasks = math.ceil((owned.count() + buyers) * (length + 1) / CANDIDATES_PER_TASK)
     candidates = (
         union_all([fired.select(PERSON, "product_id", "score"), owned])
+        .repartition(max(tasks, history.sparkSession.sparkContext.defaultParallelism), PERSON)
         .groupBy(PERSON, "product_id")
         .agg(F.max("score").alias("score"), F.count("owned").alias("times_owned"))
         .where("times_owned = 0")

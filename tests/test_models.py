@@ -191,6 +191,14 @@ def test_recommendations_are_the_best_by_all_rules(spark, odd_dir):
     assert_rows(recommendations.recommend(frame), expected)
 
 
+def test_more_buyers_are_ranked_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 1000)
+    ids = "string(id) AS customer_unique_id", "string(id) AS order_id", "string(id % 30) AS product_id"
+    lists = recommendations.recommend(spark.range(1000).selectExpr(*ids))
+    sizes = [count for _, count in lists.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1000
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, sample_dir):
     def bought(condition: str) -> dict:
         sql = f"SELECT customer_unique_id, product_id FROM ({analytics_sql.DATED_SALES}) WHERE {condition}"
