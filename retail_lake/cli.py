@@ -111,7 +111,7 @@ def run_erase_buyers(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_dump(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the raw, clean and report layers as JSON documents."""
     lake = Lake(spark, args.lake)
-    export_lake(lake, args.output, stages.EXPORTED_TABLES)
+    export_lake(lake, args.output, stages.EXPORTED_TABLES, args.compression)
     return summaries.inventory(lake, stages.EXPORTED_TABLES)
 
 
@@ -200,7 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     erase = command(run_erase_buyers)
     erase.add_argument("--cutoff", required=True, type=date.fromisoformat, help="a purchase from this day on protects")
-    command(run_dump).add_argument("--output", required=True, help="a new folder for the documents")
+    dump = command(run_dump)
+    dump.add_argument("--output", required=True, help="a new folder for the documents")
+    dump.add_argument("--compression", choices=("gzip", "none"), default="gzip", help="how the files are compressed")
     command(run_restore).add_argument("--dump", required=True, help="the folder that dump wrote")
 
     compact, export = command(run_compact), command(run_export)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.operators.frames import column
+from retail_lake.operators.lineage import materialize
+from retail_lake.operators.screen import screened
 
 
 def distinct_rows(rows: DataFrame, order: str) -> DataFrame:
@@ -28,6 +30,13 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _keep_one(rows, key, order, F.max_by)
 
 
+def split_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that do not. Only the keys' hashes are shuffled."""
+    key_hash = F.xxhash64(*map(column, key))
+    repeated = rows.groupBy(key_hash.alias("hash")).count().where("count > 1").select("hash")
+    return screened(rows, key_hash, materialize(repeated))
+
+
 def _keep_one(rows: DataFrame, key: Sequence[str], order: str, pick: Callable[[Column, str], Column]) -> DataFrame:
     picked = (pick(column(name), order).alias(name) for name in rows.columns if name not in key)
     return rows.groupBy(*key).agg(*picked).select(*map(column, rows.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.text import location_code
-from retail_lake.operators.dedup import distinct_rows, keep_first, keep_last
+from retail_lake.operators.dedup import distinct_rows, keep_first, keep_last, split_repeats
 from retail_lake.operators.joins import lookup
 from retail_lake.plans.rules import UNTRANSLATED, rules_for
 from retail_lake.schemas import CATEGORY, LOAD_SEQ, SOURCE_COLUMNS
@@ -16,6 +16,9 @@ from retail_lake.settings import Settings
 
 ZIP, LAT, LNG, CITY, STATE = SOURCE_COLUMNS["geolocation"]
 
+# The sources that need no more than ``clean_rows``.
+PLAIN_SOURCES = ("customers", "sellers", "orders", "order_items", "payments", "reviews")
+
 
 def with_ids(raw: DataFrame, source: str) -> DataFrame:
     """The raw rows that have all the ids that their source requires."""
@@ -54,6 +57,13 @@ def clean_rows(raw: DataFrame, source: str) -> DataFrame:
     return first_versions(converted(rows, source), source).drop(LOAD_SEQ)
 
 
+def clean_rows_in_place(raw: DataFrame, source: str) -> DataFrame:
+    """The result of ``clean_rows`` for a table that is stored next. Only rows that may be repeats are shuffled."""
+    key = rules_for(raw, source).key
+    repeated, single = split_repeats(with_ids(raw, source), [key] if key else raw.drop(LOAD_SEQ).columns)
+    return converted(accepted(single, source), source).drop(LOAD_SEQ).union(clean_rows(repeated, source))
+
+
 def clean_translation(raw: DataFrame) -> DataFrame:
     """The distinct entries of the category dictionary. They keep their load order, as later entries override."""
     return converted(distinct_rows(raw, LOAD_SEQ), "category_translation")

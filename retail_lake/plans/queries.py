@@ -220,7 +220,7 @@ def lake_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw, clean and report layers as JSON documents, restore them, and measure each restored column."""
     folder, restored = scratch_folder(spark), Lake.scratch(spark)
-    json_export.export_lake(_whole_lake(spark, data_dir), folder, stages.EXPORTED_TABLES)
+    json_export.export_lake(_whole_lake(spark, data_dir), folder, stages.EXPORTED_TABLES, compression="gzip")
     return summaries.column_census(restored, json_export.restore_lake(folder, restored))
 
 

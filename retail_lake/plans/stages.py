@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_lake.operators.lineage import materialize
-from retail_lake.plans import model
+from retail_lake.operators.screen import is_large
+from retail_lake.plans import cleaning, model
 from retail_lake.plans.ingest import MANIFEST, ingest_folder
 from retail_lake.plans.reports import REPORTS, TOP_SELLERS, Grain, Report, of_top_sellers
 from retail_lake.plans.tables import RawTables, Tables, clean_table
@@ -48,7 +49,10 @@ def clean(lake: Lake, sources: Sequence[str] = SOURCES, raw: RawTables | None =
     raw = raw or lake.raw
 
     def rows(source: str) -> DataFrame:
-        return clean_table(source, raw(source), partial(lake.read, CLEAN))
+        table = raw(source)
+        if source in cleaning.PLAIN_SOURCES and is_large(table):
+            return cleaning.clean_rows_in_place(table, source)
+        return clean_table(source, table, partial(lake.read, CLEAN))
 
     return _store(lake, CLEAN, sources, rows, last="products")
 

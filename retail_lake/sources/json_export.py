@@ -26,13 +26,16 @@ class DamagedExport(ValueError):
     """An export is unfinished, or does not hold the documents that its manifest lists."""
 
 
-def export_lake(lake: Lake, folder: str, layers: Mapping[str, Iterable[str]]) -> None:
-    """Write every row of the layers' tables to a new folder. Null fields are written too."""
+def export_lake(lake: Lake, folder: str, layers: Mapping[str, Iterable[str]], compression: str | None = None) -> None:
+    """Write every row of the layers' tables to a new folder. Null fields are written too.
+
+    Every document repeats the field names, so a ``compression`` such as gzip saves most of the space.
+    """
 
     def export(name: tuple[str, str]) -> tuple:
         rows = lake.read(*name)
         documents = rows.withColumns({time: _as_document(column(time)) for time in _time_columns(rows.schema)})
-        documents.write.json("/".join([folder, *name]), ignoreNullFields=False)
+        documents.write.json("/".join([folder, *name]), compression=compression, ignoreNullFields=False)
         return *name, rows.count(), rows.schema.json()
 
     entries = run_concurrently(lake.spark, export, [(layer, table) for layer in layers for table in layers[layer]])

@@ -1,5 +1,6 @@
 """Erasing people from a lake, and taking a lake through JSON. The people and their comments are made up."""
 
+import gzip
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -72,3 +73,16 @@ def test_documents_restore_every_value_and_a_damaged_export_is_refused(spark, sp
         restore_lake(str(folder), restored)
     with pytest.raises(DamagedExport, match="no manifest"):
         restore_lake(f"{folder}/clean", restored)
+
+
+def test_a_compressed_export_holds_the_same_documents_in_a_fraction_of_the_space(spark, lake, tmp_path):
+    stored = lake.write(CLEAN, "things", spark.range(0, 2000, 1, 1).selectExpr("id", "string(NULL) AS description"))
+    export_lake(lake, f"{tmp_path}/dump", {CLEAN: ["things"]}, compression="gzip")
+    (part,) = tmp_path.glob("dump/clean/things/part-*")
+    text = gzip.decompress(part.read_bytes())
+    assert list(map(json.loads, text.splitlines())) == [{"id": no, "description": None} for no in range(2000)]
+    assert part.stat().st_size < len(text) / 5
+
+    restored = Lake(spark, f"{tmp_path}/restored")
+    restore_lake(f"{tmp_path}/dump", restored)
+    assert_rows(restored.read(CLEAN, "things"), stored)
