@@ -34,6 +34,13 @@ def having_key(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     return lookup(rows, keys.select(*key).distinct(), *key, how="left_semi")
 
 
+def maybe_having_key(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """Like ``having_key``, but the rows of a few other keys may stay. That saves a shuffle if an exact join follows."""
+    if _is_worth_screening(rows, keys, *key):
+        return split_by_keys(rows.dropna(subset=key), keys, *key)[0]
+    return lookup(rows, keys.select(*key).distinct(), *key, how="left_semi")
+
+
 def lacking_key(rows: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` is null or does not occur in ``keys``."""
     unique = keys.select(*key).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.operators.dedup import keep_last
 from retail_lake.operators.frames import small_frame, union_all
-from retail_lake.operators.joins import having_key
+from retail_lake.operators.joins import having_key, maybe_having_key, split_by_keys
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans import cleaning, ingest, model, stages
 from retail_lake.plans.reports import REPORTS
@@ -121,7 +121,9 @@ def sales_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         is_close = F.abs(new - old) <= AMOUNT_TOLERANCE if data_type == "double" else F.lit(False)
         return F.when(old.eqNullSafe(new) | is_close, None).otherwise(name)
 
-    old = having_key(before, after, "order_id").select(*LINE_KEY, F.struct("*").alias("before"))
+    # The join below is exact, so the old lines are only screened, and shuffled once.
+    earlier, _ = split_by_keys(before, after, "order_id")
+    old = earlier.select(*LINE_KEY, F.struct("*").alias("before"))
     new = after.select(*LINE_KEY, F.struct("*").alias("after"))
     names = F.concat_ws(",", *(if_changed(*typed) for typed in sorted(after.dtypes)))
     compared = new.join(old, list(LINE_KEY), "left").withColumn("changed_columns", F.when(F.isnotnull("before"), names))
@@ -156,10 +158,10 @@ def _deciding_rows(raw: DataFrame, delivered: DataFrame, source: str, key: str)
     """The raw rows behind the clean rows that a delivery can have changed. A later version of a key changes none."""
     if source == "geolocation":
         raw, delivered = (rows.withColumn(key, rules_for(raw, source).read(key)) for rows in (raw, delivered))
-    rows = having_key(raw, delivered, key)
     if source in KEYED_SOURCES:
+        rows = maybe_having_key(raw, delivered, key)
         return having_key(cleaning.first_versions(cleaning.accepted(rows, source), source), delivered, LOAD_SEQ)
-    return rows
+    return having_key(raw, delivered, key)
 
 
 def _orders_affected(lake: Lake, changed: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -179,10 +181,10 @@ def _replace_orders(lake: Lake, order_ids: DataFrame) -> None:
     """Compute all model rows of some orders anew from the clean layer."""
 
     def needed(source: str, rows: DataFrame) -> DataFrame:
-        return having_key(lake.read(CLEAN, source), rows, SOURCE_COLUMNS[source][0])
+        return maybe_having_key(lake.read(CLEAN, source), rows, SOURCE_COLUMNS[source][0])
 
     def with_details(source: str) -> DataFrame:
-        rows = materialize(needed(source, order_ids))
+        rows = materialize(having_key(lake.read(CLEAN, source), order_ids, "order_id"))
         if source == "orders":
             return materialize(model.with_customers(rows, needed("customers", rows)))
         return materialize(model.with_products(model.order_lines(rows), needed("products", rows)))

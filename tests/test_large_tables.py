@@ -2,7 +2,7 @@
 
 import pytest
 
-from retail_lake.plans import cleaning, stages
+from retail_lake.plans import cleaning, incremental, stages
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
@@ -26,3 +26,13 @@ def test_the_cleaning_stage_shuffles_only_repeated_rows_whole(spread, tmp_path):
     ids = SOURCE_COLUMNS["customers"][:2]
     assert_rows(stored.select(*ids), raw.where(f"{LOAD_SEQ} < 4950").select(*ids))
     assert 0 < traffic.shuffled_bytes < 5000 * 40
+
+
+def test_the_change_feed_shuffles_only_the_compared_lines_and_those_once(spread):
+    ids = "string(id DIV 10) AS order_id", "string(id) AS product_id", "'s' AS seller_id"
+    before = spread.range(5000).selectExpr(*ids, "1d AS total_precio")
+    after = spread.range(4800, 5001).selectExpr(*ids, "if(id = 4900, 2d, 1d) AS total_precio")
+    with traffic_of(spread) as traffic:
+        changes = incremental.sales_changes(before, after).select("product_id", "changed_columns")
+        assert_rows(changes, [("4900", "total_precio"), ("5000", None)])
+    assert 0 < traffic.shuffled_rows < 500
