@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.times import day_of
-from retail_lake.operators.joins import having_key, lacking_key, lookup
+from retail_lake.operators.joins import edit_matches, having_key, lacking_key, lookup
 from retail_lake.operators.lineage import materialize
 from retail_lake.plans import reports, stages
 from retail_lake.plans.ingest import UNLOADABLE_FILES
@@ -62,8 +62,13 @@ def erase_buyers(lake: Lake, cutoff: date) -> None:
 
 def _blanked(rows: DataFrame, keys: DataFrame, *names: str) -> DataFrame:
     """The rows, with null in the named columns of those that have one of the unique ``keys``."""
-    marked = lookup(rows, keys.withColumn("_is_erased", F.lit(True)), *keys.columns)
-    return marked.withColumns({name: F.when(F.isnull("_is_erased"), F.col(name)) for name in names}).drop("_is_erased")
+    blanks = {name: F.when(F.isnull("_is_erased"), F.col(name)) for name in names}
+
+    def blank(caught: DataFrame) -> DataFrame:
+        marked = lookup(caught, keys.withColumn("_is_erased", F.lit(True)), *keys.columns)
+        return marked.withColumns(blanks).drop("_is_erased")
+
+    return edit_matches(rows, keys, blank, *keys.columns)
 
 
 def _without_mentions(files: DataFrame, ids: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from retail_lake.plans import cleaning, incremental, stages
+from retail_lake.plans import cleaning, erasure, incremental, stages
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
@@ -36,3 +36,11 @@ def test_the_change_feed_shuffles_only_the_compared_lines_and_those_once(spread)
         changes = incremental.sales_changes(before, after).select("product_id", "changed_columns")
         assert_rows(changes, [("4900", "total_precio"), ("5000", None)])
     assert 0 < traffic.shuffled_rows < 500
+
+
+def test_an_erasure_shuffles_only_the_rows_that_it_blanks(spread):
+    reviews = spread.range(5000).selectExpr("nullif(id, 4999) AS order_id", "'text' AS comment")
+    with traffic_of(spread) as traffic:
+        blanked = erasure._blanked(reviews, spread.range(50).toDF("order_id"), "comment")
+        assert_rows(blanked, [*((no, None if no < 50 else "text") for no in range(4999)), (None, "text")])
+    assert 0 < traffic.shuffled_rows < 500
