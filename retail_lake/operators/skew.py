@@ -1,6 +1,6 @@
 """Finding out whether a key is hot, so that the cheaper plan is taken wherever it is safe."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.operators.frames import shuffle_partitions
@@ -14,6 +14,22 @@ PARTITION_SHARE = 0.5
 
 def has_hot_key(rows: DataFrame, *key: str) -> bool:
     """Whether any value of the key, null included, is hot. This scans the key alone and shuffles only a sample."""
-    sizes = rows.select(F.xxhash64(*key).alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
-    largest, sampled = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    return largest >= max(MIN_SAMPLED_ROWS, PARTITION_SHARE * sampled / shuffle_partitions(rows.sparkSession))
+    largest, sampled = _sampled_sizes(rows, *key).agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return largest >= _hot_size(rows, sampled)
+
+
+def parts_of_key(rows: DataFrame, *key: str) -> Column:
+    """Into how many parts a row's key must be cut so that none is hot. At most two keys per partition are cut."""
+    sizes = _sampled_sizes(rows, *key)
+    hot_size = _hot_size(rows, sizes.agg(F.sum("count")).first()[0] or 0)
+    hot = sizes.where(F.col("count") > hot_size).select("key", F.ceil(F.col("count") / hot_size).alias("parts"))
+    by_parts = hot.groupBy("parts").agg(F.collect_list("key")).collect()
+    return F.coalesce(*(F.when(F.xxhash64(*key).isin(keys), parts) for parts, keys in by_parts), F.lit(1))
+
+
+def _sampled_sizes(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.select(F.xxhash64(*key).alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
+
+
+def _hot_size(rows: DataFrame, sampled: int) -> float:
+    return max(MIN_SAMPLED_ROWS, PARTITION_SHARE * sampled / shuffle_partitions(rows.sparkSession))

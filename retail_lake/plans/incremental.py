@@ -187,7 +187,7 @@ def _replace_orders(lake: Lake, order_ids: DataFrame) -> None:
         rows = materialize(having_key(lake.read(CLEAN, source), order_ids, "order_id"))
         if source == "orders":
             return materialize(model.with_customers(rows, needed("customers", rows)))
-        return materialize(model.with_products(model.order_lines(rows), needed("products", rows)))
+        return materialize(model.lines_with_products(rows, needed("products", rows)))
 
     order_customers, order_products = run_concurrently(lake.spark, with_details, ["orders", "order_items"]).values()
     changes = {

@@ -3,13 +3,17 @@
 Every join keeps all rows of its left side and adds none, since the right side has one row per key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions.numbers import total
 from retail_lake.functions.times import day_of, month_key
 from retail_lake.operators.frames import column, free_names
-from retail_lake.operators.joins import lookup
+from retail_lake.operators.joins import KEY_HASH, lookup
+from retail_lake.operators.screen import is_large
+from retail_lake.operators.skew import has_hot_key, parts_of_key
 from retail_lake.schemas import DELIVERED, ESTIMATED, LINE_KEY, PERSON, PURCHASED
 
 # What the sales table takes over from an order with its customer, and from a seller.
@@ -27,14 +31,14 @@ SELLER_DETAILS = ("seller_city", "seller_state", "seller_location_code")
 LINE_FIGURES = ("cantidad", "precio_unitario", "freight_total", "total_precio")
 
 
-def order_lines(items: DataFrame, *extra: Column) -> DataFrame:
+def order_lines(items: DataFrame, *extra: Column, key: Sequence[str] = LINE_KEY) -> DataFrame:
     """Roll the units sold up into one line per order, product and seller, with any ``extra`` aggregates.
 
     The quantity counts the units that have an item number, while the unit price is the mean over all units, so a
     line's total is not always the sum of its prices.
     """
     quantity, unit_price = F.count("order_item_id"), F.avg("price")
-    return items.groupBy(*LINE_KEY).agg(
+    return items.groupBy(*key).agg(
         quantity.alias("cantidad"),
         unit_price.alias("precio_unitario"),
         total("freight_value").alias("freight_total"),
@@ -53,6 +57,23 @@ def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     return _with_all_columns(lines, products, "product")
 
 
+def lines_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``order_lines`` of stored items, with all columns of each line's product.
+
+    If the products are too many to broadcast, the roll-up and the join share one shuffle by product, in which a best
+    seller is cut into parts by order. That cannot spread a single hot line, so then each step shuffles by itself.
+    """
+    if not is_large(products) or has_hot_key(items, "order_id", "product_id"):
+        return with_products(order_lines(items), products)
+    parts, place = parts_of_key(items, "product_id"), ["product_id", KEY_HASH]
+    placed = items.withColumn(KEY_HASH, F.pmod(F.hash("order_id"), parts)).repartition(*place)
+    lines = order_lines(placed, key=(*LINE_KEY, KEY_HASH))
+    names = joined_names(lines, products, "product")
+    renamed = products.toDF(*(names.get(name, name) for name in products.columns))
+    joined = lines.join(renamed.withColumn(KEY_HASH, F.explode(F.sequence(F.lit(0), parts - 1))), place, "left")
+    return joined.select(*LINE_KEY, *LINE_FIGURES, *map(column, names.values()))
+
+
 def with_orders(lines: DataFrame, order_customers: DataFrame, by_order: bool = False) -> DataFrame:
     """Add the buyer, status and purchase time of each line's order. Lines partitioned ``by_order`` stay in place."""
     details = order_customers.select("order_id", *ORDER_DETAILS)

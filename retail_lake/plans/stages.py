@@ -65,7 +65,7 @@ def transform(lake: Lake, tables: Sequence[str] = MODEL_TABLES) -> dict[str, Dat
         if table == ORDER_CUSTOMERS:
             return model.with_customers(stored_clean("orders"), stored_clean("customers"))
         if table == ORDER_PRODUCTS:
-            return model.with_products(model.order_lines(stored_clean("order_items")), stored_clean("products"))
+            return model.lines_with_products(stored_clean("order_items"), stored_clean("products"))
         return model.sales(stored_model(ORDER_PRODUCTS), stored_model(ORDER_CUSTOMERS), stored_clean("sellers"))
 
     return _store(lake, MODEL, tables, rows, last=SALES)

@@ -83,11 +83,11 @@ def read_files(files: CsvFiles, columns: Mapping[str, str]) -> DataFrame:
     return records.select(LOAD_SEQ, *values)
 
 
-def write_files(rows: DataFrame, folder: str) -> None:
+def write_files(rows: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write a table to a new folder as headed files. Its load order, if any, becomes the order of the records."""
     ordered = rows.orderBy(LOAD_SEQ).drop(LOAD_SEQ) if LOAD_SEQ in rows.columns else rows
     untrimmed = ordered.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    untrimmed.option("timestampNTZFormat", TIME_FORMAT).csv(folder, header=True, escape='"')
+    untrimmed.option("timestampNTZFormat", TIME_FORMAT).csv(folder, header=True, escape='"', compression=compression)
 
 
 def _read_plain(files: CsvFiles, wanted: list[str]) -> tuple[DataFrame, list[Column]]:

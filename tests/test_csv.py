@@ -153,6 +153,15 @@ def test_a_written_table_is_read_back_in_its_load_order(spread, tmp_path):
     assert read_files(spread, tmp_path / "table", []) == rows
 
 
+def test_a_table_written_compressed_is_read_back_in_its_load_order(spread, tmp_path):
+    rows = [(piece, str(number), None) for number, piece in enumerate((PLAIN_PIECES + LINE_BREAKS) * 5)]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table = small_frame(spread, numbered[::-1], f"{LOAD_SEQ} long, a string, b string, c string")
+    csv_files.write_files(table, str(tmp_path / "table"), compression="gzip")
+    assert {part.suffix for part in tmp_path.glob("table/part-*")} == {".gz"}
+    assert read_files(spread, tmp_path / "table", []) == rows
+
+
 def test_compressed_files(spark, tmp_path):
     (tmp_path / "things.csv.gz").write_bytes(gzip.compress(b'a,b,c\n1,"x\ny",3\n4,5,6\n'))
     assert read_files(spark, tmp_path, []) == [("1", "x\ny", "3"), ("4", "5", "6")]

@@ -1,12 +1,13 @@
 """The plans that tables take when they are too large to broadcast: the same rows, with little shuffle."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from retail_lake.plans import cleaning, erasure, incremental, stages
+from retail_lake.plans import cleaning, erasure, incremental, model, stages
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.traffic import traffic_of
 
 
@@ -44,3 +45,16 @@ def test_an_erasure_shuffles_only_the_rows_that_it_blanks(spread):
         blanked = erasure._blanked(reviews, spread.range(50).toDF("order_id"), "comment")
         assert_rows(blanked, [*((no, None if no < 50 else "text") for no in range(4999)), (None, "text")])
     assert 0 < traffic.shuffled_rows < 500
+
+
+def test_lines_get_their_products_in_one_shuffle_that_spreads_a_best_seller(spread):
+    ids = "string(id DIV 4) AS order_id", "string(if(id % 4 < 2, 0, id % 301)) AS product_id", "'s' AS seller_id"
+    items = spread.range(8000).selectExpr(*ids, "id AS order_item_id", "id / 8 AS price", "1d AS freight_value")
+    products = spread.range(300).selectExpr("string(id) AS product_id", "id AS cantidad", "-id AS `net.weight`")
+    lines = model.lines_with_products(items, products)
+    expected = model.with_products(model.order_lines(items), products)
+    with traffic_of(spread) as traffic:
+        rows = rows_of(lines)
+    assert lines.dtypes == expected.dtypes and 8000 < traffic.shuffled_rows < 8400
+    assert_rows(rows, expected)
+    assert len(set(rows_of(lines.where("product_id = '0'").select(F.spark_partition_id())))) > 1
