@@ -115,6 +115,10 @@ class Tables:
     def _derive_sales(self) -> DataFrame:
         if self._is_stored(MODEL, ORDER_PRODUCTS):
             return model.sales(self.order_products, self.order_customers, self.clean("sellers"))
+        if self._is_stored(CLEAN, "order_items"):
+            # Stored items are not partitioned by order, so the buyers' ids, which compress badly, can be joined last.
+            lines = model.lines_with_products(self.clean("order_items"), self.clean("products"))
+            return model.sales(lines, self.order_customers, self.clean("sellers"))
         lines = model.with_orders(self.order_lines, self.order_customers, self._items_by_order)
         return model.sales_of_lines(lines, self.clean("sellers"), self.clean("products"))
 

@@ -1,13 +1,18 @@
 """The plans that tables take when they are too large to broadcast: the same rows, with little shuffle."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from retail_lake.plans import cleaning, erasure, incremental, model, stages
+from retail_lake.plans import sql as plans_sql
+from retail_lake.plans.queries import SALES_SOURCES
+from retail_lake.plans.tables import Tables
 from retail_lake.schemas import LOAD_SEQ, SOURCE_COLUMNS
 from retail_lake.sources.lake import Lake
 from retail_lake.sources.snapshot import Snapshot
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.traffic import traffic_of
 
 
@@ -58,3 +63,16 @@ def test_lines_get_their_products_in_one_shuffle_that_spreads_a_best_seller(spre
     assert lines.dtypes == expected.dtypes and 8000 < traffic.shuffled_rows < 8400
     assert_rows(rows, expected)
     assert len(set(rows_of(lines.where("product_id = '0'").select(F.spark_partition_id())))) > 1
+
+
+def test_sales_from_stored_items_are_shuffled_three_times_and_get_their_buyers_last(spark, spread, lake, odd_dir):
+    def shuffles_of_items(plan) -> list[str]:
+        children = (plan.children().apply(number) for number in range(plan.children().size()))
+        below = [shuffles_of_items(child) for child in children if "freight_value" in child.toString()]
+        return re.findall(r"^Exchange .*?(\w+_id)#", plan.simpleString(25)) + sum(below, [])
+
+    stages.clean(lake, SALES_SOURCES, Snapshot(spark, odd_dir).raw)
+    sales = Tables(Snapshot(spread, odd_dir).raw, Lake(spread, lake.root)).sales
+    plan = sales._jdf.queryExecution().executedPlan().initialPlan()
+    assert shuffles_of_items(plan) == ["order_id", "seller_id", "product_id"]
+    assert_matches_sql(sales, odd_dir, plans_sql.SALES_FACT)
